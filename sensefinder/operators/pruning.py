@@ -1,0 +1,162 @@
+"""An exact nearest-neighbour join for very many queries, up to the dictionary against itself.
+
+Joining all postings of a common word with all queries that use it is quadratic. This join skips
+the pairs that provably cannot be wanted:
+
+* Every query has a *floor*, a score below which no result of its list can lie.
+* Features are ordered from rare to common. A pair is found at its rarest shared feature, so only
+  that feature and the commoner ones, its *tail*, add to the score. Their length is the posting's
+  *reach*, and the score is at most the product of both reaches.
+* Postings are put in bands by reach, and a query asks only for the bands that can meet its floor.
+  Common words come last and have little reach, so few of their postings are ever met.
+* Postings that have the same features in the same proportions from there on have one *shape*. They
+  score in the order of their reach, so only the first ``depth`` of a shape can be in any list.
+  That disposes of copies and of stock phrases, however many there are.
+
+See Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search" (2007), and Anastasiu and
+Karypis, "L2AP" (2014), for bounds of this kind.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from sensefinder.operators.distribution import broadcast_if_small
+from sensefinder.operators.ranking import MAP_SIDE_LIMIT, first_rows
+from sensefinder.operators.similarity import QueryVectors, cosine_scores, pair_scores
+from sensefinder.sources.workspace import materialize
+
+# A tail of up to this many features travels with its posting; pairs with a longer one are looked up.
+CARRIED_TAIL = 48
+
+# Below this floor no bound excludes much for a long query, and the plain join is cheaper.
+SELECTIVE_FLOOR = 0.25
+
+# Keeps every score that equals the floor at nine decimals.
+TOLERANCE = 2e-9
+
+_POSTINGS_PER_BAND = 32
+_PAIR = ["query_id", "entry_id"]
+
+
+def _leaders(rows: DataFrame, group: list[str], order: Sequence[Column], depth: int, one_per: str | None) -> DataFrame:
+    if one_per:
+        rows = first_rows(rows, [*group, one_per], order, 1)
+    return first_rows(rows, group, order, depth).drop("rank")
+
+
+def with_top_k_floors(vectors: DataFrame, postings: DataFrame, depth: int, one_per: str | None = None) -> DataFrame:
+    """Replace each query's ``top_n``, which is at most ``depth``, by a ``floor`` under its last hit.
+
+    The ``top_n`` heaviest postings of any one feature already give that many hits. With ``one_per``
+    they must differ in that column of the postings.
+    """
+    heaviest = _leaders(postings, ["feature"], [F.desc("weight")], min(depth, MAP_SIDE_LIMIT), one_per)
+    ladders = materialize(heaviest.groupBy("feature").agg(F.expr("sort_array(collect_list(weight), false) AS ladder")))
+    floor = F.expr("coalesce(max(weight * try_element_at(ladder, top_n)) OVER (PARTITION BY query_id), 0D)")
+    return vectors.join(broadcast_if_small(ladders), "feature").withColumn("floor", floor).drop("ladder", "top_n")
+
+
+def _with_tails(vectors: DataFrame, key: str) -> DataFrame:
+    """Add to each posting what the bounds need to know about the commoner features of its vector."""
+    order = f"PARTITION BY {key} ORDER BY df DESC, feature"
+    over_tail = f"OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    summed = vectors.selectExpr("*", f"row_number() OVER ({order}) - 1 AS tail_size").selectExpr(
+        "*",
+        f"sqrt(coalesce(sum(weight * weight) {over_tail}, 0D)) AS tail_length",
+        f"coalesce(sum(weight) {over_tail}, 0D) AS tail_sum",
+        f"coalesce(max(weight) {over_tail}, 0D) AS tail_max",
+        f"coalesce(bit_or(shiftleft(1L, hash(feature, 1))) {over_tail}, 0L) AS first_mask",
+        f"coalesce(bit_or(shiftleft(1L, hash(feature, 2))) {over_tail}, 0L) AS second_mask",
+        f"xxhash64(tf, bit_xor(xxhash64(feature, tf)) {over_tail}) AS shape",
+        f"collect_list(IF(tail_size < {CARRIED_TAIL}, struct(feature, weight), NULL)) {over_tail} AS tail",
+    )
+    return summed.withColumns(
+        {
+            "tail": F.expr(f"IF(tail_size <= {CARRIED_TAIL}, tail, NULL)"),
+            "reach": F.expr("least(sqrt(weight * weight + tail_length * tail_length), 1D)"),
+            "top_band": F.expr(f"int(sqrt(df / {_POSTINGS_PER_BAND}))"),
+        }
+    )
+
+
+def _band(reach: str) -> str:
+    return f"least(int(greatest({reach}, 0D) * (top_band + 1)), top_band)"
+
+
+def _meetings(vectors: DataFrame, postings: DataFrame, depth: int, one_per: str | None, alignment: float) -> DataFrame:
+    """``query_id, entry_id, floor, similarity, query_is_shorter``; null similarity needs a lookup."""
+    lowest_floor = vectors.selectExpr("min(floor)").scalar()
+    by_reach = [F.expr("floor(reach * 1e12)").desc(), F.asc("entry_id")]
+    offered = _leaders(
+        _with_tails(postings, "entry_id").where(F.col("reach") >= lowest_floor),
+        ["feature", "shape"],
+        by_reach,
+        depth,
+        one_per,
+    ).withColumns({"band": F.expr(_band("reach")), "tail": F.map_from_entries("tail")})
+    asked = (
+        _with_tails(vectors, "query_id")
+        .withColumn("needed_reach", F.expr(f"floor / (reach * {alignment}D)"))
+        .where("needed_reach <= 1")
+        .withColumn("band", F.expr(f"explode(sequence({_band('needed_reach')}, top_band))"))
+    )
+
+    # Each mask is a one-word Bloom filter of a tail: tails with a common feature overlap in both.
+    disjoint = "(q.first_mask & e.first_mask) = 0 OR (q.second_mask & e.second_mask) = 0"
+    tail_bound = "least(q.tail_length * e.tail_length, q.tail_sum * e.tail_max, q.tail_max * e.tail_sum)"
+    tail_product = "aggregate(q.tail, 0D, (total, item) -> total + item.weight * coalesce(e.tail[item.feature], 0D))"
+    promising = f"""
+        q.feature = e.feature AND q.band = e.band AND e.reach >= q.needed_reach
+        AND q.weight * e.weight + IF({disjoint}, 0D, {tail_bound}) >= q.floor"""
+    score = f"q.weight * e.weight + CASE WHEN {disjoint} THEN 0D WHEN e.tail IS NOT NULL THEN {tail_product} END"
+    return (
+        asked.alias("q")
+        .join(offered.alias("e"), F.expr(promising))
+        # Generating the score keeps the filter below from computing it again inside the join.
+        .selectExpr(*_PAIR, "floor", "q.tail_size <= e.tail_size AS query_is_shorter", f"stack(1, {score}) AS similarity")
+        .where("similarity IS NULL OR similarity >= floor")
+    )
+
+
+def close_pairs(
+    vectors: DataFrame, postings: DataFrame, depth: int, one_per: str | None = None, alignment: float = 1.0
+) -> DataFrame:
+    """``query_id, entry_id, similarity`` rows that hold each query's ``depth`` best hits above its ``floor``.
+
+    Those hits have their exact score. Further rows may follow them, scored no higher than is true.
+    With ``one_per``, the same holds for the best hits that differ in that column of the postings.
+    The postings are read several times and should be stored.
+
+    An ``alignment`` below 1 trades recall for speed: it assumes that the cosine between the parts of
+    two vectors from their rarest shared feature on is no higher, and may miss pairs for which it is.
+    """
+    is_long = F.expr(f"count(*) OVER (PARTITION BY query_id) > {CARRIED_TAIL}")
+    vectors = materialize(
+        vectors.withColumns(
+            {"broad": is_long & F.expr(f"floor < {SELECTIVE_FLOOR}"), "floor": F.expr(f"floor - {TOLERANCE}")}
+        )
+    )
+    narrow, broad = (vectors.where(condition).drop("broad") for condition in ("NOT broad", "broad"))
+
+    # A pair also meets at its commoner shared features, with a part of its score.
+    met = materialize(
+        _meetings(narrow, postings, depth, one_per, alignment)
+        .groupBy(*_PAIR, "floor")
+        .agg(
+            F.expr("IF(count(similarity) = count(*), max(similarity), NULL) AS similarity"),
+            F.expr("bool_and(query_is_shorter) FILTER (WHERE similarity IS NULL) AS query_is_shorter"),
+        )
+    )
+    by_query, by_entry = (met.where(side).select(*_PAIR, "floor") for side in ("query_is_shorter", "NOT query_is_shorter"))
+    return (
+        met.drop("query_is_shorter")
+        .unionByName(pair_scores(by_query, narrow, "query_id", postings, "entry_id"))
+        .unionByName(pair_scores(by_entry, postings, "entry_id", narrow, "query_id"))
+        .unionByName(cosine_scores(QueryVectors.measure(broad), postings.select("entry_id", "feature", "df", "weight")))
+        .where("similarity >= floor")
+        .drop("floor")
+    )
