@@ -13,12 +13,14 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Bodies of regular-expression classes: all Unicode white space, and its ASCII part.
-WHITE_SPACE = r"\t-\r\x1c-\x1f\x85\p{Z}"
-ASCII_WHITE_SPACE = r" \t-\r"
+# Bodies of regular-expression classes. Those that see every character are spelt out: the JVM tests
+# listed characters with one bit lookup, which is several times faster than a chain of ranges.
+ASCII_WHITE_SPACE = r" \t\n\x0b\f\r"
+OTHER_WHITE_SPACE = r"\x1c-\x1f\x85\p{Z}"
+WHITE_SPACE = ASCII_WHITE_SPACE + OTHER_WHITE_SPACE
 
 # Every character whose lower case holds a letter a-z: ASCII letters, dotted capital I, Kelvin sign.
-LETTERS = r"a-zA-ZİK"
+LETTERS = r"a-zA-Z\x{0130}\x{212a}"
 
 
 def _contains(text: Column | str, pattern: str) -> Column:
@@ -47,17 +49,17 @@ def headword(word: Column | str) -> Column:
 
 def lower_letters(text: Column | str) -> Column:
     """Lower-case, then delete all but a-z and white space: ``Well-known`` gives ``wellknown``."""
-    return F.regexp_replace(F.lower(text), f"[^a-z{WHITE_SPACE}]+", "")
+    return F.regexp_replace(F.lower(text), f"[^{string.ascii_lowercase}{ASCII_WHITE_SPACE}](?<![{OTHER_WHITE_SPACE}])", "")
 
 
 def clean_strict(text: Column | str) -> Column:
     """:func:`lower_letters` with each run of white space turned into one space, and trimmed."""
-    return F.trim(F.regexp_replace(lower_letters(text), f"[{WHITE_SPACE}]+", " "))
+    return F.trim(F.regexp_replace(lower_letters(text), f"[^{string.ascii_lowercase}]+", " "))
 
 
 def clean_light(text: Column | str) -> Column:
     """Delete all but ASCII letters and ASCII white space, then lower-case. Spacing is kept."""
-    return F.lower(F.regexp_replace(text, f"[^a-zA-Z{ASCII_WHITE_SPACE}]+", ""))
+    return F.lower(F.regexp_replace(text, f"[^{string.ascii_letters}{ASCII_WHITE_SPACE}]", ""))
 
 
 def word_tokens(clean: Column | str) -> Column:
@@ -71,9 +73,8 @@ def whitespace_tokens(clean: str) -> Column:
     Leading and inner empty tokens stay and trailing ones go, so an empty text has one empty token
     and a text of only white space has none.
     """
-    body = F.rtrim(clean, F.lit(string.whitespace))
-    has_tokens = (body != "") | (F.col(clean) == "")
-    return F.when(has_tokens, F.split(body, f"[{ASCII_WHITE_SPACE}]")).otherwise(F.array())
+    tokens = F.split(F.rtrim(clean, F.lit(string.whitespace)), r"\s")
+    return F.when(F.rlike(clean, F.lit(r"\A\s++\z")), F.array()).otherwise(tokens)
 
 
 def remove_stop_words(tokens: str, stop_words: Iterable[str]) -> Column:

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType, StructField
+from pyspark.sql.types import ArrayType, AtomicType, NumericType, StringType, StructField
 
 from sensefinder.sources.workspace import shared_folder
 
@@ -45,6 +45,8 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
 def _field_bytes(field: StructField) -> str:
     if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, StringType):
         return f"{_BYTES_PER_FIELD}L"
+    if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+        return f"{_BYTES_PER_FIELD}L + 8L * coalesce(array_size(`{field.name}`), 0)"
     return f"{_BYTES_PER_FIELD}L + coalesce(octet_length(string(`{field.name}`)), 0)"
 
 
@@ -54,6 +56,12 @@ def spread(frame: DataFrame, key: str) -> DataFrame:
     return frame.repartition(cores, key) if 0 < len(frame.inputFiles()) < cores else frame
 
 
+def partition_by(frame: DataFrame, key: str) -> DataFrame:
+    """Shuffle by ``key`` ahead of heavy per-row work, which small inputs too should do on every core."""
+    spread_out = spread(frame, key)
+    return frame.repartition(key) if spread_out is frame else spread_out
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that the stages of one fill the gaps of the other."""
     shared_folder(spark)

@@ -9,12 +9,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensefinder.operators.distribution import concurrently, spread
+from sensefinder.operators.distribution import concurrently, partition_by
 from sensefinder.operators.model import Model
 from sensefinder.operators.profiles import Profile, make_profile
 from sensefinder.operators.ranking import with_ordered_ids
 from sensefinder.sources.store import VersionedFolder
-from sensefinder.sources.workspace import materialize
+from sensefinder.sources.workspace import materialize_as_table
 
 
 def require_columns(frame: DataFrame, *columns: str) -> None:
@@ -54,11 +54,11 @@ class Index:
         require_columns(entries, "entry_id", "definition")
         model = Model.fit(entries, profile)
         accepted = entries.where(profile.accepts("definition"))
-        return cls(model, accepted, model.vectors(spread(accepted, "entry_id"), "entry_id", "definition"))
+        return cls(model, accepted, model.vectors(partition_by(accepted, "entry_id"), "entry_id", "definition"))
 
     def materialized(self) -> Index:
         """The same index with its postings computed once, for the life of the application."""
-        return replace(self, postings=materialize(self.postings))
+        return replace(self, postings=materialize_as_table(self.postings))
 
     def sizes(self) -> DataFrame:
         """One row: the ``profile`` and the numbers of ``entries``, used ``features`` and ``postings``."""

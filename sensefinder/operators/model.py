@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -66,6 +67,11 @@ class Model:
         saved = files.read_json(spark, f"{folder}/model.json")
         return cls(make_profile(**saved["profile"]), saved["size"], spark.read.parquet(f"{folder}/features"))
 
+    @cached_property
+    def postings(self) -> int:
+        """The number of rows in the vectors of the indexed texts."""
+        return self.features.selectExpr("coalesce(sum(df), 0)").first()[0]
+
     def idf_table(self) -> DataFrame:
         """The features with their ``idf``."""
         return self.features.withColumn("idf", self.profile.idf(self.size))
@@ -78,11 +84,10 @@ class Model:
     def vectors(self, texts: DataFrame, key: str, column: str) -> DataFrame:
         """The vector of each text, leaving the model as it is.
 
-        The texts are shuffled once by their unique ``key``. Counting, scaling and any later scoring
-        reuse that partitioning.
+        If the texts are partitioned by their unique ``key``, then counting, scaling and scoring against
+        broadcast queries all run without a further shuffle.
         """
-        placed = texts.select(key, column).repartition(key)
-        return self.weigh(self.profile.count_features(placed, key, column, self.features), key)
+        return self.weigh(self.profile.count_features(texts.select(key, column), key, column, self.features), key)
 
     def weigh(self, counts: DataFrame, key: str) -> DataFrame:
         """Vectors from rows with ``key, feature, tf, df``."""

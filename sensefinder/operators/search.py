@@ -17,20 +17,19 @@ from sensefinder.functions.text import is_blank
 from sensefinder.operators.distribution import broadcast_if_few, concurrently
 from sensefinder.operators.index import Index, require_columns
 from sensefinder.operators.model import Model
-from sensefinder.operators.pruning import close_pairs, with_top_k_floors
 from sensefinder.operators.ranking import first_rows, numbered_head
+from sensefinder.operators.sharded_search import shard_candidates
 from sensefinder.operators.similarity import QueryVectors, cosine_scores
-from sensefinder.sources.workspace import materialize
 
 DEFAULT_TOP_N = 15
 HIT_COLUMNS = ("query_id", "rank", "entry_id", "similarity")
 RESULT_COLUMNS = ("rank", "word", "similarity", "definition")
 
-# Pruning costs a few passes over the index. It pays once the plain join would produce more rows
-# than this per entry; small indexes are charged as if they had the minimum size.
-PRUNE_ABOVE_SETTING = "spark.sensefinder.pruneAboveMatchesPerEntry"
-DEFAULT_PRUNE_ABOVE = 100
-_MINIMUM_CHARGED_SIZE = 300_000
+# Sharding costs one more shuffle of the index. It pays once the plain join would produce more rows
+# than this per posting; a small index is charged as if it had the minimum number.
+SHARD_ABOVE_SETTING = "spark.sensefinder.shardAboveMatchesPerPosting"
+DEFAULT_SHARD_ABOVE = 4
+_MINIMUM_POSTINGS = 1_000_000
 
 
 def with_default_top_n(queries: DataFrame) -> DataFrame:
@@ -52,7 +51,7 @@ def answerable(queries: DataFrame) -> DataFrame:
 
 def query_vectors(model: Model, queries: DataFrame) -> QueryVectors:
     """The vectors of the non-blank queries."""
-    return QueryVectors.measure(model.vectors(non_blank(queries), "query_id", "query"))
+    return QueryVectors.measure(model.vectors(non_blank(queries).repartition("query_id"), "query_id", "query"))
 
 
 @dataclass(frozen=True)
@@ -119,13 +118,12 @@ def all_scores(index: Index, queries: DataFrame) -> DataFrame:
 
 
 def best_hits(index: Index, vectors: QueryVectors, quota: Quota, alignment: float = 1.0) -> DataFrame:
-    """The ranked hits above 0, by the plain join or, if that would be large, by the pruned one."""
-    per_entry = float(vectors.rows.sparkSession.conf.get(PRUNE_ABOVE_SETTING, str(DEFAULT_PRUNE_ABOVE)))
-    if vectors.matches <= per_entry * max(index.model.size, _MINIMUM_CHARGED_SIZE):
+    """The ranked hits above 0, by the plain join or, if that would be large, shard by shard."""
+    per_posting = float(vectors.rows.sparkSession.conf.get(SHARD_ABOVE_SETTING, str(DEFAULT_SHARD_ABOVE)))
+    if vectors.matches <= per_posting * _MINIMUM_POSTINGS or vectors.matches <= per_posting * index.model.postings:
         return quota.rank(cosine_scores(vectors, index.postings))
-    postings = materialize(index.postings.where("weight > 0").drop("tfidf"))
-    floored = with_top_k_floors(quota.with_top_n(vectors.rows), postings, quota.depth)
-    return quota.rank(close_pairs(floored, postings, quota.depth, alignment=alignment))
+    asked = quota.with_top_n(vectors.rows)
+    return quota.rank(shard_candidates(asked, vectors.count, index.postings, index.model.postings, alignment))
 
 
 def search(
@@ -135,7 +133,7 @@ def search(
 
     Blank queries and those with ``top_n`` below 1 get no rows. Entries that score 0 complete short
     lists unless ``fill`` is off. The search is exact unless ``alignment`` is lowered; see
-    :func:`sensefinder.operators.pruning.close_pairs`.
+    :func:`sensefinder.operators.sharded_search.shard_candidates`.
     """
     return search_texts(index, answerable(queries), columns, fill, alignment)
 

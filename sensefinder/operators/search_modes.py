@@ -122,8 +122,7 @@ def search_widened(index: Index, queries: DataFrame, feedback_hits: int = 5, fee
     )
     hits = materialize(best_hits(index, QueryVectors.measure(unit_length(summed, ["query_id"])), quota))
     pairs = hits.select("query_id", "entry_id")
-    hit_postings = index.postings.join(broadcast_if_few(pairs, quota.total), "entry_id", "left_semi")
-    first = pair_scores(pairs, vectors.rows, "query_id", hit_postings, "entry_id")
+    first = pair_scores(pairs, vectors.rows, "query_id", index.postings, "entry_id")
     return hits.join(first.withColumnRenamed("similarity", "first_similarity"), pairs.columns, "left").select(
         *HIT_COLUMNS, F.expr("coalesce(first_similarity, 0D) AS first_similarity")
     )

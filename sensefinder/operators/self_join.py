@@ -1,0 +1,170 @@
+"""An exact similarity join of entries with entries, over any number of features.
+
+Joining all postings of a common word with each other is quadratic. This join, in which each entry
+acts as a query, skips the pairs that provably cannot be wanted:
+
+* Every query has a *floor*, a score below which no result of its list can lie.
+* Features are ordered from rare to common. A pair is found at its rarest shared feature, so only
+  that feature and the commoner ones, its *tail*, add to the score. Their length is the posting's
+  *reach*, and the score is at most the product of both reaches.
+* Postings are put in bands by reach, and a query asks only for the bands that can meet its floor.
+  Common words come last and have little reach, so few of their postings are ever met.
+* Postings that have the same features in the same proportions from there on have one *shape*. They
+  score in the order of their reach, so only the first few of a shape can be in any list. That
+  disposes of copies and of stock phrases, however many there are.
+
+See Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search" (2007), and Anastasiu and
+Karypis, "L2AP" (2014), for bounds of this kind.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from sensefinder.operators.distribution import broadcast_if_small
+from sensefinder.operators.ranking import first_rows
+from sensefinder.operators.similarity import pair_scores
+from sensefinder.sources.workspace import materialize_as_table
+
+# A tail of up to this many features travels with its posting.
+CARRIED_TAIL = 48
+
+# Two carried tails are multiplied out on the spot if the shorter has at most this many features;
+# other pairs are looked up. The product is unrolled, and much more would be too long for the JIT.
+UNROLLED_TAIL = 10
+
+# Keeps every score that equals the floor at nine decimals.
+TOLERANCE = 2e-9
+
+_POSTINGS_PER_BAND = 32
+_PAIR = ["query_id", "entry_id"]
+
+
+def threshold_candidates(postings: DataFrame, threshold: float, depth: int, alignment: float = 1.0) -> DataFrame:
+    """``query_id, entry_id, similarity`` rows that hold each entry's best partners from ``threshold`` up.
+
+    Of an entry's ``depth`` best, all but the entry itself are there, with exact scores. Other rows rank
+    after them and may be scored too low.
+
+    An ``alignment`` below 1 trades recall for speed: it assumes that the cosine between the parts of
+    two vectors from their rarest shared feature on is no higher, and may miss pairs for which it is.
+    """
+    floor = threshold - TOLERANCE
+    postings = _with_tails(postings, floor)
+    queries = postings.withColumnRenamed("entry_id", "query_id").withColumn("floor", F.lit(floor))
+    offered = first_rows(postings.where(F.col("reach") >= floor), ["shape", "feature"], _heaviest_first(), depth)
+    return _scored_pairs(_meetings(queries, offered, "query_id <> entry_id", alignment), postings)
+
+
+def best_foreign_candidates(postings: DataFrame, origin: str) -> DataFrame:
+    """Rows as of :func:`threshold_candidates` that hold each entry's best partner of another ``origin``.
+
+    Of the best postings of two origins at least one is foreign to any entry. That gives each entry its
+    floor, and says which postings of a shape can matter.
+    """
+    postings = _with_tails(postings)
+    runners_up = _best_of_two_origins(postings, ["feature"], origin).where("rank = 2")
+    floors = materialize_as_table(
+        postings.join(runners_up.selectExpr("feature", "weight AS rival"), "feature")
+        .groupBy("entry_id")
+        .agg(F.expr(f"max(weight * rival) - {TOLERANCE} AS floor"))
+    )
+    queries = postings.join(broadcast_if_small(floors), "entry_id").withColumnRenamed("entry_id", "query_id")
+    offered = _best_of_two_origins(postings, ["shape", "feature"], origin)
+    return _scored_pairs(_meetings(queries, offered, f"q.{origin} <> e.{origin}"), postings)
+
+
+def _heaviest_first() -> list[Column]:
+    return [F.expr("floor(weight * 1e12)").desc(), F.asc("entry_id")]
+
+
+def _best_of_two_origins(postings: DataFrame, group: Sequence[str], origin: str) -> DataFrame:
+    return first_rows(first_rows(postings, [*group, origin], _heaviest_first(), 1), group, _heaviest_first(), 2)
+
+
+def _with_tails(postings: DataFrame, lowest_floor: float = 0.0) -> DataFrame:
+    """Store the postings with what the bounds need to know about their tails.
+
+    A posting whose reach is below ``lowest_floor`` will meet nothing, and is stored without its tail.
+    """
+    in_order = "PARTITION BY entry_id ORDER BY df DESC, feature ROWS BETWEEN"
+    tail = f"OVER ({in_order} UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    near_tail = f"OVER ({in_order} {CARRIED_TAIL} PRECEDING AND 1 PRECEDING)"
+    summed = postings.selectExpr(
+        "* EXCEPT (tf)",
+        f"int(count(*) {tail}) AS tail_size",
+        f"sqrt(coalesce(sum(weight * weight) {tail}, 0D)) AS tail_length",
+        f"coalesce(sum(weight) {tail}, 0D) AS tail_sum",
+        f"coalesce(max(weight) {tail}, 0D) AS tail_max",
+        f"coalesce(bit_or(shiftleft(1L, hash(feature, 1))) {tail}, 0L) AS first_mask",
+        f"coalesce(bit_or(shiftleft(1L, hash(feature, 2))) {tail}, 0L) AS second_mask",
+        f"xxhash64(feature, tf, bit_xor(xxhash64(feature, tf)) {tail}) AS shape",
+        f"collect_list(feature) {near_tail} AS tail_features",
+        f"collect_list(weight) {near_tail} AS tail_weights",
+    ).withColumn("reach", F.expr("least(sqrt(weight * weight + tail_length * tail_length), 1D)"))
+    carried = f"tail_size <= {CARRIED_TAIL} AND reach >= {lowest_floor}D"
+    tails = {name: F.expr(f"IF({carried}, {name}, NULL)") for name in ("tail_features", "tail_weights")}
+    return materialize_as_table(summed.withColumns(tails))
+
+
+def _scored_pairs(meetings: DataFrame, postings: DataFrame) -> DataFrame:
+    """One row per pair that met. A pair also meets at commoner features, with a part of its score."""
+    met = materialize_as_table(
+        meetings.groupBy(*_PAIR).agg(
+            F.expr("max(similarity) AS similarity"), F.expr("min(shorter) FILTER (WHERE similarity IS NULL) AS shorter")
+        )
+    )
+    unscored = met.where("shorter IS NOT NULL").selectExpr(*_PAIR, "shorter", "IF(shorter = query_id, entry_id, query_id) AS longer")
+    shorter, longer = (postings.withColumnRenamed("entry_id", side) for side in ("shorter", "longer"))
+    looked_up = pair_scores(unscored, shorter, "shorter", longer, "longer")
+    return met.where("shorter IS NULL").unionByName(looked_up.drop("longer")).drop("shorter")
+
+
+def _band(reach: str) -> str:
+    """The band of a reach. The more postings a feature has, the finer its bands are."""
+    top_band = f"int(sqrt(df / {_POSTINGS_PER_BAND}))"
+    return f"least(int(greatest({reach}, 0D) * ({top_band} + 1)), {top_band})"
+
+
+def _meetings(queries: DataFrame, offered: DataFrame, condition: str, alignment: float = 1.0) -> DataFrame:
+    """Join query postings ``q`` with entry postings ``e``. A null ``similarity`` needs a lookup."""
+    asked = (
+        queries.withColumn("needed_reach", F.expr(f"floor / (reach * {alignment}D)"))
+        .where("needed_reach <= 1")
+        .withColumn("band", F.expr(f"explode(sequence({_band('needed_reach')}, {_band('1D')}))"))
+    )
+
+    # Each mask is a one-word Bloom filter of a tail: tails with a common feature overlap in both.
+    disjoint = "(q.first_mask & e.first_mask) = 0 OR (q.second_mask & e.second_mask) = 0"
+    tail_bound = "least(q.tail_length * e.tail_length, q.tail_sum * e.tail_max, q.tail_max * e.tail_sum)"
+    promising = f"""
+        q.feature = e.feature AND q.band = e.band AND e.reach >= q.needed_reach AND {condition}
+        AND q.weight * e.weight + IF({disjoint}, 0D, {tail_bound}) >= floor"""
+
+    is_shorter = "q.tail_size <= e.tail_size"
+    tails = [
+        f"IF({is_shorter}, {first}.tail_{part}, {second}.tail_{part}) AS {side}_{part}"
+        for side, first, second in [("short", "q", "e"), ("long", "e", "q")]
+        for part in ("features", "weights")
+    ]
+    tail_product = " + ".join(
+        f"""coalesce(get(short_weights, {place})
+                     * get(long_weights, int(array_position(long_features, get(short_features, {place}))) - 1), 0D)"""
+        for place in range(UNROLLED_TAIL)
+    )
+    score = f"""CASE
+        WHEN {disjoint} THEN q.weight * e.weight
+        WHEN q.shape = e.shape THEN q.reach * e.reach
+        WHEN least(q.tail_size, e.tail_size) <= {UNROLLED_TAIL} AND long_features IS NOT NULL
+            THEN q.weight * e.weight + {tail_product} END"""
+    return (
+        asked.alias("q")
+        .join(offered.withColumn("band", F.expr(_band("reach"))).alias("e").hint("merge"), F.expr(promising))
+        .selectExpr("*", f"IF({is_shorter}, query_id, entry_id) AS shorter", *tails)
+        # Generating the score keeps the filter below from computing it again inside the join.
+        .selectExpr("*", f"stack(1, {score}) AS similarity")
+        .where("similarity IS NULL OR similarity >= floor")
+    )

@@ -1,0 +1,149 @@
+"""Exact top-k search for so many queries that the plain join of postings would be too large.
+
+With a fixed number of features, every share of a large index has postings for nearly every query.
+The index is therefore searched shard by shard, and a shard skips what cannot matter by the bounds
+that :mod:`sensefinder.operators.self_join` describes: a query's floor, and a posting's reach and shape.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sensefinder.operators.tiles import Tiling
+
+# Tasks receive this module with their closure, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Bounds are loosened by this much, which covers rounding errors and ties at nine decimals.
+_SLACK = 1e-6
+
+# Bisecting a posting list for one entry costs about as much as reading this many of its postings.
+_BISECTION_COST = 16
+
+# Features of more than one entry in so many get a dense column, up to a total number of cells.
+_DENSE_ONE_IN = 400
+_DENSE_CELLS = 2**24
+
+
+def shard_candidates(
+    vectors: DataFrame, vector_items: int, postings: DataFrame, posting_items: int, alignment: float = 1.0
+) -> DataFrame:
+    """``query_id, entry_id, similarity`` rows, exactly scored, among which are each query's best hits.
+
+    ``vectors`` carry a ``top_n``; the two counts are upper bounds of the frames' rows. An ``alignment``
+    below 1 trades recall for speed: it assumes that the cosine between the parts of two vectors from
+    their rarest shared feature on is no higher, and may miss pairs for which it is.
+    """
+    tiling = Tiling.fit(postings, posting_items, vector_items)
+    scorer = partial(_contenders, alignment=alignment)
+    return tiling.search(_packed(vectors, "query_id", "top_n"), _packed(postings, "entry_id"), scorer)
+
+
+def _packed(vectors: DataFrame, *keys: str) -> DataFrame:
+    """One row per vector, its items ordered from the commonest feature to the rarest."""
+    items = F.expr("sort_array(collect_list(struct(df, feature, xxhash64(feature, tf) AS mark, weight)), false) AS items")
+    gathered = vectors.where("weight > 0").groupBy(*keys).agg(items)
+    return gathered.selectExpr(*keys, "items.feature AS features", "items.mark AS marks", "items.weight AS weights")
+
+
+class _Items:
+    """The items of packed vectors as flat arrays."""
+
+    def __init__(self, vectors: pa.Table) -> None:
+        features, self.marks, self.weights = (
+            vectors[name].combine_chunks().flatten().to_numpy() for name in ("features", "marks", "weights")
+        )
+        sizes = vectors["features"].combine_chunks().value_lengths().to_numpy()
+        self.features = features.astype(np.int64)
+        self.bounds = np.append(0, np.cumsum(sizes))
+        self.owners = np.repeat(np.arange(len(sizes)), sizes)
+        self.reach = np.sqrt(self.running_sum(self.weights**2)) + _SLACK
+
+    def running_sum(self, values: np.ndarray) -> np.ndarray:
+        """For each item, the sum over itself and the commoner items of its vector."""
+        totals = np.cumsum(values)
+        return totals - (totals - values)[self.bounds[self.owners]]
+
+    def first_of_each_shape(self, depth: int) -> np.ndarray:
+        """The items that are among the ``depth`` heaviest of their shape, ties going to the first vector."""
+        shapes = self.running_sum(self.marks) + self.marks
+        ordered = np.sort(shapes)
+        crowded = np.flatnonzero(pc.is_in(shapes, pa.array(ordered[depth:][ordered[depth:] == ordered[:-depth]])))
+        crowded = crowded[np.lexsort((-np.floor(self.weights[crowded] * 1e12), shapes[crowded]))]
+        beaten = crowded[depth:][shapes[crowded[depth:]] == shapes[crowded[:-depth]]]
+        return np.delete(np.arange(len(shapes)), beaten)
+
+
+def _descending(features: np.ndarray, values: np.ndarray | float) -> np.ndarray:
+    """Sort keys for the order by feature and then by falling value, for values up to 2."""
+    return (features << 32) - (np.clip(values, 0, 2) * 2**30).astype(np.int64)
+
+
+class _Shard:
+    """The posting lists of a shard's entries, which are named by their place in it."""
+
+    def __init__(self, items: _Items, width: int) -> None:
+        by_feature = np.argsort((items.features << 32) + items.owners)
+        self.owners, self.weights = items.owners[by_feature], items.weights[by_feature]
+        self.lengths = np.bincount(items.features, minlength=width)
+        self.starts = np.append(0, np.cumsum(self.lengths))
+        self.sums = np.zeros(len(items.bounds) - 1)
+        self.columns = {
+            feature: np.bincount(*self.postings(feature), minlength=len(self.sums))
+            for feature in np.argsort(-self.lengths)[: _DENSE_CELLS // len(self.sums)].tolist()
+            if self.lengths[feature] * _DENSE_ONE_IN > len(self.sums)
+        }
+
+    def postings(self, feature: int) -> tuple[np.ndarray, np.ndarray]:
+        """The entries that have a feature, in ascending order, and their weights."""
+        span = slice(self.starts[feature], self.starts[feature + 1])
+        return self.owners[span], self.weights[span]
+
+    def scores(self, candidates: np.ndarray, features: list[int], query_weights: list[float]) -> np.ndarray:
+        """The candidates' cosines with a query, at a cost that no long posting list can drive up."""
+        self.sums[candidates] = from_columns = 0
+        for feature, query_weight in zip(features, query_weights):
+            if feature in self.columns:
+                from_columns += query_weight * self.columns[feature].take(candidates)
+                continue
+            owners, weights = self.postings(feature)
+            if len(owners) > _BISECTION_COST * len(candidates):
+                nearest = np.unique(np.searchsorted(owners[:-1], candidates))
+                owners, weights = owners[nearest], weights[nearest]
+            np.add.at(self.sums, owners, query_weight * weights)
+        return self.sums.take(candidates) + from_columns
+
+
+def _contenders(queries: pa.Table, entries: pa.Table, alignment: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    asked, offered, top_n = _Items(queries), _Items(entries), queries["top_n"].to_numpy()
+    shard = _Shard(offered, asked.features.max() + 1)
+
+    # The top_n heaviest postings of any one feature already make top_n hits.
+    by_weight, wanted = np.argsort(_descending(offered.features, offered.weights)), top_n[asked.owners]
+    last_hit = offered.weights[by_weight.take(shard.starts[asked.features] + wanted - 1, mode="clip")]
+    assured = (wanted <= shard.lengths[asked.features]) * asked.weights * last_hit
+    floors = np.maximum.reduceat(assured, asked.bounds[:-1]) - _SLACK
+
+    # Each query item's candidates are a range of the postings in the order of their reach.
+    leaders = offered.first_of_each_shape(top_n.max())
+    keys = _descending(offered.features[leaders], offered.reach[leaders])
+    reached, keys = offered.owners[leaders[np.argsort(keys)]], np.sort(keys)
+    needed_reach = floors[asked.owners] / np.maximum(asked.reach * alignment, asked.weights)
+    ranges = np.column_stack([np.searchsorted(keys, _descending(asked.features, reach), "right") for reach in (2.0, needed_reach)])
+
+    for floor, (begin, end) in zip(floors, pairwise(asked.bounds.tolist())):
+        candidates = np.concatenate([reached[first:last] for first, last in ranges[begin:end].tolist()])
+        scores = shard.scores(candidates, asked.features[begin:end].tolist(), asked.weights[begin:end].tolist())
+        above_floor = np.flatnonzero(scores >= floor)
+        contenders, once = np.unique(candidates[above_floor], return_index=True)
+        yield contenders, scores[above_floor[once]]

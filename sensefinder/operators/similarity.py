@@ -51,15 +51,19 @@ def cosine_scores(queries: QueryVectors, postings: DataFrame) -> DataFrame:
 
 
 def shared_features(pairs: DataFrame, vectors: DataFrame, key: str, others: DataFrame, other_key: str) -> DataFrame:
-    """For given pairs, one row per feature of both: the pair's columns, ``weight`` and ``other_weight``.
+    """For stored pairs, one row per feature of both: the pair's columns, ``weight`` and ``other_weight``.
 
-    Each pair is expanded by its vector in ``vectors``, which should be the shorter side.
+    Each pair is expanded by its vector in ``vectors``, which should be the shorter side. If the pairs
+    are few, only the vectors that they name are shuffled.
     """
-    expanded = pairs.join(vectors.select(key, "feature", "weight"), key)
-    return expanded.join(others.select(other_key, "feature", F.expr("weight AS other_weight")), [other_key, "feature"])
+    others = others.select(other_key, "feature", F.expr("weight AS other_weight"))
+    if fits_broadcast(pairs, pairs.count()):
+        pairs = F.broadcast(pairs)
+        others = others.join(pairs, other_key, "left_semi")
+    return vectors.select(key, "feature", "weight").join(pairs, key).join(others, [other_key, "feature"])
 
 
 def pair_scores(pairs: DataFrame, vectors: DataFrame, key: str, others: DataFrame, other_key: str) -> DataFrame:
-    """The ``similarity`` of those given pairs that share a feature."""
+    """The ``similarity`` of those stored pairs that share a feature."""
     shared = shared_features(pairs, vectors, key, others, other_key)
     return shared.groupBy(*pairs.columns).agg(F.expr("sum(weight * other_weight) AS similarity"))

@@ -1,0 +1,91 @@
+"""Scatter-gather search: the entries are split into shards, and each shard gives its best per query.
+
+A task takes one *tile*, a shard of entries with a block of queries. Both are cut by a hash of the
+id and to a bounded size, so no word, source or crowd of copies can overload a task. A tile hands on
+``top_n`` rows per query, never the pairs that it considered.
+"""
+
+from __future__ import annotations
+
+import math
+import sys
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+from sensefinder.functions.scores import STEPS_PER_UNIT
+
+# Tasks receive this module with their closure, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The most vector items, sparse or dense, that one side of a tile should hold.
+TILE_SIZE_SETTING = "spark.sensefinder.itemsPerTile"
+DEFAULT_TILE_SIZE = 3_000_000
+
+# Taking a query's item to one more shard costs about as much as copying this many items of entries.
+_QUERY_ITEM_COST = 8
+
+# Given a tile's queries and its entries in id order, yields for each query the places of its
+# contenders, in ascending order, and their scores.
+Scorer = Callable[[pa.Table, pa.Table], Iterator[tuple[np.ndarray, np.ndarray]]]
+
+
+@dataclass(frozen=True)
+class Tiling:
+    """Into how many ``shards`` the entries are split, and into how many ``blocks`` the queries."""
+
+    shards: int
+    blocks: int
+
+    @classmethod
+    def fit(cls, entries: DataFrame, entry_items: int, query_items: int) -> Tiling:
+        """The fewest tiles that hold so many items, with the costlier side split further to occupy all cores."""
+        spark = entries.sparkSession
+        size, cores = int(spark.conf.get(TILE_SIZE_SETTING, str(DEFAULT_TILE_SIZE))), spark.sparkContext.defaultParallelism
+        shards, blocks = (max(math.ceil(items / size), 1) for items in (entry_items, query_items))
+        if query_items * _QUERY_ITEM_COST > entry_items:
+            return cls(shards, max(blocks, cores // shards))
+        return cls(max(shards, cores // blocks), blocks)
+
+    def search(self, queries: DataFrame, entries: DataFrame, scorer: Scorer) -> DataFrame:
+        """``query_id, entry_id, similarity``: each query's ``top_n`` best entries above 0 in every shard."""
+        asked = queries.selectExpr(
+            "*", f"pmod(hash(query_id), {self.blocks}) AS block", f"explode(sequence(0, {self.shards - 1})) AS shard"
+        )
+        offered = entries.selectExpr(
+            "*", f"pmod(hash(entry_id), {self.shards}) AS shard", f"explode(sequence(0, {self.blocks - 1})) AS block"
+        )
+        tiles = asked.unionByName(offered, allowMissingColumns=True).selectExpr(
+            "* EXCEPT (shard, block)", f"shard * {self.blocks} + block AS tile"
+        )
+        schema = queries.select("query_id").schema.toNullable().add("entry_id", entries.schema["entry_id"].dataType)
+        return tiles.repartitionById(self.shards * self.blocks, "tile").mapInArrow(
+            lambda batches: _best_of_tile(list(batches), scorer), schema.add("similarity", "double")
+        )
+
+
+def _best_of_tile(batches: list[pa.RecordBatch], scorer: Scorer) -> Iterator[pa.RecordBatch]:
+    if not batches:
+        return
+    tile = pa.Table.from_batches(batches)
+    queries = tile.filter(tile["query_id"].is_valid())
+    entries = tile.filter(tile["entry_id"].is_valid()).sort_by("entry_id")
+    if not queries.num_rows or not entries.num_rows:
+        return
+    places, similarities = [], []
+    for top_n, (contenders, scores) in zip(queries["top_n"].to_pylist(), scorer(queries, entries)):
+        best = np.argsort(-np.floor(scores * STEPS_PER_UNIT + 0.5), kind="stable")[:top_n]
+        places.append(contenders[best])
+        similarities.append(scores[best])
+    hits = pa.table(
+        {
+            "query_id": queries["query_id"].take(np.repeat(np.arange(len(places)), list(map(len, places)))),
+            "entry_id": entries["entry_id"].take(np.concatenate(places)),
+            "similarity": np.concatenate(similarities),
+        }
+    )
+    yield from hits.filter(hits["similarity"].to_numpy() > 0).to_batches()

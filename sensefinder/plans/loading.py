@@ -14,7 +14,7 @@ from sensefinder.sources.store import StoredTable
 from sensefinder.sources.tables import Tables
 from sensefinder.sources.workspace import materialize, output_folder
 
-RECORD_COLUMNS = ("bigint(file_id) AS file_id", "word", "string(pos) AS pos", "definition")
+RECORD_COLUMNS = ("file_id", "word", "string(pos) AS pos", "definition")
 
 
 def deliver_files(tables: Tables, folder: str) -> str:
@@ -25,13 +25,13 @@ def deliver_files(tables: Tables, folder: str) -> str:
 def csv_scan_lenient(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The delivered records, with quoted line breaks kept, overlong records skipped and short ones padded."""
     delivery = deliver_files(Tables(spark, data_dir), output_folder(spark, output_dir))
-    return csv.read_lenient(spark, delivery).selectExpr(*RECORD_COLUMNS)
+    return csv.read_lenient(spark, delivery, folder_columns=csv.DELIVERY_FOLDER_COLUMNS).selectExpr(*RECORD_COLUMNS)
 
 
 def csv_scan_inferred(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The delivered records read line by line with inferred types, without those that lack a definition."""
     delivery = deliver_files(Tables(spark, data_dir), output_folder(spark, output_dir))
-    return csv.read_by_line(spark, delivery).selectExpr(*RECORD_COLUMNS)
+    return csv.read_by_line(spark, delivery, folder_columns=csv.DELIVERY_FOLDER_COLUMNS).selectExpr(*RECORD_COLUMNS)
 
 
 def csv_load_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -42,7 +42,8 @@ def csv_load_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
     delivery = deliver_files(tables, folder)
     columns = csv.header_of(spark, delivery)
-    records = materialize(dictionary.with_load_outcome(csv.parse_records(spark.read, delivery, columns), columns))
+    parsed = csv.parse_records(spark.read, delivery, columns, folder_columns=csv.DELIVERY_FOLDER_COLUMNS)
+    records = materialize(dictionary.with_load_outcome(parsed, columns))
     files = tables.read("dictionary_files").select("file_id", "file_name")
     lost = files.join(records.where("outcome <> 'kept'"), "file_id")
     StoredTable(spark, f"{folder}/quarantine").replace(lost.selectExpr("file_id", "file_name", "outcome AS reason", "record"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensefinder.functions import text
-from sensefinder.operators.distribution import spread
+from sensefinder.operators.distribution import partition_by, spread
 from sensefinder.plans.common import load_profile
 from sensefinder.sources.tables import Tables
 
@@ -71,7 +71,7 @@ def words_and_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each word and word pair occurs in each definition, before any vocabulary limit."""
     tables = Tables(spark, data_dir)
-    return load_profile(tables, "vocab").term_counts(_definitions(tables).repartition("entry_id"), "definition", ["entry_id"])
+    return load_profile(tables, "vocab").term_counts(partition_by(tables.entries, "entry_id"), "definition", ["entry_id"])
 
 
 def bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:

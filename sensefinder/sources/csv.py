@@ -2,17 +2,17 @@
 
 Both readers expect UTF-8, a header line that is the same in all files, and doubled quotes inside
 quoted fields. Backslashes are plain characters and nothing is trimmed. Folder names of the form
-``name=value`` become columns, as usual in Spark.
+``name=value`` become columns, as usual in Spark; ``folder_columns`` may declare their types.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from sensefinder.sources import files
 from sensefinder.sources.store import VersionedFolder
@@ -28,7 +28,9 @@ NULL_MARKERS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
+USUAL_COLUMNS = ("word", "pos", "definition")
 TEXT_COLUMNS = ("word", "definition")
+DELIVERY_FOLDER_COLUMNS = "file_id bigint"
 
 # Headings of the result columns in an export.
 RESULT_HEADINGS = {"rank": "Rank", "word": "Word", "similarity": "Similarity", "definition": "Definition"}
@@ -46,17 +48,22 @@ def unpack_delivery(delivery: DataFrame, location: str) -> str:
     return folder
 
 
-def header_of(spark: SparkSession, path: str) -> list[str]:
-    """The column names of the CSV files under ``path``, which must include word and definition."""
-    columns = spark.read.options(**DIALECT).csv(files.any_data_file(spark, path) or path).columns
+def header_of(spark: SparkSession, path: str) -> Sequence[str]:
+    """The column names of the CSV files under ``path``; the usual ones if a folder has no files."""
+    sample = files.any_data_file(spark, path)
+    if sample is None and files.is_folder(spark, path):
+        return USUAL_COLUMNS
+    columns = spark.read.options(**DIALECT).csv(sample or path).columns
     missing = [name for name in TEXT_COLUMNS if name not in columns]
     if missing:
         raise ValueError(f"the CSV header at {path} lacks {missing}; it has {columns}")
     return columns
 
 
-def _as_text(columns: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in columns])
+def _schema(columns: Sequence[str], folder_columns: str, types: Mapping[str, DataType] | None = None) -> StructType:
+    """The files' columns, as text unless ``types`` has them, followed by those of the folder names."""
+    from_files = [StructField(name, (types or {}).get(name, StringType())) for name in columns]
+    return StructType([*from_files, *StructType.fromDDL(f"struct<{folder_columns}>")])
 
 
 def parse_records(
@@ -69,17 +76,17 @@ def parse_records(
     """Every record, cut or padded to ``columns``, with its ``field_count`` and raw ``record`` text.
 
     Quoted fields may hold line breaks, lines may end in LF or CRLF, and empty lines are skipped.
+    The count of an overlong record says only that it has too many fields.
     Each file is parsed as a stream by one task, because a quoted line break hides where records start.
-    ``folder_columns`` may declare the types of the columns in folder names, as in ``file_id bigint``.
     """
     # Spark hands over a record's raw text only if its width differs from the schema's. A spare
     # column makes that true of all records that are not exactly one field too long.
-    schema = StructType([*_as_text([*columns, "_spare", "_raw"]), *StructType.fromDDL(f"struct<{folder_columns}>")])
+    schema = _schema([*columns, "_spare", "_raw"], folder_columns)
     parsed = reader.schema(schema).options(**MULTILINE_DIALECT, columnNameOfCorruptRecord="_raw").csv(path)
     commas = F.regexp_count(F.regexp_replace("_raw", _QUOTED_FIELD, ""), F.lit(","))
     counted = parsed.where(F.col("_raw").isNull() | ~F.col("_raw").isin("", "\r")).withColumns(
         {
-            "field_count": F.coalesce(commas, F.lit(len(columns))) + 1,
+            "field_count": F.when(F.expr("_spare IS NULL AND _raw IS NOT NULL"), commas).otherwise(len(columns)) + 1,
             "record": F.coalesce("_raw", F.to_csv(F.struct(*map(_quoted, columns), "_spare"), {"escape": '"'})),
         }
     )
@@ -103,23 +110,23 @@ def well_formed(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     return records.where(F.col("field_count") <= len(columns)).drop("field_count", "record")
 
 
-def read_lenient(spark: SparkSession, path: str, null_markers: Sequence[str] = NULL_MARKERS) -> DataFrame:
+def read_lenient(spark: SparkSession, path: str, null_markers: Sequence[str] = NULL_MARKERS, folder_columns: str = "") -> DataFrame:
     """Read text columns, honouring quoted line breaks, skipping overlong records and padding short ones."""
     columns = header_of(spark, path)
-    return well_formed(parse_records(spark.read, path, columns, null_markers), columns)
+    return well_formed(parse_records(spark.read, path, columns, null_markers, folder_columns), columns)
 
 
-def read_by_line(spark: SparkSession, path: str, infer_types: bool = True) -> DataFrame:
+def read_by_line(spark: SparkSession, path: str, infer_types: bool = True, folder_columns: str = "") -> DataFrame:
     """Read one record per line, cutting overlong records and dropping those without a definition.
 
     Files are split among tasks at any line. Word and definition are always text; the types of other
     columns are taken from the data, in one more pass, unless ``infer_types`` is off.
     """
-    if infer_types:
+    columns, types = header_of(spark, path), {}
+    if infer_types and files.any_data_file(spark, path):
         inferred = spark.read.options(**DIALECT, inferSchema=True).csv(path).schema
-        schema = StructType([StructField(f.name, StringType()) if f.name in TEXT_COLUMNS else f for f in inferred])
-    else:
-        schema = _as_text(header_of(spark, path))
+        types = {field.name: field.dataType for field in inferred if field.name not in TEXT_COLUMNS}
+    schema = _schema(columns, folder_columns, types)
     return spark.read.schema(schema).options(**DIALECT).csv(path).where("definition IS NOT NULL")
 
 

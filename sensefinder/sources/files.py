@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from contextlib import closing
 from typing import Any
 
@@ -53,6 +54,15 @@ def any_data_file(spark: SparkSession, path: str) -> str | None:
     return None
 
 
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a new, uniquely named folder in ``parent`` that is removed when the application ends."""
+    folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+    system, target = _resolve(spark, folder)
+    system.mkdirs(target)
+    system.deleteOnExit(target)
+    return folder
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Create a small JSON file. An existing file is an error and is left alone."""
     system, target = _resolve(spark, path)

@@ -80,7 +80,7 @@ class Tables:
 
     @cached_property
     def _stop_rows(self) -> list[Row]:
-        rows = self.read("stop_words").distinct().take(MAX_STOP_WORDS + 1)
+        rows = self.read("stop_words").coalesce(1).take(MAX_STOP_WORDS + 1)
         if len(rows) > MAX_STOP_WORDS:
             raise ValueError(f"stop lists are settings and may hold at most {MAX_STOP_WORDS} words")
         return rows

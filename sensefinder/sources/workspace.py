@@ -10,6 +10,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensefinder.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -42,3 +44,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder and cut its lineage."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def materialize_as_table(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, which repays its cost on large frames that are read often."""
+    spark = frame.sparkSession
+    path = f"{files.make_temporary_folder(spark, shared_folder(spark))}/table"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sensefinder.operators.dictionary import with_clean_definitions
-from sensefinder.sources.csv import parse_records, well_formed
+from sensefinder.sources.csv import USUAL_COLUMNS, parse_records, well_formed
 from sensefinder.streaming import runner
 
 
@@ -33,20 +33,25 @@ class FileDelivery:
 
 @dataclass(frozen=True)
 class CsvIngest:
-    """A dictionary table to which each arriving file's cleaned rows are appended exactly once."""
+    """A dictionary table to which the cleaned rows of each file in ``inbox`` are appended exactly once."""
 
     spark: SparkSession
     location: str
+    inbox: str
+    columns: Sequence[str] = USUAL_COLUMNS
+    folder_columns: str = ""
 
-    def start(self, inbox: str, columns: Sequence[str], folder_columns: str = "", every: str | None = None) -> StreamingQuery:
-        """Watch ``inbox`` for CSV files with these columns, in subfolders that carry ``folder_columns``."""
-        records = parse_records(self.spark.readStream, inbox, columns, folder_columns=folder_columns)
-        rows = with_clean_definitions(well_formed(records, columns))
-        return runner.start(rows.writeStream.format("parquet").option("path", self._table), self.location, every)
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """Watch the inbox."""
+        return runner.start(self._rows().writeStream.format("parquet").option("path", self._table), self.location, every)
 
     def dictionary(self) -> DataFrame:
         """The rows loaded so far."""
-        return self.spark.read.parquet(self._table)
+        return self.spark.read.schema(self._rows().schema).parquet(self._table)
+
+    def _rows(self) -> DataFrame:
+        records = parse_records(self.spark.readStream, self.inbox, self.columns, folder_columns=self.folder_columns)
+        return with_clean_definitions(well_formed(records, self.columns))
 
     @property
     def _table(self) -> str:
