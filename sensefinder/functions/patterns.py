@@ -21,11 +21,3 @@ def longest_literal(pattern: Column | str) -> Column:
     """The longest run without wildcards, which every matching word must contain. It may be empty."""
     runs = F.split(fold_ascii(pattern), "[%_]")
     return F.array_max(F.transform(runs, lambda run: F.struct(F.length(run), run.alias("text"))))["text"]
-
-
-def substrings(text: str, length: int) -> Column:
-    """The substrings of one length; a shorter text gives itself."""
-    if length == 0:
-        return F.array(F.lit(""))
-    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - length + 1, F.lit(1)))
-    return F.transform(starts, lambda start: F.substring(text, start, length))

@@ -62,7 +62,9 @@ class TokenClassifier:
         """Add ``guesses``: up to ``count`` structs of ``probability, label``, likeliest first."""
         if self.stages is None:
             return rows.withColumn("guesses", F.array().cast("array<struct<probability: double, label: string>>"))
-        scored = F.arrays_zip(vector_to_array(F.col("probability")).alias("probability"), F.lit(self.labels).alias("label"))
+        # Rounding down keeps the sum of a row's probabilities from creeping above 1.
+        chances = F.transform(vector_to_array(F.col("probability")), lambda chance: F.floor(chance * 2.0**40) / 2.0**40)
+        scored = F.arrays_zip(chances.alias("probability"), F.lit(self.labels).alias("label"))
         return self.stages.transform(rows).select(*rows.columns, F.slice(F.sort_array(scored, False), 1, count).alias("guesses"))
 
 

@@ -1,4 +1,4 @@
-"""Iterative graph computations. Every pass is a few joins and aggregates, and ends in a checkpoint.
+"""Iterative graph computations. A pass is a few joins and aggregates; checkpoints cut the lineage.
 
 Edges are ``source, target`` rows. A node's edges are only ever aggregated, never gathered, so a
 node may have any number of them.
@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensefinder.operators.distribution import broadcast_if_few
-from sensefinder.sources.workspace import materialize
+from sensefinder.sources.workspace import materialize, materialize_as_table
 
 EDGES_PER_SALT = 200_000
 _LONGEST_PATH = 2**31 - 1
+_POOL = -1
+_STEPS_PER_CHECKPOINT = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -87,37 +89,48 @@ def with_degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """The nodes with their degrees and ``score``. A node without edges shares its score among all."""
+    """The nodes, which must not be negative, with their degrees and ``score``.
+
+    A node without edges shares its score among all. What every node gets alike is the score of one
+    more node, the pool, so that an iteration is a single join and sum with no total to wait for.
+    """
     nodes = materialize(with_degrees(nodes, edges))
-    size = nodes.count()
-    if size == 0:
-        return nodes.withColumn("score", F.lit(0.0))
-
-    # The edges are partitioned once, a wide node's over several salts. An edge of no weight from
-    # each node to itself keeps it in every pass and tells how many salts it has.
-    fanned = nodes.selectExpr("node AS source", "out_degree", f"out_degree DIV {EDGES_PER_SALT} AS last_salt")
-    links = (
-        edges.join(broadcast_if_few(fanned, size), "source")
-        .selectExpr("source", "pmod(hash(target), last_salt + 1) AS salt", "target", "1 / out_degree AS share", "0L AS last_salt")
-        .union(fanned.selectExpr("source", "0L", "source", "0D", "last_salt"))
-        .repartition("source", "salt")
-        .persist()
+    size = max(nodes.count(), 1)
+
+    def with_pool(flows: DataFrame) -> DataFrame:
+        """Whatever flows to a node without edges also fills the pool for the next iteration."""
+        to_pool = {"target": F.lit(_POOL), "out_degree": F.lit(size), "amount": F.col("amount") * damping / size}
+        return flows.unionByName(flows.where("out_degree = 0").withColumns(to_pool))
+
+    def total(flows: DataFrame) -> DataFrame:
+        score = F.expr(f"sum(amount) + IF(target = {_POOL}, {(1 - damping) / size}D, 0D) AS score")
+        return flows.groupBy("target", "out_degree").agg(score)
+
+    # The links are partitioned once, those of a wide node over several salts. The link of no weight
+    # keeps the pool in being when every node has edges.
+    degrees = broadcast_if_few(nodes.select("node", "out_degree"), size)
+    pool = nodes.sparkSession.range(1).selectExpr(f"{_POOL}L AS target", f"{size}L AS out_degree", "0D AS amount")
+    everyone = nodes.selectExpr("node AS target", "out_degree", "1D AS amount").union(pool)
+    along_edges = edges.join(degrees.toDF("source", "width"), "source").join(degrees.toDF("target", "out_degree"), "target")
+    links = with_pool(
+        along_edges.withColumn("amount", damping / F.col("width")).unionByName(
+            everyone.withColumns({"source": F.lit(_POOL), "width": F.lit(size)})
+        )
     )
+    salt = F.expr(f"pmod(hash(target), width DIV {EDGES_PER_SALT} + 1) AS salt")
+    links = links.groupBy("source", salt, "target", "out_degree").agg(F.expr("sum(amount) AS share"))
+    links = links.repartition("source", "salt").persist()
     try:
-        scores = fanned.select("source", "last_salt", F.lit(1 / size).alias("score"))
-        for _ in range(iterations):
-            offers = scores.selectExpr("source", "explode(sequence(0, last_salt)) AS salt", "score")
-            received = materialize(
-                links.join(broadcast_if_few(offers, size), ["source", "salt"])
-                .groupBy("target")
-                .agg(F.expr(f"{damping}D * sum(score * share) AS amount"), F.expr("max(last_salt) AS last_salt"))
-            )
-            # Scores sum to 1, so whatever did not travel along an edge is what all nodes share.
-            shared = (1 - received.selectExpr("sum(amount)").first()[0]) / size
-            scores = received.selectExpr("target AS source", "last_salt", f"amount + {shared!r}D AS score")
+        scores = total(with_pool(everyone.withColumn("amount", F.col("amount") / size)))
+        for step in range(1, iterations + 1):
+            salts = f"explode(sequence(0, out_degree DIV {EDGES_PER_SALT})) AS salt"
+            offers = broadcast_if_few(scores.selectExpr("target AS source", salts, "score"), size)
+            scores = total(links.join(offers, ["source", "salt"]).withColumn("amount", F.expr("score * share")))
+            if step % _STEPS_PER_CHECKPOINT == 0 or step == iterations:
+                scores = materialize(scores)
     finally:
         links.unpersist()
-    return nodes.join(scores.selectExpr("source AS node", "score"), "node")
+    return nodes.join(scores.selectExpr("target AS node", "score"), "node")
 
 
 def peeling_order(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -146,7 +159,7 @@ def peeling_order(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         if settled == settled_before:
             return nodes.join(simple.where("last_source IS NULL").select("node", "layer"), "node", "left")
         settled_before = settled
-        bounds = materialize(
+        bounds = materialize_as_table(
             bounds.join(broadcast_if_few(simple, size), F.expr("source = node"), "left").selectExpr(
                 "IF(simple, last_source, source) AS source",
                 "target",

@@ -45,16 +45,21 @@ def report_rejected(queries: DataFrame, location: str) -> int:
     return rejected
 
 
-def search_requests(index: Index, requests: DataFrame, **options) -> DataFrame:
+def search_requests(index: Index, requests: DataFrame, recall: float = 1.0, **options) -> DataFrame:
     """Like :func:`search` for ``request_id, query, top_n`` rows, scoring each wording only once.
 
-    A wording is searched to the greatest depth that any of its requests asks for.
+    A wording is searched to the greatest depth that any of its requests asks for. A ``recall`` below 1
+    applies to the wordings asked once; a miss on a popular one would be repeated for many visitors.
     """
     wordings = materialize(
-        requests.groupBy("query").agg(F.expr("min(request_id) AS query_id"), F.expr("max(top_n) AS top_n"))
+        requests.groupBy("query").agg(
+            F.expr("min(request_id) AS query_id"),
+            F.expr("max(top_n) AS top_n"),
+            F.expr(f"IF(count(*) = 1, {recall}D, 1D) AS recall"),
+        )
     )
     hits = search(index, wordings, **options)
-    asked = requests.select("request_id", "query", "top_n").join(wordings.drop("top_n"), "query")
+    asked = requests.select("request_id", "query", "top_n").join(wordings.select("query", "query_id"), "query")
     return asked.join(hits, "query_id").where("rank <= top_n").drop("query_id", "query", "top_n")
 
 

@@ -2,6 +2,9 @@
 
 A query table has a unique ``query_id``, a ``query`` and, optionally, a ``top_n``. Hits are ordered
 by descending similarity at nine decimals, then by lowest ``entry_id``.
+
+The search is exact unless the table has a ``recall`` below 1. Such queries, if there are very many,
+may together find only about that share of their best hits. Scores are exact even then.
 """
 
 from __future__ import annotations
@@ -56,7 +59,7 @@ def query_vectors(model: Model, queries: DataFrame) -> QueryVectors:
 
 @dataclass(frozen=True)
 class Quota:
-    """How many hits each query may have: ``limits`` has ``query_id, top_n``, at most ``depth`` each."""
+    """How many hits each query may have: ``limits`` has ``query_id, top_n, recall``; ``depth`` is the most."""
 
     limits: DataFrame
     queries: int
@@ -66,17 +69,18 @@ class Quota:
     @classmethod
     def measure(cls, queries: DataFrame, available: int) -> Quota:
         """The quota of answerable queries when there are ``available`` entries."""
-        limits = queries.selectExpr("query_id", f"int(least(top_n, {max(available, 1)})) AS top_n")
+        recall = "double(coalesce(recall, 1))" if "recall" in queries.columns else "1D"
+        limits = queries.selectExpr("query_id", f"int(least(top_n, {max(available, 1)})) AS top_n", f"{recall} AS recall")
         return cls(limits, *limits.selectExpr("count(*)", "coalesce(max(top_n), 1)", "coalesce(sum(top_n), 0)").first())
 
-    def with_top_n(self, rows: DataFrame) -> DataFrame:
-        """Add each row's ``top_n``, dropping the rows of other queries."""
+    def with_limits(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``top_n`` and ``recall``, dropping the rows of other queries."""
         return rows.join(broadcast_if_few(self.limits, self.queries), "query_id")
 
     def rank(self, scored: DataFrame, score: str = "similarity") -> DataFrame:
         """Each query's best ``top_n`` rows, with their ``rank``."""
         leading = first_rows(scored, ["query_id"], best_first(score), self.depth)
-        return self.with_top_n(leading).where("rank <= top_n").drop("top_n")
+        return self.with_limits(leading).where("rank <= top_n").drop("top_n", "recall")
 
     def fill(self, hits: DataFrame, fillers: DataFrame) -> DataFrame:
         """Complete short lists at score 0 from ``fillers``, each query's ``top_n`` lowest eligible ids.
@@ -117,33 +121,28 @@ def all_scores(index: Index, queries: DataFrame) -> DataFrame:
     return cosine_scores(query_vectors(index.model, queries), index.postings)
 
 
-def best_hits(index: Index, vectors: QueryVectors, quota: Quota, alignment: float = 1.0) -> DataFrame:
+def best_hits(index: Index, vectors: QueryVectors, quota: Quota) -> DataFrame:
     """The ranked hits above 0, by the plain join or, if that would be large, shard by shard."""
     per_posting = float(vectors.rows.sparkSession.conf.get(SHARD_ABOVE_SETTING, str(DEFAULT_SHARD_ABOVE)))
     if vectors.matches <= per_posting * _MINIMUM_POSTINGS or vectors.matches <= per_posting * index.model.postings:
         return quota.rank(cosine_scores(vectors, index.postings))
-    asked = quota.with_top_n(vectors.rows)
-    return quota.rank(shard_candidates(asked, vectors.count, index.postings, index.model.postings, alignment))
+    asked = quota.with_limits(vectors.rows)
+    return quota.rank(shard_candidates(asked, vectors.count, index.postings, index.model.postings))
 
 
-def search(
-    index: Index, queries: DataFrame, columns: Sequence[str] = (), fill: bool = True, alignment: float = 1.0
-) -> DataFrame:
+def search(index: Index, queries: DataFrame, columns: Sequence[str] = (), fill: bool = True) -> DataFrame:
     """``query_id, rank, entry_id, similarity`` and the entries' ``columns``, ``top_n`` rows per query.
 
     Blank queries and those with ``top_n`` below 1 get no rows. Entries that score 0 complete short
-    lists unless ``fill`` is off. The search is exact unless ``alignment`` is lowered; see
-    :func:`sensefinder.operators.sharded_search.shard_candidates`.
+    lists unless ``fill`` is off.
     """
-    return search_texts(index, answerable(queries), columns, fill, alignment)
+    return search_texts(index, answerable(queries), columns, fill)
 
 
-def search_texts(
-    index: Index, queries: DataFrame, columns: Sequence[str] = (), fill: bool = True, alignment: float = 1.0
-) -> DataFrame:
+def search_texts(index: Index, queries: DataFrame, columns: Sequence[str] = (), fill: bool = True) -> DataFrame:
     """:func:`search` without validation: every row needs a positive ``top_n``, and a blank text scores 0."""
     vectors, quota = prepare(index, queries)
-    hits = best_hits(index, vectors, quota, alignment)
+    hits = best_hits(index, vectors, quota)
     if fill:
         hits = quota.fill(hits, quota.lowest_entries(index.entries))
     return quota.attach(hits.select(*HIT_COLUMNS), index.entries, columns)
@@ -157,4 +156,5 @@ def find_similar(index: Index, description: str, top_n: int = DEFAULT_TOP_N) ->
         raise ValueError(f"top_n must be at least 1, not {top_n}")
     one_row = index.entries.sparkSession.range(1, numPartitions=1).toDF("query_id")
     query = one_row.withColumns({"query": F.lit(description), "top_n": F.lit(top_n)})
-    return search(index, query, ["word", "definition"]).select(*RESULT_COLUMNS).orderBy("rank")
+    results = search_texts(index, query, ["word", "definition"]).select(*RESULT_COLUMNS)
+    return results.orderBy("rank").limit(min(top_n, index.model.size))

@@ -24,6 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensefinder.functions.scores import best_first
 from sensefinder.operators.distribution import broadcast_if_small
 from sensefinder.operators.ranking import first_rows
 from sensefinder.operators.similarity import pair_scores
@@ -39,24 +40,39 @@ UNROLLED_TAIL = 10
 # Keeps every score that equals the floor at nine decimals.
 TOLERANCE = 2e-9
 
+# What an inexact join takes the product of two reaches to be worth, and the size of its trial.
+DISCOUNT = 0.85
+TRIAL_POSTINGS = 50_000
+
 _POSTINGS_PER_BAND = 32
 _PAIR = ["query_id", "entry_id"]
 
 
-def threshold_candidates(postings: DataFrame, threshold: float, depth: int, alignment: float = 1.0) -> DataFrame:
+def threshold_candidates(postings: DataFrame, threshold: float, depth: int, recall: float = 1.0) -> DataFrame:
     """``query_id, entry_id, similarity`` rows that hold each entry's best partners from ``threshold`` up.
 
     Of an entry's ``depth`` best, all but the entry itself are there, with exact scores. Other rows rank
     after them and may be scored too low.
 
-    An ``alignment`` below 1 trades recall for speed: it assumes that the cosine between the parts of
-    two vectors from their rarest shared feature on is no higher, and may miss pairs for which it is.
+    With a ``recall`` below 1, only about that share of them need be there. Few pairs come near the
+    product of their reaches, so that bound is then discounted, except for a trial group of entries.
+    If the discount would have cost these too many partners, the join is done again without it.
     """
     floor = threshold - TOLERANCE
     postings = _with_tails(postings, floor)
     queries = postings.withColumnRenamed("entry_id", "query_id").withColumn("floor", F.lit(floor))
     offered = first_rows(postings.where(F.col("reach") >= floor), ["shape", "feature"], _heaviest_first(), depth)
-    return _scored_pairs(_meetings(queries, offered, "query_id <> entry_id", alignment), postings)
+
+    def join(discount: str) -> DataFrame:
+        return _scored_pairs(_meetings(queries, offered, "query_id <> entry_id", discount), postings)
+
+    if recall < 1:
+        on_trial = f"pmod(xxhash64(query_id), {postings.count() // TRIAL_POSTINGS + 1}) = 0"
+        pairs = materialize_as_table(join(f"IF({on_trial}, 1D, {DISCOUNT}D)").where(F.col("similarity") >= floor))
+        trial = first_rows(pairs.where(on_trial), ["query_id"], best_first(), depth)
+        if trial.selectExpr(f"coalesce(avg(double(reaches * {DISCOUNT}D >= {floor}D)), 1D)").first()[0] >= recall:
+            return pairs.drop("reaches")
+    return join("1D").drop("reaches")
 
 
 def best_foreign_candidates(postings: DataFrame, origin: str) -> DataFrame:
@@ -74,7 +90,7 @@ def best_foreign_candidates(postings: DataFrame, origin: str) -> DataFrame:
     )
     queries = postings.join(broadcast_if_small(floors), "entry_id").withColumnRenamed("entry_id", "query_id")
     offered = _best_of_two_origins(postings, ["shape", "feature"], origin)
-    return _scored_pairs(_meetings(queries, offered, f"q.{origin} <> e.{origin}"), postings)
+    return _scored_pairs(_meetings(queries, offered, f"q.{origin} <> e.{origin}"), postings).drop("reaches")
 
 
 def _heaviest_first() -> list[Column]:
@@ -114,10 +130,12 @@ def _scored_pairs(meetings: DataFrame, postings: DataFrame) -> DataFrame:
     """One row per pair that met. A pair also meets at commoner features, with a part of its score."""
     met = materialize_as_table(
         meetings.groupBy(*_PAIR).agg(
-            F.expr("max(similarity) AS similarity"), F.expr("min(shorter) FILTER (WHERE similarity IS NULL) AS shorter")
+            F.expr("max(similarity) AS similarity"),
+            F.expr("max(q.reach * e.reach) AS reaches"),
+            F.expr("min(shorter) FILTER (WHERE similarity IS NULL) AS shorter"),
         )
     )
-    unscored = met.where("shorter IS NOT NULL").selectExpr(*_PAIR, "shorter", "IF(shorter = query_id, entry_id, query_id) AS longer")
+    unscored = met.where("shorter IS NOT NULL").selectExpr("* EXCEPT (similarity)", "IF(shorter = query_id, entry_id, query_id) AS longer")
     shorter, longer = (postings.withColumnRenamed("entry_id", side) for side in ("shorter", "longer"))
     looked_up = pair_scores(unscored, shorter, "shorter", longer, "longer")
     return met.where("shorter IS NULL").unionByName(looked_up.drop("longer")).drop("shorter")
@@ -129,10 +147,10 @@ def _band(reach: str) -> str:
     return f"least(int(greatest({reach}, 0D) * ({top_band} + 1)), {top_band})"
 
 
-def _meetings(queries: DataFrame, offered: DataFrame, condition: str, alignment: float = 1.0) -> DataFrame:
+def _meetings(queries: DataFrame, offered: DataFrame, condition: str, discount: str = "1D") -> DataFrame:
     """Join query postings ``q`` with entry postings ``e``. A null ``similarity`` needs a lookup."""
     asked = (
-        queries.withColumn("needed_reach", F.expr(f"floor / (reach * {alignment}D)"))
+        queries.withColumn("needed_reach", F.expr(f"floor / (reach * {discount})"))
         .where("needed_reach <= 1")
         .withColumn("band", F.expr(f"explode(sequence({_band('needed_reach')}, {_band('1D')}))"))
     )

@@ -8,9 +8,7 @@ that :mod:`sensefinder.operators.self_join` describes: a query's floor, and a po
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
-from functools import partial
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,19 +32,19 @@ _BISECTION_COST = 16
 _DENSE_ONE_IN = 400
 _DENSE_CELLS = 2**24
 
+# Few pairs come near the product of their reaches, so an inexact search discounts that bound.
+_DISCOUNTS = (0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
+_TRIAL_QUERIES = 200
 
-def shard_candidates(
-    vectors: DataFrame, vector_items: int, postings: DataFrame, posting_items: int, alignment: float = 1.0
-) -> DataFrame:
+
+def shard_candidates(vectors: DataFrame, vector_items: int, postings: DataFrame, posting_items: int) -> DataFrame:
     """``query_id, entry_id, similarity`` rows, exactly scored, among which are each query's best hits.
 
-    ``vectors`` carry a ``top_n``; the two counts are upper bounds of the frames' rows. An ``alignment``
-    below 1 trades recall for speed: it assumes that the cosine between the parts of two vectors from
-    their rarest shared feature on is no higher, and may miss pairs for which it is.
+    ``vectors`` carry a ``top_n`` and a ``recall``, which is 1 for an exact search. The two counts are
+    upper bounds of the frames' rows.
     """
     tiling = Tiling.fit(postings, posting_items, vector_items)
-    scorer = partial(_contenders, alignment=alignment)
-    return tiling.search(_packed(vectors, "query_id", "top_n"), _packed(postings, "entry_id"), scorer)
+    return tiling.search(_packed(vectors, "query_id", "top_n", "recall"), _packed(postings, "entry_id"), _contenders)
 
 
 def _packed(vectors: DataFrame, *keys: str) -> DataFrame:
@@ -124,7 +122,7 @@ class _Shard:
         return self.sums.take(candidates) + from_columns
 
 
-def _contenders(queries: pa.Table, entries: pa.Table, alignment: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _contenders(queries: pa.Table, entries: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     asked, offered, top_n = _Items(queries), _Items(entries), queries["top_n"].to_numpy()
     shard = _Shard(offered, asked.features.max() + 1)
 
@@ -134,16 +132,39 @@ def _contenders(queries: pa.Table, entries: pa.Table, alignment: float) -> Itera
     assured = (wanted <= shard.lengths[asked.features]) * asked.weights * last_hit
     floors = np.maximum.reduceat(assured, asked.bounds[:-1]) - _SLACK
 
-    # Each query item's candidates are a range of the postings in the order of their reach.
+    # Each query item's candidates are the head of its feature's postings in the order of their reach.
     leaders = offered.first_of_each_shape(top_n.max())
     keys = _descending(offered.features[leaders], offered.reach[leaders])
     reached, keys = offered.owners[leaders[np.argsort(keys)]], np.sort(keys)
-    needed_reach = floors[asked.owners] / np.maximum(asked.reach * alignment, asked.weights)
-    ranges = np.column_stack([np.searchsorted(keys, _descending(asked.features, reach), "right") for reach in (2.0, needed_reach)])
-
-    for floor, (begin, end) in zip(floors, pairwise(asked.bounds.tolist())):
-        candidates = np.concatenate([reached[first:last] for first, last in ranges[begin:end].tolist()])
-        scores = shard.scores(candidates, asked.features[begin:end].tolist(), asked.weights[begin:end].tolist())
-        above_floor = np.flatnonzero(scores >= floor)
-        contenders, once = np.unique(candidates[above_floor], return_index=True)
-        yield contenders, scores[above_floor[once]]
+    firsts = np.searchsorted(keys, _descending(asked.features, 2.0))
+
+    def search(chosen: Iterable[int], discount: np.ndarray | float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        needed_reach = floors[asked.owners] / np.maximum(asked.reach * discount, asked.weights)
+        heads = np.column_stack([firsts, np.searchsorted(keys, _descending(asked.features, needed_reach), "right")])
+        for query in chosen:
+            items = slice(asked.bounds[query], asked.bounds[query + 1])
+            candidates = np.concatenate([reached[first:last] for first, last in heads[items].tolist()])
+            scores = shard.scores(candidates, asked.features[items].tolist(), asked.weights[items].tolist())
+            above_floor = np.flatnonzero(scores >= floors[query])
+            contenders, once = np.unique(candidates[above_floor], return_index=True)
+            yield contenders, scores[above_floor[once]]
+
+    recall = queries["recall"].to_numpy()
+    discounts = np.where(recall < 1, _safe_discount(search, recall, top_n), 1.0)
+    return search(range(queries.num_rows), discounts[asked.owners])
+
+
+def _safe_discount(search: Callable, recall: np.ndarray, top_n: np.ndarray) -> float:
+    """The deepest discount on a query's reach with which a trial of the inexact queries keeps its recall."""
+    inexact = np.flatnonzero(recall < 1)
+    trial = inexact[:: len(inexact) // _TRIAL_QUERIES + 1]
+
+    def best_scores(discount: float) -> list[np.ndarray]:
+        return [np.sort(scores)[-top_n[query] :] for query, (_, scores) in zip(trial, search(trial, discount))]
+
+    exact = best_scores(1.0)
+    for discount in _DISCOUNTS:
+        good = sum(np.count_nonzero(found >= wanted[:1]) for found, wanted in zip(best_scores(discount), exact))
+        if good >= recall[inexact].max(initial=0) * sum(map(len, exact)):
+            return discount
+    return 1.0

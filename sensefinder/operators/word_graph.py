@@ -10,7 +10,7 @@ from sensefinder.operators.dictionary import with_headwords
 from sensefinder.operators.distribution import broadcast_if_small, concurrently, spread
 from sensefinder.operators.graphs import follow_pointers, page_rank, peeling_order
 from sensefinder.operators.profiles import Profile
-from sensefinder.sources.workspace import materialize
+from sensefinder.sources.workspace import materialize, materialize_as_table
 
 IS_POINTER = "startswith(definition, 'See ') AND endswith(definition, '.') AND length(definition) > 5"
 
@@ -52,7 +52,7 @@ def usage_graph(entries: DataFrame, profile: Profile) -> tuple[DataFrame, DataFr
     lookup = broadcast_if_small(nodes)
     used = profile.distinct_tokens(senses, "definition", ["headword"]).join(lookup.toDF("token", "target"), "token")
     edges = used.join(lookup.toDF("headword", "source"), "headword").where("source <> target")
-    return nodes, materialize(edges.select("source", "target").distinct())
+    return nodes, materialize_as_table(edges.select("source", "target").distinct())
 
 
 def importance(entries: DataFrame, profile: Profile, iterations: int = 20, damping: float = 0.85) -> DataFrame:

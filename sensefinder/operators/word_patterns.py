@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensefinder.functions.patterns import contains_pattern, longest_literal, substrings
+from sensefinder.functions.patterns import contains_pattern, longest_literal
 from sensefinder.functions.text import fold_ascii
 from sensefinder.operators.distribution import broadcast_if_small
 
@@ -25,12 +25,14 @@ def match_patterns(entries: DataFrame, patterns: DataFrame) -> DataFrame:
     """
     anchored = patterns.where("pattern IS NOT NULL").withColumn("_literal", longest_literal("pattern"))
     anchored = broadcast_if_small(anchored.withColumn("_anchor", F.left("_literal", F.lit(ANCHOR_LENGTH))))
-    pieces = F.array_distinct(F.concat(*(substrings("_folded", length) for length in range(ANCHOR_LENGTH + 1))))
+    lengths = f"sequence(IF(_start = 1, 0, 1), least({ANCHOR_LENGTH}, length(_folded) - _start + 1))"
     return (
         entries.where("word IS NOT NULL")
         .withColumn("_folded", fold_ascii("word"))
-        .withColumn("_anchor", F.explode(pieces))
-        .join(anchored, "_anchor")
-        .where(F.contains("_folded", "_literal") & contains_pattern("word", "pattern"))
+        .selectExpr("*", "explode(sequence(1, greatest(length(_folded), 1))) AS _start")
+        .selectExpr("*", f"explode({lengths}) AS _length")
+        .join(anchored, F.expr("substring(_folded, _start, _length) = _anchor"))
+        # An anchor may recur in a word. The pair counts where the anchor's literal first stands.
+        .where(F.expr("instr(_folded, _literal) = _start") & contains_pattern("word", "pattern"))
         .select(*patterns.columns, *entries.columns)
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensefinder.functions.text import has_letters
 from sensefinder.operators import dictionary
@@ -10,28 +11,34 @@ from sensefinder.operators.distribution import spread
 from sensefinder.operators.ranking import with_consecutive_ids
 from sensefinder.operators.word_patterns import match_patterns
 from sensefinder.sources import csv
-from sensefinder.sources.store import StoredTable
+from sensefinder.sources.delivery import file_id_of, unpack
+from sensefinder.sources.store import StoredTable, VersionedFolder
 from sensefinder.sources.tables import Tables
 from sensefinder.sources.workspace import materialize, output_folder
 
-RECORD_COLUMNS = ("file_id", "word", "string(pos) AS pos", "definition")
-
 
 def deliver_files(tables: Tables, folder: str) -> str:
     """Lay out ``dictionary_files`` as CSV files in a new folder under ``folder``, and return it."""
-    return csv.unpack_delivery(tables.read("dictionary_files"), f"{folder}/delivery")
+    with VersionedFolder(tables.spark, f"{folder}/delivery").publish() as delivery:
+        unpack(tables.read("dictionary_files"), delivery)
+    return delivery
+
+
+def delivered_records(records: DataFrame, *further_columns: str) -> DataFrame:
+    """The fields of records that were read with their ``path``, led by their ``file_id``."""
+    return records.select(file_id_of("path"), "word", records["pos"].cast("string"), "definition", *further_columns)
 
 
 def csv_scan_lenient(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The delivered records, with quoted line breaks kept, overlong records skipped and short ones padded."""
     delivery = deliver_files(Tables(spark, data_dir), output_folder(spark, output_dir))
-    return csv.read_lenient(spark, delivery, folder_columns=csv.DELIVERY_FOLDER_COLUMNS).selectExpr(*RECORD_COLUMNS)
+    return delivered_records(csv.read_lenient(spark, delivery, path_column="path"))
 
 
 def csv_scan_inferred(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The delivered records read line by line with inferred types, without those that lack a definition."""
     delivery = deliver_files(Tables(spark, data_dir), output_folder(spark, output_dir))
-    return csv.read_by_line(spark, delivery, folder_columns=csv.DELIVERY_FOLDER_COLUMNS).selectExpr(*RECORD_COLUMNS)
+    return delivered_records(csv.read_by_line(spark, delivery, path_column="path"))
 
 
 def csv_load_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -42,8 +49,10 @@ def csv_load_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
     delivery = deliver_files(tables, folder)
     columns = csv.header_of(spark, delivery)
-    parsed = csv.parse_records(spark.read, delivery, columns, folder_columns=csv.DELIVERY_FOLDER_COLUMNS)
-    records = materialize(dictionary.with_load_outcome(parsed, columns))
+    parsed = csv.parse_records(spark.read, delivery, columns, path_column="path")
+    lost_text = F.expr("IF(outcome = 'kept', NULL, record) AS record")
+    judged = dictionary.with_load_outcome(parsed, columns)
+    records = materialize(judged.select(file_id_of("path"), "outcome", "too_short", lost_text))
     files = tables.read("dictionary_files").select("file_id", "file_name")
     lost = files.join(records.where("outcome <> 'kept'"), "file_id")
     StoredTable(spark, f"{folder}/quarantine").replace(lost.selectExpr("file_id", "file_name", "outcome AS reason", "record"))

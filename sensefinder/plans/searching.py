@@ -18,7 +18,7 @@ from sensefinder.sources.workspace import materialize, output_folder
 
 EXAMPLE_DESCRIPTION = "a small tool used for cutting wood"
 MATCH_THRESHOLD = 0.25
-APPROXIMATE_ALIGNMENT = 0.8
+APPROXIMATE_RECALL = 0.95
 
 
 def find_similar_vocab(
@@ -201,9 +201,9 @@ def answer_logged_requests(spark: SparkSession, data_dir: str, output_dir: str |
     return StoredTable(spark, f"{folder}/answers").replace(answers)
 
 
-def search_approximate(spark: SparkSession, data_dir: str, alignment: float = APPROXIMATE_ALIGNMENT) -> DataFrame:
+def search_approximate(spark: SparkSession, data_dir: str, recall: float = APPROXIMATE_RECALL) -> DataFrame:
     """Up to 15 hits with true scores for every logged request; a large log may miss a few of the best."""
     tables = Tables(spark, data_dir)
     asked = non_blank_queries(spark, data_dir).withColumn("top_n", F.lit(DEFAULT_TOP_N))
-    hits = requests.search_requests(build_index(tables, "vocab"), asked, fill=False, alignment=alignment)
+    hits = requests.search_requests(build_index(tables, "vocab"), asked, recall, fill=False)
     return hits.select("request_id", "entry_id", "rank", "similarity")

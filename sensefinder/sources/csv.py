@@ -1,8 +1,8 @@
 """Dictionary CSV files in, result CSV files out.
 
 Both readers expect UTF-8, a header line that is the same in all files, and doubled quotes inside
-quoted fields. Backslashes are plain characters and nothing is trimmed. Folder names of the form
-``name=value`` become columns, as usual in Spark; ``folder_columns`` may declare their types.
+quoted fields. Backslashes are plain characters and nothing is trimmed. Subfolders are read too, and
+``path_column`` may name a further column for the file that each record is from.
 """
 
 from __future__ import annotations
@@ -30,7 +30,6 @@ NULL_MARKERS = (
 
 USUAL_COLUMNS = ("word", "pos", "definition")
 TEXT_COLUMNS = ("word", "definition")
-DELIVERY_FOLDER_COLUMNS = "file_id bigint"
 
 # Headings of the result columns in an export.
 RESULT_HEADINGS = {"rank": "Rank", "word": "Word", "similarity": "Similarity", "definition": "Definition"}
@@ -39,15 +38,6 @@ RESULT_SCHEMA = "query_id bigint, rank int, word string, similarity double, defi
 _QUOTED_FIELD = '(?<![^,])(?:"[^"]*+"?)++'
 
 
-def unpack_delivery(delivery: DataFrame, location: str) -> str:
-    """Write each ``file_id, content`` row as a file under ``<folder>/file_id=<id>/``; return the folder."""
-    spark = delivery.sparkSession
-    contents = delivery.select("file_id", "content").repartition(spark.sparkContext.defaultParallelism, "file_id")
-    with VersionedFolder(spark, location).publish() as folder:
-        contents.write.partitionBy("file_id").text(folder)
-    return folder
-
-
 def header_of(spark: SparkSession, path: str) -> Sequence[str]:
     """The column names of the CSV files under ``path``; the usual ones if a folder has no files."""
     sample = files.any_data_file(spark, path)
@@ -60,10 +50,12 @@ def header_of(spark: SparkSession, path: str) -> Sequence[str]:
     return columns
 
 
-def _schema(columns: Sequence[str], folder_columns: str, types: Mapping[str, DataType] | None = None) -> StructType:
-    """The files' columns, as text unless ``types`` has them, followed by those of the folder names."""
-    from_files = [StructField(name, (types or {}).get(name, StringType())) for name in columns]
-    return StructType([*from_files, *StructType.fromDDL(f"struct<{folder_columns}>")])
+def _scan(
+    reader: DataFrameReader | DataStreamReader, path: str, types: Mapping[str, DataType], path_column: str | None
+) -> DataFrame:
+    schema = StructType([StructField(name, kind) for name, kind in types.items()])
+    rows = reader.schema(schema).option("recursiveFileLookup", True).csv(path)
+    return rows.withColumn(path_column, F.col("_metadata.file_path")) if path_column else rows
 
 
 def parse_records(
@@ -71,18 +63,18 @@ def parse_records(
     path: str,
     columns: Sequence[str],
     null_markers: Sequence[str] = NULL_MARKERS,
-    folder_columns: str = "",
+    path_column: str | None = None,
 ) -> DataFrame:
     """Every record, cut or padded to ``columns``, with its ``field_count`` and raw ``record`` text.
 
     Quoted fields may hold line breaks, lines may end in LF or CRLF, and empty lines are skipped.
-    The count of an overlong record says only that it has too many fields.
-    Each file is parsed as a stream by one task, because a quoted line break hides where records start.
+    The count of an overlong record says only that it has too many fields. Each file is parsed as a
+    stream by one task, because a quoted line break hides where records start.
     """
     # Spark hands over a record's raw text only if its width differs from the schema's. A spare
     # column makes that true of all records that are not exactly one field too long.
-    schema = _schema([*columns, "_spare", "_raw"], folder_columns)
-    parsed = reader.schema(schema).options(**MULTILINE_DIALECT, columnNameOfCorruptRecord="_raw").csv(path)
+    reader = reader.options(**MULTILINE_DIALECT, columnNameOfCorruptRecord="_raw")
+    parsed = _scan(reader, path, dict.fromkeys([*columns, "_spare", "_raw"], StringType()), path_column)
     commas = F.regexp_count(F.regexp_replace("_raw", _QUOTED_FIELD, ""), F.lit(","))
     counted = parsed.where(F.col("_raw").isNull() | ~F.col("_raw").isin("", "\r")).withColumns(
         {
@@ -110,24 +102,25 @@ def well_formed(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     return records.where(F.col("field_count") <= len(columns)).drop("field_count", "record")
 
 
-def read_lenient(spark: SparkSession, path: str, null_markers: Sequence[str] = NULL_MARKERS, folder_columns: str = "") -> DataFrame:
+def read_lenient(
+    spark: SparkSession, path: str, null_markers: Sequence[str] = NULL_MARKERS, path_column: str | None = None
+) -> DataFrame:
     """Read text columns, honouring quoted line breaks, skipping overlong records and padding short ones."""
     columns = header_of(spark, path)
-    return well_formed(parse_records(spark.read, path, columns, null_markers, folder_columns), columns)
+    return well_formed(parse_records(spark.read, path, columns, null_markers, path_column), columns)
 
 
-def read_by_line(spark: SparkSession, path: str, infer_types: bool = True, folder_columns: str = "") -> DataFrame:
+def read_by_line(spark: SparkSession, path: str, infer_types: bool = True, path_column: str | None = None) -> DataFrame:
     """Read one record per line, cutting overlong records and dropping those without a definition.
 
     Files are split among tasks at any line. Word and definition are always text; the types of other
     columns are taken from the data, in one more pass, unless ``infer_types`` is off.
     """
-    columns, types = header_of(spark, path), {}
+    types = dict.fromkeys(header_of(spark, path), StringType())
     if infer_types and files.any_data_file(spark, path):
-        inferred = spark.read.options(**DIALECT, inferSchema=True).csv(path).schema
-        types = {field.name: field.dataType for field in inferred if field.name not in TEXT_COLUMNS}
-    schema = _schema(columns, folder_columns, types)
-    return spark.read.schema(schema).options(**DIALECT).csv(path).where("definition IS NOT NULL")
+        inferred = spark.read.options(**DIALECT, inferSchema=True, recursiveFileLookup=True).csv(path).schema
+        types |= {field.name: field.dataType for field in inferred if field.name not in TEXT_COLUMNS}
+    return _scan(spark.read.options(**DIALECT), path, types, path_column).where("definition IS NOT NULL")
 
 
 def export_results(results: DataFrame, location: str) -> str:

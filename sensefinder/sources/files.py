@@ -54,6 +54,19 @@ def any_data_file(spark: SparkSession, path: str) -> str | None:
     return None
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The operating system's name for ``path`` if it lies on a mounted file system, not in a remote store."""
+    system, target = _resolve(spark, path)
+    address = system.makeQualified(target).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    system, target = _resolve(spark, folder)
+    system.mkdirs(target)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a new, uniquely named folder in ``parent`` that is removed when the application ends."""
     folder = f"{parent}/temporary-{uuid.uuid4().hex}"

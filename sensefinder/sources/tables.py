@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from sensefinder.sources import files
 
@@ -32,6 +33,11 @@ MAX_STOP_WORDS = 100_000
 BYTES_PER_BATCH = 8 * 2**30
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files in batches of bounded size, which skips no file for its old date."""
+    return spark.readStream.options(maxBytesPerTrigger=BYTES_PER_BATCH, maxFileAge="36500d")
+
+
 @dataclass(frozen=True)
 class Tables:
     """A folder of input tables, read with declared schemas."""
@@ -66,13 +72,13 @@ class Tables:
         """The visitors' search requests, with repeated deliveries."""
         return self.read("search_log")
 
-    def stream(self, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """A table as a stream of its files."""
         path = self._path(name)
         if not files.is_folder(self.spark, path):
             # A stream's source must be a folder or a glob, so a lone file is named by a glob.
             path = f"{self.folder}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch).parquet(path)
+        return file_stream(self.spark).schema(SCHEMAS[name]).parquet(path)
 
     def stop_words(self, profile: str) -> tuple[str, ...]:
         """The stop list of one profile."""

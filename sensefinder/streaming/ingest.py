@@ -10,27 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sensefinder.operators.dictionary import with_clean_definitions
 from sensefinder.sources.csv import USUAL_COLUMNS, parse_records, well_formed
+from sensefinder.sources.tables import file_stream
 from sensefinder.streaming import runner
 
 
-@dataclass(frozen=True)
-class FileDelivery:
-    """A folder in which each arriving ``file_id, content`` row appears once, as a complete file."""
-
-    location: str
-
-    def start(self, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Write a stream of rows to ``<inbox>/file_id=<id>/``."""
-        writers = deliveries.sparkSession.sparkContext.defaultParallelism
-        contents = deliveries.select("file_id", "content").repartition(writers, "file_id")
-        return runner.start(contents.writeStream.format("text").partitionBy("file_id").option("path", self.inbox), self.location, every)
-
-    @property
-    def inbox(self) -> str:
-        """The folder to watch."""
-        return f"{self.location}/inbox"
-
-
 @dataclass(frozen=True)
 class CsvIngest:
     """A dictionary table to which the cleaned rows of each file in ``inbox`` are appended exactly once."""
@@ -39,18 +22,17 @@ class CsvIngest:
     location: str
     inbox: str
     columns: Sequence[str] = USUAL_COLUMNS
-    folder_columns: str = ""
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Watch the inbox."""
         return runner.start(self._rows().writeStream.format("parquet").option("path", self._table), self.location, every)
 
     def dictionary(self) -> DataFrame:
-        """The rows loaded so far."""
+        """The rows loaded so far, each with the ``path`` of its file."""
         return self.spark.read.schema(self._rows().schema).parquet(self._table)
 
     def _rows(self) -> DataFrame:
-        records = parse_records(self.spark.readStream, self.inbox, self.columns, folder_columns=self.folder_columns)
+        records = parse_records(file_stream(self.spark), self.inbox, self.columns, path_column="path")
         return with_clean_definitions(well_formed(records, self.columns))
 
     @property

@@ -10,7 +10,9 @@ import pytest
 
 from sensefinder import export_results, read_by_line, read_lenient
 from sensefinder.plans.loading import csv_load_report
+from sensefinder.sources import files
 from sensefinder.sources.csv import read_results
+from sensefinder.sources.delivery import file_id_of, unpack
 from sensefinder.sources.store import StoredTable
 
 MALFORMED = 'word,pos,definition\nok,n,"a, ""b"""\nlong,n,x,extra\nshort,n\nmulti,n,"l1\nl2"\nnull,a,void\nna,n,NA\nempty,n,""\n'
@@ -95,6 +97,17 @@ def test_export_is_read_back_unchanged_by_spark_and_by_another_program(spark, tm
     assert sorted(parsed) == [(n, r, w or "", s, d) for n, r, w, s, d in rows]
 
 
+@pytest.mark.parametrize("mounted", [True, False])
+def test_a_delivery_is_unpacked_once_on_any_file_system(spark, monkeypatch, tmp_path, mounted):
+    if not mounted:
+        monkeypatch.setattr(files, "mounted_path", lambda spark, path: None)
+    delivery = spark.createDataFrame([(-1, MALFORMED), (2**40, MALFORMED.strip())], "file_id bigint, content string")
+    for arrived in (delivery.where("file_id < 0"), delivery, delivery):
+        unpack(arrived, f"{tmp_path}/in box")
+    records = read_lenient(spark, f"{tmp_path}/in box", path_column="path")
+    assert rows_of(records.select(file_id_of("path"))) == {(-1,): 6, (2**40,): 6}
+
+
 def test_lost_records_are_quarantined_with_their_reason(spark, awkward_dir, tmp_path):
     report = csv_load_report(spark, awkward_dir, str(tmp_path)).collect()
     lost = StoredTable(spark, f"{tmp_path}/quarantine").read().collect()
