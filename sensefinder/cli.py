@@ -17,6 +17,7 @@ from sensefinder.operators.profiles import DEFAULT_FEATURES, DEFAULT_PROFILE, PR
 from sensefinder.operators.search import DEFAULT_TOP_N, find_similar
 from sensefinder.operators.word_patterns import search_words
 from sensefinder.plans.end_to_end import csv_to_results, load_entries
+from sensefinder.plans.searching import PRESET_DESCRIPTIONS
 from sensefinder.session import build_session
 from sensefinder.sources.store import StoredTable
 
@@ -41,7 +42,7 @@ def _index(spark: SparkSession, options: argparse.Namespace) -> None:
 def _search(spark: SparkSession, options: argparse.Namespace) -> None:
     index = Index.open(spark, options.location)
     for description in options.descriptions:
-        results = find_similar(index, description, options.top_n)
+        results = find_similar(index, PRESET_DESCRIPTIONS.get(description, description), options.top_n)
         print(description)
         results.withColumn("similarity", format_score("similarity")).show(options.top_n, truncate=False)
 
@@ -89,7 +90,7 @@ def _parser() -> argparse.ArgumentParser:
 
     search = commands.add_parser("search", help="show the words closest to each description")
     search.add_argument("location", help="where the index is kept")
-    search.add_argument("descriptions", nargs="+")
+    search.add_argument("descriptions", nargs="+", help=f"free text, or one of: {', '.join(PRESET_DESCRIPTIONS)}")
     search.add_argument("--top-n", type=int, default=DEFAULT_TOP_N)
     search.set_defaults(command=_search)
 

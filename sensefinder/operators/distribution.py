@@ -1,4 +1,4 @@
-"""How rows are spread over the cluster: checked broadcasts, parallelism and concurrent jobs."""
+"""How rows are spread over the cluster: checked broadcasts, salted joins, parallelism and concurrent jobs."""
 
 from __future__ import annotations
 
@@ -11,12 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, NumericType, StringType, StructField
 
-from sensefinder.sources.workspace import shared_folder
+from sensefinder.sources import files
+from sensefinder.sources.workspace import materialize, materialize_as_table, shared_folder
 
 BROADCAST_LIMIT_SETTING = "spark.sensefinder.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 2**20
 _BYTES_PER_FIELD = 16
 
+FILTER_VALUES = 200
+
+SALT_SIZE_SETTING = "spark.sensefinder.rowsPerSalt"
+DEFAULT_SALT_SIZE = 200_000
+
 
 def _broadcast_limit(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
@@ -35,11 +41,14 @@ def broadcast_if_few(frame: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame, rows) else frame
 
 
+def _is_small(frame: DataFrame) -> bool:
+    row_bytes = " + ".join(_field_bytes(field) for field in frame.schema)
+    return frame.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= _broadcast_limit(frame)
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Measure a frame and mark it for broadcast if it fits. It should be cheap to compute twice."""
-    row_bytes = " + ".join(_field_bytes(field) for field in frame.schema)
-    size = frame.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    return F.broadcast(frame) if size <= _broadcast_limit(frame) else frame
+    return F.broadcast(frame) if _is_small(frame) else frame
 
 
 def _field_bytes(field: StructField) -> str:
@@ -50,10 +59,42 @@ def _field_bytes(field: StructField) -> str:
     return f"{_BYTES_PER_FIELD}L + coalesce(octet_length(string(`{field.name}`)), 0)"
 
 
+def narrowed(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``column`` has a value of ``wanted``, which has at most ``FILTER_VALUES`` rows.
+
+    Unlike a join, the filter reaches the scan, so sorted Parquet files are read only where they match.
+    """
+    return rows.where(F.col(column).isin([row[0] for row in wanted.select(column).collect()]))
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner", table_rows: int | None = None
+) -> DataFrame:
+    """Inner or left join of ``rows``, of which one key may hold any share, with a stored ``table``.
+
+    A small table is broadcast; a narrow one need not be measured if ``table_rows`` bounds its length.
+    Otherwise the hot keys are counted, their rows are salted, and the table's are repeated per salt.
+    """
+    if _is_small(table) if table_rows is None else fits_broadcast(table, table_rows):
+        return rows.join(F.broadcast(table), keys, how)
+    per_salt = int(rows.sparkSession.conf.get(SALT_SIZE_SETTING, str(DEFAULT_SALT_SIZE)))
+    rows = materialize_as_table(rows)
+    counted = rows.groupBy(*keys).agg(F.expr(f"count(*) DIV {per_salt} AS _last_salt"))
+    hot = broadcast_if_small(materialize(counted.where("_last_salt > 0")))
+
+    # Rows with a null key match nothing, so they may go anywhere.
+    scatter = F.xxhash64(*rows.columns)
+    matchable = F.expr(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+    salt = F.when(matchable, F.pmod(scatter, F.expr("coalesce(_last_salt, 0) + 1"))).otherwise(scatter)
+    salted = rows.join(hot, keys, "left").withColumn("_salt", salt)
+    repeated = table.join(hot, keys, "left").withColumn("_salt", F.expr("explode(sequence(0, coalesce(_last_salt, 0)))"))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt", "_last_salt")
+
+
 def spread(frame: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a frame that comes from fewer files than there are cores."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, key) if 0 < len(frame.inputFiles()) < cores else frame
+    return frame.repartition(cores, key) if 0 < files.count_inputs(frame) < cores else frame
 
 
 def partition_by(frame: DataFrame, key: str) -> DataFrame:

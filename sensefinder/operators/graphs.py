@@ -6,12 +6,10 @@ node may have any number of them.
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensefinder.operators.distribution import broadcast_if_few
+from sensefinder.operators.distribution import broadcast_if_few, lookup
 from sensefinder.sources.workspace import materialize, materialize_as_table
 
 EDGES_PER_SALT = 200_000
@@ -27,27 +25,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     it (Łącki, Mirrokni and Włodarczyk, 2018). The number of passes is logarithmic.
     """
     edges = materialize(_undirected(edges))
+    size = remaining = 2 * edges.count()
     contractions = []
-    for seed in count():
-        contraction = materialize(_first_within_two_steps(edges, seed))
+    while remaining or not contractions:
+        contraction = _first_within_two_steps(edges, remaining, seed=len(contractions))
         contractions.append(contraction)
-        renamed = edges.join(contraction.toDF("source", "a"), "source").join(contraction.toDF("target", "b"), "target")
-        edges = materialize(_undirected(renamed.selectExpr("a AS source", "b AS target")))
-        if edges.isEmpty():
-            break
-
-    # A label can be reused by a later pass, so a component is told by the pass that completed it too.
-    members = None
-    for level, contraction in reversed(list(enumerate(contractions))):
-        own = f"struct({level} AS level, label)"
-        if members is None:
-            members = contraction.selectExpr("node", f"{own} AS root")
-        else:
-            merged = contraction.join(members.toDF("label", "root"), "label", "left")
-            members = merged.selectExpr("node", f"coalesce(root, {own}) AS root")
-    members = materialize(members.select("node", "root.*"))
+        for end in ("source", "target"):
+            renamed = lookup(edges, contraction.toDF(end, "label"), [end], table_rows=remaining)
+            edges = renamed.drop(end).withColumnRenamed("label", end)
+        edges = materialize(_undirected(edges))
+        remaining = 2 * edges.count()
+
+    # A later pass can reuse a label, so a component is also told by the pass that completed it.
+    members = contractions[-1].withColumn("level", F.lit(len(contractions) - 1))
+    for level, contraction in reversed(list(enumerate(contractions[:-1]))):
+        merged = lookup(contraction, members.toDF("label", "root", "level"), ["label"], "left", size)
+        members = materialize(merged.selectExpr("node", "coalesce(root, label) AS label", f"coalesce(level, {level}) AS level"))
     components = members.groupBy("level", "label").agg(F.expr("min(node) AS component"), F.expr("count(*) AS size"))
-    return members.join(materialize(components), ["level", "label"]).select("node", "component", "size")
+    return lookup(members, components, ["level", "label"], table_rows=size).select("node", "component", "size")
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -55,11 +50,12 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return proper.selectExpr("least(source, target) AS source", "greatest(source, target) AS target").distinct()
 
 
-def _first_within_two_steps(edges: DataFrame, seed: int) -> DataFrame:
+def _first_within_two_steps(edges: DataFrame, most_nodes: int, seed: int) -> DataFrame:
+    """``node, label``: the first node, in an order set by ``seed``, at most two edges from each node."""
     steps = edges.selectExpr("stack(4, source, target, target, source, source, source, target, target) AS (node, label)")
     first = F.expr(f"min_by(label, xxhash64(label, {seed})) AS label")
-    nearby = steps.groupBy("node").agg(first)
-    return steps.toDF("node", "via").join(nearby.toDF("via", "label"), "via").groupBy("node").agg(first)
+    nearby = steps.groupBy("node").agg(first).toDF("via", "label")
+    return materialize(lookup(steps.toDF("node", "via"), nearby, ["via"], table_rows=most_nodes).groupBy("node").agg(first))
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
@@ -67,13 +63,16 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
 
     A source whose chain runs into a loop gets a null target. Every pass doubles the length covered.
     """
-    onward = pointers.selectExpr("source AS target", "true AS open")
-    paths = materialize(pointers.join(onward, "target", "left").selectExpr("source", "target", "1L AS hops", "open"))
-    still_open = paths.where("open").count()
+    marked = lookup(pointers, pointers.selectExpr("source AS target", "true AS open"), ["target"], "left")
+    paths = materialize(marked.selectExpr("source", "target", "1L AS hops", "open"))
+    size, still_open = paths.selectExpr("count(*)", "count(open)").first()
     while still_open:
         ahead = paths.selectExpr("source AS target", "target AS beyond", "hops AS further", "open")
-        longer = paths.where("open").drop("open").join(ahead, "target").selectExpr("source", "beyond", "hops + further", "open")
-        paths = materialize(paths.where("open IS NULL").union(longer).hint("rebalance"))
+        paths = materialize(
+            lookup(paths.drop("open"), ahead, ["target"], "left", size).selectExpr(
+                "source", "coalesce(beyond, target) AS target", "hops + coalesce(further, 0) AS hops", "open"
+            )
+        )
         was_open, still_open = still_open, paths.where("open").count()
         if still_open == was_open:
             # Any chain that has an end would have brought at least one more source to it.
@@ -108,10 +107,11 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
 
     # The links are partitioned once, those of a wide node over several salts. The link of no weight
     # keeps the pool in being when every node has edges.
-    degrees = broadcast_if_few(nodes.select("node", "out_degree"), size)
     pool = nodes.sparkSession.range(1).selectExpr(f"{_POOL}L AS target", f"{size}L AS out_degree", "0D AS amount")
     everyone = nodes.selectExpr("node AS target", "out_degree", "1D AS amount").union(pool)
-    along_edges = edges.join(degrees.toDF("source", "width"), "source").join(degrees.toDF("target", "out_degree"), "target")
+    along_edges = edges
+    for end, degree in [("source", "width"), ("target", "out_degree")]:
+        along_edges = lookup(along_edges, nodes.select("node", "out_degree").toDF(end, degree), [end], table_rows=size)
     links = with_pool(
         along_edges.withColumn("amount", damping / F.col("width")).unionByName(
             everyone.withColumns({"source": F.lit(_POOL), "width": F.lit(size)})
@@ -159,13 +159,11 @@ def peeling_order(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         if settled == settled_before:
             return nodes.join(simple.where("last_source IS NULL").select("node", "layer"), "node", "left")
         settled_before = settled
-        bounds = materialize_as_table(
-            bounds.join(broadcast_if_few(simple, size), F.expr("source = node"), "left").selectExpr(
-                "IF(simple, last_source, source) AS source",
-                "target",
-                f"IF(simple, IF(last_source IS NULL, NULL, least(wait + delay, {_LONGEST_PATH})), delay) AS delay",
-                "greatest(earliest, layer + delay) AS earliest",
-            )
-            .groupBy("source", "target")
-            .agg(F.expr("max(delay) AS delay"), F.expr("max(earliest) AS earliest"))
+        substituted = lookup(bounds, simple.withColumnRenamed("node", "source"), ["source"], "left", size).selectExpr(
+            "IF(simple, last_source, source) AS source",
+            "target",
+            f"IF(simple, IF(last_source IS NULL, NULL, least(wait + delay, {_LONGEST_PATH})), delay) AS delay",
+            "greatest(earliest, layer + delay) AS earliest",
         )
+        strictest = [F.expr("max(delay) AS delay"), F.expr("max(earliest) AS earliest")]
+        bounds = materialize_as_table(substituted.groupBy("source", "target").agg(*strictest))

@@ -70,9 +70,12 @@ class Index:
         )
 
     def save(self, location: str, **further_tables: DataFrame) -> Index:
-        """Replace the index kept at ``location`` in one step, and return it as read back."""
+        """Replace the index kept at ``location`` in one step, and return it as read back.
+
+        Each file of postings is sorted by feature, so a short query reads only the pages that it needs.
+        """
         spark = self.entries.sparkSession
-        tables = {"entries": self.entries, "postings": self.postings, **further_tables}
+        tables = {"entries": self.entries, "postings": self.postings.sortWithinPartitions("feature"), **further_tables}
         with VersionedFolder(spark, location).publish() as folder:
             writes = [partial(table.write.parquet, f"{folder}/{name}") for name, table in tables.items()]
             concurrently(spark, partial(self.model.save, folder), *writes)

@@ -7,12 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensefinder.operators.distribution import lookup
 from sensefinder.sources.workspace import materialize
 
 # Up to this limit Spark itself cuts each group in every map task, before the shuffle.
 MAP_SIDE_LIMIT = 1000
 _SALTS = 256
 
+# The most rows that one task gathers in order to number them.
+LONGEST_HEAD = 1_000_000
+
 # monotonically_increasing_id() keeps the partition number above this many bits.
 _ROW_BITS = 33
 
@@ -33,6 +37,8 @@ def first_rows(
 
 def numbered_head(rows: DataFrame, limit: int, number: str) -> DataFrame:
     """The ``limit`` lowest rows, compared column by column, numbered from 1 in column ``number``."""
+    if limit > LONGEST_HEAD:
+        return with_consecutive_ids(rows, rows.columns, number).where(f"`{number}` <= {limit}")
     head = rows.orderBy(*rows.columns).limit(limit).selectExpr("sort_array(collect_list(struct(*))) AS head")
     return head.selectExpr("posexplode(head)").selectExpr(f"pos + 1 AS `{number}`", "col.*")
 
@@ -53,4 +59,4 @@ def with_consecutive_ids(rows: DataFrame, order: Sequence[Column | str], name: s
     one_row_per_partition = placed.groupBy("_range").count()
     offsets = one_row_per_partition.select("_range", F.sum("count").over(earlier).alias("_offset"))
     number = F.expr(f"coalesce(_offset, 0) + `{name}` - shiftleft(_range, {_ROW_BITS}) + 1")
-    return placed.join(F.broadcast(offsets), "_range").withColumn(name, number).drop("_range", "_offset")
+    return lookup(placed, materialize(offsets), ["_range"]).withColumn(name, number).drop("_range", "_offset")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensefinder.functions.text import is_blank
-from sensefinder.operators.distribution import concurrently
+from sensefinder.operators.distribution import concurrently, lookup
 from sensefinder.operators.index import Index
 from sensefinder.operators.profiles import DEFAULT_PROFILE, PROFILES
 from sensefinder.operators.search import search, with_default_top_n
@@ -58,9 +58,10 @@ def search_requests(index: Index, requests: DataFrame, recall: float = 1.0, **op
             F.expr(f"IF(count(*) = 1, {recall}D, 1D) AS recall"),
         )
     )
-    hits = search(index, wordings, **options)
-    asked = requests.select("request_id", "query", "top_n").join(wordings.select("query", "query_id"), "query")
-    return asked.join(hits, "query_id").where("rank <= top_n").drop("query_id", "query", "top_n")
+    hits = materialize(search(index, wordings, **options))
+    asked = lookup(requests.select("request_id", "query", "top_n"), wordings.select("query", "query_id"), ["query"])
+    answers = lookup(asked, hits, ["query_id"])
+    return answers.where("rank <= top_n").drop("query_id", "query", "top_n")
 
 
 def answer_requests(indexes: Mapping[str, Index], accepted: DataFrame) -> DataFrame:

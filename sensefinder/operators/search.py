@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from sensefinder.functions.scores import best_first
 from sensefinder.functions.text import is_blank
-from sensefinder.operators.distribution import broadcast_if_few, concurrently
+from sensefinder.operators.distribution import FILTER_VALUES, broadcast_if_few, concurrently, narrowed
 from sensefinder.operators.index import Index, require_columns
 from sensefinder.operators.model import Model
 from sensefinder.operators.ranking import first_rows, numbered_head
 from sensefinder.operators.sharded_search import shard_candidates
 from sensefinder.operators.similarity import QueryVectors, cosine_scores
+from sensefinder.sources.workspace import materialize
 
 DEFAULT_TOP_N = 15
 HIT_COLUMNS = ("query_id", "rank", "entry_id", "similarity")
@@ -102,6 +103,9 @@ class Quota:
         """Add columns of their entries to hits. Only the ranked hits are looked up."""
         if not columns:
             return hits
+        if self.total <= FILTER_VALUES:
+            hits = materialize(hits)
+            entries = narrowed(entries, "entry_id", hits)
         looked_up = entries.select("entry_id", *columns).join(broadcast_if_few(hits, self.total), "entry_id")
         return looked_up.select(*hits.columns, *columns)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sensefinder.functions.patterns import contains_pattern
 from sensefinder.functions.scores import best_first, score_steps
 from sensefinder.operators.dictionary import with_headwords
-from sensefinder.operators.distribution import broadcast_if_few, broadcast_if_small, concurrently, spread
+from sensefinder.operators.distribution import broadcast_if_few, broadcast_if_small, concurrently, lookup, spread
 from sensefinder.operators.index import Index
 from sensefinder.operators.model import Model, unit_length, weigh_counts
 from sensefinder.operators.profiles import HashedProfile, VocabProfile
@@ -19,7 +19,7 @@ from sensefinder.operators.ranking import first_rows
 from sensefinder.operators.search import HIT_COLUMNS, Quota, answerable, best_hits, prepare, search
 from sensefinder.operators.similarity import QueryVectors, cosine_scores, pair_scores
 from sensefinder.operators.word_patterns import match_patterns
-from sensefinder.sources.workspace import materialize
+from sensefinder.sources.workspace import materialize, materialize_as_table
 
 
 def search_headwords(index: Index, queries: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def merged_sense_index(entries: DataFrame, profile: HashedProfile) -> Index:
     words, counts = concurrently(
         entries.sparkSession,
         lambda: materialize(senses.groupBy("entry_id").agg(F.expr("count(*) AS senses"))),
-        lambda: materialize(summed.agg(F.expr("sum(tf) AS tf"))),
+        lambda: materialize_as_table(summed.agg(F.expr("sum(tf) AS tf"))),
     )
     features = materialize(profile.bucket_frequencies(counts.selectExpr("feature", "1L AS df")))
     model = Model(profile, words.count(), features)
@@ -85,7 +85,7 @@ def search_each_source(entries: DataFrame, profile: VocabProfile, queries: DataF
     texts = spread(texts.select("entry_id", "source", "definition"), "entry_id")
     statistics = profile.term_statistics(texts, "definition", per=["source"])
     vocabularies = first_rows(statistics, ["source"], [F.desc("total_count"), "term"], profile.max_features)
-    features = materialize(
+    features = materialize_as_table(
         vocabularies.join(texts.groupBy("source").count(), "source").select(
             "source",
             "term",
@@ -97,8 +97,8 @@ def search_each_source(entries: DataFrame, profile: VocabProfile, queries: DataF
 
     asked = broadcast_if_small(materialize(profile.term_counts(queries, "query", ["query_id"])))
     vectors = weigh_counts(features.join(asked, "term"), ["query_id", "source"], F.col("idf"))
-    counts = profile.term_counts(texts, "definition", ["entry_id", "source"]).join(features, ["source", "term"])
-    postings = weigh_counts(counts, ["entry_id"], F.col("idf"))
+    counts = profile.term_counts(texts, "definition", ["entry_id", "source"])
+    postings = weigh_counts(lookup(counts, features, ["source", "term"]), ["entry_id"], F.col("idf"))
     scored = cosine_scores(QueryVectors.measure(vectors.drop("source", "term", "idf")), postings.drop("term", "idf"))
     return first_rows(scored, ["query_id", "source"], best_first(), top_n)
 

@@ -25,10 +25,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensefinder.functions.scores import best_first
-from sensefinder.operators.distribution import broadcast_if_small
+from sensefinder.operators.distribution import broadcast_if_small, lookup
 from sensefinder.operators.ranking import first_rows
 from sensefinder.operators.similarity import pair_scores
-from sensefinder.sources.workspace import materialize_as_table
+from sensefinder.sources.workspace import materialize, materialize_as_table
 
 # A tail of up to this many features travels with its posting.
 CARRIED_TAIL = 48
@@ -44,7 +44,8 @@ TOLERANCE = 2e-9
 DISCOUNT = 0.85
 TRIAL_POSTINGS = 50_000
 
-_POSTINGS_PER_BAND = 32
+SHAPES_PER_BAND = 32
+COPIES_PER_SALT = 2000
 _PAIR = ["query_id", "entry_id"]
 
 
@@ -60,8 +61,9 @@ def threshold_candidates(postings: DataFrame, threshold: float, depth: int, reca
     """
     floor = threshold - TOLERANCE
     postings = _with_tails(postings, floor)
-    queries = postings.withColumnRenamed("entry_id", "query_id").withColumn("floor", F.lit(floor))
-    offered = first_rows(postings.where(F.col("reach") >= floor), ["shape", "feature"], _heaviest_first(), depth)
+    in_reach = _with_layout(postings.where(F.col("reach") >= floor))
+    queries = in_reach.withColumnRenamed("entry_id", "query_id").withColumn("floor", F.lit(floor))
+    offered = first_rows(in_reach, ["shape", "feature"], _heaviest_first(), depth)
 
     def join(discount: str) -> DataFrame:
         return _scored_pairs(_meetings(queries, offered, "query_id <> entry_id", discount), postings)
@@ -84,12 +86,13 @@ def best_foreign_candidates(postings: DataFrame, origin: str) -> DataFrame:
     postings = _with_tails(postings)
     runners_up = _best_of_two_origins(postings, ["feature"], origin).where("rank = 2")
     floors = materialize_as_table(
-        postings.join(runners_up.selectExpr("feature", "weight AS rival"), "feature")
+        lookup(postings.select("entry_id", "feature", "weight"), materialize(runners_up.selectExpr("feature", "weight AS rival")), ["feature"])
         .groupBy("entry_id")
         .agg(F.expr(f"max(weight * rival) - {TOLERANCE} AS floor"))
     )
-    queries = postings.join(broadcast_if_small(floors), "entry_id").withColumnRenamed("entry_id", "query_id")
-    offered = _best_of_two_origins(postings, ["shape", "feature"], origin)
+    placed = _with_layout(postings)
+    queries = placed.join(broadcast_if_small(floors), "entry_id").withColumnRenamed("entry_id", "query_id")
+    offered = _best_of_two_origins(placed, ["shape", "feature"], origin)
     return _scored_pairs(_meetings(queries, offered, f"q.{origin} <> e.{origin}"), postings).drop("reaches")
 
 
@@ -141,10 +144,22 @@ def _scored_pairs(meetings: DataFrame, postings: DataFrame) -> DataFrame:
     return met.where("shorter IS NULL").unionByName(looked_up.drop("longer")).drop("shorter")
 
 
+def _with_layout(postings: DataFrame) -> DataFrame:
+    """Add how each feature is split: many shapes call for fine bands, many copies of each for salts."""
+    layout = materialize(
+        postings.where(f"df >= {SHAPES_PER_BAND}")
+        .groupBy("feature")
+        .agg(
+            F.expr(f"int(sqrt(count(DISTINCT shape) / {SHAPES_PER_BAND})) AS top_band"),
+            F.expr(f"count(*) DIV (count(DISTINCT shape) * {COPIES_PER_SALT}) AS last_salt"),
+        )
+        .where("top_band + last_salt > 0")
+    )
+    return lookup(postings, layout, ["feature"], "left").fillna(0, ["top_band", "last_salt"])
+
+
 def _band(reach: str) -> str:
-    """The band of a reach. The more postings a feature has, the finer its bands are."""
-    top_band = f"int(sqrt(df / {_POSTINGS_PER_BAND}))"
-    return f"least(int(greatest({reach}, 0D) * ({top_band} + 1)), {top_band})"
+    return f"least(int(greatest({reach}, 0D) * (top_band + 1)), top_band)"
 
 
 def _meetings(queries: DataFrame, offered: DataFrame, condition: str, discount: str = "1D") -> DataFrame:
@@ -152,14 +167,16 @@ def _meetings(queries: DataFrame, offered: DataFrame, condition: str, discount:
     asked = (
         queries.withColumn("needed_reach", F.expr(f"floor / (reach * {discount})"))
         .where("needed_reach <= 1")
-        .withColumn("band", F.expr(f"explode(sequence({_band('needed_reach')}, {_band('1D')}))"))
+        .withColumn("band", F.expr(f"explode(sequence({_band('needed_reach')}, top_band))"))
+        .withColumn("salt", F.expr("pmod(xxhash64(query_id), last_salt + 1)"))
     )
+    offered = offered.selectExpr("*", f"{_band('reach')} AS band", "explode(sequence(0, last_salt)) AS salt")
 
     # Each mask is a one-word Bloom filter of a tail: tails with a common feature overlap in both.
     disjoint = "(q.first_mask & e.first_mask) = 0 OR (q.second_mask & e.second_mask) = 0"
     tail_bound = "least(q.tail_length * e.tail_length, q.tail_sum * e.tail_max, q.tail_max * e.tail_sum)"
     promising = f"""
-        q.feature = e.feature AND q.band = e.band AND e.reach >= q.needed_reach AND {condition}
+        q.feature = e.feature AND q.band = e.band AND q.salt = e.salt AND e.reach >= q.needed_reach AND {condition}
         AND q.weight * e.weight + IF({disjoint}, 0D, {tail_bound}) >= floor"""
 
     is_shorter = "q.tail_size <= e.tail_size"
@@ -180,7 +197,7 @@ def _meetings(queries: DataFrame, offered: DataFrame, condition: str, discount:
             THEN q.weight * e.weight + {tail_product} END"""
     return (
         asked.alias("q")
-        .join(offered.withColumn("band", F.expr(_band("reach"))).alias("e").hint("merge"), F.expr(promising))
+        .join(offered.alias("e").hint("merge"), F.expr(promising))
         .selectExpr("*", f"IF({is_shorter}, query_id, entry_id) AS shorter", *tails)
         # Generating the score keeps the filter below from computing it again inside the join.
         .selectExpr("*", f"stack(1, {score}) AS similarity")

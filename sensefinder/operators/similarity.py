@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensefinder.operators.distribution import fits_broadcast
+from sensefinder.operators.distribution import FILTER_VALUES, fits_broadcast, lookup, narrowed
 from sensefinder.sources.workspace import materialize
 
 VECTOR_COLUMNS = ("feature", "tf", "df", "tfidf", "weight")
@@ -40,6 +40,8 @@ def cosine_scores(queries: QueryVectors, postings: DataFrame) -> DataFrame:
     postings are salted in proportion to their number, so a common word does not land in one task.
     """
     asked = queries.rows.select(*_keys(queries.rows), "feature", "df", F.expr("weight AS query_weight"))
+    if queries.count <= FILTER_VALUES:
+        postings = narrowed(postings, "feature", asked)
     if fits_broadcast(asked, queries.count):
         met = postings.join(F.broadcast(asked.drop("df")), "feature")
     else:
@@ -56,11 +58,12 @@ def shared_features(pairs: DataFrame, vectors: DataFrame, key: str, others: Data
     Each pair is expanded by its vector in ``vectors``, which should be the shorter side. If the pairs
     are few, only the vectors that they name are shuffled.
     """
+    vectors = vectors.select(key, "feature", "weight")
     others = others.select(other_key, "feature", F.expr("weight AS other_weight"))
-    if fits_broadcast(pairs, pairs.count()):
-        pairs = F.broadcast(pairs)
-        others = others.join(pairs, other_key, "left_semi")
-    return vectors.select(key, "feature", "weight").join(pairs, key).join(others, [other_key, "feature"])
+    if not fits_broadcast(pairs, pairs.count()):
+        return lookup(lookup(pairs, vectors, [key]), others, [other_key, "feature"])
+    named = others.join(F.broadcast(pairs), other_key, "left_semi")
+    return vectors.join(F.broadcast(pairs), key).join(named, [other_key, "feature"])
 
 
 def pair_scores(pairs: DataFrame, vectors: DataFrame, key: str, others: DataFrame, other_key: str) -> DataFrame:

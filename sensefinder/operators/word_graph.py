@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sensefinder.functions.text import headword
 from sensefinder.operators.dictionary import with_headwords
-from sensefinder.operators.distribution import broadcast_if_small, concurrently, spread
+from sensefinder.operators.distribution import concurrently, lookup, spread
 from sensefinder.operators.graphs import follow_pointers, page_rank, peeling_order
 from sensefinder.operators.profiles import Profile
 from sensefinder.sources.workspace import materialize, materialize_as_table
@@ -30,13 +30,13 @@ def resolve_pointers(entries: DataFrame) -> DataFrame:
         lambda: materialize(defined.where(IS_POINTER).select("entry_id", target)),
         lambda: materialize(per_headword),
     )
-    steps = materialize(pointers.join(words, "headword", "left"))
+    steps = materialize(lookup(pointers, words, ["headword"], "left"))
 
     passes_on = "sense IS NULL AND lowest IS NOT NULL"
     chains = follow_pointers(steps.where(passes_on).selectExpr("entry_id AS source", "lowest AS target"))
     last_steps = steps.where(f"NOT ({passes_on})")
     ends = chains.union(last_steps.selectExpr("entry_id", "entry_id", "0L"))
-    return ends.join(last_steps.withColumnRenamed("entry_id", "target"), "target", "left").selectExpr(
+    return lookup(ends, last_steps.withColumnRenamed("entry_id", "target"), ["target"], "left").selectExpr(
         "source AS entry_id",
         "CASE WHEN target IS NULL THEN 'loop' WHEN sense IS NULL THEN 'missing' ELSE 'resolved' END AS status",
         "IF(sense IS NULL, NULL, headword) AS final_headword",
@@ -49,9 +49,9 @@ def usage_graph(entries: DataFrame, profile: Profile) -> tuple[DataFrame, DataFr
     """``headword, node`` rows, and an edge from each headword to every other that its definitions use."""
     senses = with_headwords(spread(entries, "entry_id"))
     nodes = materialize(senses.select("headword").distinct().withColumn("node", F.monotonically_increasing_id()))
-    lookup = broadcast_if_small(nodes)
-    used = profile.distinct_tokens(senses, "definition", ["headword"]).join(lookup.toDF("token", "target"), "token")
-    edges = used.join(lookup.toDF("headword", "source"), "headword").where("source <> target")
+    tokens = profile.distinct_tokens(senses, "definition", ["headword"])
+    used = lookup(tokens, nodes.toDF("token", "target"), ["token"])
+    edges = lookup(used, nodes.toDF("headword", "source"), ["headword"]).where("source <> target")
     return nodes, materialize_as_table(edges.select("source", "target").distinct())
 
 

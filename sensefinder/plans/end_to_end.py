@@ -15,8 +15,8 @@ from sensefinder.operators.requests import report_rejected
 from sensefinder.operators.search import RESULT_COLUMNS, search
 from sensefinder.plans.common import load_profile
 from sensefinder.plans.loading import deliver_files
-from sensefinder.sources import csv
-from sensefinder.sources.store import StoredTable
+from sensefinder.sources import csv, files
+from sensefinder.sources.store import StoredTable, VersionedFolder
 from sensefinder.sources.tables import Tables
 from sensefinder.sources.workspace import materialize, output_folder
 
@@ -29,9 +29,7 @@ def load_entries(spark: SparkSession, input_dir: str, profile: Profile) -> DataF
         records = csv.read_lenient(spark, input_dir)
     else:
         records = csv.read_by_line(spark, input_dir, infer_types=False)
-    entries = with_entry_ids(records)
-    log.info("loaded %d rows from %s", entries.count(), input_dir)
-    return entries
+    return with_entry_ids(records)
 
 
 def csv_to_results(
@@ -40,21 +38,27 @@ def csv_to_results(
     """Index the CSV files in ``input_dir`` once, hashed by default, and answer all queries.
 
     Equal scores are ordered by word, then definition. ``output_dir`` receives the ``results`` as CSV,
-    their ``summaries``, the ``rejected`` queries and, under the vocabulary profile, the cleaned
-    ``dictionary``.
+    their ``summaries``, the ``rejected`` queries, a ``report`` of the counts and, under the vocabulary
+    profile, the cleaned ``dictionary``.
     """
     profile = profile or make_profile()
     entries = load_entries(spark, input_dir, profile)
+    loaded = entries.count()
+    log.info("loaded %d rows from %s", loaded, input_dir)
     if isinstance(profile, VocabProfile):
         entries = store_dictionary(entries, f"{output_dir}/dictionary")
-    hits = search(Index.build(entries, profile), queries, ["word", "definition"])
+    index = Index.build(entries, profile)
+    hits = search(index, queries, ["word", "definition"])
     results = materialize(hits.select("query_id", *RESULT_COLUMNS))
-    concurrently(
+    rejected, _, _ = concurrently(
         spark,
         lambda: report_rejected(queries, f"{output_dir}/rejected"),
         lambda: StoredTable(spark, f"{output_dir}/summaries").replace(summarize(results, "query_id")),
         lambda: csv.export_results(results, f"{output_dir}/results"),
     )
+    with VersionedFolder(spark, f"{output_dir}/report").publish() as folder:
+        counts = {"rows_loaded": loaded, "entries_indexed": index.model.size, "queries_rejected": rejected}
+        files.write_json(spark, f"{folder}/counts.json", counts)
     return results
 
 

@@ -14,6 +14,7 @@ from sensefinder.plans.common_sql import (
     search,
     statement,
 )
+from sensefinder.plans.searching import PRESET_DESCRIPTIONS
 
 _RANK = f"row_number() OVER (PARTITION BY query_id ORDER BY {BEST_FIRST})::INT AS rank"
 _EXAMPLE = "SELECT 0 AS query_id, 'a small tool used for cutting wood' AS query, 15 AS top_n"
@@ -22,6 +23,17 @@ _HIT = "query_id, rank, entry_id, word, similarity"
 VOCAB_EXAMPLE = statement(search("vocab", "one", _EXAMPLE), "SELECT rank, word, similarity, definition FROM one_hits")
 HASHED_EXAMPLE = statement(search("hashed", "one", _EXAMPLE), "SELECT rank, word, similarity, definition FROM one_hits")
 
+
+def _preset_results(profile: str) -> str:
+    rows = ", ".join(f"('{title}', '{text}', 15)" for title, text in PRESET_DESCRIPTIONS.items())
+    return statement(
+        search(profile, "preset", f"SELECT * FROM (VALUES {rows}) presets(query_id, query, top_n)"),
+        f"SELECT '{profile}' AS profile, query_id AS preset, rank, word, similarity, definition FROM preset_hits",
+    )
+
+
+PRESET_RESULTS = f"SELECT * FROM ({_preset_results('vocab')}) UNION ALL SELECT * FROM ({_preset_results('hashed')})"
+
 VOCAB_HITS = statement(VOCAB_SEARCH, f"SELECT {_HIT}, definition FROM vocab_hits")
 HASHED_HITS = statement(HASHED_SEARCH, f"SELECT {_HIT}, definition FROM hashed_hits")
 _BOTH = f"SELECT 'vocab' AS profile, * FROM ({VOCAB_HITS}) UNION ALL SELECT 'hashed', * FROM ({HASHED_HITS})"

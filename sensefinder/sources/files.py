@@ -7,7 +7,7 @@ import uuid
 from contextlib import closing
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -54,6 +54,11 @@ def any_data_file(spark: SparkSession, path: str) -> str | None:
     return None
 
 
+def count_inputs(frame: DataFrame) -> int:
+    """The number of files that a frame reads, without fetching each of their names from the JVM."""
+    return len(frame._jdf.inputFiles())
+
+
 def mounted_path(spark: SparkSession, path: str) -> str | None:
     """The operating system's name for ``path`` if it lies on a mounted file system, not in a remote store."""
     system, target = _resolve(spark, path)

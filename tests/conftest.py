@@ -16,7 +16,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         # Tiny jobs end before the optimising compiler pays off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("local[*]", settings)

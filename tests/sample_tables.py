@@ -16,12 +16,12 @@ STOP_WORDS = ["a", "the", "of", "for", "see", "don't"]
 WORDS = "small tool used cutting wood dog cat large water plant kind sharp blade metal red bird song night".split()
 
 ODD_TEXTS = [
-    None, "", " ", "\t\n", " ", "123 !!!", "of the", "x y z", "İstanbul Kelvin", "İ",
-    "слово", "small dog cat", " small  dog ", "well-known, \"quoted\" \\ tool",
-    "dog\r\ncat\rbird\x0bsong\x1cnight", "dog dog dog dog", "\U0001f33f plant", "​", "small dog\r",
+    None, "", " ", "\t\n", "\u00a0", "123 !!!", "of the", "x y z", "\u0130stanbul \u212aelvin", "\u0130",
+    "\u0441\u043b\u043e\u0432\u043e", "small\u00a0dog\u2003cat", " small  dog ", "well-known, \"quoted\" \\ tool",
+    "dog\r\ncat\rbird\x0bsong\x1cnight", "dog dog dog dog", "\U0001f33f plant", "\u200b", "small dog\r",
 ]
-ODD_WORDS = [None, "", " ", "null", "NA", " Dog ", "DOG", "Éclair", "éclair", "a%b", "a_b", "a\\b", "a\U0001f33fb"]
-PATTERNS = [None, "", "%", "_", "do", "DOG", "d_g", "a_b", "a\\b", "\\", "É", "\U0001f33f", "s%l", "a.b", "[a-z]", "do", "'"]
+ODD_WORDS = [None, "", " ", "null", "NA", " Dog ", "DOG", "\u00c9clair", "\u00e9clair", "a%b", "a_b", "a\\b", "a\U0001f33fb"]
+PATTERNS = [None, "", "%", "_", "do", "DOG", "d_g", "a_b", "a\\b", "\\", "\u00c9", "\U0001f33f", "s%l", "a.b", "[a-z]", "do", "'"]
 POINTERS = [
     ("one", "See two."), ("two", "See  Three ."), ("two", "See nowhere."), ("three", "See dog."), ("ping", "See pong."),
     ("pong", "See ping."), ("tail", "See ping."), ("self", "See self."), ("lost", "See nowhere."), ("far", "See lost."),

@@ -19,7 +19,7 @@ MALFORMED = 'word,pos,definition\nok,n,"a, ""b"""\nlong,n,x,extra\nshort,n\nmult
 
 
 def random_field(rng: random.Random) -> str:
-    return "".join(rng.choices('ab ,"\n\r\\#\té\U0001f33f', k=rng.randint(0, 5)))
+    return "".join(rng.choices('ab ,"\n\r\\#\t\u00e9\U0001f33f', k=rng.randint(0, 5)))
 
 
 def rows_of(frame) -> Counter:

@@ -37,6 +37,13 @@ def test_search_shuffles_the_dictionary_once_and_stays_in_the_jvm(spark, small_d
     assert not re.search(f"{CROSS_JOIN}|{PYTHON_WORKER}", whole)
 
 
+def test_a_short_query_reads_only_its_postings_and_hits(spark, small_dir, tmp_path, plan_of):
+    index = build_index(Tables(spark, small_dir), "hashed").save(str(tmp_path))
+    query = spark.sql("SELECT 1 AS query_id, 'small tool' AS query")
+    assert re.search(r"PushedFilters: .*In\(feature", plan_of(all_scores(index, query)))
+    assert re.search(r"PushedFilters: .*In\(entry_id", plan_of(search(index, query, ["word"])))
+
+
 @pytest.mark.parametrize("job", [loading.word_search, searching.search_with_filters, searching.suggest_spellings])
 def test_patterns_and_spellings_meet_in_equi_joins(spark, small_dir, plan_of, job):
     assert not re.search(f"{CROSS_JOIN}|{PYTHON_WORKER}", plan_of(job(spark, small_dir)))

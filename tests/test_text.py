@@ -16,8 +16,8 @@ from sensefinder.operators.word_patterns import match_patterns
 from tests import brute_force
 from tests.sample_tables import ODD_TEXTS
 
-AWKWARD_TEXT = st.text("abAB İKé\t\n\x0b\x1c\x85\xa0 ​-1'\U0001f33f", max_size=20)
-SPELLING = st.text("abA%_\\.éÉ\n\U0001f33f", max_size=5)
+AWKWARD_TEXT = st.text("abAB \u0130K\u00e9\t\n\x0b\x1c\x85\xa0 \u200b-1'\U0001f33f", max_size=20)
+SPELLING = st.text("abA%_\\.\u00e9\u00c9\n\U0001f33f", max_size=5)
 
 
 def test_every_code_point_is_classed_as_python_does(spark):
