@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sensefinder.functions.patterns import contains_pattern
 from sensefinder.functions.scores import best_first, score_steps
 from sensefinder.operators.dictionary import with_headwords
-from sensefinder.operators.distribution import broadcast_if_few, broadcast_if_small, concurrently, lookup, spread
+from sensefinder.operators.distribution import broadcast_if_few, broadcast_if_small, concurrently, lookup, partition_by, spread
 from sensefinder.operators.index import Index
 from sensefinder.operators.model import Model, unit_length, weigh_counts
 from sensefinder.operators.profiles import HashedProfile, VocabProfile
@@ -82,8 +82,7 @@ def search_each_source(entries: DataFrame, profile: VocabProfile, queries: DataF
     to the vocabulary's size, so one source may be most of the dictionary.
     """
     texts = entries.where(profile.accepts("definition")).where("source IS NOT NULL")
-    texts = spread(texts.select("entry_id", "source", "definition"), "entry_id")
-    statistics = profile.term_statistics(texts, "definition", per=["source"])
+    statistics = profile.term_statistics(spread(texts, "entry_id"), "definition", per=["source"])
     vocabularies = first_rows(statistics, ["source"], [F.desc("total_count"), "term"], profile.max_features)
     features = materialize_as_table(
         vocabularies.join(texts.groupBy("source").count(), "source").select(
@@ -97,7 +96,7 @@ def search_each_source(entries: DataFrame, profile: VocabProfile, queries: DataF
 
     asked = broadcast_if_small(materialize(profile.term_counts(queries, "query", ["query_id"])))
     vectors = weigh_counts(features.join(asked, "term"), ["query_id", "source"], F.col("idf"))
-    counts = profile.term_counts(texts, "definition", ["entry_id", "source"])
+    counts = profile.term_counts(partition_by(texts, "entry_id"), "definition", ["entry_id", "source"])
     postings = weigh_counts(lookup(counts, features, ["source", "term"]), ["entry_id"], F.col("idf"))
     scored = cosine_scores(QueryVectors.measure(vectors.drop("source", "term", "idf")), postings.drop("term", "idf"))
     return first_rows(scored, ["query_id", "source"], best_first(), top_n)

@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from sensefinder.functions.scores import best_first
 from sensefinder.operators.distribution import broadcast_if_small, lookup
 from sensefinder.operators.ranking import first_rows
-from sensefinder.operators.similarity import pair_scores
 from sensefinder.sources.workspace import materialize, materialize_as_table
 
 # A tail of up to this many features travels with its posting.
@@ -41,13 +40,20 @@ UNROLLED_TAIL = 10
 TOLERANCE = 2e-9
 
 # What an inexact join takes the product of two reaches to be worth, and the size of its trial.
-DISCOUNT = 0.85
-TRIAL_POSTINGS = 50_000
+DISCOUNT = 0.9
+TRIAL_POSTINGS = 200_000
 
 SHAPES_PER_BAND = 32
 COPIES_PER_SALT = 2000
+
 _PAIR = ["query_id", "entry_id"]
 
+_WHOLE_PRODUCT = """aggregate(
+    array_intersect(longer_features, shorter_features),
+    0D,
+    (total, shared) -> total + element_at(shorter_weights, int(array_position(shorter_features, shared)))
+                             * element_at(longer_weights, int(array_position(longer_features, shared))))"""
+
 
 def threshold_candidates(postings: DataFrame, threshold: float, depth: int, recall: float = 1.0) -> DataFrame:
     """``query_id, entry_id, similarity`` rows that hold each entry's best partners from ``threshold`` up.
@@ -85,8 +91,9 @@ def best_foreign_candidates(postings: DataFrame, origin: str) -> DataFrame:
     """
     postings = _with_tails(postings)
     runners_up = _best_of_two_origins(postings, ["feature"], origin).where("rank = 2")
+    rivals = materialize(runners_up.selectExpr("feature", "weight AS rival"))
     floors = materialize_as_table(
-        lookup(postings.select("entry_id", "feature", "weight"), materialize(runners_up.selectExpr("feature", "weight AS rival")), ["feature"])
+        lookup(postings.select("entry_id", "feature", "weight"), rivals, ["feature"])
         .groupBy("entry_id")
         .agg(F.expr(f"max(weight * rival) - {TOLERANCE} AS floor"))
     )
@@ -138,10 +145,23 @@ def _scored_pairs(meetings: DataFrame, postings: DataFrame) -> DataFrame:
             F.expr("min(shorter) FILTER (WHERE similarity IS NULL) AS shorter"),
         )
     )
-    unscored = met.where("shorter IS NOT NULL").selectExpr("* EXCEPT (similarity)", "IF(shorter = query_id, entry_id, query_id) AS longer")
-    shorter, longer = (postings.withColumnRenamed("entry_id", side) for side in ("shorter", "longer"))
-    looked_up = pair_scores(unscored, shorter, "shorter", longer, "longer")
-    return met.where("shorter IS NULL").unionByName(looked_up.drop("longer")).drop("shorter")
+    unscored = met.where("shorter IS NOT NULL").withColumn("longer", F.expr("IF(shorter = query_id, entry_id, query_id)"))
+    looked_up = _with_whole_vectors(unscored, postings).withColumn("similarity", F.expr(_WHOLE_PRODUCT))
+    return met.where("shorter IS NULL").unionByName(looked_up.select(*met.columns)).drop("shorter")
+
+
+def _with_whole_vectors(pairs: DataFrame, postings: DataFrame) -> DataFrame:
+    """Add both entries' features and weights. The longer's come last, so they are never shuffled per pair."""
+    involved = materialize(pairs.selectExpr("explode(array(shorter, longer)) AS entry_id").distinct())
+    vectors = materialize(
+        postings.join(broadcast_if_small(involved), "entry_id", "left_semi")
+        .groupBy("entry_id")
+        .agg(F.expr("collect_list(struct(feature, weight)) AS items"))
+        .select("entry_id", "items.feature", "items.weight")
+    )
+    for side in ("shorter", "longer"):
+        pairs = lookup(pairs, vectors.toDF(side, f"{side}_features", f"{side}_weights"), [side])
+    return pairs
 
 
 def _with_layout(postings: DataFrame) -> DataFrame:

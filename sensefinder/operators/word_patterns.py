@@ -33,6 +33,7 @@ def match_patterns(entries: DataFrame, patterns: DataFrame) -> DataFrame:
         .selectExpr("*", f"explode({lengths}) AS _length")
         .join(anchored, F.expr("substring(_folded, _start, _length) = _anchor"))
         # An anchor may recur in a word. The pair counts where the anchor's literal first stands.
-        .where(F.expr("instr(_folded, _literal) = _start") & contains_pattern("word", "pattern"))
+        .where("instr(_folded, _literal) = _start AND length(word) >= length(replace(pattern, '%'))")
+        .where(F.expr("length(pattern) = length(_literal)") | contains_pattern("word", "pattern"))
         .select(*patterns.columns, *entries.columns)
     )
