@@ -49,7 +49,9 @@ def headword(word: Column | str) -> Column:
 
 def lower_letters(text: Column | str) -> Column:
     """Lower-case, then delete all but a-z and white space: ``Well-known`` gives ``wellknown``."""
-    return F.regexp_replace(F.lower(text), f"[^{string.ascii_lowercase}{ASCII_WHITE_SPACE}](?<![{OTHER_WHITE_SPACE}])", "")
+    return F.regexp_replace(
+        F.lower(text), f"[^{string.ascii_lowercase}{ASCII_WHITE_SPACE}](?<![{OTHER_WHITE_SPACE}])", ""
+    )
 
 
 def clean_strict(text: Column | str) -> Column:

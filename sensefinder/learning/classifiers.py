@@ -47,7 +47,9 @@ class TokenClassifier:
         if not labels:
             return cls([], None)
         hashing = HashingTF(numFeatures=HASH_BUCKETS, inputCol="tokens", outputCol="features")
-        numbered = training.select("tokens", (F.array_position(F.lit(labels), F.col(label_column)) - 1.0).alias("label"))
+        numbered = training.select(
+            "tokens", (F.array_position(F.lit(labels), F.col(label_column)) - 1.0).alias("label")
+        )
         bayes = NaiveBayes(smoothing=smoothing).fit(hashing.transform(numbered))
         naming = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels)
         return cls(labels, PipelineModel([hashing, bayes, naming]))
@@ -65,7 +67,9 @@ class TokenClassifier:
         # Rounding down keeps the sum of a row's probabilities from creeping above 1.
         chances = F.transform(vector_to_array(F.col("probability")), lambda chance: F.floor(chance * 2.0**40) / 2.0**40)
         scored = F.arrays_zip(chances.alias("probability"), F.lit(self.labels).alias("label"))
-        return self.stages.transform(rows).select(*rows.columns, F.slice(F.sort_array(scored, False), 1, count).alias("guesses"))
+        return self.stages.transform(rows).select(
+            *rows.columns, F.slice(F.sort_array(scored, False), 1, count).alias("guesses")
+        )
 
 
 def accuracy_report(tested: DataFrame, label_column: str, predicted_column: str) -> DataFrame:

@@ -36,7 +36,9 @@ class Clustering:
             leading_terms(self.model, self.centres, "cluster").write.parquet(f"{folder}/leading_terms")
 
 
-def cluster_entries(index: Index, clusters: int, misplaced_share: float = 0.03, max_passes: int = 100, seed: int = 0) -> Clustering:
+def cluster_entries(
+    index: Index, clusters: int, misplaced_share: float = 0.03, max_passes: int = 100, seed: int = 0
+) -> Clustering:
     """Cluster the non-zero vectors of a vocabulary index until at most ``misplaced_share`` would move."""
     rows = SparseRows.pack(index.postings, "entry_id", index.model.profile.max_features)
     width, random = rows.width, np.random.default_rng(seed)
@@ -69,7 +71,9 @@ def cluster_entries(index: Index, clusters: int, misplaced_share: float = 0.03,
     return Clustering(index.model, members, centres)
 
 
-def _fill_empty_clusters(centres: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, bool]:
+def _fill_empty_clusters(
+    centres: np.ndarray, sizes: np.ndarray, random: np.random.Generator
+) -> tuple[np.ndarray, bool]:
     """Unit centres in which empty clusters split the loosest ones, and whether none had to."""
     directions = unit_rows(centres)
     looseness = 1 - np.linalg.norm(centres, axis=1)

@@ -34,7 +34,9 @@ def with_signals(index: Index, queries: DataFrame, pairs: DataFrame) -> DataFram
     """Add the model's signals to distinct ``query_id, entry_id`` pairs. Only their entries are weighed."""
     involved = index.entries.join(broadcast_if_small(pairs.select("entry_id")), "entry_id", "left_semi")
     postings = index.model.vectors(involved, "entry_id", "definition")
-    shared = shared_features(pairs.select(*_PAIR), postings, "entry_id", query_vectors(index.model, queries).rows, "query_id")
+    shared = shared_features(
+        pairs.select(*_PAIR), postings, "entry_id", query_vectors(index.model, queries).rows, "query_id"
+    )
     signals = shared.groupBy(*_PAIR).agg(*(F.expr(formula).alias(name) for name, formula in SIGNALS.items()))
     return pairs.join(signals, _PAIR, "left").fillna(0.0, list(SIGNALS))
 
@@ -50,7 +52,10 @@ class RelevanceModel:
         """Learn from pairs with signals and a boolean ``relevant``."""
         if training.isEmpty():
             return cls(None)
-        stages = [VectorAssembler(inputCols=list(SIGNALS), outputCol="features"), LogisticRegression(regParam=regularization, tol=1e-4)]
+        stages = [
+            VectorAssembler(inputCols=list(SIGNALS), outputCol="features"),
+            LogisticRegression(regParam=regularization, tol=1e-4),
+        ]
         return cls(Pipeline(stages=stages).fit(training.withColumn("label", F.expr("double(relevant)"))))
 
     def save(self, target: VersionedFolder) -> None:
@@ -63,7 +68,9 @@ class RelevanceModel:
         """Add to pairs with signals the ``probability`` that they are relevant."""
         if self.stages is None:
             return pairs.withColumn("probability", F.expr("least(similarity, 1D)"))
-        return self.stages.transform(pairs).select(*pairs.columns, (1 - vector_to_array(F.col("probability"))[0]).alias("probability"))
+        return self.stages.transform(pairs).select(
+            *pairs.columns, (1 - vector_to_array(F.col("probability"))[0]).alias("probability")
+        )
 
 
 def auc_report(pairs: DataFrame, *scores: str) -> DataFrame:

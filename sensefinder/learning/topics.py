@@ -40,7 +40,9 @@ def discover_topics(index: Index, topics: int, passes: int = 20, seed: int = 0)
     shares = np.zeros_like(log_lifts)
     for _ in range(passes):
         shares, log_lifts = _term_lifts(rows.total(log_lifts, expected_counts, log_lifts.shape))
-    mixes = rows.map(log_lifts, lambda batch, lifts: [to_lists(softmax_columns(batch.project(lifts)).T)], "mix array<double>")
+    mixes = rows.map(
+        log_lifts, lambda batch, lifts: [to_lists(softmax_columns(batch.project(lifts)).T)], "mix array<double>"
+    )
     return Topics(leading_terms(index.model, shares * log_lifts, "topic"), mixes)
 
 

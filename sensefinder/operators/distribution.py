@@ -18,6 +18,7 @@ BROADCAST_LIMIT_SETTING = "spark.sensefinder.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 2**20
 _BYTES_PER_FIELD = 16
 
+# The most values that are turned into a literal filter.
 FILTER_VALUES = 200
 
 SALT_SIZE_SETTING = "spark.sensefinder.rowsPerSalt"
@@ -82,12 +83,14 @@ def lookup(
     counted = rows.groupBy(*keys).agg(F.expr(f"count(*) DIV {per_salt} AS _last_salt"))
     hot = broadcast_if_small(materialize(counted.where("_last_salt > 0")))
 
+    # A row's place in its file tells copies apart, and is the same when a lost task is run again.
     # Rows with a null key match nothing, so they may go anywhere.
-    scatter = F.xxhash64(*rows.columns)
-    matchable = F.expr(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
-    salt = F.when(matchable, F.pmod(scatter, F.expr("coalesce(_last_salt, 0) + 1"))).otherwise(scatter)
-    salted = rows.join(hot, keys, "left").withColumn("_salt", salt)
-    repeated = table.join(hot, keys, "left").withColumn("_salt", F.expr("explode(sequence(0, coalesce(_last_salt, 0)))"))
+    matchable = " AND ".join(f"`{key}` IS NOT NULL" for key in keys)
+    salt = F.expr(f"IF({matchable}, pmod(_salt, coalesce(_last_salt, 0) + 1), _salt)")
+    every_salt = F.expr("explode(sequence(0, coalesce(_last_salt, 0)))")
+    placed = rows.withColumn("_salt", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+    salted = placed.join(hot, keys, "left").withColumn("_salt", salt)
+    repeated = table.join(hot, keys, "left").withColumn("_salt", every_salt)
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt", "_last_salt")
 
 

@@ -40,7 +40,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     members = contractions[-1].withColumn("level", F.lit(len(contractions) - 1))
     for level, contraction in reversed(list(enumerate(contractions[:-1]))):
         merged = lookup(contraction, members.toDF("label", "root", "level"), ["label"], "left", size)
-        members = materialize(merged.selectExpr("node", "coalesce(root, label) AS label", f"coalesce(level, {level}) AS level"))
+        members = materialize(
+            merged.selectExpr("node", "coalesce(root, label) AS label", f"coalesce(level, {level}) AS level")
+        )
     components = members.groupBy("level", "label").agg(F.expr("min(node) AS component"), F.expr("count(*) AS size"))
     return lookup(members, components, ["level", "label"], table_rows=size).select("node", "component", "size")
 
@@ -52,10 +54,14 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 def _first_within_two_steps(edges: DataFrame, most_nodes: int, seed: int) -> DataFrame:
     """``node, label``: the first node, in an order set by ``seed``, at most two edges from each node."""
-    steps = edges.selectExpr("stack(4, source, target, target, source, source, source, target, target) AS (node, label)")
+    steps = edges.selectExpr(
+        "stack(4, source, target, target, source, source, source, target, target) AS (node, label)"
+    )
     first = F.expr(f"min_by(label, xxhash64(label, {seed})) AS label")
     nearby = steps.groupBy("node").agg(first).toDF("via", "label")
-    return materialize(lookup(steps.toDF("node", "via"), nearby, ["via"], table_rows=most_nodes).groupBy("node").agg(first))
+    return materialize(
+        lookup(steps.toDF("node", "via"), nearby, ["via"], table_rows=most_nodes).groupBy("node").agg(first)
+    )
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
@@ -83,7 +89,9 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
 def with_degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``out_degree`` and ``in_degree`` to rows with a ``node``."""
     ends = edges.selectExpr("stack(2, source, true, target, false) AS (node, leaves)")
-    degrees = ends.groupBy("node").agg(F.expr("count_if(leaves) AS out_degree"), F.expr("count_if(NOT leaves) AS in_degree"))
+    degrees = ends.groupBy("node").agg(
+        F.expr("count_if(leaves) AS out_degree"), F.expr("count_if(NOT leaves) AS in_degree")
+    )
     return nodes.join(degrees, "node", "left").fillna(0, ["out_degree", "in_degree"])
 
 

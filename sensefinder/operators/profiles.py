@@ -83,7 +83,9 @@ class VocabProfile(Profile):
 
     def occurrences(self, texts: DataFrame, column: str, keep: Sequence[str] = ()) -> DataFrame:
         """One row per occurrence of a ``term``, with the ``keep`` columns."""
-        placed = self.tokenize(texts, column).select(*keep, "tokens", F.posexplode_outer("tokens").alias("_at", "_word"))
+        placed = self.tokenize(texts, column).select(
+            *keep, "tokens", F.posexplode_outer("tokens").alias("_at", "_word")
+        )
         return each_item(placed, keep, F.expr("array(_word, concat(_word, ' ', get(tokens, _at + 1)))"), "term")
 
     def term_counts(self, texts: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:

@@ -72,4 +72,6 @@ def answer_requests(indexes: Mapping[str, Index], accepted: DataFrame) -> DataFr
         return search_requests(indexes[profile], requests, columns=["word"]).withColumn("profile", F.lit(profile))
 
     answers = concurrently(accepted.sparkSession, *(partial(answer, profile) for profile in indexes))
-    return reduce(DataFrame.unionByName, answers).select("request_id", "rank", "profile", "entry_id", "word", "similarity")
+    return reduce(DataFrame.unionByName, answers).select(
+        "request_id", "rank", "profile", "entry_id", "word", "similarity"
+    )

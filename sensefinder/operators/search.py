@@ -71,7 +71,9 @@ class Quota:
     def measure(cls, queries: DataFrame, available: int) -> Quota:
         """The quota of answerable queries when there are ``available`` entries."""
         recall = "double(coalesce(recall, 1))" if "recall" in queries.columns else "1D"
-        limits = queries.selectExpr("query_id", f"int(least(top_n, {max(available, 1)})) AS top_n", f"{recall} AS recall")
+        limits = queries.selectExpr(
+            "query_id", f"int(least(top_n, {max(available, 1)})) AS top_n", f"{recall} AS recall"
+        )
         return cls(limits, *limits.selectExpr("count(*)", "coalesce(max(top_n), 1)", "coalesce(sum(top_n), 0)").first())
 
     def with_limits(self, rows: DataFrame) -> DataFrame:

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from sensefinder.functions.patterns import contains_pattern
 from sensefinder.functions.scores import best_first, score_steps
 from sensefinder.operators.dictionary import with_headwords
-from sensefinder.operators.distribution import broadcast_if_few, broadcast_if_small, concurrently, lookup, partition_by, spread
+from sensefinder.operators.distribution import (
+    broadcast_if_few,
+    broadcast_if_small,
+    concurrently,
+    lookup,
+    partition_by,
+    spread,
+)
 from sensefinder.operators.index import Index
 from sensefinder.operators.model import Model, unit_length, weigh_counts
 from sensefinder.operators.profiles import HashedProfile, VocabProfile
@@ -102,7 +109,9 @@ def search_each_source(entries: DataFrame, profile: VocabProfile, queries: DataF
     return first_rows(scored, ["query_id", "source"], best_first(), top_n)
 
 
-def search_widened(index: Index, queries: DataFrame, feedback_hits: int = 5, feedback_weight: float = 0.75) -> DataFrame:
+def search_widened(
+    index: Index, queries: DataFrame, feedback_hits: int = 5, feedback_weight: float = 0.75
+) -> DataFrame:
     """Search again after adding the mean vector of each query's best hits to it (Rocchio feedback).
 
     ``first_similarity`` is a hit's score for the original query.
@@ -136,7 +145,9 @@ def search_each_profile(indexes: Mapping[str, Index], queries: DataFrame, **opti
     return reduce(DataFrame.unionByName, concurrently(queries.sparkSession, *(partial(run, name) for name in indexes)))
 
 
-def search_fused(indexes: Mapping[str, Index], queries: DataFrame, list_length: int = 50, damping: int = 60) -> DataFrame:
+def search_fused(
+    indexes: Mapping[str, Index], queries: DataFrame, list_length: int = 50, damping: int = 60
+) -> DataFrame:
     """One list per query by reciprocal rank fusion, with each hit's ``<profile>_rank`` in the fused lists."""
     listed = search_each_profile(indexes, queries.withColumn("top_n", F.lit(list_length)), fill=False)
     places = [F.min(F.when(F.col("profile") == name, F.col("rank"))).alias(f"{name}_rank") for name in indexes]

@@ -43,11 +43,16 @@ TOLERANCE = 2e-9
 DISCOUNT = 0.9
 TRIAL_POSTINGS = 200_000
 
+# A feature gets a second band at so many shapes, and a further salt per so many postings of a shape.
 SHAPES_PER_BAND = 32
 COPIES_PER_SALT = 2000
 
 _PAIR = ["query_id", "entry_id"]
 
+# Each mask is a one-word Bloom filter of a tail: tails with a common feature overlap in both.
+_DISJOINT_TAILS = "(q.first_mask & e.first_mask) = 0 OR (q.second_mask & e.second_mask) = 0"
+_TAIL_BOUND = "least(q.tail_length * e.tail_length, q.tail_sum * e.tail_max, q.tail_max * e.tail_sum)"
+
 _WHOLE_PRODUCT = """aggregate(
     array_intersect(longer_features, shorter_features),
     0D,
@@ -145,7 +150,9 @@ def _scored_pairs(meetings: DataFrame, postings: DataFrame) -> DataFrame:
             F.expr("min(shorter) FILTER (WHERE similarity IS NULL) AS shorter"),
         )
     )
-    unscored = met.where("shorter IS NOT NULL").withColumn("longer", F.expr("IF(shorter = query_id, entry_id, query_id)"))
+    unscored = met.where("shorter IS NOT NULL").withColumn(
+        "longer", F.expr("IF(shorter = query_id, entry_id, query_id)")
+    )
     looked_up = _with_whole_vectors(unscored, postings).withColumn("similarity", F.expr(_WHOLE_PRODUCT))
     return met.where("shorter IS NULL").unionByName(looked_up.select(*met.columns)).drop("shorter")
 
@@ -183,7 +190,7 @@ def _band(reach: str) -> str:
 
 
 def _meetings(queries: DataFrame, offered: DataFrame, condition: str, discount: str = "1D") -> DataFrame:
-    """Join query postings ``q`` with entry postings ``e``. A null ``similarity`` needs a lookup."""
+    """Join query postings ``q`` with the entry postings ``e`` that the bounds leave, and score them."""
     asked = (
         queries.withColumn("needed_reach", F.expr(f"floor / (reach * {discount})"))
         .where("needed_reach <= 1")
@@ -191,14 +198,16 @@ def _meetings(queries: DataFrame, offered: DataFrame, condition: str, discount:
         .withColumn("salt", F.expr("pmod(xxhash64(query_id), last_salt + 1)"))
     )
     offered = offered.selectExpr("*", f"{_band('reach')} AS band", "explode(sequence(0, last_salt)) AS salt")
-
-    # Each mask is a one-word Bloom filter of a tail: tails with a common feature overlap in both.
-    disjoint = "(q.first_mask & e.first_mask) = 0 OR (q.second_mask & e.second_mask) = 0"
-    tail_bound = "least(q.tail_length * e.tail_length, q.tail_sum * e.tail_max, q.tail_max * e.tail_sum)"
     promising = f"""
         q.feature = e.feature AND q.band = e.band AND q.salt = e.salt AND e.reach >= q.needed_reach AND {condition}
-        AND q.weight * e.weight + IF({disjoint}, 0D, {tail_bound}) >= floor"""
+        AND q.weight * e.weight + IF({_DISJOINT_TAILS}, 0D, {_TAIL_BOUND}) >= floor"""
+    # A sort-merge join spills where a hash join would need a feature's postings in memory.
+    met = asked.alias("q").join(offered.alias("e").hint("merge"), F.expr(promising))
+    return _with_similarity(met).where("similarity IS NULL OR similarity >= floor")
 
+
+def _with_similarity(met: DataFrame) -> DataFrame:
+    """Add the id of the ``shorter`` side, and the ``similarity`` from the tails, null if it needs a lookup."""
     is_shorter = "q.tail_size <= e.tail_size"
     tails = [
         f"IF({is_shorter}, {first}.tail_{part}, {second}.tail_{part}) AS {side}_{part}"
@@ -211,15 +220,10 @@ def _meetings(queries: DataFrame, offered: DataFrame, condition: str, discount:
         for place in range(UNROLLED_TAIL)
     )
     score = f"""CASE
-        WHEN {disjoint} THEN q.weight * e.weight
+        WHEN {_DISJOINT_TAILS} THEN q.weight * e.weight
         WHEN q.shape = e.shape THEN q.reach * e.reach
         WHEN least(q.tail_size, e.tail_size) <= {UNROLLED_TAIL} AND long_features IS NOT NULL
             THEN q.weight * e.weight + {tail_product} END"""
-    return (
-        asked.alias("q")
-        .join(offered.alias("e").hint("merge"), F.expr(promising))
-        .selectExpr("*", f"IF({is_shorter}, query_id, entry_id) AS shorter", *tails)
-        # Generating the score keeps the filter below from computing it again inside the join.
-        .selectExpr("*", f"stack(1, {score}) AS similarity")
-        .where("similarity IS NULL OR similarity >= floor")
-    )
+    sided = met.selectExpr("*", f"IF({is_shorter}, query_id, entry_id) AS shorter", *tails)
+    # Generating the score keeps a later filter from computing it again inside the join.
+    return sided.selectExpr("*", f"stack(1, {score}) AS similarity")

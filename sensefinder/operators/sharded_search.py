@@ -49,7 +49,9 @@ def shard_candidates(vectors: DataFrame, vector_items: int, postings: DataFrame,
 
 def _packed(vectors: DataFrame, *keys: str) -> DataFrame:
     """One row per vector, its items ordered from the commonest feature to the rarest."""
-    items = F.expr("sort_array(collect_list(struct(df, feature, xxhash64(feature, tf) AS mark, weight)), false) AS items")
+    items = F.expr(
+        "sort_array(collect_list(struct(df, feature, xxhash64(feature, tf) AS mark, weight)), false) AS items"
+    )
     gathered = vectors.where("weight > 0").groupBy(*keys).agg(items)
     return gathered.selectExpr(*keys, "items.feature AS features", "items.mark AS marks", "items.weight AS weights")
 

@@ -45,7 +45,8 @@ class Tiling:
     def fit(cls, entries: DataFrame, entry_items: int, query_items: int) -> Tiling:
         """The fewest tiles that hold so many items, with the costlier side split further to occupy all cores."""
         spark = entries.sparkSession
-        size, cores = int(spark.conf.get(TILE_SIZE_SETTING, str(DEFAULT_TILE_SIZE))), spark.sparkContext.defaultParallelism
+        size = int(spark.conf.get(TILE_SIZE_SETTING, str(DEFAULT_TILE_SIZE)))
+        cores = spark.sparkContext.defaultParallelism
         shards, blocks = (max(math.ceil(items / size), 1) for items in (entry_items, query_items))
         if query_items * _QUERY_ITEM_COST > entry_items:
             return cls(shards, max(blocks, cores // shards))

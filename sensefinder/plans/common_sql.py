@@ -37,7 +37,8 @@ def headword(word: str) -> str:
 
 def clean_strict(text: str) -> str:
     """The text as the vocabulary profile cleans it."""
-    return f"trim(regexp_replace(regexp_replace(lower({text}), '[^a-z{WHITE_SPACE}]', '', 'g'), '[{WHITE_SPACE}]+', ' ', 'g'))"
+    letters = f"regexp_replace(lower({text}), '[^a-z{WHITE_SPACE}]', '', 'g')"
+    return f"trim(regexp_replace({letters}, '[{WHITE_SPACE}]+', ' ', 'g'))"
 
 
 def analysed(profile: str, name: str, texts: str) -> str:
@@ -91,7 +92,8 @@ def counts(profile: str, name: str, texts: str) -> str:
         hashes, features = "", f"SELECT id, unnest({TERMS}) AS feature FROM {name}"
     else:
         hashes = murmur_hashes(f"{name}_hashes", f"{name}_tokens") + ","
-        features = f"SELECT id, ((hash % 10000 + 10000) % 10000)::INT AS feature FROM {name}_tokens JOIN {name}_hashes USING (token)"
+        features = f"""SELECT id, ((hash % 10000 + 10000) % 10000)::INT AS feature
+            FROM {name}_tokens JOIN {name}_hashes USING (token)"""
     return f"""{analysed(profile, name, texts)},{hashes}
 {name}_counts AS (SELECT id, feature, count(*) AS tf FROM ({features}) GROUP BY ALL)"""
 
@@ -163,7 +165,8 @@ def search(profile: str, name: str, queries: str = SAVED_QUERIES, entries: str =
     GROUP BY ALL),
 {name}_hits AS (
     SELECT * FROM (
-        SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY {BEST_FIRST})::INT AS rank, entry_id, similarity
+        SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY {BEST_FIRST})::INT AS rank, entry_id,
+               similarity
         FROM {name}_candidates JOIN {name}_asked USING (query_id) QUALIFY rank <= top_n)
     JOIN {name}_entries USING (entry_id))"""
 

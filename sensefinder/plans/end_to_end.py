@@ -63,7 +63,9 @@ def csv_to_results(
 
 
 def _run_on_delivery(tables: Tables, profile: str, folder: str) -> DataFrame:
-    return csv_to_results(tables.spark, deliver_files(tables, folder), tables.queries, folder, load_profile(tables, profile))
+    return csv_to_results(
+        tables.spark, deliver_files(tables, folder), tables.queries, folder, load_profile(tables, profile)
+    )
 
 
 def csv_to_results_hashed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -76,7 +76,9 @@ def vector_norms(spark: SparkSession, data_dir: str) -> DataFrame:
         indexed = F.when(index.model.profile.accepts("definition"), F.expr("coalesce(norm, 0D)"))
         rows = rows.join(vector_lengths(index.postings, "entry_id"), "entry_id", "left")
         rows = rows.withColumn(f"{name}_norm", indexed).drop("norm")
-    return rows.selectExpr("entry_id", "vocab_norm", "hashed_norm", "(vocab_norm > 0 OR hashed_norm > 0) IS TRUE AS findable")
+    return rows.selectExpr(
+        "entry_id", "vocab_norm", "hashed_norm", "(vocab_norm > 0 OR hashed_norm > 0) IS TRUE AS findable"
+    )
 
 
 def entry_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,6 +149,10 @@ def reinitialize_index(spark: SparkSession, data_dir: str, output_dir: str | Non
     tables, location = Tables(spark, data_dir), f"{output_folder(spark, output_dir)}/index"
     reports = []
     for run, (profile, reinitialize) in enumerate([(DEFAULT_PROFILE, False), ("vocab", False), ("vocab", True)], 1):
-        index, rebuilt = open_or_build(spark, location, lambda: tables.entries, load_profile(tables, profile), reinitialize)
-        reports.append(index.sizes().selectExpr(f"{run} AS run", "profile", f"{rebuilt} AS rebuilt", "* EXCEPT (profile)"))
+        index, rebuilt = open_or_build(
+            spark, location, lambda: tables.entries, load_profile(tables, profile), reinitialize
+        )
+        reports.append(
+            index.sizes().selectExpr(f"{run} AS run", "profile", f"{rebuilt} AS rebuilt", "* EXCEPT (profile)")
+        )
     return reduce(DataFrame.union, reports)

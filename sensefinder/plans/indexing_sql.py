@@ -9,13 +9,16 @@ BUCKET_FREQUENCIES = statement(HASHED_INDEX, "SELECT feature AS bucket, df, idf
 
 BUCKET_LOAD = statement(
     HASHED_INDEX,
-    "placed AS (SELECT token, (hash % 10000 + 10000) % 10000 AS feature FROM hashed_tokens JOIN hashed_hashes USING (token))",
+    """placed AS (SELECT token, (hash % 10000 + 10000) % 10000 AS feature
+        FROM hashed_tokens JOIN hashed_hashes USING (token))""",
     """SELECT feature::INT AS bucket, df, idf, count(DISTINCT token) AS distinct_tokens, count(token) AS total_count
        FROM hashed_model LEFT JOIN placed USING (feature) GROUP BY ALL""",
 )
 
 TERM_WEIGHTS = statement(VOCAB_INDEX, "SELECT id AS entry_id, feature AS term, tf, weight FROM vocab_vectors")
-BUCKET_WEIGHTS = statement(HASHED_INDEX, "SELECT id AS entry_id, feature AS bucket, tf, tfidf AS weight FROM hashed_vectors")
+BUCKET_WEIGHTS = statement(
+    HASHED_INDEX, "SELECT id AS entry_id, feature AS bucket, tf, tfidf AS weight FROM hashed_vectors"
+)
 
 
 def _norms(name: str) -> str:
@@ -34,7 +37,8 @@ VECTOR_NORMS = statement(
 )
 
 KEYWORDS = f"""
-SELECT entry_id, row_number() OVER (PARTITION BY entry_id ORDER BY round(weight, 9) DESC, term)::INT AS rank, term, weight
+SELECT entry_id, row_number() OVER (PARTITION BY entry_id ORDER BY round(weight, 9) DESC, term)::INT AS rank, term,
+       weight
 FROM ({TERM_WEIGHTS}) QUALIFY rank <= 3"""
 
 
@@ -45,7 +49,9 @@ def _term_vectors(key: str, table: str) -> str:
 
 def _bucket_vectors(key: str, table: str) -> str:
     weighed = vectors("hashed", "hashed", f"SELECT {key}, query FROM {table} WHERE {non_blank('query')}")
-    return statement(HASHED_INDEX, weighed, f"SELECT id AS {key}, feature AS bucket, tf, tfidf AS weight FROM hashed_query_vectors")
+    return statement(
+        HASHED_INDEX, weighed, f"SELECT id AS {key}, feature AS bucket, tf, tfidf AS weight FROM hashed_query_vectors"
+    )
 
 
 SAVED_QUERY_TERM_VECTORS = _term_vectors("query_id", "search_queries")

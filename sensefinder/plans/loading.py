@@ -55,7 +55,9 @@ def csv_load_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     records = materialize(judged.select(file_id_of("path"), "outcome", "too_short", lost_text))
     files = tables.read("dictionary_files").select("file_id", "file_name")
     lost = files.join(records.where("outcome <> 'kept'"), "file_id")
-    StoredTable(spark, f"{folder}/quarantine").replace(lost.selectExpr("file_id", "file_name", "outcome AS reason", "record"))
+    StoredTable(spark, f"{folder}/quarantine").replace(
+        lost.selectExpr("file_id", "file_name", "outcome AS reason", "record")
+    )
     return dictionary.load_report(files, records)
 
 
@@ -69,8 +71,12 @@ def create_table(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """The dictionary table with its declared columns, created and filled only if it does not exist."""
     table = StoredTable(spark, f"{output_folder(spark, output_dir)}/dictionary")
     if table.current() is None:
-        cleaned = dictionary.with_clean_definitions(Tables(spark, data_dir).entries.select("entry_id", "word", "definition"))
-        table.replace(with_consecutive_ids(cleaned, ["entry_id"], "id").select("id", "word", "definition", "definition_clean"))
+        cleaned = dictionary.with_clean_definitions(
+            Tables(spark, data_dir).entries.select("entry_id", "word", "definition")
+        )
+        table.replace(
+            with_consecutive_ids(cleaned, ["entry_id"], "id").select("id", "word", "definition", "definition_clean")
+        )
     return table.read()
 
 

@@ -11,7 +11,8 @@ _FIELDS = """list_transform(
     lambda f: CASE WHEN f LIKE '"%' THEN replace(regexp_extract(f, '^"((?:[^"]|"")*)', 1), '""', '"') ELSE f END)"""
 
 _PARSED = rf"""
-records AS (SELECT file_id, unnest(regexp_extract_all(content, '(?:"[^"]*"|[^"\r\n])+')[2:]) AS record FROM dictionary_files),
+records AS (SELECT file_id, unnest(regexp_extract_all(content, '(?:"[^"]*"|[^"\r\n])+')[2:]) AS record
+    FROM dictionary_files),
 parsed AS (
     SELECT file_id, list_transform({_FIELDS}, lambda v: CASE WHEN v NOT IN ({_MARKERS}) THEN v END) AS fields,
            fields[1] AS word, fields[2] AS pos, fields[3] AS definition
@@ -22,7 +23,8 @@ LENIENT_RECORDS = statement(_PARSED, "SELECT file_id, word, pos, definition FROM
 LINE_RECORDS = statement(
     r"records AS (SELECT file_id, unnest(regexp_extract_all(content, '[^\r\n]+')[2:]) AS record FROM dictionary_files)",
     f"parsed AS (SELECT file_id, list_transform({_FIELDS}, lambda v: nullif(v, '')) AS fields FROM records)",
-    "SELECT file_id, fields[1] AS word, fields[2] AS pos, fields[3] AS definition FROM parsed WHERE fields[3] IS NOT NULL",
+    """SELECT file_id, fields[1] AS word, fields[2] AS pos, fields[3] AS definition
+        FROM parsed WHERE fields[3] IS NOT NULL""",
 )
 
 LOAD_REPORT = statement(
@@ -45,7 +47,8 @@ INGESTED_RECORDS = _cleaned(f"({LENIENT_RECORDS})")
 CLEANED_ENTRIES = _cleaned("dictionary_entries")
 DEFINED_ENTRIES = "SELECT * FROM dictionary_entries WHERE definition IS NOT NULL"
 
-NUMBERED_TABLE = f"SELECT row_number() OVER (ORDER BY entry_id) AS id, word, definition, definition_clean FROM ({CLEANED_ENTRIES})"
+NUMBERED_TABLE = f"""SELECT row_number() OVER (ORDER BY entry_id) AS id, word, definition, definition_clean
+    FROM ({CLEANED_ENTRIES})"""
 ENTRY_IDS = f"SELECT entry_id, row_number() OVER (ORDER BY entry_id) AS id, word FROM ({CLEANED_ENTRIES})"
 
 ENTRY_TOTAL = "SELECT count(*) AS loaded FROM dictionary_entries"

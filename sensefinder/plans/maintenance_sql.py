@@ -14,7 +14,8 @@ VOCABULARY_CHANGES = statement(
     EDITED_ENTRIES,
     index("vocab", "stale"),
     index("vocab", "fresh", "edited"),
-    """SELECT feature AS term, CASE WHEN b.rank IS NULL THEN 'added' WHEN a.rank IS NULL THEN 'dropped' ELSE 'kept' END AS status,
+    """SELECT feature AS term,
+               CASE WHEN b.rank IS NULL THEN 'added' WHEN a.rank IS NULL THEN 'dropped' ELSE 'kept' END AS status,
               b.rank AS rank_before, a.rank AS rank_after, b.idf AS idf_before, a.idf AS idf_after
        FROM stale_model b FULL JOIN fresh_model a USING (feature)""",
 )
@@ -26,5 +27,6 @@ RESULT_CHANGES = statement(
     """SELECT query_id, entry_id, b.rank AS rank_before, a.rank AS rank_after,
               CASE WHEN b.rank IS NULL THEN 'gained' WHEN a.rank IS NULL THEN 'lost'
                    WHEN a.rank = b.rank THEN 'same' ELSE 'moved' END AS status
-       FROM (FROM stale_hits WHERE similarity > 0) b FULL JOIN (FROM fresh_hits WHERE similarity > 0) a USING (query_id, entry_id)""",
+       FROM (FROM stale_hits WHERE similarity > 0) b
+       FULL JOIN (FROM fresh_hits WHERE similarity > 0) a USING (query_id, entry_id)""",
 )

@@ -21,8 +21,10 @@ PROFILE_AGREEMENT = statement(
     VOCAB_SEARCH,
     HASHED_SEARCH,
     """either AS (
-        SELECT query_id, entry_id, v.rank AS vocab_rank, h.rank AS hashed_rank, round(abs(v.similarity - h.similarity), 9) AS gap
-        FROM (FROM vocab_hits WHERE similarity > 0) v FULL JOIN (FROM hashed_hits WHERE similarity > 0) h USING (query_id, entry_id))""",
+        SELECT query_id, entry_id, v.rank AS vocab_rank, h.rank AS hashed_rank,
+               round(abs(v.similarity - h.similarity), 9) AS gap
+        FROM (FROM vocab_hits WHERE similarity > 0) v
+        FULL JOIN (FROM hashed_hits WHERE similarity > 0) h USING (query_id, entry_id))""",
     """SELECT query_id, count(vocab_rank) AS vocab_hits, count(hashed_rank) AS hashed_hits, count(gap) AS shared_hits,
               count(gap) / nullif(count(entry_id), 0) AS overlap,
               count(*) FILTER (vocab_rank = 1 AND hashed_rank = 1) = 1 AS same_top, avg(gap) AS mean_gap
@@ -34,13 +36,15 @@ def _relevance(profile: str) -> str:
     return statement(
         search(profile, "listed", saved_queries(15)),
         """gains AS (
-            SELECT query_id, entry_id, max(grade) AS gain, row_number() OVER (PARTITION BY query_id ORDER BY max(grade) DESC) AS best
+            SELECT query_id, entry_id, max(grade) AS gain,
+                   row_number() OVER (PARTITION BY query_id ORDER BY max(grade) DESC) AS best
             FROM relevance_labels SEMI JOIN listed_entries USING (entry_id) SEMI JOIN listed_asked USING (query_id)
             WHERE grade > 0 GROUP BY query_id, entry_id)""",
         f"""SELECT '{profile}' AS profile, query_id, count(*) AS relevant, count(rank) AS found,
                    coalesce(1 / min(rank), 0) AS reciprocal_rank,
                    coalesce(sum(gain / log2(rank + 1)), 0) / sum(gain / log2(best + 1)) FILTER (best <= 15) AS ndcg
-            FROM gains LEFT JOIN (FROM listed_hits WHERE similarity > 0) USING (query_id, entry_id) GROUP BY query_id""",
+            FROM gains LEFT JOIN (FROM listed_hits WHERE similarity > 0) USING (query_id, entry_id)
+            GROUP BY query_id""",
     )
 
 
@@ -52,7 +56,8 @@ WHERE action = 'upsert' AND {non_blank("definition")} AND entry_id IN (SELECT en
 
 KNOWN_ITEM_RANKS = statement(
     search("vocab", "known", _REWRITES),
-    """SELECT q.query_id AS edit_id, sought AS entry_id, coalesce(s.similarity, 0) AS similarity, own.rank, best.entry_id AS top_entry_id
+    """SELECT q.query_id AS edit_id, sought AS entry_id, coalesce(s.similarity, 0) AS similarity, own.rank,
+               best.entry_id AS top_entry_id
        FROM known_asked q
        LEFT JOIN known_scores s ON s.query_id = q.query_id AND s.entry_id = sought
        LEFT JOIN (FROM known_hits WHERE similarity > 0) own ON own.query_id = q.query_id AND own.entry_id = sought
@@ -67,9 +72,12 @@ SENSE_RETRIEVAL_SCORES = statement(
         QUALIFY count(*) OVER (PARTITION BY headword) > 1)""",
     """scores AS (
         SELECT probe, e.id AS entry_id, sum(q.weight * e.weight) AS similarity
-        FROM probes JOIN vocab_vectors q ON q.id = probe JOIN vocab_vectors e USING (feature) WHERE e.id <> probe GROUP BY ALL)""",
-    f"lists AS (SELECT *, row_number() OVER (PARTITION BY probe ORDER BY {BEST_FIRST}) AS rank FROM scores QUALIFY rank <= 15)",
-    "places AS (SELECT probe, min(rank) AS place FROM lists JOIN named USING (entry_id) JOIN probes USING (probe, headword) GROUP BY probe)",
+        FROM probes JOIN vocab_vectors q ON q.id = probe JOIN vocab_vectors e USING (feature) WHERE e.id <> probe
+        GROUP BY ALL)""",
+    f"""lists AS (SELECT *, row_number() OVER (PARTITION BY probe ORDER BY {BEST_FIRST}) AS rank
+        FROM scores QUALIFY rank <= 15)""",
+    """places AS (SELECT probe, min(rank) AS place
+        FROM lists JOIN named USING (entry_id) JOIN probes USING (probe, headword) GROUP BY probe)""",
     """SELECT source, count(*) AS probes, count(*) FILTER (place = 1) AS found_first, count(place) AS found,
               avg(coalesce(1 / place, 0)) AS mean_reciprocal_rank
        FROM probes LEFT JOIN places USING (probe) GROUP BY source""",
@@ -78,8 +86,10 @@ SENSE_RETRIEVAL_SCORES = statement(
 COLLISIONS_BY_SIZE = statement(
     HASHED_INDEX,
     """loads AS (
-        SELECT buckets, (hash % buckets + buckets) % buckets AS bucket, count(DISTINCT token) AS tokens, count(*) AS occurrences
-        FROM (SELECT *, unnest([1000, 10000, 100000, 1000000]) AS buckets FROM hashed_tokens) JOIN hashed_hashes USING (token)
+        SELECT buckets, (hash % buckets + buckets) % buckets AS bucket, count(DISTINCT token) AS tokens,
+               count(*) AS occurrences
+        FROM (SELECT *, unnest([1000, 10000, 100000, 1000000]) AS buckets FROM hashed_tokens)
+        JOIN hashed_hashes USING (token)
         GROUP BY ALL)""",
     """SELECT buckets, coalesce(sum(tokens), 0)::BIGINT AS distinct_tokens, count(bucket) AS used_buckets,
               coalesce(sum(tokens) FILTER (tokens > 1), 0)::BIGINT AS colliding_tokens,
@@ -100,14 +110,17 @@ COVERAGE_BY_SIZE = statement(
                sum(total_count) / (SELECT sum(tf) FROM every_counts) AS coverage,
                (SELECT count(*) FROM every_entries) - {_covered("every")} AS empty_entries,
                (SELECT count(*) FROM asked) - {_covered("asked")} AS empty_requests
-        FROM unnest([1000, 10000, 100000]) sizes(max_terms) LEFT JOIN every_model ON rank <= max_terms GROUP BY max_terms""",
+        FROM unnest([1000, 10000, 100000]) sizes(max_terms) LEFT JOIN every_model ON rank <= max_terms
+        GROUP BY max_terms""",
 )
 
 STOCK_WORDS = statement(
     VOCAB_INDEX,
     analysed("vocab", "asked", "SELECT request_id, query FROM search_log"),
     """frequent AS (
-        SELECT token, count(DISTINCT id) AS df, df / (SELECT count(*) FROM vocab_entries) AS share, count(DISTINCT source) AS sources
-        FROM vocab_tokens JOIN vocab_entries ON id = entry_id GROUP BY token HAVING 100 * df >= (SELECT count(*) FROM vocab_entries))""",
+        SELECT token, count(DISTINCT id) AS df, df / (SELECT count(*) FROM vocab_entries) AS share,
+               count(DISTINCT source) AS sources
+        FROM vocab_tokens JOIN vocab_entries ON id = entry_id GROUP BY token
+        HAVING 100 * df >= (SELECT count(*) FROM vocab_entries))""",
     "SELECT frequent.*, count(DISTINCT id) AS requests FROM frequent LEFT JOIN asked_tokens USING (token) GROUP BY ALL",
 )

@@ -35,7 +35,8 @@ SCORE_BINS = statement(
         SELECT query_id, ceil(similarity::DECIMAL(10, 9) * 20)::INT AS bin, count(*) AS entries
         FROM hashed_scores WHERE round(similarity, 9) > 0 GROUP BY ALL)""",
     """at_zero AS (
-        SELECT query_id, 0 AS bin, ((SELECT count(*) FROM hashed_entries) - coalesce(sum(entries), 0))::BIGINT AS entries
+        SELECT query_id, 0 AS bin,
+               ((SELECT count(*) FROM hashed_entries) - coalesce(sum(entries), 0))::BIGINT AS entries
         FROM hashed_asked LEFT JOIN above_zero USING (query_id) GROUP BY query_id)""",
     "SELECT * FROM above_zero UNION ALL SELECT * FROM at_zero WHERE entries > 0",
 )
@@ -44,9 +45,12 @@ HITS_WITHOUT_SHARED_WORD = statement(
     HASHED_SEARCH,
     """shared AS (
         SELECT query_id, rank, entry_id, similarity, list_intersect(q.kept, e.kept) AS tokens
-        FROM hashed_hits JOIN hashed_query q ON q.id = query_id JOIN hashed e ON e.id = entry_id WHERE similarity > 0)""",
-    """SELECT query_id, rank, entry_id, similarity, CASE WHEN tokens = [] THEN 'collision' ELSE 'empty_token' END AS cause,
+        FROM hashed_hits JOIN hashed_query q ON q.id = query_id JOIN hashed e ON e.id = entry_id
+        WHERE similarity > 0)""",
+    """SELECT query_id, rank, entry_id, similarity,
+               CASE WHEN tokens = [] THEN 'collision' ELSE 'empty_token' END AS cause,
               count(*) AS shared_buckets
-       FROM shared JOIN hashed_query_counts q ON q.id = query_id JOIN hashed_counts e ON e.id = entry_id AND e.feature = q.feature
+       FROM shared JOIN hashed_query_counts q ON q.id = query_id
+       JOIN hashed_counts e ON e.id = entry_id AND e.feature = q.feature
        WHERE tokens = [] OR tokens = [''] GROUP BY ALL""",
 )

@@ -11,7 +11,15 @@ from sensefinder.functions.scores import reaches
 from sensefinder.operators import requests, search_modes
 from sensefinder.operators.distribution import concurrently
 from sensefinder.operators.index import Index, as_entries
-from sensefinder.operators.search import DEFAULT_TOP_N, RESULT_COLUMNS, all_scores, find_similar, non_blank, search, search_texts
+from sensefinder.operators.search import (
+    DEFAULT_TOP_N,
+    RESULT_COLUMNS,
+    all_scores,
+    find_similar,
+    non_blank,
+    search,
+    search_texts,
+)
 from sensefinder.operators.spelling import spelling_suggestions
 from sensefinder.plans.common import build_index, build_indexes, load_profile, per_profile
 from sensefinder.sources.store import StoredTable
@@ -132,7 +140,9 @@ def result_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def matches_above_threshold(spark: SparkSession, data_dir: str, threshold: float = MATCH_THRESHOLD) -> DataFrame:
     """Every entry that reaches the threshold for a saved query, however many there are."""
     matches = cosine_scores_vocab(spark, data_dir).where(reaches("similarity", threshold))
-    return matches.join(Tables(spark, data_dir).entries, "entry_id").select("query_id", "entry_id", "word", "similarity")
+    return matches.join(Tables(spark, data_dir).entries, "entry_id").select(
+        "query_id", "entry_id", "word", "similarity"
+    )
 
 
 def search_distinct_headwords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +174,9 @@ def search_per_source(spark: SparkSession, data_dir: str, top_n: int = 3) -> Dat
     return named.select("query_id", "source", "rank", "entry_id", "word", "similarity")
 
 
-def search_documents(spark: SparkSession, data_dir: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def search_documents(
+    spark: SparkSession, data_dir: str, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
     """The same search on other labelled text: the ``documents`` closest to each ``benchmark`` passage."""
     tables = Tables(spark, data_dir)
     index = Index.build(as_entries(tables.read("documents"), id_column, text_column), load_profile(tables, "vocab"))
@@ -193,7 +205,9 @@ def suggest_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _validated(tables: Tables) -> DataFrame:
-    return materialize(requests.with_status(requests.distinct_requests(tables.request_log, "query", "top_n", "profile")))
+    return materialize(
+        requests.with_status(requests.distinct_requests(tables.request_log, "query", "top_n", "profile"))
+    )
 
 
 def validate_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

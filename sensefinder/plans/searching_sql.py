@@ -56,7 +56,8 @@ HEADWORD_HITS = statement(
     VOCAB_SEARCH,
     f"named AS (SELECT *, {headword('word')} AS headword FROM vocab_scores JOIN vocab_entries USING (entry_id))",
     f"""best AS (
-        SELECT *, count(*) OVER (PARTITION BY query_id, headword) AS matching_senses FROM named WHERE headword IS NOT NULL
+        SELECT *, count(*) OVER (PARTITION BY query_id, headword) AS matching_senses
+        FROM named WHERE headword IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY query_id, headword ORDER BY {BEST_FIRST}) = 1)""",
     f"""SELECT query_id, {_RANK}, headword, entry_id, similarity, matching_senses
         FROM best JOIN vocab_asked USING (query_id) QUALIFY rank <= top_n""",
@@ -65,7 +66,8 @@ HEADWORD_HITS = statement(
 MERGED_SENSE_HITS = statement(
     HASHED_SEARCH,
     f"named AS (SELECT entry_id AS id, {headword('word')} AS headword FROM hashed_entries WHERE headword IS NOT NULL)",
-    "words AS (SELECT headword, count(*) AS senses, row_number() OVER (ORDER BY headword) AS place FROM named GROUP BY headword)",
+    """words AS (SELECT headword, count(*) AS senses, row_number() OVER (ORDER BY headword) AS place
+        FROM named GROUP BY headword)""",
     "merged AS (SELECT headword, feature, sum(tf) AS tf FROM hashed_counts JOIN named USING (id) GROUP BY ALL)",
     """model AS (
         SELECT feature, ln(((SELECT count(*) FROM words) + 1) / (count(headword) + 1)) AS idf
@@ -78,11 +80,13 @@ MERGED_SENSE_HITS = statement(
         FROM hashed_query_counts JOIN model USING (feature) WHERE idf > 0)""",
     """scores AS (
         SELECT query_id, headword, sum(product) AS similarity
-        FROM (SELECT query_id, headword, q.weight * w.weight AS product FROM query_vectors q JOIN word_vectors w USING (feature)
+        FROM (SELECT query_id, headword, q.weight * w.weight AS product
+              FROM query_vectors q JOIN word_vectors w USING (feature)
               UNION ALL
               SELECT query_id, headword, 0 FROM hashed_asked JOIN words ON place <= top_n)
         GROUP BY ALL)""",
-    """SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY round(similarity, 9) DESC, headword)::INT AS rank,
+    """SELECT query_id,
+               row_number() OVER (PARTITION BY query_id ORDER BY round(similarity, 9) DESC, headword)::INT AS rank,
               headword, similarity, senses
        FROM scores JOIN words USING (headword) JOIN hashed_asked USING (query_id) QUALIFY rank <= top_n""",
 )
@@ -94,8 +98,10 @@ FILTERED_HITS = statement(
     """eligible AS (
         SELECT query_id, entry_id, word, e.pos FROM filters f JOIN folded e
         ON (f.pos IS NULL OR f.pos = e.pos) AND (pattern IS NULL OR spelling LIKE pattern))""",
-    "scored AS (SELECT eligible.*, coalesce(similarity, 0) AS similarity FROM eligible LEFT JOIN hashed_scores USING (query_id, entry_id))",
-    f"SELECT query_id, {_RANK}, entry_id, word, pos, similarity FROM scored JOIN hashed_asked USING (query_id) QUALIFY rank <= top_n",
+    """scored AS (SELECT eligible.*, coalesce(similarity, 0) AS similarity
+        FROM eligible LEFT JOIN hashed_scores USING (query_id, entry_id))""",
+    f"""SELECT query_id, {_RANK}, entry_id, word, pos, similarity
+        FROM scored JOIN hashed_asked USING (query_id) QUALIFY rank <= top_n""",
 )
 
 HITS_PER_SOURCE = statement(
@@ -140,9 +146,12 @@ FEEDBACK_HITS = statement(
               SELECT query_id, feature, 0.75 * weight / hits FROM feedback JOIN first_vectors ON id = entry_id)
         GROUP BY ALL)""",
     "widened AS (SELECT *, total / sqrt(sum(total * total) OVER (PARTITION BY query_id)) AS share FROM summed)",
-    "scores AS (SELECT query_id, id AS entry_id, sum(share * weight) AS similarity FROM widened JOIN first_vectors USING (feature) GROUP BY ALL)",
-    f"second AS (SELECT query_id, {_RANK}, entry_id, similarity FROM scores JOIN ({SAVED_QUERIES}) USING (query_id) QUALIFY rank <= top_n)",
-    "SELECT second.*, coalesce(f.similarity, 0) AS first_similarity FROM second LEFT JOIN first_scores f USING (query_id, entry_id)",
+    """scores AS (SELECT query_id, id AS entry_id, sum(share * weight) AS similarity
+        FROM widened JOIN first_vectors USING (feature) GROUP BY ALL)""",
+    f"""second AS (SELECT query_id, {_RANK}, entry_id, similarity
+        FROM scores JOIN ({SAVED_QUERIES}) USING (query_id) QUALIFY rank <= top_n)""",
+    """SELECT second.*, coalesce(f.similarity, 0) AS first_similarity
+        FROM second LEFT JOIN first_scores f USING (query_id, entry_id)""",
 )
 
 FUSED_HITS = statement(
@@ -151,7 +160,8 @@ FUSED_HITS = statement(
     """fused AS (
         SELECT query_id, entry_id, coalesce(1 / (60 + v.rank), 0) + coalesce(1 / (60 + h.rank), 0) AS similarity,
                v.rank AS vocab_rank, h.rank AS hashed_rank
-        FROM (FROM vocab_hits WHERE similarity > 0) v FULL JOIN (FROM hashed_hits WHERE similarity > 0) h USING (query_id, entry_id))""",
+        FROM (FROM vocab_hits WHERE similarity > 0) v
+        FULL JOIN (FROM hashed_hits WHERE similarity > 0) h USING (query_id, entry_id))""",
     f"""SELECT query_id, {_RANK}, entry_id, similarity AS score, vocab_rank, hashed_rank
         FROM fused JOIN ({SAVED_QUERIES}) USING (query_id) QUALIFY rank <= top_n""",
 )
@@ -175,7 +185,8 @@ FROM (SELECT request_id, query, coalesce(top_n, 15) AS top_n, coalesce(profile,
 
 
 def _answers(profile: str) -> str:
-    asked = f"SELECT request_id AS query_id, query, top_n FROM ({VALIDATED_REQUESTS}) WHERE status = 'ok' AND profile = '{profile}'"
+    asked = f"""SELECT request_id AS query_id, query, top_n
+        FROM ({VALIDATED_REQUESTS}) WHERE status = 'ok' AND profile = '{profile}'"""
     return statement(
         search(profile, "log", asked),
         f"SELECT query_id AS request_id, rank, '{profile}' AS profile, entry_id, word, similarity FROM log_hits",

@@ -14,7 +14,8 @@ from sensefinder.plans.common_sql import (
 from sensefinder.plans.results_sql import SUMMARY_COLUMNS
 from sensefinder.plans.searching_sql import REQUEST_ANSWERS
 
-ANSWER_SUMMARIES = f"SELECT request_id, profile, {SUMMARY_COLUMNS} FROM ({REQUEST_ANSWERS}) GROUP BY request_id, profile"
+ANSWER_SUMMARIES = f"""SELECT request_id, profile, {SUMMARY_COLUMNS}
+    FROM ({REQUEST_ANSWERS}) GROUP BY request_id, profile"""
 
 CURRENT_BUCKET_FREQUENCIES = statement(
     EDITED_ENTRIES,
@@ -48,7 +49,9 @@ SEARCH_BURSTS = statement(
         SELECT *, epoch_us(submitted_at) - epoch_us(lag(submitted_at) OVER in_time) > 30 * 60 * 1000000 AS opens
         FROM {REQUESTS} WHERE session_id IS NOT NULL AND {non_blank("query")}
         WINDOW in_time AS (PARTITION BY session_id ORDER BY submitted_at, request_id))""",
-    "numbered AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY session_id ORDER BY submitted_at, request_id) AS burst FROM paused)",
+    """numbered AS (
+        SELECT *, count(*) FILTER (opens) OVER (PARTITION BY session_id ORDER BY submitted_at, request_id) AS burst
+        FROM paused)""",
     """SELECT session_id, min(submitted_at) AS started_at, max(submitted_at) AS ended_at, count(*) AS requests,
               count(DISTINCT query) AS wordings, last(query ORDER BY submitted_at, request_id) AS last_query
        FROM numbered GROUP BY session_id, burst""",

@@ -71,7 +71,9 @@ def words_and_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each word and word pair occurs in each definition, before any vocabulary limit."""
     tables = Tables(spark, data_dir)
-    return load_profile(tables, "vocab").term_counts(partition_by(tables.entries, "entry_id"), "definition", ["entry_id"])
+    return load_profile(tables, "vocab").term_counts(
+        partition_by(tables.entries, "entry_id"), "definition", ["entry_id"]
+    )
 
 
 def bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:

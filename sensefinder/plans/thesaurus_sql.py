@@ -14,12 +14,14 @@ ENTRY_SIMILARITIES = statement(_ALL_TERMS, _PAIRS, "SELECT * FROM pairs")
 
 CLOSEST_ENTRIES = f"""
 SELECT entry_id, row_number() OVER ({_NEAREST_FIRST})::INT AS rank, neighbour_id, neighbour_word, similarity
-FROM ({ENTRY_SIMILARITIES}) JOIN (SELECT entry_id AS neighbour_id, word AS neighbour_word FROM dictionary_entries) USING (neighbour_id)
+FROM ({ENTRY_SIMILARITIES})
+JOIN (SELECT entry_id AS neighbour_id, word AS neighbour_word FROM dictionary_entries) USING (neighbour_id)
 WHERE round(similarity, 9) >= 0.6 QUALIFY rank <= 5"""
 
 ALIGNED_SENSES = statement(
     _ALL_TERMS,
-    f"senses AS (SELECT id, feature, weight, source, {headword('word')} AS headword FROM every_vectors JOIN every_entries ON id = entry_id)",
+    f"""senses AS (SELECT id, feature, weight, source, {headword('word')} AS headword
+        FROM every_vectors JOIN every_entries ON id = entry_id)""",
     """pairs AS (
         SELECT a.id AS entry_id, headword, b.id AS neighbour_id, b.source, sum(a.weight * b.weight) AS similarity
         FROM senses a JOIN senses b USING (headword, feature) WHERE a.source <> b.source GROUP BY ALL)""",
@@ -54,15 +56,18 @@ POINTER_ENDS = statement(
         SELECT entry_id, onward, passed || [target] FROM walks JOIN words ON headword = target
         WHERE sense IS NULL AND NOT list_contains(passed, target))""",
     "ends AS (SELECT * FROM walks QUALIFY row_number() OVER (PARTITION BY entry_id ORDER BY len(passed) DESC) = 1)",
-    """SELECT entry_id, CASE WHEN sense IS NOT NULL THEN 'resolved' WHEN headword IS NULL THEN 'missing' ELSE 'loop' END AS status,
+    """SELECT entry_id, CASE WHEN sense IS NOT NULL THEN 'resolved'
+                             WHEN headword IS NULL THEN 'missing' ELSE 'loop' END AS status,
               CASE WHEN sense IS NOT NULL THEN headword END AS final_headword, sense AS final_entry_id,
               CASE WHEN sense IS NOT NULL THEN len(passed)::INT + 1 END AS hops
        FROM ends LEFT JOIN words ON headword = target""",
 )
 
 _USAGE = f"""{analysed("vocab", "senses", f"SELECT {headword('word')}, definition FROM dictionary_entries")},
-words AS MATERIALIZED (SELECT DISTINCT {headword("word")} AS headword FROM dictionary_entries WHERE headword IS NOT NULL),
-edges AS MATERIALIZED (SELECT DISTINCT id AS source, token AS target FROM senses_tokens JOIN words ON token = headword WHERE id <> token)"""
+words AS MATERIALIZED (SELECT DISTINCT {headword("word")} AS headword
+    FROM dictionary_entries WHERE headword IS NOT NULL),
+edges AS MATERIALIZED (SELECT DISTINCT id AS source, token AS target
+    FROM senses_tokens JOIN words ON token = headword WHERE id <> token)"""
 
 
 def _next_scores(step: int) -> str:
@@ -71,7 +76,8 @@ def _next_scores(step: int) -> str:
         SELECT headword, 0.15 / {size} + 0.85 * (coalesce(received, 0)
                + (SELECT coalesce(sum(score), 0) FROM {before} WHERE uses = 0) / {size}) AS score, uses, used_by
         FROM {before}
-        LEFT JOIN (SELECT target, sum(score / uses) AS received FROM edges JOIN {before} ON source = headword GROUP BY target)
+        LEFT JOIN (SELECT target, sum(score / uses) AS received
+                   FROM edges JOIN {before} ON source = headword GROUP BY target)
         ON target = headword)"""
 
 

@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sensefinder.functions.scores import reaches
-from sensefinder.operators.edits import UNKNOWN_ACTION, Changes, EditableDictionary, last_edits, newer_edits, updated_model
+from sensefinder.operators.edits import (
+    UNKNOWN_ACTION,
+    Changes,
+    EditableDictionary,
+    last_edits,
+    newer_edits,
+    updated_model,
+)
 from sensefinder.operators.model import Model
 from sensefinder.operators.profiles import HashedProfile
 from sensefinder.operators.search import query_vectors
@@ -143,16 +150,23 @@ class StandingQueries:
     spark: SparkSession
     location: str
 
-    def start(self, edits: DataFrame, model: Model, queries: DataFrame, threshold: float, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, edits: DataFrame, model: Model, queries: DataFrame, threshold: float, every: str | None = None
+    ) -> StreamingQuery:
         """Score each upsert once against all queries, under a model that stays as it is."""
         standing = query_vectors(model, queries)
 
         def alert(batch: DataFrame, batch_id: int) -> None:
-            texts = batch.selectExpr("struct(edit_id, entry_id) AS edit", "definition")
-            matches = cosine_scores(standing, model.vectors(texts, "edit", "definition")).where(reaches("similarity", threshold))
+            texts = batch.selectExpr("struct(edit_id, entry_id) AS edit", "definition").repartition("edit")
+            scored = cosine_scores(standing, model.vectors(texts, "edit", "definition"))
+            matches = scored.where(reaches("similarity", threshold))
             self._alerts.append(batch_id, matches.select("edit.edit_id", "query_id", "edit.entry_id", "similarity"))
 
-        upserts = edits.where("action = 'upsert'").select("edit_id", "entry_id", "definition").dropDuplicates(["edit_id"])
+        upserts = (
+            edits.where("action = 'upsert'")
+            .select("edit_id", "entry_id", "definition")
+            .dropDuplicates(["edit_id"])
+        )
         return runner.start(upserts.writeStream.foreachBatch(alert), self.location, every)
 
     def alerts(self) -> DataFrame:

@@ -25,7 +25,9 @@ class CsvIngest:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Watch the inbox."""
-        return runner.start(self._rows().writeStream.format("parquet").option("path", self._table), self.location, every)
+        return runner.start(
+            self._rows().writeStream.format("parquet").option("path", self._table), self.location, every
+        )
 
     def dictionary(self) -> DataFrame:
         """The rows loaded so far, each with the ``path`` of its file."""

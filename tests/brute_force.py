@@ -29,7 +29,9 @@ class Corpus:
 
     def ranking(self, vector: dict[str, float]) -> list[tuple[int, float]]:
         """All ids with their similarity, best first."""
-        scores = {key: sum(vector[t] * other[t] for t in vector.keys() & other.keys()) for key, other in self.vectors.items()}
+        scores = {
+            key: sum(vector[t] * other[t] for t in vector.keys() & other.keys()) for key, other in self.vectors.items()
+        }
         return sorted(scores.items(), key=lambda item: (-round(item[1], 9), item[0]))
 
     def neighbours(self, key: int) -> list[tuple[int, float]]:

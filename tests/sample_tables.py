@@ -20,8 +20,28 @@ ODD_TEXTS = [
     "\u0441\u043b\u043e\u0432\u043e", "small\u00a0dog\u2003cat", " small  dog ", "well-known, \"quoted\" \\ tool",
     "dog\r\ncat\rbird\x0bsong\x1cnight", "dog dog dog dog", "\U0001f33f plant", "\u200b", "small dog\r",
 ]
-ODD_WORDS = [None, "", " ", "null", "NA", " Dog ", "DOG", "\u00c9clair", "\u00e9clair", "a%b", "a_b", "a\\b", "a\U0001f33fb"]
-PATTERNS = [None, "", "%", "_", "do", "DOG", "d_g", "a_b", "a\\b", "\\", "\u00c9", "\U0001f33f", "s%l", "a.b", "[a-z]", "do", "'"]
+ODD_WORDS = [
+    None, "", " ", "null", "NA", " Dog ", "DOG", "\u00c9clair", "\u00e9clair", "a%b", "a_b", "a\\b", "a\U0001f33fb"
+]
+PATTERNS = [
+    None,
+    "",
+    "%",
+    "_",
+    "do",
+    "DOG",
+    "d_g",
+    "a_b",
+    "a\\b",
+    "\\",
+    "\u00c9",
+    "\U0001f33f",
+    "s%l",
+    "a.b",
+    "[a-z]",
+    "do",
+    "'",
+]
 POINTERS = [
     ("one", "See two."), ("two", "See  Three ."), ("two", "See nowhere."), ("three", "See dog."), ("ping", "See pong."),
     ("pong", "See ping."), ("tail", "See ping."), ("self", "See self."), ("lost", "See nowhere."), ("far", "See lost."),
@@ -41,9 +61,11 @@ QUERIES = [
 ]
 
 CSV_FILES = [
-    'word,pos,definition\nok,n,"a, ""small"" dog"\nlong,n,x,extra\nlonger,n,x,\nshort,n\none\n\n \nmulti,n,"red\nbird, a, song"\n'
+    'word,pos,definition\nok,n,"a, ""small"" dog"\nlong,n,x,extra\nlonger,n,x,\nshort,n\none\n\n \n'
+    'multi,n,"red\nbird, a, song"\n'
     'null,a,void\nna,n,NA\nempty,n,""\n#N/A,n,tool\ndigits,n,123\nsame,n,small dog\nsame,n,small dog\n,n,small dog',
-    'word,pos,definition\r\n spaced , n , water plant \r\n\r\nshort,n\r\nbreak,n,"wood\r\ntool"\r\nend,n,"metal\r"\r\nback\\,n,"cat\\"\r\n',
+    'word,pos,definition\r\n spaced , n , water plant \r\n\r\nshort,n\r\n'
+    'break,n,"wood\r\ntool"\r\nend,n,"metal\r"\r\nback\\,n,"cat\\"\r\n',
     "word,pos,definition",
 ]
 
@@ -55,7 +77,9 @@ def sentence(rng: random.Random, longest: int = 6) -> str:
 def _entry(rng: random.Random, definition: str | None) -> tuple:
     pos = rng.choice(["noun", "noun", "verb", "Noun", None])
     word = rng.choice(WORDS[:8] + ODD_WORDS)
-    return word, pos, definition, rng.choice(["botany", "music", None]), rng.choice(["big", "big", "Big", "other", "", None])
+    return word, pos, definition, rng.choice(["botany", "music", None]), rng.choice(
+        ["big", "big", "Big", "other", "", None]
+    )
 
 
 def awkward() -> dict[str, list[tuple]]:
@@ -89,10 +113,14 @@ def awkward() -> dict[str, list[tuple]]:
         )
         for number in range(50)
     ]
-    labels = [(n, rng.choice(QUERIES)[0], rng.choice(ids[:40] + [1]), rng.choice([None, -1, 0, 1, 2])) for n in range(400)]
+    labels = [
+        (n, rng.choice(QUERIES)[0], rng.choice(ids[:40] + [1]), rng.choice([None, -1, 0, 1, 2])) for n in range(400)
+    ]
     return {
         "dictionary_entries": [(entry_id, *row) for entry_id, row in zip(ids, rows, strict=True)],
-        "dictionary_files": [(2**33 * number - 1, "same name.csv", content) for number, content in enumerate(CSV_FILES)],
+        "dictionary_files": [
+            (2**33 * number - 1, "same name.csv", content) for number, content in enumerate(CSV_FILES)
+        ],
         "dictionary_edits": edits + edits[:10],
         "search_queries": QUERIES,
         "search_log": requests + requests[:10],

@@ -3,7 +3,16 @@
 import math
 
 from sensefinder.operators.search import SHARD_ABOVE_SETTING
-from sensefinder.plans import common_sql, quality, results, searching, searching_sql, text_analysis_sql, thesaurus, thesaurus_sql
+from sensefinder.plans import (
+    common_sql,
+    quality,
+    results,
+    searching,
+    searching_sql,
+    text_analysis_sql,
+    thesaurus,
+    thesaurus_sql,
+)
 from tests.comparison import sql_rows
 
 
@@ -12,7 +21,8 @@ def recall(data_dir, found, true_scores: str, key: str, other: str) -> float:
     ((good, wanted, wrong, longest),) = sql_rows(
         data_dir,
         f"""WITH truth AS ({true_scores}),
-            lists AS (SELECT * FROM truth QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY similarity DESC) <= 15),
+            lists AS (SELECT * FROM truth
+                      QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY similarity DESC) <= 15),
             lowest AS (SELECT {key}, round(min(similarity), 9) AS lowest FROM lists GROUP BY ALL)
             SELECT count(*) FILTER (round(found.similarity, 9) >= lowest), (SELECT count(*) FROM lists),
                    count(*) FILTER ((abs(found.similarity - truth.similarity) < 1e-9) IS NOT TRUE),
@@ -30,7 +40,9 @@ def test_approximate_search_finds_nine_in_ten(spark, configure, medium_dir):
     truth = common_sql.statement(
         common_sql.search("vocab", "log", asked), "SELECT query_id AS request_id, entry_id, similarity FROM log_scores"
     )
-    assert recall(medium_dir, searching.search_approximate(spark, medium_dir).toArrow(), truth, "request_id", "entry_id") >= 0.9
+    assert recall(
+        medium_dir, searching.search_approximate(spark, medium_dir).toArrow(), truth, "request_id", "entry_id"
+    ) >= 0.9
 
 
 def test_approximate_neighbours_are_nine_in_ten(spark, medium_dir):
@@ -42,7 +54,8 @@ def test_approximate_neighbours_are_nine_in_ten(spark, medium_dir):
 def test_distinct_terms_are_within_five_percent(spark, medium_dir):
     exact = sql_rows(
         medium_dir,
-        f"""SELECT source, count(DISTINCT entry_id), count(DISTINCT term) FILTER (term NOT LIKE '% %'), count(DISTINCT term)
+        f"""SELECT source, count(DISTINCT entry_id),
+                   count(DISTINCT term) FILTER (term NOT LIKE '% %'), count(DISTINCT term)
             FROM dictionary_entries LEFT JOIN ({text_analysis_sql.TERM_COUNTS}) USING (entry_id) GROUP BY source""",
     )
     estimates = {row.source: row for row in quality.distinct_terms_approximate(spark, medium_dir).collect()}
@@ -54,7 +67,9 @@ def test_distinct_terms_are_within_five_percent(spark, medium_dir):
 
 
 def test_frequent_terms_are_all_reported_and_rare_ones_are_not(spark, monkeypatch, medium_dir):
-    counts = dict(sql_rows(medium_dir, f"SELECT term, sum(tf)::BIGINT FROM ({text_analysis_sql.TERM_COUNTS}) GROUP BY term"))
+    counts = dict(
+        sql_rows(medium_dir, f"SELECT term, sum(tf)::BIGINT FROM ({text_analysis_sql.TERM_COUNTS}) GROUP BY term")
+    )
     total = sum(counts.values())
     # The second setting makes the sketches much smaller than the number of different terms.
     for one_in in (quality.FREQUENT_ONE_IN, 1000):
@@ -67,7 +82,8 @@ def test_frequent_terms_are_all_reported_and_rare_ones_are_not(spark, monkeypatc
 
 
 def test_score_quantiles_are_within_half_a_percent_of_their_rank(spark, medium_dir):
-    exact = dict(sql_rows(medium_dir, f"SELECT query_id, list(similarity ORDER BY similarity) FROM ({searching_sql.HASHED_SCORES}) GROUP BY ALL"))
+    ascending = f"SELECT query_id, list_sort(list(similarity)) FROM ({searching_sql.HASHED_SCORES}) GROUP BY query_id"
+    exact = dict(sql_rows(medium_dir, ascending))
     estimates = results.score_quantiles_approximate(spark, medium_dir).collect()
     assert {row.query_id: row.matches for row in estimates} == {key: len(scores) for key, scores in exact.items()}
     for row in estimates:
@@ -78,5 +94,7 @@ def test_score_quantiles_are_within_half_a_percent_of_their_rank(spark, medium_d
 
 
 def test_an_empty_dictionary_gives_no_estimates(spark, empty_dir):
-    for job in (quality.distinct_terms_approximate, quality.vocabulary_approximate, results.score_quantiles_approximate):
+    for job in (
+        quality.distinct_terms_approximate, quality.vocabulary_approximate, results.score_quantiles_approximate
+    ):
         assert job(spark, empty_dir).collect() == []

@@ -18,7 +18,9 @@ def test_index_then_search_and_look_up(words_csv, tmp_path, capsys):
     location = f"{tmp_path}/index"
     main(["index", words_csv, location])
     main(["index", words_csv, location, "--profile", "vocab"])
-    assert capsys.readouterr().out.splitlines() == ["built a hashed index of 4 entries", "kept a hashed index of 4 entries"]
+    assert capsys.readouterr().out.splitlines() == [
+        "built a hashed index of 4 entries", "kept a hashed index of 4 entries"
+    ]
     main(["search", location, "small dog", "wood", "--top-n", "1"])
     printed = capsys.readouterr().out
     assert "|puppy|1.0000" in printed and "|saw" in printed and "kitten" not in printed
@@ -31,9 +33,15 @@ def test_whole_run_writes_results_summaries_and_rejections(spark, words_csv, tmp
     spark.createDataFrame([(1, "small cat"), (2, " ")], "query_id bigint, query string").write.parquet(queries)
     main(["run", words_csv, queries, output, "--profile", "vocab"])
 
-    assert [row.word for row in read_results(spark, f"{output}/results").orderBy("rank").collect()] == ["kitten", "puppy", "saw"]
-    assert StoredTable(spark, f"{output}/summaries").read().select("query_id", "results", "top_word").collect() == [(1, 3, "kitten")]
-    assert StoredTable(spark, f"{output}/rejected").read().select("query_id", "status").collect() == [(2, "blank_query")]
+    assert [row.word for row in read_results(spark, f"{output}/results").orderBy("rank").collect()] == [
+        "kitten", "puppy", "saw"
+    ]
+    assert StoredTable(spark, f"{output}/summaries").read().select("query_id", "results", "top_word").collect() == [
+        (1, 3, "kitten")
+    ]
+    assert StoredTable(spark, f"{output}/rejected").read().select("query_id", "status").collect() == [
+        (2, "blank_query")
+    ]
     assert StoredTable(spark, f"{output}/dictionary").read().count() == 3
     assert "loaded 4 rows" in caplog.text and "rejected 1 queries" in caplog.text
 

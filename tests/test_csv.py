@@ -15,7 +15,10 @@ from sensefinder.sources.csv import read_results
 from sensefinder.sources.delivery import file_id_of, unpack
 from sensefinder.sources.store import StoredTable
 
-MALFORMED = 'word,pos,definition\nok,n,"a, ""b"""\nlong,n,x,extra\nshort,n\nmulti,n,"l1\nl2"\nnull,a,void\nna,n,NA\nempty,n,""\n'
+MALFORMED = (
+    'word,pos,definition\nok,n,"a, ""b"""\nlong,n,x,extra\nshort,n\n'
+    'multi,n,"l1\nl2"\nnull,a,void\nna,n,NA\nempty,n,""\n'
+)
 
 
 def random_field(rng: random.Random) -> str:
@@ -83,11 +86,15 @@ def test_lenient_reader_reads_back_what_another_program_wrote(spark, tmp_path):
 def test_export_is_read_back_unchanged_by_spark_and_by_another_program(spark, tmp_path):
     rng = random.Random(2)
     rows = [(n, 1, rng.choice([None, random_field(rng)]), rng.random() ** 9, random_field(rng)) for n in range(1000)]
-    results = spark.createDataFrame(rows, "query_id bigint, rank int, word string, similarity double, definition string")
+    results = spark.createDataFrame(
+        rows, "query_id bigint, rank int, word string, similarity double, definition string"
+    )
     export_results(results.limit(3), str(tmp_path))
     folder = export_results(results, str(tmp_path))
 
-    assert rows_of(read_results(spark, str(tmp_path))) == Counter((n, r, w or None, s, d or None) for n, r, w, s, d in rows)
+    assert rows_of(read_results(spark, str(tmp_path))) == Counter(
+        (n, r, w or None, s, d or None) for n, r, w, s, d in rows
+    )
     parsed = []
     for path in Path(folder).glob("*.csv"):
         with path.open(encoding="utf-8", newline="") as lines:

@@ -15,7 +15,9 @@ def random_edges(seed: int) -> list[tuple[int, int]]:
     rng = random.Random(seed)
     nodes = rng.sample(range(SIZE), SIZE)
     chain, loop, spokes, rest = nodes[:150], nodes[150:170], nodes[170:300], nodes[300:]
-    edges = {*pairwise(chain), *pairwise(loop + loop[:1]), (chain[-1], loop[0]), (chain[3], chain[90]), (loop[5], rest[0])}
+    edges = {
+        *pairwise(chain), *pairwise(loop + loop[:1]), (chain[-1], loop[0]), (chain[3], chain[90]), (loop[5], rest[0])
+    }
     edges |= {(spokes[0], spoke) for spoke in spokes[1:]} | {tuple(rng.sample(rest, 2)) for _ in range(250)}
     return sorted(edges)
 

@@ -50,11 +50,15 @@ def test_latent_search_equals_a_dense_product(spark, small_dir):
     space = latent_space(build_index(tables, "vocab"), 8)
     features = dict(space.index.model.features.select("term", "feature").collect())
     entries, queries = dense(small_dir), dense(small_dir, indexing_sql.SAVED_QUERY_TERM_VECTORS, "query_id")
-    points, directions = (unit(side.to_numpy() @ space.axes.T[side.columns.map(features)]) for side in (entries, queries))
+    points, directions = (
+        unit(side.to_numpy() @ space.axes.T[side.columns.map(features)]) for side in (entries, queries)
+    )
     best = dict(zip(queries.index, -np.sort(-directions @ points.T)))
     hits = space.search(tables.queries).collect()
     assert len(hits) > 10 * len(queries)
-    assert [hit.similarity for hit in hits] == pytest.approx([best[hit.query_id][hit.rank - 1] for hit in hits], abs=1e-6)
+    assert [hit.similarity for hit in hits] == pytest.approx(
+        [best[hit.query_id][hit.rank - 1] for hit in hits], abs=1e-6
+    )
 
 
 @pytest.mark.parametrize("job", [models.embedding_search, models.latent_semantic_search])
@@ -62,7 +66,10 @@ def test_dense_search_reaches_definitions_without_a_shared_word(spark, monkeypat
     monkeypatch.setattr(models, "DIMENSIONS", 2)
     themes = {"sea": "ship sail mast anchor harbour deck".split(), "music": "flute tune chord song drum choir".split()}
     rng = np.random.default_rng(0)
-    entries = [(n, word, None, " ".join(rng.choice(themes[word], 3, False)), None, None) for n, word in enumerate([*themes] * 40)]
+    entries = [
+        (number, word, None, " ".join(rng.choice(themes[word], 3, replace=False)), None, None)
+        for number, word in enumerate([*themes] * 40)
+    ]
     tables = {"dictionary_entries": entries, "stop_words": [], "search_queries": [(1, "anchor", 40, None, None)]}
     hits = job(spark, sample_tables.write(tmp_path, tables)).collect()
     assert Counter(hit.word for hit in hits) == {"sea": 40}
@@ -72,7 +79,9 @@ def test_dense_search_reaches_definitions_without_a_shared_word(spark, monkeypat
 def test_statistics_of_many_tasks_are_added_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(matrix, "FAN_IN", 2)
     frame = spark.range(0, 70, 1, 7).selectExpr("id", "array(int(id % 2)) AS features", "array(2D) AS weights")
-    total = matrix.SparseRows(frame, "id", 2).total(np.eye(2), lambda batch, axes: batch.combine(batch.project(axes), 2), (2, 2))
+    total = matrix.SparseRows(frame, "id", 2).total(
+        np.eye(2), lambda batch, axes: batch.combine(batch.project(axes), 2), (2, 2)
+    )
     assert total.tolist() == [[140, 0], [0, 140]]
 
 
@@ -87,11 +96,16 @@ def test_clusters_are_stable_and_describe_their_members(spark, small_dir, tmp_pa
     assert np.mean(cosines.max(axis=1) - own <= 0.001) >= 0.95
     assert len(centres) >= 40
     saved = pd.read_parquet(f"{VersionedFolder(spark, f'{tmp_path}/themes').require()}/leading_terms")
-    assert all(centres.at[row.cluster, row.leading_terms[0]] == pytest.approx(centres.loc[row.cluster].max()) for row in saved.itertuples())
+    for row in saved.itertuples():
+        assert centres.at[row.cluster, row.leading_terms[0]] == pytest.approx(centres.loc[row.cluster].max())
 
 
 def test_copies_share_a_cluster(spark, awkward_dir):
-    members = models.cluster_definitions(spark, awkward_dir).join(Tables(spark, awkward_dir).entries, "entry_id").toPandas()
+    members = (
+        models.cluster_definitions(spark, awkward_dir)
+        .join(Tables(spark, awkward_dir).entries, "entry_id")
+        .toPandas()
+    )
     assert members.groupby("definition").cluster.nunique().max() == 1
 
 
@@ -115,7 +129,9 @@ def test_word_classes_beat_the_commonest_label(spark, medium_dir, tmp_path):
 
 
 def test_subjects_beat_the_commonest_label(spark, medium_dir):
-    entries = run_sql(medium_dir, "SELECT entry_id, subject FROM dictionary_entries WHERE definition IS NOT NULL").to_pandas()
+    entries = run_sql(
+        medium_dir, "SELECT entry_id, subject FROM dictionary_entries WHERE definition IS NOT NULL"
+    ).to_pandas()
     train = entries[entries.subject.notna() & (entries.entry_id % 5 != 0)]
     rows = models.predict_subject(spark, medium_dir).toPandas().merge(entries)
     chances = rows.pivot(index="entry_id", columns="rank", values="probability")
@@ -135,7 +151,9 @@ def test_relevance_ranks_and_calibrates_on_held_out_queries(spark, medium_dir, t
 
 
 def test_auc_counts_ties_half(spark):
-    pairs = spark.createDataFrame([(True, 0.9), (True, 0.5), (False, 0.5), (False, 0.1)], "relevant boolean, guess double")
+    pairs = spark.createDataFrame(
+        [(True, 0.9), (True, 0.5), (False, 0.5), (False, 0.1)], "relevant boolean, guess double"
+    )
     assert auc_report(pairs, "guess").collect() == [("guess", 0.875)]
 
 

@@ -94,7 +94,9 @@ def test_every_strategy_equals_scoring_all_pairs(spark, configure, monkeypatch,
     texts = skewed_texts(seed=1)
     wordings = sorted(filter(None, {*list(texts.values())[::3], *list(skewed_texts(seed=2).values())[::5]}))
     queries = [(number, wording, 1 + number % 7) for number, wording in enumerate(wordings)]
-    index = Index.build(spark.createDataFrame(texts.items(), "entry_id bigint, definition string"), make_profile("vocab", []))
+    index = Index.build(
+        spark.createDataFrame(texts.items(), "entry_id bigint, definition string"), make_profile("vocab", [])
+    )
 
     hits = sorted(search(index, spark.createDataFrame(queries, "query_id bigint, query string, top_n int")).collect())
 

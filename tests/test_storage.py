@@ -82,6 +82,8 @@ def test_work_goes_to_the_folder_that_the_session_names(spark):
 
 @pytest.mark.parametrize("master", ["yarn", "spark://cluster:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
-    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=None), conf={})
+    cluster = SimpleNamespace(
+        sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=None), conf={}
+    )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)

@@ -1,6 +1,8 @@
 """Streams end with the batch result however they are cut, and resume after a failure in mid-batch."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -36,39 +38,50 @@ def deliveries(folder, streamed: str):
         yield part
 
 
-def fail_after_writing(patch, name: str) -> None:
-    append = BatchTable.append
+def run_with_a_failure(spark, job, folder):
+    """Run a job after each delivery. The second run fails; the third has to make up for it."""
+    streamed, _, written_last = STREAMS[job]
+    data_dir, output_dir = f"{folder}/data", f"{folder}/{written_last}-fails"
+    for part in deliveries(data_dir, streamed):
+        if part == 1 and written_last:
+            with pytest.raises(StreamingQueryException, match="stopped before"):
+                job(spark, data_dir, output_dir)
+        else:
+            result = job(spark, data_dir, output_dir)
+    return data_dir, output_dir, result.toArrow()
+
 
-    def append_and_fail(table, batch_id, rows):
+@pytest.fixture(scope="module")
+def resumed_runs(spark, tmp_path_factory):
+    """All jobs run side by side, while batch 1 of each fails once, just after writing its last table."""
+    append, failed = BatchTable.append, set()
+
+    def append_and_fail_once(table, batch_id, rows):
         stored = append(table, batch_id, rows)
-        if table.location.endswith(name):
+        if batch_id == 1 and f"/{Path(table.location).name}-fails/" in table.location and table.location not in failed:
+            failed.add(table.location)
             raise RuntimeError("stopped before the batch was committed")
         return stored
 
-    patch.setattr(BatchTable, "append", append_and_fail)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(STREAMS)) as pool:
+        patch.setattr(BatchTable, "append", append_and_fail_once)
+        return {job: pool.submit(run_with_a_failure, session, job, tmp_path_factory.mktemp("run")) for job in STREAMS}
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
-def test_a_stream_resumes_without_losing_or_repeating(spark, configure, monkeypatch, tmp_path, job):
-    configure({"spark.sql.shuffle.partitions": "2"})
-    streamed, statement, written_last = STREAMS[job]
-    data_dir, output_dir = f"{tmp_path}/data", f"{tmp_path}/output"
-    for part in deliveries(data_dir, streamed):
-        if part == 1 and written_last:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped before"):
-                fail_after_writing(patch, written_last)
-                job(spark, data_dir, output_dir)
-        else:
-            result = job(spark, data_dir, output_dir)
-    assert_same_rows(result.toArrow(), run_sql(data_dir, statement))
+def test_a_stream_resumes_without_losing_or_repeating(resumed_runs, job):
+    data_dir, _, result = resumed_runs[job].result()
+    assert_same_rows(result, run_sql(data_dir, STREAMS[job][1]))
 
 
-def test_served_hits_and_rejections_are_stored(spark, awkward_dir, tmp_path):
-    streams.stream_answer_requests(spark, awkward_dir, str(tmp_path))
-    server = RequestServer(spark, str(tmp_path))
-    assert_same_rows(server.read("hits").toArrow(), run_sql(awkward_dir, searching_sql.REQUEST_ANSWERS))
+def test_served_hits_and_rejections_are_stored_once(spark, resumed_runs):
+    data_dir, output_dir, _ = resumed_runs[streams.stream_answer_requests].result()
+    server = RequestServer(spark, output_dir)
+    assert_same_rows(server.read("hits").toArrow(), run_sql(data_dir, searching_sql.REQUEST_ANSWERS))
     rejected = f"SELECT * FROM ({searching_sql.VALIDATED_REQUESTS}) WHERE status <> 'ok'"
-    assert_same_rows(server.read("rejected").toArrow(), run_sql(awkward_dir, rejected))
+    assert_same_rows(server.read("rejected").toArrow(), run_sql(data_dir, rejected))
 
 
 def test_merging_the_journal_changes_nothing_for_readers(spark, tmp_path):

@@ -37,7 +37,11 @@ def test_analysis_equals_plain_python_and_mllib(spark, texts):
     frame = spark.createDataFrame([(value,) for value in texts + ODD_TEXTS[1:]], "text string")
     staged = make_profile("vocab", ["ab", "it's"]).tokenize(frame, "text").withColumn("light", text.clean_light("text"))
     staged = Tokenizer(inputCol="light", outputCol="mllib").transform(staged).withColumns(
-        {"strict": text.clean_strict("text"), "terms": text.with_pairs("tokens"), "split": text.whitespace_tokens("light")}
+        {
+            "strict": text.clean_strict("text"),
+            "terms": text.with_pairs("tokens"),
+            "split": text.whitespace_tokens("light"),
+        }
     )
     for row in staged.collect():
         assert row.strict == " ".join(re.sub(r"[^a-z\s]", "", row.text.lower()).split())
@@ -68,9 +72,13 @@ def test_one_pattern_is_data_and_not_query_text(spark):
 
 def test_known_hash_buckets(spark):
     tokens = spark.createDataFrame([("cat",), ("dog",), ("small",), ("",)], "token string")
-    assert dict(make_profile("hashed").token_buckets(tokens).collect()) == {"cat": 2451, "dog": 9564, "small": 222, "": 3372}
+    assert dict(make_profile("hashed").token_buckets(tokens).collect()) == {
+        "cat": 2451, "dog": 9564, "small": 222, "": 3372
+    }
 
 
 def test_scores_are_printed_with_halves_to_even(spark):
     scores = spark.createDataFrame([(0.03125,), (0.09375,), (0.0,), (1.0,), (0.99996,)], "score double")
-    assert [row[0] for row in scores.select(format_score("score")).collect()] == ["0.0312", "0.0938", "0.0000", "1.0000", "1.0000"]
+    assert [row[0] for row in scores.select(format_score("score")).collect()] == [
+        "0.0312", "0.0938", "0.0000", "1.0000", "1.0000"
+    ]
