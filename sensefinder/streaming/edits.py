@@ -157,8 +157,9 @@ class StandingQueries:
         standing = query_vectors(model, queries)
 
         def alert(batch: DataFrame, batch_id: int) -> None:
-            texts = batch.selectExpr("struct(edit_id, entry_id) AS edit", "definition").repartition("edit")
-            scored = cosine_scores(standing, model.vectors(texts, "edit", "definition"))
+            # The ids seen are recorded only if the whole batch is read, which a join with no queries would skip.
+            texts = materialize(batch.selectExpr("struct(edit_id, entry_id) AS edit", "definition"))
+            scored = cosine_scores(standing, model.vectors(texts.repartition("edit"), "edit", "definition"))
             matches = scored.where(reaches("similarity", threshold))
             self._alerts.append(batch_id, matches.select("edit.edit_id", "query_id", "edit.entry_id", "similarity"))
 
