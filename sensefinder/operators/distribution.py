@@ -74,10 +74,13 @@ def lookup(
     """Inner or left join of ``rows``, of which one key may hold any share, with a stored ``table``.
 
     A small table is broadcast; a narrow one need not be measured if ``table_rows`` bounds its length.
-    Otherwise the hot keys are counted, their rows are salted, and the table's are repeated per salt.
     """
-    if _is_small(table) if table_rows is None else fits_broadcast(table, table_rows):
-        return rows.join(F.broadcast(table), keys, how)
+    small = _is_small(table) if table_rows is None else fits_broadcast(table, table_rows)
+    return rows.join(F.broadcast(table), keys, how) if small else salted_join(rows, table, keys, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """A shuffle join that counts the hot keys of ``rows``, salts them, and repeats the table's per salt."""
     per_salt = int(rows.sparkSession.conf.get(SALT_SIZE_SETTING, str(DEFAULT_SALT_SIZE)))
     rows = materialize_as_table(rows)
     counted = rows.groupBy(*keys).agg(F.expr(f"count(*) DIV {per_salt} AS _last_salt"))

@@ -13,6 +13,7 @@ from sensefinder.operators.distribution import broadcast_if_few, lookup
 from sensefinder.sources.workspace import materialize, materialize_as_table
 
 EDGES_PER_SALT = 200_000
+_LINKS_PER_TASK = 2_000_000
 _LONGEST_PATH = 2**31 - 1
 _POOL = -1
 _STEPS_PER_CHECKPOINT = 5
@@ -127,7 +128,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     )
     salt = F.expr(f"pmod(hash(target), width DIV {EDGES_PER_SALT} + 1) AS salt")
     links = links.groupBy("source", salt, "target", "out_degree").agg(F.expr("sum(amount) AS share"))
-    links = links.repartition("source", "salt").persist()
+    tasks = max((edges.count() + size) // _LINKS_PER_TASK, nodes.sparkSession.sparkContext.defaultParallelism)
+    links = links.repartition(tasks, "source", "salt").persist()
     try:
         scores = total(with_pool(everyone.withColumn("amount", F.col("amount") / size)))
         for step in range(1, iterations + 1):

@@ -56,16 +56,17 @@ class Model:
         return cls(profile, *concurrently(entries.sparkSession, texts.count, lambda: materialize(features)))
 
     def save(self, folder: str) -> None:
-        """Write the features and the settings, stop words included, into a folder."""
+        """Write the features with their IDF, and the settings, stop words included, into a folder."""
         settings = {"name": self.profile.name, **asdict(self.profile)}
-        self.features.write.parquet(f"{folder}/features")
+        self.idf_table().write.parquet(f"{folder}/features")
         files.write_json(self.features.sparkSession, f"{folder}/model.json", {"profile": settings, "size": self.size})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Model:
         """The model that :meth:`save` wrote into a folder."""
         saved = files.read_json(spark, f"{folder}/model.json")
-        return cls(make_profile(**saved["profile"]), saved["size"], spark.read.parquet(f"{folder}/features"))
+        features = spark.read.parquet(f"{folder}/features").drop("idf")
+        return cls(make_profile(**saved["profile"]), saved["size"], features)
 
     @cached_property
     def postings(self) -> int:

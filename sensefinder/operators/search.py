@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from sensefinder.functions.scores import best_first
 from sensefinder.functions.text import is_blank
-from sensefinder.operators.distribution import FILTER_VALUES, broadcast_if_few, concurrently, narrowed
+from sensefinder.operators.distribution import (
+    FILTER_VALUES,
+    broadcast_if_few,
+    concurrently,
+    fits_broadcast,
+    narrowed,
+    salted_join,
+)
 from sensefinder.operators.index import Index, require_columns
 from sensefinder.operators.model import Model
 from sensefinder.operators.ranking import first_rows, numbered_head
@@ -105,11 +112,13 @@ class Quota:
         """Add columns of their entries to hits. Only the ranked hits are looked up."""
         if not columns:
             return hits
+        entries = entries.select("entry_id", *columns)
         if self.total <= FILTER_VALUES:
             hits = materialize(hits)
             entries = narrowed(entries, "entry_id", hits)
-        looked_up = entries.select("entry_id", *columns).join(broadcast_if_few(hits, self.total), "entry_id")
-        return looked_up.select(*hits.columns, *columns)
+        few = fits_broadcast(hits, self.total)
+        attached = entries.join(F.broadcast(hits), "entry_id") if few else salted_join(hits, entries, ["entry_id"])
+        return attached.select(*hits.columns, *columns)
 
 
 def prepare(index: Index, queries: DataFrame) -> tuple[QueryVectors, Quota]:
@@ -154,12 +163,17 @@ def search_texts(index: Index, queries: DataFrame, columns: Sequence[str] = (),
     return quota.attach(hits.select(*HIT_COLUMNS), index.entries, columns)
 
 
-def find_similar(index: Index, description: str, top_n: int = DEFAULT_TOP_N) -> DataFrame:
-    """``rank, word, similarity, definition`` of the entries closest to one description, in order."""
+def check_request(description: str, top_n: int) -> None:
+    """Raise ``ValueError`` for a blank description or fewer than one result."""
     if not description or not description.strip():
         raise ValueError("the description is blank")
     if top_n < 1:
         raise ValueError(f"top_n must be at least 1, not {top_n}")
+
+
+def find_similar(index: Index, description: str, top_n: int = DEFAULT_TOP_N) -> DataFrame:
+    """``rank, word, similarity, definition`` of the entries closest to one description, in order."""
+    check_request(description, top_n)
     one_row = index.entries.sparkSession.range(1, numPartitions=1).toDF("query_id")
     query = one_row.withColumns({"query": F.lit(description), "top_n": F.lit(top_n)})
     results = search_texts(index, query, ["word", "definition"]).select(*RESULT_COLUMNS)

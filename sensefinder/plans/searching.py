@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from sensefinder.functions.scores import reaches
 from sensefinder.operators import requests, search_modes
 from sensefinder.operators.distribution import concurrently
-from sensefinder.operators.index import Index, as_entries
+from sensefinder.operators.index import Index, as_entries, open_or_build
 from sensefinder.operators.search import (
     DEFAULT_TOP_N,
     RESULT_COLUMNS,
     all_scores,
+    check_request,
     find_similar,
     non_blank,
     search,
@@ -39,18 +40,41 @@ MATCH_THRESHOLD = 0.25
 APPROXIMATE_RECALL = 0.95
 
 
+def _find_similar(tables: Tables, profile: str, description: str, top_n: int, index_dir: str | None) -> DataFrame:
+    check_request(description, top_n)
+    if index_dir is None:
+        return find_similar(build_index(tables, profile), description, top_n)
+    location = f"{index_dir}/{profile}"
+    index, _ = open_or_build(tables.spark, location, lambda: tables.entries, load_profile(tables, profile))
+    return find_similar(index, description, top_n)
+
+
 def find_similar_vocab(
-    spark: SparkSession, data_dir: str, description: str = EXAMPLE_DESCRIPTION, top_n: int = DEFAULT_TOP_N
+    spark: SparkSession,
+    data_dir: str,
+    description: str = EXAMPLE_DESCRIPTION,
+    top_n: int = DEFAULT_TOP_N,
+    index_dir: str | None = None,
 ) -> DataFrame:
-    """The words whose definitions are closest to one description, under the vocabulary profile."""
-    return find_similar(build_index(Tables(spark, data_dir), "vocab"), description, top_n)
+    """The words whose definitions are closest to one description, under the vocabulary profile.
+
+    With ``index_dir`` the index is kept there and serves further descriptions.
+    """
+    return _find_similar(Tables(spark, data_dir), "vocab", description, top_n, index_dir)
 
 
 def find_similar_hashed(
-    spark: SparkSession, data_dir: str, description: str = EXAMPLE_DESCRIPTION, top_n: int = DEFAULT_TOP_N
+    spark: SparkSession,
+    data_dir: str,
+    description: str = EXAMPLE_DESCRIPTION,
+    top_n: int = DEFAULT_TOP_N,
+    index_dir: str | None = None,
 ) -> DataFrame:
-    """The words whose definitions are closest to one description, under the hashed profile."""
-    return find_similar(build_index(Tables(spark, data_dir), "hashed"), description, top_n)
+    """The words whose definitions are closest to one description, under the hashed profile.
+
+    With ``index_dir`` the index is kept there and serves further descriptions.
+    """
+    return _find_similar(Tables(spark, data_dir), "hashed", description, top_n, index_dir)
 
 
 def search_presets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +203,8 @@ def search_documents(
 ) -> DataFrame:
     """The same search on other labelled text: the ``documents`` closest to each ``benchmark`` passage."""
     tables = Tables(spark, data_dir)
-    index = Index.build(as_entries(tables.read("documents"), id_column, text_column), load_profile(tables, "vocab"))
+    documents = as_entries(tables.read_undeclared("documents"), id_column, text_column)
+    index = Index.build(documents, load_profile(tables, "vocab"))
     passages = tables.read("benchmark").selectExpr("item_id AS query_id", "text AS query", f"{DEFAULT_TOP_N} AS top_n")
     return search_texts(index, passages).toDF("item_id", "rank", id_column, "similarity")
 

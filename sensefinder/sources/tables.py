@@ -52,6 +52,10 @@ class Tables:
         """A table as a batch."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
+    def read_undeclared(self, name: str) -> DataFrame:
+        """A table with whatever columns its files have."""
+        return self.spark.read.parquet(self._path(name))
+
     @property
     def entries(self) -> DataFrame:
         """The dictionary: one row per sense of a word."""

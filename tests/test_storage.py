@@ -7,8 +7,10 @@ from types import SimpleNamespace
 import pytest
 
 from sensefinder import Index, find_similar, make_profile, open_or_build
+from sensefinder.plans.searching import find_similar_vocab
 from sensefinder.sources.store import BatchTable, StoredTable, VersionedFolder
 from sensefinder.sources.workspace import output_folder, shared_folder
+from tests import sample_tables
 
 
 @pytest.fixture
@@ -58,6 +60,17 @@ def test_a_saved_index_needs_nothing_but_its_folder(spark, entries, tmp_path):
     assert find_similar(reopened, "small cat").collect() == find_similar(built, "small cat").collect()
 
 
+def test_a_kept_index_serves_further_descriptions_and_holds_its_idf(spark, tmp_path):
+    def tables(name, word):
+        rows = {"dictionary_entries": [(1, word, None, "A small dog", None, None)], "stop_words": []}
+        return sample_tables.write(tmp_path / name, rows)
+
+    for data_dir in (tables("first", "puppy"), tables("later", "whelp")):
+        assert find_similar_vocab(spark, data_dir, "dog", index_dir=str(tmp_path)).first().word == "puppy"
+    features = spark.read.parquet(f"{VersionedFolder(spark, f'{tmp_path}/vocab').require()}/features")
+    assert dict(features.select("term", "idf").collect()) == {"small": 1, "dog": 1, "small dog": 1}
+
+
 def test_start_up_keeps_a_complete_index_and_builds_over_an_interrupted_one(spark, entries, tmp_path):
     location = str(tmp_path)
     with pytest.raises(RuntimeError), VersionedFolder(spark, location).publish() as folder:
