@@ -75,7 +75,7 @@ def whitespace_tokens(clean: str) -> Column:
     Leading and inner empty tokens stay and trailing ones go, so an empty text has one empty token
     and a text of only white space has none.
     """
-    tokens = F.split(F.rtrim(clean, F.lit(string.whitespace)), r"\s")
+    tokens = F.split(F.expr(f"trim(TRAILING '{string.whitespace}' FROM `{clean}`)"), r"\s")
     return F.when(F.rlike(clean, F.lit(r"\A\s++\z")), F.array()).otherwise(tokens)
 
 

@@ -53,12 +53,6 @@ _PAIR = ["query_id", "entry_id"]
 _DISJOINT_TAILS = "(q.first_mask & e.first_mask) = 0 OR (q.second_mask & e.second_mask) = 0"
 _TAIL_BOUND = "least(q.tail_length * e.tail_length, q.tail_sum * e.tail_max, q.tail_max * e.tail_sum)"
 
-_WHOLE_PRODUCT = """aggregate(
-    array_intersect(longer_features, shorter_features),
-    0D,
-    (total, shared) -> total + element_at(shorter_weights, int(array_position(shorter_features, shared)))
-                             * element_at(longer_weights, int(array_position(longer_features, shared))))"""
-
 
 def threshold_candidates(postings: DataFrame, threshold: float, depth: int, recall: float = 1.0) -> DataFrame:
     """``query_id, entry_id, similarity`` rows that hold each entry's best partners from ``threshold`` up.
@@ -150,11 +144,20 @@ def _scored_pairs(meetings: DataFrame, postings: DataFrame) -> DataFrame:
             F.expr("min(shorter) FILTER (WHERE similarity IS NULL) AS shorter"),
         )
     )
-    unscored = met.where("shorter IS NOT NULL").withColumn(
-        "longer", F.expr("IF(shorter = query_id, entry_id, query_id)")
+    unscored = met.where("shorter IS NOT NULL").selectExpr("*", "IF(shorter = query_id, entry_id, query_id) AS longer")
+    product = " * ".join(_weight_of("shared", side) for side in ("shorter", "longer"))
+    looked_up = (
+        _with_whole_vectors(unscored, postings)
+        .selectExpr("*", "explode(array_intersect(longer_features, shorter_features)) AS shared")
+        .groupBy(*_PAIR, "reaches")
+        .agg(F.expr(f"sum({product}) AS similarity"))
     )
-    looked_up = _with_whole_vectors(unscored, postings).withColumn("similarity", F.expr(_WHOLE_PRODUCT))
-    return met.where("shorter IS NULL").unionByName(looked_up.select(*met.columns)).drop("shorter")
+    return met.where("shorter IS NULL").drop("shorter").unionByName(looked_up)
+
+
+def _weight_of(feature: str, side: str) -> str:
+    """A feature's weight in the lists ``<side>_features`` and ``<side>_weights``; null if it is absent."""
+    return f"get({side}_weights, int(array_position({side}_features, {feature})) - 1)"
 
 
 def _with_whole_vectors(pairs: DataFrame, postings: DataFrame) -> DataFrame:
@@ -215,8 +218,7 @@ def _with_similarity(met: DataFrame) -> DataFrame:
         for part in ("features", "weights")
     ]
     tail_product = " + ".join(
-        f"""coalesce(get(short_weights, {place})
-                     * get(long_weights, int(array_position(long_features, get(short_features, {place}))) - 1), 0D)"""
+        f"coalesce(get(short_weights, {place}) * {_weight_of(f'get(short_features, {place})', 'long')}, 0D)"
         for place in range(UNROLLED_TAIL)
     )
     score = f"""CASE

@@ -93,7 +93,7 @@ def _quoted(name: str) -> Column:
 def _field_value(name: str, place: int, null_markers: Sequence[str]) -> Column:
     """A field without the CR that a CRLF leaves on an unquoted last field, and null if marked so."""
     ends_line = (F.col("field_count") == place) & ~F.col("record").endswith('\r"')
-    value = F.when(ends_line, F.rtrim(_quoted(name), F.lit("\r"))).otherwise(_quoted(name))
+    value = F.when(ends_line, F.regexp_replace(_quoted(name), r"\r\z", "")).otherwise(_quoted(name))
     return F.when(~value.isin(*null_markers), value)
 
 
@@ -124,8 +124,12 @@ def read_by_line(spark: SparkSession, path: str, infer_types: bool = True, path_
 
 
 def export_results(results: DataFrame, location: str) -> str:
-    """Publish results as CSV files that replace an earlier export, and return their folder."""
-    headed = results.select("query_id", *RESULT_HEADINGS).withColumnsRenamed(RESULT_HEADINGS)
+    """Publish results as CSV files that replace an earlier export, and return their folder.
+
+    Each query's results stand together in one file, best first.
+    """
+    ordered = results.repartition("query_id").sortWithinPartitions("query_id", "rank")
+    headed = ordered.select("query_id", *RESULT_HEADINGS).withColumnsRenamed(RESULT_HEADINGS)
     keep_text = {"emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     with VersionedFolder(results.sparkSession, location).publish() as folder:
         headed.write.options(**MULTILINE_DIALECT, **keep_text).csv(folder)
