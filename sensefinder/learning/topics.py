@@ -17,7 +17,7 @@ from sensefinder.learning.terms import leading_terms
 from sensefinder.operators.index import Index
 
 # The share of every topic's terms that is taken to be general language.
-BACKGROUND_SHARE = 0.5
+BACKGROUND_SHARE = 0.8
 
 
 @dataclass(frozen=True)
@@ -29,14 +29,19 @@ class Topics:
 
 
 def discover_topics(index: Index, topics: int, passes: int = 20, seed: int = 0) -> Topics:
-    """Fit topics on the term counts of a vocabulary index. Entries without a term get no mix."""
-    rows = SparseRows.pack(index.postings, "entry_id", index.model.profile.max_features, value="tf")
+    """Fit topics on the word counts of a vocabulary index. Entries without a term get no mix.
+
+    Word pairs are left out: they would count their words a second time.
+    """
+    words = index.model.describe(index.postings, "term").where("NOT contains(term, ' ')")
+    rows = SparseRows.pack(words, "entry_id", index.model.profile.max_features, value="tf")
     width = rows.width
 
     def expected_counts(batch: SparseBatch, log_lifts: np.ndarray) -> np.ndarray:
         return batch.combine(softmax_columns(batch.project(log_lifts)), width)
 
-    log_lifts = np.random.default_rng(seed).normal(scale=0.1, size=(topics, width))
+    # From a nearly even start, the strongest structure grows first instead of the starting noise.
+    log_lifts = np.random.default_rng(seed).normal(scale=0.01, size=(topics, width))
     shares = np.zeros_like(log_lifts)
     for _ in range(passes):
         shares, log_lifts = _term_lifts(rows.total(log_lifts, expected_counts, log_lifts.shape))

@@ -100,6 +100,13 @@ def test_clusters_are_stable_and_describe_their_members(spark, small_dir, tmp_pa
         assert centres.at[row.cluster, row.leading_terms[0]] == pytest.approx(centres.loc[row.cluster].max())
 
 
+def test_clusters_are_filled_even_if_all_vectors_are_alike(spark, tmp_path):
+    texts = ["dog " * dogs + "cat " * cats for dogs in range(1, 26) for cats in range(1, 26)]
+    entries = [(number, "pets", None, text, None, None) for number, text in enumerate(texts)]
+    data_dir = sample_tables.write(tmp_path, {"dictionary_entries": entries, "stop_words": []})
+    assert models.cluster_definitions(spark, data_dir).select("cluster").distinct().count() >= 40
+
+
 def test_copies_share_a_cluster(spark, awkward_dir):
     members = (
         models.cluster_definitions(spark, awkward_dir)
@@ -150,6 +157,14 @@ def test_relevance_ranks_and_calibrates_on_held_out_queries(spark, medium_dir, t
     assert report == pytest.approx({score: auc(held_out, score) for score in ("similarity", "probability")}, abs=1e-3)
 
 
+@pytest.mark.parametrize("grade", [0, 2])
+def test_unanimous_verdicts_give_a_constant_probability(spark, tmp_path, grade):
+    tables = sample_tables.awkward()
+    tables["relevance_labels"] = [(*label[:3], grade) for label in tables["relevance_labels"]]
+    pairs = models.learn_relevance(spark, sample_tables.write(tmp_path, tables)).collect()
+    assert {pair.probability for pair in pairs} == {grade / 2}
+
+
 def test_auc_counts_ties_half(spark):
     pairs = spark.createDataFrame(
         [(True, 0.9), (True, 0.5), (False, 0.5), (False, 0.1)], "relevant boolean, guess double"
