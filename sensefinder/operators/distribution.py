@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, NumericType, StringType, StructField
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
 
 from sensefinder.sources import files
 from sensefinder.sources.workspace import materialize, materialize_as_table, shared_folder
@@ -18,6 +19,12 @@ BROADCAST_LIMIT_SETTING = "spark.sensefinder.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 2**20
 _BYTES_PER_FIELD = 16
 
+# Building a broadcast takes several times its size, so by default it is also held to one such part of the heap.
+_HEAP_PARTS = 32
+
+# Spark itself splits a scan among all cores once each gets this much.
+_SPLIT_BYTES = 128 * 2**20
+
 # The most values that are turned into a literal filter.
 FILTER_VALUES = 200
 
@@ -26,7 +33,9 @@ DEFAULT_SALT_SIZE = 200_000
 
 
 def _broadcast_limit(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    spark = frame.sparkSession
+    default = min(DEFAULT_BROADCAST_LIMIT, spark._jvm.Runtime.getRuntime().maxMemory() // _HEAP_PARTS)
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(default)))
 
 
 def fits_broadcast(frame: DataFrame, rows: int) -> bool:
@@ -53,7 +62,7 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
 
 
 def _field_bytes(field: StructField) -> str:
-    if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, StringType):
+    if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, (StringType, BinaryType)):
         return f"{_BYTES_PER_FIELD}L"
     if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
         return f"{_BYTES_PER_FIELD}L + 8L * coalesce(array_size(`{field.name}`), 0)"
@@ -98,9 +107,10 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "
 
 
 def spread(frame: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a frame that comes from fewer files than there are cores."""
+    """Give every core a share of a small frame that comes from fewer files than there are cores."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, key) if 0 < files.count_inputs(frame) < cores else frame
+    idle = 0 < files.count_inputs(frame) < cores and files.estimated_bytes(frame) < cores * _SPLIT_BYTES
+    return frame.repartition(cores, key) if idle else frame
 
 
 def partition_by(frame: DataFrame, key: str) -> DataFrame:
@@ -113,5 +123,5 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that the stages of one fill the gaps of the other."""
     shared_folder(spark)
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in running]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sensefinder.operators.distribution import lookup
@@ -60,3 +60,20 @@ def with_consecutive_ids(rows: DataFrame, order: Sequence[Column | str], name: s
     offsets = one_row_per_partition.select("_range", F.sum("count").over(earlier).alias("_offset"))
     number = F.expr(f"coalesce(_offset, 0) + `{name}` - shiftleft(_range, {_ROW_BITS}) + 1")
     return lookup(placed, materialize(offsets), ["_range"]).withColumn(name, number).drop("_range", "_offset")
+
+
+def with_sum_before(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the sum of ``value`` over all rows that come earlier in ``order``, which must have no ties.
+
+    The rows are sorted into ranges. Each range sums its own rows and adds the totals of those before it.
+    """
+    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+
+    def before(window: WindowSpec, column: str) -> Column:
+        return F.coalesce(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    one_row_per_partition = ranged.groupBy("_range").agg(F.sum(value).alias("_total"))
+    offsets = one_row_per_partition.select("_range", before(Window.orderBy("_range"), "_total").alias("_offset"))
+    within = before(Window.partitionBy("_range").orderBy(*order), value)
+    placed = lookup(ranged, materialize(offsets), ["_range"])
+    return placed.withColumn(name, F.col("_offset") + within).drop("_range", "_offset")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +60,11 @@ def count_inputs(frame: DataFrame) -> int:
     return len(frame._jdf.inputFiles())
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimiser's estimate of a frame's size, which for a scan follows the sizes of its files."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def mounted_path(spark: SparkSession, path: str) -> str | None:
     """The operating system's name for ``path`` if it lies on a mounted file system, not in a remote store."""
     system, target = _resolve(spark, path)
@@ -81,6 +87,18 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new, uniquely named folder in ``parent`` that is removed, alone, when the block ends."""
+    folder = make_temporary_folder(spark, parent)
+    system, target = _resolve(spark, folder)
+    try:
+        yield folder
+    finally:
+        system.delete(target, True)
+        system.cancelDeleteOnExit(target)
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Create a small JSON file. An existing file is an error and is left alone."""
     system, target = _resolve(spark, path)

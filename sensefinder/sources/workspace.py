@@ -7,6 +7,10 @@ import re
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +18,8 @@ from sensefinder.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_WORK_AREA: ContextVar[str | None] = ContextVar("work_area", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's checkpoint folder, under the one that ``spark.checkpoint.dir`` names.
@@ -48,7 +54,26 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def materialize_as_table(frame: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but as Parquet, which repays its cost on large frames that are read often."""
+    return _write_table(_WORK_AREA.get(), frame)
+
+
+def _write_table(area: str | None, frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
-    path = f"{files.make_temporary_folder(spark, shared_folder(spark))}/table"
-    frame.write.parquet(path)
+    path = f"{area or files.make_temporary_folder(spark, shared_folder(spark))}/table-{uuid.uuid4().hex}"
+    frame.write.parquet(path, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def work_area(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release, when the block ends, the tables that :func:`materialize_as_table` writes inside it.
+
+    The block gets a function that stores a frame beyond its end, for the result of the work.
+    """
+    keep = partial(_write_table, _WORK_AREA.get())
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        outer = _WORK_AREA.set(folder)
+        try:
+            yield keep
+        finally:
+            _WORK_AREA.reset(outer)
