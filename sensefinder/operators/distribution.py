@@ -18,6 +18,7 @@ from sensefinder.sources.workspace import materialize, materialize_as_table, sha
 BROADCAST_LIMIT_SETTING = "spark.sensefinder.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 2**20
 _BYTES_PER_FIELD = 16
+_BYTES_PER_SHORT_TEXT = 64
 
 # Building a broadcast takes several times its size, so by default it is also held to one such part of the heap.
 _HEAP_PARTS = 32
@@ -40,7 +41,8 @@ def _broadcast_limit(frame: DataFrame) -> int:
 
 def fits_broadcast(frame: DataFrame, rows: int) -> bool:
     """True if ``rows`` narrow rows with the frame's columns stay within the broadcast limit."""
-    return rows * _BYTES_PER_FIELD * len(frame.columns) <= _broadcast_limit(frame)
+    row_bytes = sum(_BYTES_PER_SHORT_TEXT if kind == "string" else _BYTES_PER_FIELD for _, kind in frame.dtypes)
+    return rows * row_bytes <= _broadcast_limit(frame)
 
 
 def broadcast_if_few(frame: DataFrame, rows: int) -> DataFrame:

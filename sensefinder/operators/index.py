@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from sensefinder.operators.distribution import concurrently, partition_by
 from sensefinder.operators.model import Model
 from sensefinder.operators.profiles import Profile, make_profile
-from sensefinder.operators.ranking import with_ordered_ids
+from sensefinder.operators.ranking import MAP_SIDE_LIMIT, numbered_head, with_ordered_ids
+from sensefinder.sources import files
 from sensefinder.sources.store import VersionedFolder
 from sensefinder.sources.workspace import materialize_as_table
 
@@ -38,11 +39,15 @@ def with_entry_ids(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Index:
-    """``entries`` are the indexed rows, with all their columns; ``postings`` are their vectors."""
+    """``entries`` are the indexed rows, with all their columns; ``postings`` are their vectors.
+
+    A saved index also has its ``first_ids``, which complete short result lists without a scan of the entries.
+    """
 
     model: Model
     entries: DataFrame
     postings: DataFrame
+    first_ids: DataFrame | None = None
 
     @classmethod
     def build(cls, entries: DataFrame, profile: Profile) -> Index:
@@ -60,6 +65,12 @@ class Index:
         """The same index with its postings computed once, for the life of the application."""
         return replace(self, postings=materialize_as_table(self.postings))
 
+    def lowest_ids(self, count: int) -> DataFrame:
+        """``slot, entry_id``: the ``count`` lowest ids, numbered from 1."""
+        if self.first_ids is not None and count <= MAP_SIDE_LIMIT:
+            return self.first_ids.where(f"slot <= {count}")
+        return numbered_head(self.entries.select("entry_id"), count, "slot")
+
     def sizes(self) -> DataFrame:
         """One row: the ``profile`` and the numbers of ``entries``, used ``features`` and ``postings``."""
         return self.postings.select(
@@ -76,6 +87,7 @@ class Index:
         """
         spark = self.entries.sparkSession
         tables = {"entries": self.entries, "postings": self.postings.sortWithinPartitions("feature"), **further_tables}
+        tables["first_ids"] = self.lowest_ids(MAP_SIDE_LIMIT)
         with VersionedFolder(spark, location).publish() as folder:
             writes = [partial(table.write.parquet, f"{folder}/{name}") for name, table in tables.items()]
             concurrently(spark, partial(self.model.save, folder), *writes)
@@ -85,7 +97,8 @@ class Index:
     def open(cls, spark: SparkSession, location: str) -> Index:
         """The newest completely saved index at ``location``. Nothing else is read."""
         folder = VersionedFolder(spark, location).require()
-        reads = [partial(spark.read.parquet, f"{folder}/{name}") for name in ("entries", "postings")]
+        names = ["entries", "postings", *["first_ids"] * files.exists(spark, f"{folder}/first_ids")]
+        reads = [partial(spark.read.parquet, f"{folder}/{name}") for name in names]
         return cls(*concurrently(spark, partial(Model.load, spark, folder), *reads))
 
 

@@ -3,23 +3,26 @@
 A query table has a unique ``query_id``, a ``query`` and, optionally, a ``top_n``. Hits are ordered
 by descending similarity at nine decimals, then by lowest ``entry_id``.
 
-The search is exact unless the table has a ``recall`` below 1. Such queries, if there are very many,
-may together find only about that share of their best hits. Scores are exact even then.
+A batch is scored by a plain join of postings or, if that join would be large, by one that skips hopeless
+pairs. Both give the same hits.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensefinder.functions.scores import best_first
 from sensefinder.functions.text import is_blank
+from sensefinder.operators.bounded_join import search_candidates
 from sensefinder.operators.distribution import (
     FILTER_VALUES,
     broadcast_if_few,
+    broadcast_if_small,
     concurrently,
     fits_broadcast,
     narrowed,
@@ -27,19 +30,18 @@ from sensefinder.operators.distribution import (
 )
 from sensefinder.operators.index import Index, require_columns
 from sensefinder.operators.model import Model
-from sensefinder.operators.ranking import first_rows, numbered_head
-from sensefinder.operators.sharded_search import shard_candidates
-from sensefinder.operators.similarity import QueryVectors, cosine_scores
+from sensefinder.operators.ranking import MAP_SIDE_LIMIT, first_rows
+from sensefinder.operators.similarity import QueryVectors, cosine_scores, pair_scores
 from sensefinder.sources.workspace import materialize
 
 DEFAULT_TOP_N = 15
 HIT_COLUMNS = ("query_id", "rank", "entry_id", "similarity")
 RESULT_COLUMNS = ("rank", "word", "similarity", "definition")
 
-# Sharding costs one more shuffle of the index. It pays once the plain join would produce more rows
+# Pruning costs a few more shuffles of the index. It pays once the plain join would produce more rows
 # than this per posting; a small index is charged as if it had the minimum number.
-SHARD_ABOVE_SETTING = "spark.sensefinder.shardAboveMatchesPerPosting"
-DEFAULT_SHARD_ABOVE = 4
+PRUNE_ABOVE_SETTING = "spark.sensefinder.pruneAboveMatchesPerPosting"
+DEFAULT_PRUNE_ABOVE = 32
 _MINIMUM_POSTINGS = 1_000_000
 
 
@@ -67,30 +69,43 @@ def query_vectors(model: Model, queries: DataFrame) -> QueryVectors:
 
 @dataclass(frozen=True)
 class Quota:
-    """How many hits each query may have: ``limits`` has ``query_id, top_n, recall``; ``depth`` is the most."""
+    """How many hits each query may have: ``limits`` has ``query_id, top_n``, and ``depth`` is the most.
+
+    ``usual_depth`` is the most among the queries whose lists tasks can cut before the shuffle.
+    """
 
     limits: DataFrame
     queries: int
     depth: int
+    usual_depth: int
     total: int
 
     @classmethod
     def measure(cls, queries: DataFrame, available: int) -> Quota:
         """The quota of answerable queries when there are ``available`` entries."""
-        recall = "double(coalesce(recall, 1))" if "recall" in queries.columns else "1D"
-        limits = queries.selectExpr(
-            "query_id", f"int(least(top_n, {max(available, 1)})) AS top_n", f"{recall} AS recall"
-        )
-        return cls(limits, *limits.selectExpr("count(*)", "coalesce(max(top_n), 1)", "coalesce(sum(top_n), 0)").first())
+        limits = queries.selectExpr("query_id", f"int(least(top_n, {max(available, 1)})) AS top_n")
+        usual = f"coalesce(max(top_n) FILTER (WHERE top_n <= {MAP_SIDE_LIMIT}), max(top_n), 1)"
+        sizes = limits.selectExpr("count(*)", "coalesce(max(top_n), 1)", usual, "coalesce(sum(top_n), 0)")
+        return cls(limits, *sizes.first())
+
+    def tiers(self) -> list[Quota]:
+        """The usual queries apart from the very deep ones, whose plan they should not have to share."""
+        if self.depth == self.usual_depth:
+            return [self]
+        usual, deep = (self.limits.where(f"top_n {side} {self.usual_depth}") for side in ("<=", ">"))
+        return [replace(self, limits=usual, depth=self.usual_depth), replace(self, limits=deep, usual_depth=self.depth)]
 
     def with_limits(self, rows: DataFrame) -> DataFrame:
-        """Add each row's ``top_n`` and ``recall``, dropping the rows of other queries."""
+        """Add each row's ``top_n``, dropping the rows of other queries."""
         return rows.join(broadcast_if_few(self.limits, self.queries), "query_id")
 
-    def rank(self, scored: DataFrame, score: str = "similarity") -> DataFrame:
-        """Each query's best ``top_n`` rows, with their ``rank``."""
-        leading = first_rows(scored, ["query_id"], best_first(score), self.depth)
-        return self.with_limits(leading).where("rank <= top_n").drop("top_n", "recall")
+    def rank(self, scored: DataFrame, order: Sequence[Column] | None = None) -> DataFrame:
+        """Each query's first ``top_n`` rows, by default the most similar, with their ``rank``."""
+        tiers = self.tiers()
+        if len(tiers) > 1:
+            return _union([tier.rank(tier.with_limits(scored).drop("top_n"), order) for tier in tiers])
+        leading = first_rows(scored, ["query_id"], order or best_first(), self.depth)
+        return self.with_limits(leading).where("rank <= top_n").drop("top_n")
 
     def fill(self, hits: DataFrame, fillers: DataFrame) -> DataFrame:
         """Complete short lists at score 0 from ``fillers``, each query's ``top_n`` lowest eligible ids.
@@ -100,11 +115,11 @@ class Quota:
         """
         zeros = fillers.selectExpr("query_id", "entry_id", "0D AS similarity")
         both = hits.select(*zeros.columns).unionByName(zeros).repartition("query_id")
-        return self.rank(both.groupBy("query_id", "entry_id").agg(F.expr("max(similarity) AS similarity")))
+        merged = both.groupBy("query_id", "entry_id").agg(F.expr("max(similarity) AS similarity"))
+        return replace(self, usual_depth=self.depth).rank(merged)
 
-    def lowest_entries(self, entries: DataFrame) -> DataFrame:
-        """``query_id, entry_id``: the ``top_n`` lowest ids for each query."""
-        lowest = numbered_head(entries.select("entry_id"), self.depth, "slot")
+    def fillers(self, lowest: DataFrame) -> DataFrame:
+        """For each ``query_id``, those of the rows numbered in ``slot`` that lie within its ``top_n``."""
         slots = self.limits.selectExpr("query_id", "explode(sequence(1, top_n)) AS slot")
         return slots.join(broadcast_if_few(lowest, self.depth), "slot").drop("slot")
 
@@ -121,6 +136,10 @@ class Quota:
         return attached.select(*hits.columns, *columns)
 
 
+def _union(frames: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)
+
+
 def prepare(index: Index, queries: DataFrame) -> tuple[QueryVectors, Quota]:
     """The vectors and the quota of queries that all have a ``top_n`` of at least 1."""
     vectors, quota = concurrently(
@@ -136,30 +155,54 @@ def all_scores(index: Index, queries: DataFrame) -> DataFrame:
     return cosine_scores(query_vectors(index.model, queries), index.postings)
 
 
-def best_hits(index: Index, vectors: QueryVectors, quota: Quota) -> DataFrame:
-    """The ranked hits above 0, by the plain join or, if that would be large, shard by shard."""
-    per_posting = float(vectors.rows.sparkSession.conf.get(SHARD_ABOVE_SETTING, str(DEFAULT_SHARD_ABOVE)))
-    if vectors.matches <= per_posting * _MINIMUM_POSTINGS or vectors.matches <= per_posting * index.model.postings:
+def score_pairs(index: Index, queries: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``query_id, entry_id, similarity`` for each distinct given pair. Only the named entries are weighed.
+
+    A pair scores 0 if it shares no feature, and also if its query is blank or unknown or its entry not indexed.
+    """
+    pairs = materialize(pairs.select("query_id", "entry_id").distinct())
+    named = index.entries.join(broadcast_if_small(pairs.select("entry_id")), "entry_id", "left_semi")
+    postings = index.model.vectors(named, "entry_id", "definition")
+    scores = pair_scores(pairs, postings, "entry_id", query_vectors(index.model, queries).rows, "query_id")
+    return pairs.join(scores, pairs.columns, "left").fillna({"similarity": 0.0})
+
+
+def best_hits(index: Index, vectors: QueryVectors, quota: Quota, tail_share: float = 1.0) -> DataFrame:
+    """The ranked hits above 0."""
+    per_posting = float(vectors.rows.sparkSession.conf.get(PRUNE_ABOVE_SETTING, str(DEFAULT_PRUNE_ABOVE)))
+    small = vectors.matches <= per_posting * _MINIMUM_POSTINGS or vectors.matches <= per_posting * index.model.postings
+    if small and tail_share == 1:
         return quota.rank(cosine_scores(vectors, index.postings))
-    asked = quota.with_limits(vectors.rows)
-    return quota.rank(shard_candidates(asked, vectors.count, index.postings, index.model.postings))
+
+    def pruned(tier: Quota) -> DataFrame:
+        return tier.rank(search_candidates(vectors.rows, tier.limits, index.postings, tier.depth, tail_share))
+
+    return _union([pruned(tier) for tier in quota.tiers()])
 
 
-def search(index: Index, queries: DataFrame, columns: Sequence[str] = (), fill: bool = True) -> DataFrame:
+def search(
+    index: Index, queries: DataFrame, columns: Sequence[str] = (), fill: bool = True, tail_share: float = 1.0
+) -> DataFrame:
     """``query_id, rank, entry_id, similarity`` and the entries' ``columns``, ``top_n`` rows per query.
 
     Blank queries and those with ``top_n`` below 1 get no rows. Entries that score 0 complete short
-    lists unless ``fill`` is off.
+    lists unless ``fill`` is off. A ``tail_share`` below 1 gives up a few hits for speed, as
+    :mod:`~sensefinder.operators.bounded_join` describes. Such lists are never filled, since an entry that
+    was not found may still score above 0.
     """
-    return search_texts(index, answerable(queries), columns, fill)
+    if not 0 <= tail_share <= 1:
+        raise ValueError(f"tail_share must be between 0 and 1, not {tail_share}")
+    return search_texts(index, answerable(queries), columns, fill, tail_share)
 
 
-def search_texts(index: Index, queries: DataFrame, columns: Sequence[str] = (), fill: bool = True) -> DataFrame:
+def search_texts(
+    index: Index, queries: DataFrame, columns: Sequence[str] = (), fill: bool = True, tail_share: float = 1.0
+) -> DataFrame:
     """:func:`search` without validation: every row needs a positive ``top_n``, and a blank text scores 0."""
     vectors, quota = prepare(index, queries)
-    hits = best_hits(index, vectors, quota)
-    if fill:
-        hits = quota.fill(hits, quota.lowest_entries(index.entries))
+    hits = best_hits(index, vectors, quota, tail_share)
+    if fill and tail_share == 1:
+        hits = quota.fill(hits, quota.fillers(index.lowest_ids(quota.depth)))
     return quota.attach(hits.select(*HIT_COLUMNS), index.entries, columns)
 
 

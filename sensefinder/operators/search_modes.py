@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -22,21 +23,48 @@ from sensefinder.operators.distribution import (
 from sensefinder.operators.index import Index
 from sensefinder.operators.model import Model, unit_length, weigh_counts
 from sensefinder.operators.profiles import HashedProfile, VocabProfile
-from sensefinder.operators.ranking import first_rows
+from sensefinder.operators.ranking import MAP_SIDE_LIMIT, first_rows, numbered_head
 from sensefinder.operators.search import HIT_COLUMNS, Quota, answerable, best_hits, prepare, search
 from sensefinder.operators.similarity import QueryVectors, cosine_scores, pair_scores
 from sensefinder.operators.word_patterns import match_patterns
 from sensefinder.sources.workspace import materialize, materialize_as_table
 
 
+def search_in_dictionary_order(index: Index, queries: DataFrame) -> DataFrame:
+    """Like :func:`search` with ``word, definition``, but these two break ties, nulls last, instead of the id.
+
+    Ids can then be arbitrary, so records without a key need not be sorted for a single batch of searches.
+    """
+    vectors, quota = prepare(index, answerable(queries))
+    entries = index.entries.selectExpr("word IS NULL AS nameless", "word", "definition", "entry_id")
+    order = [score_steps("similarity").desc(), *map(F.col, entries.columns)]
+    hits = quota.rank(cosine_scores(vectors, index.postings).join(entries.hint("shuffle_hash"), "entry_id"), order)
+    zeros = quota.fillers(numbered_head(entries, quota.depth, "slot")).withColumn("similarity", F.lit(0.0))
+    both = hits.drop("rank").unionByName(zeros).repartition("query_id")
+    return quota.rank(both.groupBy("query_id", *entries.columns).agg(F.expr("max(similarity) AS similarity")), order)
+
+
 def search_headwords(index: Index, queries: DataFrame) -> DataFrame:
-    """The best different headwords per query, each with its best entry and its ``matching_senses``."""
+    """The best different headwords per query, each with its best entry and its ``matching_senses``.
+
+    A query's leading entries, which tasks pick before the shuffle, nearly always hold enough headwords.
+    Only the senses of these are then counted. A query whose leaders hold too few keeps all its matches.
+    """
     vectors, quota = prepare(index, answerable(queries))
     headwords = with_headwords(index.entries).select("entry_id", "headword")
     scored = cosine_scores(vectors, index.postings).join(headwords, "entry_id")
-    best_sense = F.min(F.struct(-score_steps("similarity"), "entry_id", "similarity")).alias("best")
-    per_word = scored.groupBy("query_id", "headword").agg(best_sense, F.expr("count(*) AS matching_senses"))
-    return quota.rank(per_word.select("query_id", "headword", "best.entry_id", "best.similarity", "matching_senses"))
+
+    def best_words(senses: DataFrame) -> DataFrame:
+        best = F.min(F.struct(-score_steps("similarity"), "entry_id", "similarity")).alias("best")
+        words = senses.groupBy("query_id", "headword").agg(best, F.expr("count(*) AS matching_senses"))
+        return quota.rank(words.select("query_id", "headword", "best.entry_id", "best.similarity", "matching_senses"))
+
+    winners = materialize(best_words(first_rows(scored, ["query_id"], best_first(), MAP_SIDE_LIMIT)))
+    full = quota.with_limits(winners).where("rank = top_n").selectExpr("query_id", "true AS full")
+    won = winners.selectExpr("query_id", "headword", "true AS won")
+    marked = lookup(scored, full, ["query_id"], "left", quota.queries)
+    marked = lookup(marked, won, ["query_id", "headword"], "left", quota.total)
+    return best_words(marked.where("won OR full IS NULL"))
 
 
 def merged_sense_index(entries: DataFrame, profile: HashedProfile) -> Index:
@@ -65,21 +93,24 @@ def search_filtered(index: Index, queries: DataFrame) -> DataFrame:
     eligible = F.expr("wanted_pos IS NULL OR pos = wanted_pos") & (
         F.isnull("pattern") | contains_pattern("word", "pattern")
     )
-    scored = cosine_scores(vectors, index.postings).join(entries, "entry_id")
-    hits = quota.rank(scored.join(broadcast_if_small(filters), "query_id").where(eligible))
-    filled = quota.fill(hits, _lowest_eligible(spread(entries, "entry_id"), filters, quota.depth))
+    asked = replace(vectors, rows=vectors.rows.join(broadcast_if_small(filters), "query_id"))
+    scored = cosine_scores(asked, index.postings.join(entries, "entry_id"), eligible)
+    hits = quota.rank(scored.select("query_id", "entry_id", "similarity"))
+    filled = quota.fill(hits, _lowest_eligible(spread(entries, "entry_id"), quota.with_limits(filters), quota.depth))
     return quota.attach(filled.select(*HIT_COLUMNS), entries, ["word", "pos"])
 
 
 def _lowest_eligible(entries: DataFrame, filters: DataFrame, depth: int) -> DataFrame:
-    """The ``depth`` lowest eligible ids per query, found once for all queries with the same filters."""
+    """The ``top_n`` lowest eligible ids per query, found once for all queries with the same filters."""
     spelled = match_patterns(entries, filters.select("pattern").distinct())
     passing = spelled.unionByName(entries, allowMissingColumns=True).selectExpr(
         "entry_id", "pattern", "explode(array_distinct(array(pos, NULL))) AS wanted_pos"
     )
     lowest = first_rows(passing, ["pattern", "wanted_pos"], ["entry_id"], depth)
-    same_filters = F.expr("f.pattern <=> l.pattern AND f.wanted_pos <=> l.wanted_pos")
-    return filters.alias("f").join(lowest.alias("l"), same_filters).select("query_id", "entry_id")
+    key = "struct(pattern, wanted_pos) AS filter"
+    stored = materialize(lowest.selectExpr(key, "entry_id", "rank"))
+    offered = lookup(filters.selectExpr(key, "query_id", "top_n"), stored, ["filter"])
+    return offered.where("rank <= top_n").select("query_id", "entry_id")
 
 
 def search_each_source(entries: DataFrame, profile: VocabProfile, queries: DataFrame, top_n: int) -> DataFrame:
@@ -101,8 +132,8 @@ def search_each_source(entries: DataFrame, profile: VocabProfile, queries: DataF
         )
     )
 
-    asked = broadcast_if_small(materialize(profile.term_counts(queries, "query", ["query_id"])))
-    vectors = weigh_counts(features.join(asked, "term"), ["query_id", "source"], F.col("idf"))
+    asked = profile.term_counts(queries, "query", ["query_id"])
+    vectors = weigh_counts(lookup(asked, features, ["term"]), ["query_id", "source"], F.col("idf"))
     counts = profile.term_counts(partition_by(texts, "entry_id"), "definition", ["entry_id", "source"])
     postings = weigh_counts(lookup(counts, features, ["source", "term"]), ["entry_id"], F.col("idf"))
     scored = cosine_scores(QueryVectors.measure(vectors.drop("source", "term", "idf")), postings.drop("term", "idf"))
@@ -152,4 +183,4 @@ def search_fused(
     listed = search_each_profile(indexes, queries.withColumn("top_n", F.lit(list_length)), fill=False)
     places = [F.min(F.when(F.col("profile") == name, F.col("rank"))).alias(f"{name}_rank") for name in indexes]
     fused = listed.groupBy("query_id", "entry_id").agg(F.expr(f"sum(1D / ({damping} + rank)) AS score"), *places)
-    return Quota.measure(answerable(queries), list_length * len(indexes)).rank(fused, "score")
+    return Quota.measure(answerable(queries), list_length * len(indexes)).rank(fused, best_first("score"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensefinder.operators.distribution import FILTER_VALUES, fits_broadcast, lookup, narrowed
@@ -33,11 +33,12 @@ def _keys(vectors: DataFrame) -> list[str]:
     return [name for name in vectors.columns if name not in VECTOR_COLUMNS]
 
 
-def cosine_scores(queries: QueryVectors, postings: DataFrame) -> DataFrame:
+def cosine_scores(queries: QueryVectors, postings: DataFrame, eligible: Column | None = None) -> DataFrame:
     """The ``similarity`` of every pair that scores above 0, with the key columns of both sides.
 
     A small query side is broadcast and the postings stay where they are. Otherwise each feature's
     postings are salted in proportion to their number, so a common word does not land in one task.
+    A pair that is not ``eligible``, by a condition on the key columns, is dropped before any sum.
     """
     asked = queries.rows.select(*_keys(queries.rows), "feature", "df", F.expr("weight AS query_weight"))
     if queries.count <= FILTER_VALUES:
@@ -49,6 +50,8 @@ def cosine_scores(queries: QueryVectors, postings: DataFrame) -> DataFrame:
         copies = asked.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt))).drop("df")
         salted = postings.withColumn("_salt", F.pmod(F.xxhash64(*_keys(postings)), last_salt + 1))
         met = salted.join(copies, ["feature", "_salt"])
+    if eligible is not None:
+        met = met.where(eligible)
     return met.groupBy(*_keys(queries.rows), *_keys(postings)).agg(F.expr("sum(weight * query_weight) AS similarity"))
 
 

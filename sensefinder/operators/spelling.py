@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensefinder.operators.distribution import broadcast_if_small, concurrently, spread
+from sensefinder.operators.distribution import concurrently, lookup, spread
 from sensefinder.operators.profiles import Profile
 from sensefinder.operators.ranking import first_rows
 from sensefinder.operators.tuning import requests_per_token
@@ -15,26 +13,33 @@ from sensefinder.sources.workspace import materialize
 
 MAX_DISTANCE = 2
 
-# Keys are cut to this many letters, which bounds their number per word and loses no pair:
-# words within the distance still share a key. Distances are always taken on whole words.
-_KEY_LETTERS = 12
+# Words up to this length are keyed by their spelling, and those that can be close to a longer one by their letters.
+_LONGEST_SPELLED = 16
 
 
-def _with_deletion_keys(words: DataFrame, column: str) -> DataFrame:
-    """One row per word and ``key``, the hash of what is left after deleting up to two letters.
+def with_deletion_keys(words: DataFrame, column: str) -> DataFrame:
+    """One row per word and ``key``, a hash of all that is left after deleting up to two letters.
 
-    Two words within two edits of each other have a key in common.
+    Two words within two edits of each other have a key in common. For long words the hash is a sum over
+    the letters, which ignores their order, so that a word of any length has a few hundred keys at most.
     """
-    nowhere = _KEY_LETTERS + 1
-    places = [*combinations(range(1, nowhere + 1), 2), (nowhere, nowhere)]
-    firsts, seconds = (", ".join(map(str, side)) for side in zip(*places))
-    deletions = words.selectExpr(
-        "*",
-        f"left({column}, {_KEY_LETTERS}) AS letters",
-        f"inline(arrays_zip(array({firsts}), array({seconds}))) AS (i, j)",
-    ).where(f"(i <= length(letters) OR i = {nowhere}) AND (j <= length(letters) OR j = {nowhere})")
-    remainder = "concat(left(letters, i - 1), substring(letters, i + 1, j - i - 1), substring(letters, j + 1))"
-    return deletions.selectExpr(*words.columns, f"xxhash64({remainder}) AS key")
+    remainder = f"concat(left({column}, i - 1), substring({column}, i + 1, j - i - 1), substring({column}, j + 1))"
+    spelled = (
+        words.where(f"length({column}) <= {_LONGEST_SPELLED}")
+        .selectExpr("*", f"explode(sequence(1, length({column}) + 1)) AS i")
+        .selectExpr("*", f"explode(sequence(least(i, length({column})) + 1, length({column}) + 1)) AS j")
+        .selectExpr(*words.columns, f"xxhash64({remainder}) AS key")
+    )
+    letters = f"transform(split({column}, ''), letter -> shiftright(xxhash64(letter), 24))"
+    summed = (
+        words.where(f"length({column}) > {_LONGEST_SPELLED - MAX_DISTANCE}")
+        .withColumn("total", F.expr(f"aggregate({letters}, 0L, (total, letter) -> total + letter)"))
+        .withColumn("deletable", F.expr(f"array_append(array_distinct({letters}), 0L)"))
+        .selectExpr("*", "posexplode(deletable) AS (i, first)")
+        .selectExpr("*", "explode(slice(deletable, i + 1, size(deletable))) AS second")
+        .selectExpr(*words.columns, "total - first - second AS key")
+    )
+    return spelled.unionByName(summed)
 
 
 def closest_spellings(unknown: DataFrame, known: DataFrame) -> DataFrame:
@@ -42,10 +47,10 @@ def closest_spellings(unknown: DataFrame, known: DataFrame) -> DataFrame:
 
     The smallest distance wins, then the highest ``df``, then byte order.
     """
-    asked = broadcast_if_small(_with_deletion_keys(unknown.select("token"), "token"))
-    offered = _with_deletion_keys(known.selectExpr("token AS suggestion", "df"), "suggestion")
+    asked = materialize(with_deletion_keys(unknown.select("token"), "token").distinct())
+    offered = with_deletion_keys(known.selectExpr("token AS suggestion", "df"), "suggestion")
     close = (
-        offered.join(asked, "key")
+        lookup(offered, asked, ["key"])
         .withColumn("distance", F.levenshtein("token", "suggestion", MAX_DISTANCE))
         .where("distance > 0")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sensefinder.functions.patterns import contains_pattern, longest_literal
 from sensefinder.functions.text import fold_ascii
-from sensefinder.operators.distribution import broadcast_if_small
+from sensefinder.operators.distribution import lookup
 
 ANCHOR_LENGTH = 3
 
@@ -21,19 +21,34 @@ def match_patterns(entries: DataFrame, patterns: DataFrame) -> DataFrame:
     """Each entry joined with every row of ``patterns`` whose ``pattern`` matches in its ``word``.
 
     Words are not tried against all patterns. A pattern is keyed by an anchor, a few letters that any
-    match must hold, and meets only the words that have that substring.
+    match must hold, and meets only the words that have that substring. A pattern of nothing but wildcards
+    asks for a least length, and is keyed by that. Keys that many words share are salted.
     """
-    anchored = patterns.where("pattern IS NOT NULL").withColumn("_literal", longest_literal("pattern"))
-    anchored = broadcast_if_small(anchored.withColumn("_anchor", F.left("_literal", F.lit(ANCHOR_LENGTH))))
-    lengths = f"sequence(IF(_start = 1, 0, 1), least({ANCHOR_LENGTH}, length(_folded) - _start + 1))"
-    return (
-        entries.where("word IS NOT NULL")
+    described = patterns.where("pattern IS NOT NULL").withColumns(
+        {"_literal": longest_literal("pattern"), "_least": F.expr("length(replace(pattern, '%'))")}
+    )
+    words, columns = entries.where("word IS NOT NULL"), [*patterns.columns, *entries.columns]
+    matches = _match_anchors(words, described.where("_literal <> ''")).select(*columns)
+    wild = described.where("_literal = ''")
+    longest = wild.agg(F.max("_least")).first()[0]
+    if longest is None:
+        return matches
+    lengths = wild.selectExpr("*", f"explode(sequence(_least, {longest})) AS _length")
+    by_length = lookup(words.selectExpr("*", f"least(length(word), {longest}) AS _length"), lengths, ["_length"])
+    return matches.unionByName(by_length.select(*columns))
+
+
+def _match_anchors(words: DataFrame, patterns: DataFrame) -> DataFrame:
+    pieces = (
+        words.where("word <> ''")
         .withColumn("_folded", fold_ascii("word"))
-        .selectExpr("*", "explode(sequence(1, greatest(length(_folded), 1))) AS _start")
-        .selectExpr("*", f"explode({lengths}) AS _length")
-        .join(anchored, F.expr("substring(_folded, _start, _length) = _anchor"))
+        .selectExpr("*", "explode(sequence(1, length(_folded))) AS _start")
+        .selectExpr("*", f"explode(sequence(1, least({ANCHOR_LENGTH}, length(_folded) - _start + 1))) AS _length")
+        .selectExpr("*", "substring(_folded, _start, _length) AS _anchor")
+    )
+    return (
+        lookup(pieces, patterns.withColumn("_anchor", F.left("_literal", F.lit(ANCHOR_LENGTH))), ["_anchor"])
         # An anchor may recur in a word. The pair counts where the anchor's literal first stands.
-        .where("instr(_folded, _literal) = _start AND length(word) >= length(replace(pattern, '%'))")
+        .where("instr(_folded, _literal) = _start AND length(word) >= _least")
         .where(F.expr("length(pattern) = length(_literal)") | contains_pattern("word", "pattern"))
-        .select(*patterns.columns, *entries.columns)
     )

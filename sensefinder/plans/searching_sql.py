@@ -42,6 +42,11 @@ HITS_PER_PROFILE = f"SELECT * EXCLUDE (definition) FROM ({_BOTH})"
 
 VOCAB_SCORES = statement(VOCAB_SEARCH, "SELECT * FROM vocab_scores")
 HASHED_SCORES = statement(HASHED_SEARCH, "SELECT * FROM hashed_scores")
+_JUDGED_SCORES = """
+SELECT query_id, entry_id, coalesce(similarity, 0) AS similarity
+FROM (SELECT DISTINCT query_id, entry_id FROM relevance_labels) LEFT JOIN ({}) USING (query_id, entry_id)"""
+JUDGED_VOCAB_SCORES = _JUDGED_SCORES.format(VOCAB_SCORES)
+JUDGED_HASHED_SCORES = _JUDGED_SCORES.format(HASHED_SCORES)
 TOP_ENTRIES = f"SELECT query_id, rank, entry_id, similarity FROM ({HASHED_HITS})"
 RANKED_MATCHES = f"SELECT query_id, rank, entry_id, similarity FROM ({VOCAB_HITS}) WHERE similarity > 0"
 HITS_WITH_ENTRIES = statement(HASHED_SEARCH, "SELECT * FROM hashed_hits")

@@ -53,3 +53,10 @@ def skewed_texts(seed: int, size: int = 300) -> dict[int, str | None]:
     texts += [copied] * (size // 3) + [f"{stock} {text(2)}" for _ in range(size // 6)]
     texts += [text(rng.randint(1, 9)) for _ in range(size - len(texts))]
     return dict(zip(rng.sample(range(10 * size), size), texts))
+
+
+def near_ties() -> dict[int, str]:
+    """Texts whose scores for ``cat`` differ only beyond nine decimals. The lowest id has the lowest of them."""
+    cats = "cat " * 80_000
+    texts = {1: f"{cats}aaa"} | dict.fromkeys(range(2, 22), f"{cats}bbb") | {22: f"{cats}ddd"}
+    return texts | dict.fromkeys(range(23, 201), "dog")

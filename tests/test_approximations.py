@@ -2,7 +2,6 @@
 
 import math
 
-from sensefinder.operators.search import SHARD_ABOVE_SETTING
 from sensefinder.plans import (
     common_sql,
     quality,
@@ -34,8 +33,7 @@ def recall(data_dir, found, true_scores: str, key: str, other: str) -> float:
     return good / wanted
 
 
-def test_approximate_search_finds_nine_in_ten(spark, configure, medium_dir):
-    configure({SHARD_ABOVE_SETTING: "0"})
+def test_approximate_search_finds_nine_in_ten(spark, medium_dir):
     asked = f"SELECT request_id AS query_id, query, 15 AS top_n FROM ({searching_sql.NON_BLANK_REQUESTS})"
     truth = common_sql.statement(
         common_sql.search("vocab", "log", asked), "SELECT query_id AS request_id, entry_id, similarity FROM log_scores"

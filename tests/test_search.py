@@ -8,11 +8,10 @@ from sensefinder import Index, as_entries, find_similar, make_profile, search
 from sensefinder.functions.text import clean_light
 from sensefinder.operators import similarity
 from sensefinder.operators.distribution import BROADCAST_LIMIT_SETTING
-from sensefinder.operators.ranking import first_rows, with_consecutive_ids
-from sensefinder.operators.search import SHARD_ABOVE_SETTING
-from sensefinder.operators.tiles import TILE_SIZE_SETTING
+from sensefinder.operators.ranking import first_rows, with_consecutive_ids, with_sum_before
+from sensefinder.operators.search import PRUNE_ABOVE_SETTING, score_pairs
 from sensefinder.sources.tables import Tables
-from tests.brute_force import Corpus, skewed_texts
+from tests.brute_force import Corpus, near_ties, skewed_texts
 
 PETS = [
     (1, "kitten", "A small cat."),
@@ -27,8 +26,7 @@ PETS = [
 STRATEGIES = {
     "broadcast": {},
     "salted shuffle": {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"},
-    "one shard": {SHARD_ABOVE_SETTING: "0"},
-    "many shards": {SHARD_ABOVE_SETTING: "0", TILE_SIZE_SETTING: "1500"},
+    "pruned": {PRUNE_ABOVE_SETTING: "0"},
 }
 
 
@@ -50,6 +48,30 @@ def test_scores_worked_out_by_hand(pets, profile, expected):
     assert [row.similarity for row in results] == pytest.approx(list(expected.values()), abs=1e-6)
 
 
+@pytest.mark.parametrize(("profile", "kitten"), [("vocab", 0.230381), ("hashed", 0.288402)])
+def test_each_given_pair_gets_one_score(spark, pets, profile, kitten):
+    queries = spark.createDataFrame([(1, "small dog"), (2, " ")], "query_id bigint, query string")
+    expected = {(1, 1): kitten, (1, 2): 1, (1, 5): 0, (1, 7): 0, (1, 99): 0, (2, 2): 0, (3, 2): 0}
+    pairs = spark.createDataFrame([*expected, (1, 1)], "query_id bigint, entry_id bigint")
+    scores = score_pairs(Index.build(pets, make_profile(profile)), queries, pairs).collect()
+    assert len(scores) == len(expected)
+    assert {row[:2]: row.similarity for row in scores} == pytest.approx(expected, abs=1e-6)
+
+
+@pytest.fixture(scope="module")
+def near_tie_index(spark):
+    entries = spark.createDataFrame(near_ties().items(), "entry_id bigint, definition string")
+    return Index.build(entries, make_profile("hashed")).materialized()
+
+
+@pytest.mark.parametrize("strategy", [*STRATEGIES, "approximate"])
+def test_scores_equal_at_nine_decimals_go_by_id(spark, configure, near_tie_index, strategy):
+    configure(STRATEGIES.get(strategy, {}))
+    queries = spark.range(1, 4).selectExpr("id AS query_id", "'cat' AS query", "id AS top_n")
+    hits = search(near_tie_index, queries, tail_share=0.5 if strategy == "approximate" else 1)
+    assert sorted(hit[:3] for hit in hits.collect()) == [(k, rank, rank) for k in (1, 2, 3) for rank in range(1, k + 1)]
+
+
 def test_bad_arguments_are_refused(pets):
     index = Index.build(pets, make_profile())
     for description, top_n in [("", 5), (None, 5), (" \t ", 5), ("dog", 0)]:
@@ -121,3 +143,9 @@ def test_consecutive_ids_run_across_partitions(spark, configure):
     rows = spark.range(1000).selectExpr("greatest(id * 7919 % 1000, 400) AS value")
     numbered = with_consecutive_ids(rows, ["value"], "id").orderBy("id").collect()
     assert [(row.id, row.value) for row in numbered] == [(number + 1, max(number, 400)) for number in range(1000)]
+
+
+def test_running_sums_run_across_partitions(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    summed = with_sum_before(spark.range(1000).selectExpr("id * 7919 % 1000 AS value"), ["value"], "value", "before")
+    assert sorted(summed.collect()) == [(value, value * (value - 1) // 2) for value in range(1000)]
