@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from sensefinder.learning.kernels import SparseBatch, unit_rows
-from sensefinder.learning.matrix import SparseRows
+from sensefinder.learning.matrix import NotConverged, SparseRows
 from sensefinder.learning.terms import leading_terms, term_coordinates
 from sensefinder.operators.index import Index
 from sensefinder.operators.model import Model
 from sensefinder.sources.store import VersionedFolder
 
-log = logging.getLogger(__name__)
-
 # An entry is misplaced if another centre is closer than its own by more than this cosine.
 MARGIN = 0.001
 
@@ -39,7 +36,10 @@ class Clustering:
 def cluster_entries(
     index: Index, clusters: int, misplaced_share: float = 0.03, max_passes: int = 100, seed: int = 0
 ) -> Clustering:
-    """Cluster the non-zero vectors of a vocabulary index until at most ``misplaced_share`` would move."""
+    """Cluster the non-zero vectors of a vocabulary index until at most ``misplaced_share`` would move.
+
+    Raises :class:`NotConverged` if that takes more than ``max_passes``.
+    """
     rows = SparseRows.pack(index.postings, "entry_id", index.model.profile.max_features)
     width, random = rows.width, np.random.default_rng(seed)
 
@@ -66,7 +66,7 @@ def cluster_entries(
         seeds, centres = means, sums / np.maximum(sizes, 1)[:, None]
         means, checkable = _fill_empty_clusters(centres, sizes, random)
     else:
-        log.warning("the clusters were still moving after %d passes", max_passes)
+        raise NotConverged(f"the clusters were still moving after {max_passes} passes")
     members = rows.map(np.stack([seeds, unit_rows(centres)]), describe, "cluster int, similarity double")
     return Clustering(index.model, members, centres)
 

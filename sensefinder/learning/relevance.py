@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sensefinder.operators.distribution import broadcast_if_small
 from sensefinder.operators.index import Index
+from sensefinder.operators.ranking import with_sum_before
 from sensefinder.operators.search import query_vectors
 from sensefinder.operators.similarity import shared_features
 from sensefinder.sources.store import VersionedFolder
@@ -27,7 +28,6 @@ SIGNALS = {
 }
 
 _PAIR = ["query_id", "entry_id"]
-_AUC_LEVELS = 10**6
 
 
 def with_signals(index: Index, queries: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -74,14 +74,13 @@ class RelevanceModel:
 
 
 def auc_report(pairs: DataFrame, *scores: str) -> DataFrame:
-    """``score, auc``: for each score in [0, 1], the chance that a relevant pair beats an irrelevant one.
-
-    Scores are compared at six decimals, which bounds the rows that have to be put in order.
-    """
+    """``score, auc``: for each score, the chance that a relevant pair beats an irrelevant one. Ties count half."""
     levels = (
         pairs.unpivot("relevant", list(scores), "score", "value")
-        .groupBy("score", F.expr(f"rint(value * {_AUC_LEVELS}) AS level"))
-        .agg(F.expr("double(count_if(relevant)) AS good"), F.expr("double(count_if(NOT relevant)) AS bad"))
-        .withColumn("beaten", F.expr("sum(bad) OVER (PARTITION BY score ORDER BY level) - bad / 2"))
+        .groupBy("score", "value")
+        .agg(F.expr("double(count_if(relevant)) AS good"), F.expr("count_if(NOT relevant) AS bad"))
     )
-    return levels.groupBy("score").agg(F.expr("try_divide(sum(good * beaten), sum(good) * sum(bad)) AS auc"))
+    # The running sum goes on from one score to the next, so each subtracts where it began.
+    wins = "sum(good * (below + bad / 2)) - sum(good) * min(below)"
+    ordered = with_sum_before(levels, ["score", "value"], "bad", "below")
+    return ordered.groupBy("score").agg(F.expr(f"try_divide({wins}, sum(good) * sum(bad)) AS auc"))

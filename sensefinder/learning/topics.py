@@ -10,11 +10,17 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sensefinder.learning.kernels import SparseBatch, softmax_columns, to_lists
-from sensefinder.learning.matrix import SparseRows
+from sensefinder.learning.matrix import NotConverged, SparseRows
 from sensefinder.learning.terms import leading_terms
-from sensefinder.operators.index import Index
+from sensefinder.learning.words import Lexicon
+from sensefinder.operators.distribution import broadcast_if_few
+from sensefinder.operators.profiles import VocabProfile
+
+# So many of the commonest words have a feature each. All others share as many more by their hash.
+NAMED_WORDS = 20_000
 
 # The share of every topic's terms that is taken to be general language.
 BACKGROUND_SHARE = 0.8
@@ -28,27 +34,49 @@ class Topics:
     mixes: DataFrame
 
 
-def discover_topics(index: Index, topics: int, passes: int = 20, seed: int = 0) -> Topics:
-    """Fit topics on the word counts of a vocabulary index. Entries without a term get no mix.
+def discover_topics(
+    entries: DataFrame,
+    profile: VocabProfile,
+    topics: int,
+    tolerance: float = 0.005,
+    max_passes: int = 200,
+    seed: int = 0,
+) -> Topics:
+    """Fit topics on all words of the entries that the profile accepts. One without a word gets the overall mix.
 
-    Word pairs are left out: they would count their words a second time.
+    The fit ends when a pass changes the evidence for the topics by less than the share ``tolerance``, and
+    raises :class:`NotConverged` if that takes more than ``max_passes``.
     """
-    words = index.model.describe(index.postings, "term").where("NOT contains(term, ' ')")
-    rows = SparseRows.pack(words, "entry_id", index.model.profile.max_features, value="tf")
+    lexicon = Lexicon.gather(entries, profile, NAMED_WORDS)
+    named = broadcast_if_few(lexicon.common.features.select("term", "feature"), NAMED_WORDS)
+    feature = F.expr(f"coalesce(feature, {NAMED_WORDS} + 1 + pmod(hash(term), {NAMED_WORDS})) AS feature")
+    used = lexicon.occurrences(lexicon.entries, "entry_id", "definition").join(named, "term", "left")
+    rows = SparseRows.pack(used.groupBy("entry_id", feature).count(), "entry_id", 2 * NAMED_WORDS, value="count")
     width = rows.width
 
     def expected_counts(batch: SparseBatch, log_lifts: np.ndarray) -> np.ndarray:
         return batch.combine(softmax_columns(batch.project(log_lifts)), width)
 
     # From a nearly even start, the strongest structure grows first instead of the starting noise.
-    log_lifts = np.random.default_rng(seed).normal(scale=0.01, size=(topics, width))
-    shares = np.zeros_like(log_lifts)
-    for _ in range(passes):
-        shares, log_lifts = _term_lifts(rows.total(log_lifts, expected_counts, log_lifts.shape))
+    log_lifts, evidence = np.random.default_rng(seed).normal(scale=0.01, size=(topics, width)), np.inf
+    for _ in range(max_passes):
+        counts = rows.total(log_lifts, expected_counts, log_lifts.shape)
+        shares, log_lifts = _term_lifts(counts)
+        before, evidence = evidence, (counts * log_lifts).sum()
+        if np.isclose(before, evidence, rtol=tolerance):
+            break
+    else:
+        raise NotConverged(f"the topics were still changing after {max_passes} passes")
+
     mixes = rows.map(
         log_lifts, lambda batch, lifts: [to_lists(softmax_columns(batch.project(lifts)).T)], "mix array<double>"
     )
-    return Topics(leading_terms(index.model, shares * log_lifts, "topic"), mixes)
+    sizes = counts.sum(axis=1) if counts.any() else np.ones(topics)
+    mix = F.coalesce("mix", F.lit((sizes / sizes.sum()).tolist())).alias("mix")
+    return Topics(
+        leading_terms(lexicon.common, (shares * log_lifts)[:, : NAMED_WORDS + 1], "topic"),
+        lexicon.entries.join(mixes, "entry_id", "left").select("entry_id", mix),
+    )
 
 
 def _term_lifts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -7,11 +7,12 @@ import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 
-from sensefinder.learning import matrix
+from sensefinder.learning import cells, matrix, spaces, topics
+from sensefinder.learning.clustering import cluster_entries
 from sensefinder.learning.relevance import auc_report
 from sensefinder.learning.spaces import latent_space
-from sensefinder.plans import indexing_sql, models
-from sensefinder.plans.common import build_index
+from sensefinder.plans import common_sql, indexing_sql, models
+from sensefinder.plans.common import build_index, load_profile
 from sensefinder.sources.store import StoredTable, VersionedFolder
 from sensefinder.sources.tables import Tables
 from tests import sample_tables
@@ -54,7 +55,7 @@ def test_latent_search_equals_a_dense_product(spark, small_dir):
         unit(side.to_numpy() @ space.axes.T[side.columns.map(features)]) for side in (entries, queries)
     )
     best = dict(zip(queries.index, -np.sort(-directions @ points.T)))
-    hits = space.search(tables.queries).collect()
+    hits = space.search(tables.queries, breadth=cells.MAX_CELLS).collect()
     assert len(hits) > 10 * len(queries)
     assert [hit.similarity for hit in hits] == pytest.approx(
         [best[hit.query_id][hit.rank - 1] for hit in hits], abs=1e-6
@@ -76,6 +77,63 @@ def test_dense_search_reaches_definitions_without_a_shared_word(spark, monkeypat
     assert any("anchor" not in hit.definition for hit in hits)
 
 
+def test_cells_find_nine_in_ten_of_the_nearest_entries(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr(cells, "ROWS_PER_PART", 120)
+    tables = Tables(spark, medium_dir)
+    space = latent_space(build_index(tables, "vocab"), models.DIMENSIONS)
+    features = dict(space.index.model.features.select("term", "feature").collect())
+    queries = dense(medium_dir, indexing_sql.SAVED_QUERY_TERM_VECTORS, "query_id")
+    directions = unit(queries.to_numpy() @ space.axes.T[queries.columns.map(features)])
+    points = unit(np.stack(space.coordinates(space.rows).toPandas().coordinates))
+    fifteenth = dict(zip(queries.index, np.sort(directions @ points.T)[:, -15]))
+    hits = space.search(tables.queries.drop("top_n")).collect()
+    assert sum(hit.similarity >= fifteenth[hit.query_id] - 1e-9 for hit in hits) >= 0.9 * 15 * len(queries)
+
+
+def test_word_vectors_answer_every_known_word_and_find_the_judged_subject(spark, medium_dir):
+    hits = models.embedding_search(spark, medium_dir).toArrow()
+    words = [
+        common_sql.analysed("vocab", "asked", "SELECT query_id, query FROM search_queries WHERE ifnull(top_n, 1) > 0"),
+        common_sql.analysed("vocab", "known", "SELECT entry_id, definition FROM dictionary_entries"),
+    ]
+    answerable = "SELECT DISTINCT id FROM asked_tokens SEMI JOIN known_tokens USING (token)"
+    assert set(zip(hits["query_id"].to_pylist())) == set(sql_rows(medium_dir, common_sql.statement(*words, answerable)))
+    ((agreement, subjects),) = sql_rows(
+        medium_dir,
+        """WITH sought AS (SELECT query_id, mode(subject) AS wanted
+                           FROM relevance_labels JOIN dictionary_entries USING (entry_id) WHERE grade = 2 GROUP BY ALL)
+           SELECT avg((subject = wanted)::INT), count(DISTINCT subject)
+           FROM hits JOIN dictionary_entries USING (entry_id) JOIN sought USING (query_id)""",
+        hits=hits,
+    )
+    assert agreement >= 5 / subjects
+
+
+def test_rare_words_and_wordless_entries_are_not_left_out(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(topics, "NAMED_WORDS", 3)
+    monkeypatch.setattr(spaces, "NAMED_CONTEXTS", 3)
+    texts = ["ship sail mast", "ship mast deck", "flute tune song", "flute song drum", "zebra", "x", "123"]
+    entries = [(number, "word", None, text, None, None) for number, text in enumerate(texts)]
+    tables = {"dictionary_entries": entries, "stop_words": [], "search_queries": [(1, "zebra", 1, None, None)]}
+    data_dir = sample_tables.write(tmp_path, tables)
+    mixes = models.definition_topics(spark, data_dir).collect()
+    assert {row.entry_id: sum(row.mix) for row in mixes} == pytest.approx(dict.fromkeys(range(6), 1))
+    assert models.embedding_search(spark, data_dir).first().definition == "zebra"
+
+
+def test_a_fit_that_runs_out_of_passes_raises(spark, small_dir):
+    tables = Tables(spark, small_dir)
+    index = build_index(tables, "vocab").materialized()
+    rows = matrix.SparseRows.pack(index.postings, "entry_id", index.model.profile.max_features)
+    for fit, *arguments in [
+        (matrix.truncated_svd, rows),
+        (cluster_entries, index),
+        (topics.discover_topics, tables.entries, load_profile(tables, "vocab")),
+    ]:
+        with pytest.raises(matrix.NotConverged):
+            fit(*arguments, 10, max_passes=1)
+
+
 def test_statistics_of_many_tasks_are_added_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(matrix, "FAN_IN", 2)
     frame = spark.range(0, 70, 1, 7).selectExpr("id", "array(int(id % 2)) AS features", "array(2D) AS weights")
@@ -170,6 +228,8 @@ def test_auc_counts_ties_half(spark):
         [(True, 0.9), (True, 0.5), (False, 0.5), (False, 0.1)], "relevant boolean, guess double"
     )
     assert auc_report(pairs, "guess").collect() == [("guess", 0.875)]
+    close = pairs.selectExpr("relevant", "guess", "0.5 + guess / 1e12 AS timid")
+    assert dict(auc_report(close, "guess", "timid").collect()) == {"guess": 0.875, "timid": 0.875}
 
 
 def test_one_label_or_none_is_enough_to_train_on(spark, tmp_path):
