@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from sensefinder.sources import files
 
 MARKER = "_PUBLISHED"
+_CONTENTS = "contents.json"
 
 
 def _numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
@@ -107,3 +108,52 @@ class BatchTable:
         if not paths:
             raise FileNotFoundError(f"no complete batch is stored at {self.location}")
         return self.spark.read.parquet(*paths)
+
+
+@dataclass(frozen=True)
+class PartitionedTable:
+    """A table that grows by numbered batches and is read by ``part``, an integer column of its rows.
+
+    Each version lists the folders that make up every part. A part that would exceed ``most_folders`` is
+    rewritten as one, through ``condense``, so reading a part costs the same after any number of batches.
+    """
+
+    spark: SparkSession
+    location: str
+    schema: str
+    condense: Callable[[DataFrame], DataFrame]
+    most_folders: int = 8
+
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        """Add ``rows`` as that batch, unless it or a later one has been added."""
+        contents = self._contents()
+        if contents["last_batch"] is not None and batch_id <= contents["last_batch"]:
+            return
+        parts = contents["parts"]
+        full = [part for part, folders in parts.items() if len(folders) >= self.most_folders]
+        stored = self.read(full)
+        rows = stored.unionByName(rows.withColumn("batch_id", F.lit(batch_id)).select(*stored.columns))
+        with VersionedFolder(self.spark, self.location).publish() as folder:
+            written = (self.condense(rows) if full else rows).withColumn("folder", F.col("part"))
+            written.hint("rebalance", "folder").write.partitionBy("folder").parquet(f"{folder}/rows")
+            parts = {part: folders for part, folders in parts.items() if part not in full}
+            for name in files.list_names(self.spark, f"{folder}/rows"):
+                if name.startswith("folder="):
+                    relative = f"{folder.removeprefix(self.location)}/rows/{name}"
+                    parts.setdefault(name.removeprefix("folder="), []).append(relative)
+            files.write_json(self.spark, f"{folder}/{_CONTENTS}", {"last_batch": batch_id, "parts": parts})
+
+    def read(self, parts: Iterable[int | str] | None = None) -> DataFrame:
+        """The rows of these parts, or of all, with their ``part`` and ``batch_id``. No other file is opened."""
+        listed, schema = self._contents()["parts"], f"{self.schema}, part bigint, batch_id bigint"
+        wanted = listed if parts is None else map(str, parts)
+        paths = [self.location + folder for part in wanted for folder in listed.get(part, ())]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else _no_rows(self.spark, schema)
+
+    def read_touched(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the parts that ``rows`` name."""
+        return self.read(row.part for row in rows.select("part").distinct().collect())
+
+    def _contents(self) -> dict:
+        current = VersionedFolder(self.spark, self.location).current()
+        return files.read_json(self.spark, f"{current}/{_CONTENTS}") if current else {"last_batch": None, "parts": {}}

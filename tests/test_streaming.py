@@ -2,15 +2,20 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sensefinder import Model, make_profile
+from sensefinder.operators.distribution import BROADCAST_LIMIT_SETTING
 from sensefinder.plans import loading_sql, maintenance_sql, searching_sql, streams, streams_sql
-from sensefinder.sources.store import BatchTable
-from sensefinder.sources.tables import Tables
-from sensefinder.streaming.edits import LiveDictionary
+from sensefinder.sources.store import BatchTable, PartitionedTable
+from sensefinder.sources.tables import SCHEMAS, Tables
+from sensefinder.sources.workspace import shared_folder
+from sensefinder.streaming.bursts import BurstTracker
+from sensefinder.streaming.edits import LiveDictionary, LiveModel
 from sensefinder.streaming.requests import RequestServer
 from tests import sample_tables
 from tests.comparison import assert_same_rows, run_sql
@@ -22,7 +27,7 @@ STREAMS = {
     streams.stream_unknown_terms: ("search_log", streams_sql.DAILY_UNKNOWN_TERMS, "counts"),
     streams.stream_search_bursts: ("search_log", streams_sql.SEARCH_BURSTS, "bursts"),
     streams.stream_merge_edits: ("dictionary_edits", maintenance_sql.MERGED_DICTIONARY, "rejected"),
-    streams.stream_bucket_idf: ("dictionary_edits", streams_sql.CURRENT_BUCKET_FREQUENCIES, "rejected"),
+    streams.stream_bucket_idf: ("dictionary_edits", streams_sql.CURRENT_BUCKET_FREQUENCIES, "definitions"),
     streams.stream_standing_queries: ("dictionary_edits", streams_sql.ALERTS, "alerts"),
 }
 
@@ -54,10 +59,10 @@ def run_with_a_failure(spark, job, folder):
 @pytest.fixture(scope="module")
 def resumed_runs(spark, tmp_path_factory):
     """All jobs run side by side, while batch 1 of each fails once, just after writing its last table."""
-    append, failed = BatchTable.append, set()
+    appends, failed = {kind: kind.append for kind in (BatchTable, PartitionedTable)}, set()
 
     def append_and_fail_once(table, batch_id, rows):
-        stored = append(table, batch_id, rows)
+        stored = appends[type(table)](table, batch_id, rows)
         if batch_id == 1 and f"/{Path(table.location).name}-fails/" in table.location and table.location not in failed:
             failed.add(table.location)
             raise RuntimeError("stopped before the batch was committed")
@@ -66,7 +71,8 @@ def resumed_runs(spark, tmp_path_factory):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "2")
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(STREAMS)) as pool:
-        patch.setattr(BatchTable, "append", append_and_fail_once)
+        for kind in appends:
+            patch.setattr(kind, "append", append_and_fail_once)
         return {job: pool.submit(run_with_a_failure, session, job, tmp_path_factory.mktemp("run")) for job in STREAMS}
 
 
@@ -91,3 +97,59 @@ def test_merging_the_journal_changes_nothing_for_readers(spark, tmp_path):
         dictionary.start(tables.stream("dictionary_edits")).awaitTermination()
         assert_same_rows(dictionary.entries().toArrow(), run_sql(tables.folder, maintenance_sql.MERGED_DICTIONARY))
     assert {row.action for row in dictionary.rejected().collect()} == {None, "UPSERT"}
+
+
+@pytest.fixture
+def files_opened(monkeypatch):
+    """The number of files in each read of chosen parts of a table, in order."""
+    read, counts = PartitionedTable.read_touched, []
+
+    def read_and_count(table, rows):
+        stored = read(table, rows)
+        counts.append(len(stored.inputFiles()))
+        return stored
+
+    monkeypatch.setattr(PartitionedTable, "read_touched", read_and_count)
+    return counts
+
+
+def test_a_batch_of_requests_opens_only_its_days_and_releases_its_work_tables(spark, configure, tmp_path, files_opened):
+    configure({BROADCAST_LIMIT_SETTING: "-1", "spark.sql.shuffle.partitions": "1"})
+    first_night = datetime(2025, 3, 1, 23, 50, tzinfo=UTC)
+    for day in range(5):
+        night = first_night + timedelta(days=day)
+        times = [night - timedelta(hours=23, minutes=40), night - timedelta(hours=12), night]
+        rows = [(3 * day + number, 1, "dog", 5, None, time, time) for number, time in enumerate(times)]
+        sample_tables.append(tmp_path, "search_log", rows)
+    requests = spark.readStream.schema(SCHEMAS["search_log"]).option("maxFilesPerTrigger", 1)
+    work_tables_before = set(Path(shared_folder(spark).removeprefix("file:")).glob("temporary-*"))
+
+    tracker = BurstTracker(spark, f"{tmp_path}/output")
+    tracker.start(requests.parquet(f"{tmp_path}/search_log.parquet")).awaitTermination()
+
+    assert_same_rows(tracker.bursts().toArrow(), run_sql(str(tmp_path), streams_sql.SEARCH_BURSTS))
+    assert len(files_opened) == 10 and max(files_opened) <= 2
+    assert set(Path(shared_folder(spark).removeprefix("file:")).glob("temporary-*")) == work_tables_before
+
+
+def test_a_batch_of_edits_opens_only_the_parts_of_its_entries(spark, tmp_path, files_opened):
+    profile, live = make_profile("hashed", [], 50), LiveModel(spark, str(tmp_path), entries_per_part=10)
+    live.initialize(spark.range(100).selectExpr("id AS entry_id", "'dog' AS definition"), profile)
+    for batch_id, definition in enumerate(["cat", "cow", "hen"]):
+        edit = (batch_id, 7, "upsert", None, None, definition, None, None, *[datetime(2025, 3, 1, tzinfo=UTC)] * 2)
+        live.apply(spark.createDataFrame([edit], SCHEMAS["dictionary_edits"]), batch_id)
+
+    assert files_opened == [1, 2, 3]
+    edited = spark.range(100).selectExpr("id AS entry_id", "IF(id = 7, 'hen', 'dog') AS definition")
+    assert sorted(live.model().features.collect()) == sorted(Model.fit(edited, profile).features.collect())
+
+
+def test_the_files_of_a_part_stay_few_over_many_batches(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), "id bigint", lambda rows: rows, most_folders=3)
+    files_per_batch = []
+    for batch_id in [*range(10), 9]:
+        table.append(batch_id, spark.range(2).selectExpr(f"{batch_id}L AS id", f"id * ({batch_id} + 1) AS part"))
+        files_per_batch.append(len(table.read([0]).inputFiles()))
+    assert max(files_per_batch) == 3
+    assert sorted(row.id for row in table.read([0]).collect()) == list(range(10))
+    assert table.read().count() == 20
