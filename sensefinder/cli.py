@@ -7,44 +7,64 @@ import importlib
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import reduce
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensefinder.functions.scores import format_score
-from sensefinder.operators.index import Index, open_or_build
+from sensefinder.operators.index import Index, open_or_build, with_entry_ids
 from sensefinder.operators.profiles import DEFAULT_FEATURES, DEFAULT_PROFILE, PROFILES, Profile, make_profile
+from sensefinder.operators.reports import summarize, with_report_text
 from sensefinder.operators.search import DEFAULT_TOP_N, find_similar
 from sensefinder.operators.word_patterns import search_words
-from sensefinder.plans.end_to_end import csv_to_results, load_entries
+from sensefinder.plans.end_to_end import csv_to_results, read_records, take_in
 from sensefinder.plans.searching import PRESET_DESCRIPTIONS
 from sensefinder.session import build_session
+from sensefinder.sources.csv import export_results
 from sensefinder.sources.store import StoredTable
+from sensefinder.sources.tables import Tables
+from sensefinder.sources.workspace import materialize
 
 
-def _profile(options: argparse.Namespace) -> Profile:
-    stop_words = options.stop_words.read_text(encoding="utf-8").split() if options.stop_words else None
+def _profile(spark: SparkSession, options: argparse.Namespace) -> Profile:
+    stop_words = None
+    if options.stop_words:
+        stop_words = options.stop_words.read_text(encoding="utf-8").split()
+    elif options.stop_tables:
+        stop_words = Tables(spark, options.stop_tables).stop_words(options.profile)
     return make_profile(options.profile, stop_words, options.max_features)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    csv_to_results(spark, options.input, spark.read.parquet(options.queries), options.output, _profile(options))
+    csv_to_results(spark, options.input, spark.read.parquet(options.queries), options.output, _profile(spark, options))
 
 
 def _index(spark: SparkSession, options: argparse.Namespace) -> None:
-    profile = _profile(options)
-    index, built = open_or_build(
-        spark, options.location, lambda: load_entries(spark, options.input, profile), profile, options.reinitialize
-    )
+    profile = _profile(spark, options)
+
+    def load() -> DataFrame:
+        return take_in(with_entry_ids(read_records(spark, options.input, profile)), profile, options.location)[0]
+
+    index, built = open_or_build(spark, options.location, load, profile, options.reinitialize)
     print(f"{'built' if built else 'kept'} a {index.model.profile.name} index of {index.model.size} entries")
 
 
 def _search(spark: SparkSession, options: argparse.Namespace) -> None:
-    index = Index.open(spark, options.location)
-    for description in options.descriptions:
-        results = find_similar(index, PRESET_DESCRIPTIONS.get(description, description), options.top_n)
+    index, answers = Index.open(spark, options.location), []
+    for number, description in enumerate(options.descriptions, 1):
+        results = materialize(find_similar(index, PRESET_DESCRIPTIONS.get(description, description), options.top_n))
+        answers.append(results.withColumn("query_id", F.lit(number)))
         print(description)
-        results.withColumn("similarity", format_score("similarity")).show(options.top_n, truncate=False)
+        results.orderBy("rank").withColumn("similarity", format_score("similarity")).show(options.top_n, truncate=False)
+        summary = with_report_text(summarize(results)).first()
+        print(
+            f"{summary.results} results, led by {summary.top_word};"
+            f" similarity at most {summary.max_text}, on average {summary.avg_text}, at least {summary.min_text}"
+        )
+    if options.export:
+        print(export_results(reduce(DataFrame.unionByName, answers), options.export))
 
 
 def _words(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -72,7 +92,9 @@ def _parser() -> argparse.ArgumentParser:
     building = argparse.ArgumentParser(add_help=False)
     building.add_argument("input", help="a CSV file, or a folder of them, with columns word and definition")
     building.add_argument("--profile", choices=sorted(PROFILES), default=DEFAULT_PROFILE)
-    building.add_argument("--stop-words", type=Path, help="a local text file of words; default: Spark's English list")
+    stopping = building.add_mutually_exclusive_group()
+    stopping.add_argument("--stop-tables", help="a folder whose table stop_words has a list for each profile")
+    stopping.add_argument("--stop-words", type=Path, help="a local text file of words; default: Spark's English list")
     building.add_argument("--max-features", type=int, default=DEFAULT_FEATURES, help="vocabulary size or hash buckets")
 
     parser = argparse.ArgumentParser(prog="sensefinder", description="A reverse dictionary on Spark.")
@@ -92,6 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     search.add_argument("location", help="where the index is kept")
     search.add_argument("descriptions", nargs="+", help=f"free text, or one of: {', '.join(PRESET_DESCRIPTIONS)}")
     search.add_argument("--top-n", type=int, default=DEFAULT_TOP_N)
+    search.add_argument("--export", help="a folder for the results as CSV, with the descriptions numbered from 1")
     search.set_defaults(command=_search)
 
     words = commands.add_parser("words", help="show the words that contain a spelling pattern")

@@ -5,14 +5,16 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensefinder.operators.dictionary import store_dictionary
 from sensefinder.operators.distribution import concurrently
-from sensefinder.operators.index import Index, with_entry_ids
+from sensefinder.operators.index import Index, require_columns
 from sensefinder.operators.profiles import Profile, VocabProfile, make_profile
 from sensefinder.operators.reports import summarize
 from sensefinder.operators.requests import report_rejected
-from sensefinder.operators.search import RESULT_COLUMNS, search
+from sensefinder.operators.search import RESULT_COLUMNS
+from sensefinder.operators.search_modes import search_in_dictionary_order
 from sensefinder.plans.common import load_profile
 from sensefinder.plans.loading import deliver_files
 from sensefinder.sources import csv, files
@@ -23,13 +25,24 @@ from sensefinder.sources.workspace import materialize, output_folder
 log = logging.getLogger(__name__)
 
 
-def load_entries(spark: SparkSession, input_dir: str, profile: Profile) -> DataFrame:
-    """Read CSV files as entries: leniently for the vocabulary profile, line by line for the hashed one."""
+def read_records(spark: SparkSession, input_dir: str, profile: Profile) -> DataFrame:
+    """Read CSV files: leniently for the vocabulary profile, line by line for the hashed one."""
     if isinstance(profile, VocabProfile):
-        records = csv.read_lenient(spark, input_dir)
-    else:
-        records = csv.read_by_line(spark, input_dir, infer_types=False)
-    return with_entry_ids(records)
+        return csv.read_lenient(spark, input_dir)
+    return csv.read_by_line(spark, input_dir, infer_types=False)
+
+
+def take_in(entries: DataFrame, profile: Profile, output_dir: str) -> tuple[DataFrame, int]:
+    """The entries to index and the number loaded, which is logged.
+
+    The vocabulary profile also stores its cleaned entries as the table ``dictionary``.
+    """
+    require_columns(entries, "word", "definition")
+    loaded = entries.count()
+    log.info("loaded %d rows", loaded)
+    if isinstance(profile, VocabProfile):
+        entries = store_dictionary(entries, f"{output_dir}/dictionary")
+    return entries, loaded
 
 
 def csv_to_results(
@@ -42,13 +55,10 @@ def csv_to_results(
     profile, the cleaned ``dictionary``.
     """
     profile = profile or make_profile()
-    entries = load_entries(spark, input_dir, profile)
-    loaded = entries.count()
-    log.info("loaded %d rows from %s", loaded, input_dir)
-    if isinstance(profile, VocabProfile):
-        entries = store_dictionary(entries, f"{output_dir}/dictionary")
+    records = read_records(spark, input_dir, profile).withColumn("entry_id", F.monotonically_increasing_id())
+    entries, loaded = take_in(materialize(records), profile, output_dir)
     index = Index.build(entries, profile)
-    hits = search(index, queries, ["word", "definition"])
+    hits = search_in_dictionary_order(index, queries)
     results = materialize(hits.select("query_id", *RESULT_COLUMNS))
     rejected, _, _ = concurrently(
         spark,

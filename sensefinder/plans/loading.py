@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sensefinder.functions.text import has_letters
 from sensefinder.operators import dictionary
 from sensefinder.operators.distribution import spread
+from sensefinder.operators.index import require_columns
 from sensefinder.operators.ranking import with_consecutive_ids
 from sensefinder.operators.word_patterns import match_patterns
 from sensefinder.sources import csv
@@ -128,7 +129,19 @@ def entry_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return dictionary.counts_per_source(Tables(spark, data_dir).entries)
 
 
+def search_stored_words(table: StoredTable, patterns: DataFrame) -> DataFrame:
+    """The rows of a stored dictionary whose word matches each of the ``pattern_id, pattern`` rows.
+
+    Raises ``ValueError`` if the table was stored without one of the columns of the result.
+    """
+    rows, columns = table.read(), ["entry_id", "word", "pos", "definition"]
+    require_columns(rows, *columns)
+    return match_patterns(rows.select(*columns), patterns).select("pattern_id", *columns)
+
+
 def word_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The rows of the stored dictionary whose word matches each wildcard pattern of ``word_patterns``."""
-    matches = match_patterns(scan_table(spark, data_dir, output_dir), Tables(spark, data_dir).read("word_patterns"))
-    return matches.select("pattern_id", "entry_id", "word", "pos", "definition")
+    """Store the dictionary anew, and find the stored rows whose word matches each pattern of ``word_patterns``."""
+    folder = output_folder(spark, output_dir)
+    overwrite_table(spark, data_dir, folder)
+    patterns = Tables(spark, data_dir).read("word_patterns")
+    return search_stored_words(StoredTable(spark, f"{folder}/dictionary"), patterns)

@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from sensefinder.operators.distribution import concurrently
 from sensefinder.sources import files
 
 
@@ -17,7 +18,10 @@ def file_id_of(path: str) -> Column:
 
 
 def unpack(delivery: DataFrame, folder: str) -> None:
-    """Have the tasks write the files that the folder lacks. A file appears complete or not at all."""
+    """Have the tasks write the files that the folder lacks. A file appears complete or not at all.
+
+    Raises ``OSError`` if the folder turns out to be on the executors' own disks instead of a shared mount.
+    """
     spark, contents = delivery.sparkSession, delivery.select("file_id", "content")
     if files.any_data_file(spark, folder):
         present = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
@@ -35,4 +39,11 @@ def unpack(delivery: DataFrame, folder: str) -> None:
         hidden.write_bytes(row.content.encode())
         hidden.rename(hidden.with_name(f"file_id={row.file_id}.csv"))
 
-    contents.foreach(write)
+    _, expected = concurrently(spark, lambda: contents.foreach(write), delivery.select("file_id").distinct().count)
+    visible = _count_unpacked(mount)
+    if visible < expected:
+        raise OSError(f"only {visible} of {expected} files are visible in {folder}; all executors must share it")
+
+
+def _count_unpacked(mount: str) -> int:
+    return sum(1 for _ in Path(mount).glob("file_id=*"))

@@ -5,6 +5,7 @@ import pytest
 from sensefinder.cli import main
 from sensefinder.sources.csv import read_results
 from sensefinder.sources.store import StoredTable
+from tests import sample_tables
 
 
 @pytest.fixture
@@ -28,6 +29,23 @@ def test_index_then_search_and_look_up(words_csv, tmp_path, capsys):
     assert "kitten" in capsys.readouterr().out
 
 
+def test_a_vocabulary_index_has_its_own_stop_list_table_summary_and_export(spark, words_csv, tmp_path, capsys, caplog):
+    location, export = f"{tmp_path}/index", f"{tmp_path}/export"
+    lists = sample_tables.write(tmp_path / "lists", {"stop_words": [("small", "vocab"), ("dog", "hashed")]})
+    main(["index", words_csv, location, "--profile", "vocab", "--stop-tables", lists])
+    assert "loaded 4 rows" in caplog.text
+    stored = StoredTable(spark, f"{location}/dictionary").read()
+    cleaned = {row.definition_clean for row in stored.collect()}
+    assert cleaned == {"a small dog", "a small cat", "a tool for cutting wood"}
+
+    main(["search", location, "small dog", "--top-n", "2", "--export", export])
+    summary = "2 results, led by puppy; similarity at most 1.0000, on average 0.5000, at least 0.0000"
+    assert summary in capsys.readouterr().out
+    assert sorted(read_results(spark, export).select("query_id", "rank", "word").collect()) == [
+        (1, 1, "puppy"), (1, 2, "kitten")
+    ]
+
+
 def test_whole_run_writes_results_summaries_and_rejections(spark, words_csv, tmp_path, caplog):
     queries, output = f"{tmp_path}/queries", f"{tmp_path}/output"
     spark.createDataFrame([(1, "small cat"), (2, " ")], "query_id bigint, query string").write.parquet(queries)

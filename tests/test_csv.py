@@ -115,6 +115,14 @@ def test_a_delivery_is_unpacked_once_on_any_file_system(spark, monkeypatch, tmp_
     assert rows_of(records.select(file_id_of("path"))) == {(-1,): 6, (2**40,): 6}
 
 
+def test_a_delivery_that_lands_on_other_disks_is_an_error(spark, monkeypatch, tmp_path):
+    delivery = spark.createDataFrame([(1, MALFORMED), (2, MALFORMED)], "file_id bigint, content string")
+    # Seen from here, tasks that write to their own machines' disks have done nothing.
+    monkeypatch.setattr(type(delivery), "foreach", lambda rows, write: None)
+    with pytest.raises(OSError, match="only 0 of 2 files"):
+        unpack(delivery, str(tmp_path))
+
+
 def test_lost_records_are_quarantined_with_their_reason(spark, awkward_dir, tmp_path):
     report = csv_load_report(spark, awkward_dir, str(tmp_path)).collect()
     lost = StoredTable(spark, f"{tmp_path}/quarantine").read().collect()

@@ -7,7 +7,7 @@ import pytest
 from sensefinder import search
 from sensefinder.operators.distribution import BROADCAST_LIMIT_SETTING, broadcast_if_small
 from sensefinder.operators.search import all_scores
-from sensefinder.plans import loading, searching
+from sensefinder.plans import end_to_end, loading, quality, searching
 from sensefinder.plans.common import build_index
 from sensefinder.sources.tables import Tables
 
@@ -24,6 +24,23 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """The plans of all frames that are written or checkpointed during a test."""
+    frame_type, plans = type(spark.range(0)), []
+
+    def recording(method):
+        def record_and_call(frame):
+            plans.append(frame._jdf.queryExecution().executedPlan().toString())
+            return method(frame)
+
+        return record_and_call
+
+    monkeypatch.setattr(frame_type, "checkpoint", recording(frame_type.checkpoint))
+    monkeypatch.setattr(frame_type, "write", property(recording(frame_type.write.fget)))
+    return plans
+
+
 @pytest.mark.parametrize("profile", ["vocab", "hashed"])
 def test_search_shuffles_the_dictionary_once_and_stays_in_the_jvm(spark, small_dir, plan_of, profile):
     tables = Tables(spark, small_dir)
@@ -49,6 +66,24 @@ def test_patterns_and_spellings_meet_in_equi_joins(spark, small_dir, plan_of, jo
     assert not re.search(f"{CROSS_JOIN}|{PYTHON_WORKER}", plan_of(job(spark, small_dir)))
 
 
+@pytest.mark.parametrize("job", [searching.search_approximate, quality.evaluate_known_items])
+def test_pruned_searches_stay_in_the_jvm(spark, small_dir, stored_plans, job):
+    job(spark, small_dir)
+    assert stored_plans and not re.search(f"{CROSS_JOIN}|{PYTHON_WORKER}", "".join(stored_plans))
+
+
+def test_a_very_deep_query_leaves_the_others_their_early_cut(spark, medium_dir, plan_of):
+    queries = spark.sql("SELECT * FROM VALUES (1, 'small tool', 7), (2, 'kind', 5000) AS (query_id, query, top_n)")
+    hits = search(build_index(Tables(spark, medium_dir), "vocab"), queries)
+    assert "row_number(), 7, Partial" in plan_of(hits)
+    assert dict(hits.groupBy("query_id").count().collect()) == {1: 7, 2: 5000}
+
+
+def test_the_whole_run_never_sorts_the_dictionary(spark, small_dir, stored_plans):
+    end_to_end.csv_to_results_vocab(spark, small_dir)
+    assert stored_plans and "rangepartitioning" not in "".join(stored_plans)
+
+
 def test_a_broadcast_depends_on_measured_bytes(spark, configure, plan_of):
     configure({BROADCAST_LIMIT_SETTING: "10000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     for letters, expected in [(10, True), (10_000, False)]:
