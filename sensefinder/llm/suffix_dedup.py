@@ -8,10 +8,11 @@ Suffixes that begin alike are neighbours in a suffix array. It is built by bucke
    consecutive suffixes, which travels as one item.
 2. A bucket with a single run is finished. Finding these shuffles hashes, not text.
 3. The other runs are sent with their bytes to the shard of their bucket, where :func:`sort_suffixes`
-   refines them, and neighbours are compared byte by byte. Hashes only route; they decide nothing.
+   refines them, and neighbours are compared byte by byte.
 
-Hot buckets are thinned out before each shuffle, since a run that recurs within a slice of the input is
-sent on only once. A bucket that is still crowded is split by all ``length`` bytes of its suffixes.
+Hot buckets are thinned out before each shuffle: copies of a whole text are sorted once, and a run that
+recurs within a slice of the input is sent on once. A bucket that is still crowded is split by all
+``length`` bytes of its suffixes.
 """
 
 from __future__ import annotations
@@ -24,14 +25,24 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from sensefinder.llm.arrays import MULTIPLIER, bounds_of, byte_strings, flat_bytes, lists, ranges, runs, scramble, sliced
+from sensefinder.llm.arrays import (
+    MULTIPLIER,
+    bounds_of,
+    byte_strings,
+    flat_bytes,
+    lists,
+    ranges,
+    runs,
+    scramble,
+    sliced,
+)
 from sensefinder.llm.frames import phases
 from sensefinder.llm.spans import RANGE_SCHEMA, cut_spans, identified_bytes, merge_ranges
 from sensefinder.llm.suffix_array import WORD_BYTES, earliest_owners, words_at_every_byte
-from sensefinder.operators.distribution import lookup
+from sensefinder.operators.distribution import broadcast_if_small, lookup
 from sensefinder.sources.workspace import materialize_as_table
 
 DEFAULT_LENGTH = 50
@@ -75,16 +86,32 @@ def repeated_spans(documents: DataFrame, length: int = DEFAULT_LENGTH, crowded_a
     spark, texts = documents.sparkSession, identified_bytes(documents)
     cores = spark.sparkContext.defaultParallelism
     with phases(spark) as keep:
-        shards = cores + texts.selectExpr(f"coalesce(sum(length(text)), 0) DIV {_TEXT_BYTES_PER_SHARD}").first()[0]
-        anchors = _open_anchors(texts, length, shards, crowded_above)
+        copies, size = _later_copies(texts, length)
+        originals = texts.join(broadcast_if_small(copies), ["doc_id", "variant"], "left_anti")
+        anchors = _open_anchors(originals, length, cores + size // _TEXT_BYTES_PER_SHARD, crowded_above)
         shards = cores + anchors.selectExpr(f"coalesce(sum(size(anchors)), 0) DIV {_RUNS_PER_SHARD}").first()[0]
 
         affected = texts.join(anchors.hint("shuffle_hash"), "doc_id")
         segments = affected.mapInArrow(partial(_cut_segments, length), _SEGMENT_SCHEMA)
         route = "xxhash64(bucket, IF(bucket IS NULL, bytes, NULL), IF(bytes IS NULL, doc_id, NULL))"
-        by_shard = segments.withColumn("shard", F.expr(f"pmod({route}, {shards})")).groupBy("shard")
+        by_shard = _a_task_per_shard(segments.withColumn("shard", F.expr(f"pmod({route}, {shards})")), shards)
         repeats = by_shard.applyInArrow(lambda shard: _find_repeats(length, shard), RANGE_SCHEMA)
-        return keep(merge_ranges(repeats))
+        return keep(merge_ranges(repeats.unionByName(copies)))
+
+
+def _a_task_per_shard(rows: DataFrame, shards: int) -> GroupedData:
+    return rows.withColumn("shard", F.col("shard").cast("int")).repartitionById(shards, "shard").groupBy("shard")
+
+
+def _later_copies(texts: DataFrame, length: int) -> tuple[DataFrame, int]:
+    """The whole range of each text that a smaller id has too, and the size of all texts that hold a string."""
+    digest = "unhex(sha2(text, 256)) AS digest"
+    sized = texts.selectExpr("doc_id", "variant", "0 AS start", "length(text) AS end", digest)
+    digests = materialize_as_table(sized.where(f"end >= {length}"))
+    firsts = digests.groupBy("digest").agg(F.expr("min(doc_id) AS first"), F.expr("max(doc_id) AS last"))
+    later = lookup(digests, firsts.where("first < last"), ["digest"]).where("doc_id > first")
+    size = digests.selectExpr("coalesce(sum(end), 0)").first()[0]
+    return materialize_as_table(later.drop("digest", "first", "last")), size
 
 
 def _open_anchors(texts: DataFrame, length: int, shards: int, crowded_above: int) -> DataFrame:
@@ -92,7 +119,7 @@ def _open_anchors(texts: DataFrame, length: int, shards: int, crowded_above: int
     with phases(texts.sparkSession) as keep:
         blocks = texts.drop("variant").mapInArrow(partial(_deal_runs, length, shards), _BLOCK_SCHEMA)
         still_open = materialize_as_table(
-            blocks.groupBy("shard").applyInArrow(lambda shard: _open_runs(crowded_above, shard), _OPEN_SCHEMA)
+            _a_task_per_shard(blocks, shards).applyInArrow(lambda shard: _open_runs(crowded_above, shard), _OPEN_SCHEMA)
         )
         crowds = materialize_as_table(still_open.where("crowded").select("bucket", "crowded").distinct())
         marked = lookup(still_open.drop("crowded"), crowds, ["bucket"], "left")
