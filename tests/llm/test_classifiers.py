@@ -41,7 +41,8 @@ def test_languages_of_held_out_documents(spark, medium_dir):
 
 
 def test_each_kind_of_text_has_its_stated_language(spark, monkeypatch):
-    taught = [("the house", "en"), ("the house", "uk"), ("это дом", "ru"), (None, "de"), ("42", "de"), ("la casa", None)]
+    taught = [("the house", "en"), ("the house", "uk"), ("это дом", "ru")]
+    taught += [(None, "de"), ("42", "de"), ("la casa", None)]
     examples = spark.createDataFrame(taught, "text string, lang string")
     expected = {None: "und", "": "und", "1 + 2": "und", "House": "en", "the " * 100_000 + "дом " * 400_000: "ru"}
     rows = with_clashing_columns(documents(spark, [(None, text) for text in expected]))

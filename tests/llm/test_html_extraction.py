@@ -37,7 +37,7 @@ TEMPLATES = {
         "<div class='frame'><div class='story'><h1>{title}</h1><div class='part'>{first}</div>"
         "<div class='part'>{rest}</div></div><div class='talk'><div class='said'><p>{comments}</p></div></div></div>"
     ),
-    "titled": "<div class='top'><h1>{title}</h1></div><div class='copy'>{first}{rest}</div><div><p>{comments}</p></div>",
+    "titled": "<div class='top'><h1>{title}</h1></div><div class='copy'>{first}{rest}</div><div><p>{comments}</div>",
 }
 
 

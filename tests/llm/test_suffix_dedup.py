@@ -74,12 +74,14 @@ def test_split_buckets_and_many_shards_change_nothing(spark, configure, monkeypa
     for name in ("_SLICE_BYTES", "_RUNS_PER_SHARD", "_RUNS_PER_STEP", "_BYTES_PER_SORT"):
         monkeypatch.setattr(suffix_dedup, name, 2000)
     rows = documents(spark, awkward_rows())
-    assert outcome(cut_spans(rows, repeated_spans(rows, length, crowded_above=3))) == brute_force(awkward_rows(), length)
+    cut = cut_spans(rows, repeated_spans(rows, length, crowded_above=3))
+    assert outcome(cut) == brute_force(awkward_rows(), length)
 
 
 def test_a_character_that_is_cut_through_leaves_valid_text(spark):
     shared = "s" * 49
-    row = remove_repeated_strings(documents(spark, [(1, f"{shared}é"), (2, f"<{shared}ü>")])).where("doc_id = 2").first()
+    rows = documents(spark, [(1, f"{shared}é"), (2, f"<{shared}ü>")])
+    row = remove_repeated_strings(rows).where("doc_id = 2").first()
     assert (row.text, bytes(row.kept_bytes), row.removed_spans) == ("<>", b"<\xbc>", [(1, 51)])
 
 
