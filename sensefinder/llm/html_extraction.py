@@ -30,33 +30,42 @@ from sensefinder.sources.workspace import materialize_as_table
 
 _LAYOUT_SCHEMA = (
     "page_id bigint, url string, blocks array<struct<text: string, fence: int, slot: string, slot_depth: int>>,"
-    " containers array<struct<path: string, score: double, depth: int, first: int, stop: int, title: int>>"
+    " containers array<struct<path: string, score: double, fenced: boolean,"
+    " depth: int, first: int, stop: int, title: int>>"
 )
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
 
 # A path needs this share of its host's pages to become a rule, which also bounds the rules of a host.
+# One that looks like furniture needs many more.
 _LEAST_SUPPORT = 0.02
+_LEAST_FENCED_SUPPORT = 0.4
 
 # An element is part of the template if it has at most one text for so many different articles.
 _ARTICLES_PER_TEMPLATE_TEXT = 3
 
+# A page votes for its best container. It is extracted from a winner, if possible one that has text of its own.
+_VOTES = "coalesce(try_element_at(votes, box.path), 0)"
+_BEST = "array_max(transform(containers, box -> struct(box.score, -box.first, box))).box"
+_CHOSEN = f"""array_max(transform(
+    filter(containers, box -> {_VOTES} > 0 OR box.score > 0 AND NOT box.fenced),
+    box -> struct({_VOTES} * sign(box.score), {_VOTES}, box.score, -box.first, box))).box"""
+_IN_ARTICLE = """number = chosen.title OR number >= chosen.first AND number < chosen.stop
+    AND block.fence <= chosen.depth
+    AND NOT (block.slot_depth > chosen.depth AND coalesce(array_contains(template, block.slot), false))"""
+
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars, path`` for every row of ``page_id, url, html``.
 
     The text is the article's blocks in page order, one per line, with character references decoded and
     white space collapsed; ``path`` tells where it was found. A page with no winning path, or no host, is
-    extracted from its own best container, the first among equals. A null or textless page gives the empty
-    text. Every row comes back, even if it is repeated or has no id, and votes once.
+    extracted from its own best container outside the furniture, the first among equals. A page that is null
+    or has no such text gives the empty text. Every row comes back, even if it is repeated or has no id.
     """
     layouts = materialize_as_table(page_layouts(pages))
     ruled = lookup(layouts, materialize_as_table(host_rules(layouts)), ["host"], "left")
-    chosen = ruled.withColumn("chosen", F.expr(_best_container("coalesce(try_element_at(votes, box.path), 0)")))
-    wanted = (
-        "number = chosen.title OR number >= chosen.first AND number < chosen.stop AND block.fence <= chosen.depth"
-        " AND NOT (block.slot_depth > chosen.depth AND coalesce(array_contains(template, block.slot), false))"
-    )
-    text = F.expr(f"array_join(filter(blocks, (block, number) -> {wanted}).text, '\\n') AS text")
+    chosen = ruled.withColumn("chosen", F.expr(_CHOSEN))
+    text = F.expr(f"array_join(filter(blocks, (block, number) -> {_IN_ARTICLE}).text, '\\n') AS text")
     extracted = chosen.select("page_id", "url", text, "chosen.path")
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "path")
 
@@ -78,25 +87,25 @@ def page_layouts(pages: DataFrame) -> DataFrame:
 
 def host_rules(layouts: DataFrame) -> DataFrame:
     """``host, votes, template``: a host's winning paths with their votes, and the paths of its template."""
-    voters = layouts.where("host IS NOT NULL AND size(containers) > 0").withColumn("best", F.expr(_best_container("0")))
-    sizes = materialize_as_table(voters.groupBy("host").agg(F.expr(f"count(*) * {_LEAST_SUPPORT}D AS least_pages")))
-
-    ballots = voters.selectExpr("host", "best.path AS best", "explode(array_distinct(containers.path)) AS path")
-    tally = ballots.groupBy("host", "path").agg(F.expr("count_if(path = best) AS pages"), F.expr("count(*) AS seen"))
-    winners = tally.where("2 * pages > seen").selectExpr("host", "path", "pages", "true AS wins")
-
-    rules = lookup(winners.unionByName(_template_paths(voters)), sizes, ["host"]).where("pages >= least_pages")
+    voters = layouts.where("host IS NOT NULL AND array_max(containers.score) > 0").withColumn("best", F.expr(_BEST))
+    ballots = voters.selectExpr("host", "best", "explode(array_distinct(containers.path)) AS path")
+    tally = materialize_as_table(
+        ballots.groupBy("host", "path").agg(
+            F.expr("count_if(path = best.path) AS pages"),
+            F.expr("count(*) AS seen"),
+            F.expr("every(path <> best.path OR best.fenced) AS fenced"),
+        )
+    )
+    sizes = tally.groupBy("host").agg(F.expr("sum(pages) AS voters"))
+    winners = tally.where("2 * pages > seen").selectExpr("host", "path", "pages", "fenced", "true AS wins")
+    proposed = lookup(winners.unionByName(_template_paths(voters), allowMissingColumns=True), sizes, ["host"])
+    rules = proposed.where(f"pages >= voters * IF(fenced, {_LEAST_FENCED_SUPPORT}, {_LEAST_SUPPORT})")
     return rules.groupBy("host").agg(
         F.expr("map_from_entries(collect_list(IF(wins, struct(path, pages), NULL))) AS votes"),
         F.expr("collect_list(IF(wins, NULL, path)) AS template"),
     )
 
 
-def _best_container(votes: str) -> str:
-    """The page's container ``box`` with the most ``votes``, then the highest score, then the first place."""
-    return f"array_max(transform(containers, box -> struct({votes}, box.score, -box.first, box))).box"
-
-
 def _template_paths(voters: DataFrame) -> DataFrame:
     """The elements inside articles that have far fewer texts than there are different articles around them."""
     articles = voters.selectExpr("host", "best.depth", "slice(blocks, best.first + 1, best.stop - best.first) AS own")

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import takewhile
 
 # HTML elements by their part in a page.
 _CONTAINERS = set("article aside body center dialog div footer form header main menu nav section td".split())
@@ -13,7 +15,8 @@ _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = _CONTAINERS | _HEADINGS | set("address blockquote caption dd details dl dt fieldset figcaption".split())
 _BLOCKS |= set("figure hgroup legend li ol p pre summary table tbody tfoot th thead tr ul".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = set("audio canvas iframe noscript object script style svg template title video".split())
+_UNSEEN |= set("button select textarea".split())
 _FURNITURE = set("aside dialog footer form header menu nav".split())
 
 # Start tags that end an open element whose end tag may be left out.
@@ -39,18 +42,25 @@ _PATH_STEPS = 4
 # The most blocks that may lie between a page's title and the container that it belongs to.
 _TITLE_REACH = 2
 
+# A box is a list of links if more than this share of its text is linked.
+_LIST_OF_LINKS = 0.7
+
 # Factors on a container's score.
 _TITLED, _DECLARED_MAIN, _IN_FURNITURE = 3.0, 3.0, 0.02
 
 
 @dataclass(eq=False)
 class _Element:
-    """An element and what it inherits. ``fence`` is the depth of the innermost furniture around it, or 0."""
+    """An element and what it inherits. ``fence`` is the depth of the innermost furniture around it, or 0.
+
+    Its ``box`` is the nearest element, itself included, that is a container or has a class.
+    """
 
     tag: str
     depth: int = 0
     path: tuple[str, ...] = ()
     container: _Element | None = None
+    box: _Element | None = None
     article: _Element | None = None
     fence: int = 0
     heading_fence: int = 0
@@ -69,8 +79,9 @@ class _Layout(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__()
-        self.stack, self.open_tags = [_Element("body", path=("body",))], Counter()
-        self.open_blocks, self.containers = self.stack[:], self.stack[:]
+        body = _Element("body", path=("body",))
+        body.box = body
+        self.stack, self.open_blocks, self.containers, self.open_tags = [body], [body], [body], Counter()
         self.blocks, self.titles, self.pending, self.pending_link_chars = [], [], [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -110,7 +121,7 @@ class _Layout(HTMLParser):
         around, marks = self.open_blocks[-1], set()
         unseen = self.stack[-1].unseen or tag in _UNSEEN or _is_hidden(attrs)
         if tag not in _HEADINGS and not (self.open_tags["pre"] or self.open_tags["code"]):
-            marks = _furniture_marks(attrs) | {tag} & _FURNITURE
+            marks = ({tag} & _FURNITURE) | _furniture_marks(attrs)
         if tag not in _BLOCKS:
             return _Element(tag, unseen=unseen or bool(marks))
 
@@ -126,6 +137,7 @@ class _Layout(HTMLParser):
             named=bool(classes),
             first=len(self.blocks),
         )
+        element.box = element if classes or tag in _CONTAINERS else around.box
         element.article = element if tag == "article" else None if marks - {"header"} else around.article
         return element
 
@@ -147,15 +159,15 @@ class _Layout(HTMLParser):
         if not text:
             return
         element = self.open_blocks[-1]
-        container, is_heading = element if element.tag in _CONTAINERS else element.container, element.tag in _HEADINGS
-        container.chars += len(text)
-        container.link_chars += 0 if element.tag == "h1" else link_chars
+        container = element if element.tag in _CONTAINERS else element.container
+        if element.tag != "h1" and element.box.tag not in ("p", *_HEADINGS):
+            element.box.chars += len(text)
+            element.box.link_chars += link_chars
         if element.fence <= container.depth:
             container.prose += max(len(text) - 2 * link_chars, 0)
-        if element.tag == "h1" and not element.heading_fence:
+        if element.tag == "h1":
             self.titles.append(len(self.blocks))
-        slot = None if is_heading else element if element.named else container
-        self.blocks.append((text, element.heading_fence if is_heading else element.fence, container, slot))
+        self.blocks.append((text, element))
 
 
 def _is_hidden(attrs: dict[str, str]) -> bool:
@@ -163,9 +175,11 @@ def _is_hidden(attrs: dict[str, str]) -> bool:
 
 
 def _furniture_marks(attrs: dict[str, str]) -> set[str]:
-    names = " ".join(attrs.get(attribute, "") for attribute in ("class", "id", "role")).split()
-    spelled = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)
-    return {word for words in spelled for word in words if words[0] not in _LAYOUT_WORDS} & _FURNITURE_WORDS
+    marks = set()
+    for attribute in attrs.keys() & {"class", "id", "role"}:
+        for name in attrs[attribute].split():
+            marks.update(takewhile(lambda word: word not in _LAYOUT_WORDS, map(str.lower, _NAME_WORD.findall(name))))
+    return marks & _FURNITURE_WORDS
 
 
 def _whole(part: _Element) -> _Element:
@@ -188,42 +202,55 @@ def page_layout(html: str) -> tuple[list[dict], list[dict]]:
 
     A block has its ``text`` and ``fence``, the depth of the innermost furniture or list of links around it.
     Its ``slot`` is the path of the element, at ``slot_depth``, that a site's template would have made for it.
-    A container has its ``path``, ``score`` and ``depth``, the range ``first, stop`` of its blocks, and the
-    number of its ``title`` block if that lies just before them.
+    A container has its ``path``, ``score`` and ``depth``, whether it is ``fenced`` in furniture, the range
+    ``first, stop`` of its blocks, and the number of its ``title`` block if that lies just before them.
     """
     page = _Layout()
     page.feed(html)
     page.close()
-
-    written = [container for container in page.containers if container.prose]
+    blocks = [_describe_block(text, element) for text, element in page.blocks]
+    prose = _prose_by_whole(page.containers)
+
+    # A container without a score of its own stays on offer, once per path, in case its host votes for it.
+    by_size = sorted(page.containers, key=lambda container: container.stop - container.first)
+    unscored = {container.path: container for container in by_size if container not in prose and not container.fence}
+    offered = (_describe_container(one, prose.get(one, 0), page.titles, blocks) for one in [*prose, *unscored.values()])
+    return blocks, [container for container in offered if container]
+
+
+def _describe_block(text: str, element: _Element) -> dict:
+    box, is_heading = element.box, element.tag in _HEADINGS
+    link_fence = box.depth if box.link_chars > _LIST_OF_LINKS * box.chars and element.tag != "h1" else 0
+    return {
+        "text": text,
+        "fence": max(element.heading_fence if is_heading else element.fence, link_fence),
+        "slot": ">".join(box.path),
+        "slot_depth": 0 if is_heading else box.depth,
+    }
+
+
+def _prose_by_whole(containers: list[_Element]) -> dict[_Element, int]:
+    """A whole is as good as its best part, so that many short comments do not add up to an article."""
+    written = sorted((container for container in containers if container.prose), key=lambda container: container.prose)
     for container in written:
         if container.container:
             container.container.parts[container.path] += 1
-
-    # A container is as good as its best part, so that many short comments do not add up to an article.
-    prose: dict[_Element, int] = {}
-    for container in sorted(written, key=lambda container: container.prose):
-        prose[_whole(container)] = container.prose
-
-    candidates = []
-    for whole, score in prose.items():
-        title = next((title for title in page.titles[:4] if whole.first - _TITLE_REACH - 1 <= title < whole.stop), None)
-        score *= 1 if title is None else _TITLED
-        score *= _DECLARED_MAIN if whole.tag in ("article", "main") else 1
-        score *= _IN_FURNITURE if whole.fence else 1
-        if any(whole.first <= own < whole.stop for own in page.titles[:4]):
-            title = None
-        if whole.tag not in _FURNITURE - {"form"} and (whole.fence < whole.depth or whole.tag in ("body", "form")):
-            place = {"depth": whole.depth, "first": whole.first, "stop": whole.stop, "title": title}
-            candidates.append({"path": ">".join(whole.path), "score": float(score), **place})
-
-    blocks = [
-        {
-            "text": text,
-            "fence": max(fence, container.depth if container.link_chars > 0.7 * container.chars else 0),
-            "slot": slot and ">".join(slot.path),
-            "slot_depth": slot.depth if slot else 0,
-        }
-        for text, fence, container, slot in page.blocks
-    ]
-    return blocks, candidates
+    return {_whole(container): container.prose for container in written}
+
+
+def _describe_container(container: _Element, prose: int, titles: list[int], blocks: list[dict]) -> dict | None:
+    """Nothing for furniture, unless it is a form, or has a title and paragraphs and so belies its name."""
+    before, through = bisect_left(titles, container.first), bisect_left(titles, container.stop)
+    has_title = before < through
+    belies = has_title and container.stop - container.first > 1 and container.tag not in _FURNITURE
+    if 0 < container.fence == container.depth and container.tag != "form" and not belies:
+        return None
+    title = titles[before - 1] if before and container.first < container.stop and not has_title else None
+    if title is not None and (container.first - title > _TITLE_REACH + 1 or blocks[title]["fence"] > container.fence):
+        title = None
+    score = prose * (_TITLED if has_title or title is not None else 1.0)
+    score *= _DECLARED_MAIN if container.tag in ("article", "main") else 1
+    fenced = container.fence > 0 and not has_title
+    score *= _IN_FURNITURE if fenced else 1
+    place = {"depth": container.depth, "first": container.first, "stop": container.stop, "title": title}
+    return {"path": ">".join(container.path), "score": score, "fenced": fenced, **place}

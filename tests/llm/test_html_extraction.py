@@ -26,9 +26,10 @@ TEMPLATES = {
     ),
     "opaque": (
         "<div class='c1'><ul>{links}</ul></div><div class='c2'><div class='c3'><h2>{title}</h2>{first}"
-        "<div class='c4'>Our weekly letter is free.</div>{rest}<div class='c5'><ul>{links}</ul></div></div>"
+        "<div class='c4'>Our weekly letter is free.</div>{rest}<ul class='c5'>{links}</ul></div>"
         "<div class='c6'><p>{comments}</p></div></div><div class='c7'>{aside}</div>"
     ),
+    "misnamed": "<div class='post comments-open'><h1>{title}</h1>{first}{rest}</div><div class='re'>{comments}</div>",
     "table": (
         "<form><table><tr><td><ul>{links}</ul><td><h1>{title}</h1>{first}{rest}<td><p>{aside}"
         "<tr><td colspan=3>Imprint</table></form>"
@@ -67,6 +68,15 @@ def test_hosts_agree_on_the_article_even_where_comments_are_longer(spark, config
     assert extracted(spark, rows) == sorted(expected, key=repr)
 
 
+def test_the_consensus_holds_for_tiny_empty_and_missing_articles(spark):
+    rng = random.Random(3)
+    bodies = [*(prose(rng, 60) for _ in range(5)), "Tiny.", ""]
+    frame = "<div class='m'><h1>A title of some length</h1><div class='b'><p>{}</p></div><div class='x'>{}</div></div>"
+    pages = [frame.format(body, prose(rng, 9)) for body in bodies] + ["<aside><div><p>Only a sidebar</div></aside>"]
+    expected = [f"A title of some length\n{body}" for body in bodies[:-1]] + ["", ""]
+    assert extracted(spark, [(key, "//example.org", page) for key, page in enumerate(pages)]) == [*enumerate(expected)]
+
+
 def test_a_page_without_fellows_trusts_its_own_scores(spark):
     markup, article = page(random.Random(2), TEMPLATES["opaque"], 0, comment_words=2000)
     ((_, text),) = extracted(spark, [(1, "https://example.org/", markup)])
