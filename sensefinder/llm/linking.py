@@ -22,6 +22,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +33,9 @@ from sensefinder.sources.workspace import materialize_as_table
 
 SKETCH_SCHEMA = "id bigint, digest binary, load double, buckets array<bigint>, probes array<bigint>"
 
+# A node is named by the smallest id among its copies and by their digest, so the smallest node leads its class.
+_NODE_TYPE = "struct<id: bigint, digest: binary>"
+
 # Given the contents of a tile's nodes and the rows of its two blocks, tells which pairs are linked.
 Verifier = Callable[[pa.Array, slice, slice], np.ndarray]
 
@@ -46,19 +50,23 @@ def link_classes(items: DataFrame, sketches: DataFrame, verify: Verifier) -> Dat
     and the item with that id is kept; of several, the one with the smallest digest.
     """
     with phases(items.sparkSession) as keep:
-        sketches = materialize_as_table(sketches.withColumn("node", F.monotonically_increasing_id()))
-        linkable = F.expr("id IS NOT NULL AND size(buckets) > 0")
-        members = sketches.where(linkable).groupBy("id", "digest").agg(F.expr("min(node) AS node"))
+        sketches, linkable = materialize_as_table(sketches), F.expr("id IS NOT NULL AND size(buckets) > 0")
+        sketch = [F.first(name).alias(name) for name in ("load", "buckets", "probes")]
         nodes = materialize_as_table(
-            members.groupBy("digest").agg(*map(F.expr, ["min(node) AS node", "min(id) AS id", "count(*) AS copies"]))
+            sketches.where(linkable)
+            .dropDuplicates(["id", "digest"])
+            .groupBy("digest")
+            .agg(F.expr("min(id) AS id"), F.expr("count(*) AS copies"), *sketch)
         )
-        placed, tiles = _plan_tiles(sketches.drop("id", "digest").join(nodes, "node"))
-        found = materialize_as_table(_verify_tiles(items, placed, tiles, verify))
+        placed = _place(nodes)
+        found = _verify_tiles(items, placed, _tiles(placed), verify)
+        copied = nodes.selectExpr("struct(id, digest) AS node", "node AS root", "copies - 1 AS links")
+        linked = found.unionByName(copied.where("links > 0"))
+        classes = _classes(linked).selectExpr("node.digest AS linkable", "leader", "n_links")
 
-        classes = materialize_as_table(_classes(nodes, found))
         everyone = sketches.select("id", "digest", F.when(linkable, F.col("digest")).alias("linkable")).distinct()
         return keep(
-            lookup(everyone, classes.withColumnRenamed("digest", "linkable"), ["linkable"], "left").selectExpr(
+            lookup(everyone, classes, ["linkable"], "left").selectExpr(
                 "id",
                 "digest",
                 "coalesce(leader.id, id) AS class_id",
@@ -68,78 +76,75 @@ def link_classes(items: DataFrame, sketches: DataFrame, verify: Verifier) -> Dat
         )
 
 
-def _plan_tiles(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The nodes that share a bucket, each with its ``block``, and the tiles as ``first, second`` blocks."""
-    postings = nodes.selectExpr("node", "buckets", "posexplode(concat(buckets, probes)) AS (place, bucket)")
-    postings = postings.selectExpr("node", "bucket", "place < size(buckets) AS resident")
+def _place(nodes: DataFrame) -> DataFrame:
+    """``id, digest, copies, block, shared`` of the nodes that share buckets; ``shared`` lists those."""
+    own = ["id", "digest", "copies", "load"]
+    postings = nodes.selectExpr(*own, "buckets", "posexplode(concat(buckets, probes)) AS (place, bucket)")
+    postings = postings.selectExpr(*own, "bucket", "place < size(buckets) AS resident")
     sizes = postings.groupBy("bucket").agg(F.expr("count(*) AS size"), F.expr("max(resident) AS inhabited"))
     shared_buckets = materialize_as_table(sizes.where("size > 1 AND inhabited").drop("inhabited"))
-    shared = materialize_as_table(lookup(postings, shared_buckets, ["bucket"]))
-
-    homes = shared.groupBy("node").agg(F.expr("max(struct(size, bucket)).bucket AS home"))
-    homed = materialize_as_table(nodes.drop("buckets", "probes").join(homes, "node"))
-    parts = homed.groupBy("home").agg(F.expr("ceil(sum(load)) AS parts")).where("parts > 1")
+    homed = materialize_as_table(
+        lookup(postings, shared_buckets, ["bucket"])
+        .groupBy(*own)
+        .agg(
+            F.expr("max(struct(size, bucket)).bucket AS home"),
+            F.expr("collect_list(struct(bucket, resident)) AS shared"),
+        )
+    )
+    parts = materialize_as_table(homed.groupBy("home").agg(F.expr("ceil(sum(load)) AS parts")).where("parts > 1"))
     block = F.expr("xxhash64(home, pmod(xxhash64(digest), coalesce(parts, 1))) AS block")
-    placed = lookup(homed, parts, ["home"], "left").select("node", "id", "digest", "copies", block)
+    return lookup(homed, parts, ["home"], "left").select("id", "digest", "copies", block, "shared")
+
 
-    touched = shared.join(placed, "node").groupBy("bucket", "block").agg(F.expr("max(resident) AS resident"))
-    visitors = touched.selectExpr("bucket", "block AS other", "resident AS other_resident")
-    meetings = touched.join(visitors, "bucket").where("block <= other AND (resident OR other_resident)")
-    return placed, meetings.selectExpr("block AS first", "other AS second").distinct()
+def _tiles(placed: DataFrame) -> DataFrame:
+    """``tile, block``: the one or two blocks of each tile."""
+    touched = placed.selectExpr("block", "inline(shared)").groupBy("bucket", "block").agg(F.max("resident"))
+    hosts, guests = touched.toDF("bucket", "block", "resident"), touched.toDF("bucket", "other", "other_resident")
+    meetings = hosts.join(guests, "bucket").where("block <= other AND (resident OR other_resident)")
+    tiles = meetings.select("block", "other").distinct()
+    return tiles.selectExpr("struct(block, other) AS tile", "explode(array_distinct(array(block, other))) AS block")
 
 
 def _verify_tiles(items: DataFrame, placed: DataFrame, tiles: DataFrame, verify: Verifier) -> DataFrame:
     """``node, root, links`` for each tile in which a node has links. Only placed nodes' contents are gathered."""
-    contents = items.join(broadcast_if_small(placed), ["id", "digest"]).dropDuplicates(["node"])
-    blocks = materialize_as_table(
-        contents.groupBy("block").agg(F.expr("collect_list(struct(node, copies, content)) AS members"))
-    )
-    both = (
-        tiles.selectExpr("first", "nullif(second, first) AS second", "second AS route")
-        .join(blocks.toDF("first", "members"), "first")
-        .join(blocks.toDF("route", "others"), "route")
-        .selectExpr("first", "second", "members", "IF(second IS NULL, NULL, others) AS others")
-    )
-    # A block of a large group is in many tiles, which the joins above would leave in one task.
-    dealt = both.repartition("first", "second").select("members", "others")
-    return dealt.mapInArrow(partial(_verify_batches, verify), "node bigint, root bigint, links bigint")
+    contents = items.join(broadcast_if_small(placed.drop("shared")), ["id", "digest"]).dropDuplicates(["digest"])
+    members = F.expr("collect_list(struct(struct(id, digest) AS node, copies, content)) AS members")
+    filled = contents.groupBy("block").agg(members).join(tiles, "block").groupBy("tile").agg(F.collect_list("members"))
+    schema = f"node {_NODE_TYPE}, root {_NODE_TYPE}, links bigint"
+    return filled.drop("tile").mapInArrow(partial(_verify_batches, verify), schema)
 
 
 def _verify_batches(verify: Verifier, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [_verify_tile(verify, one.values, other.values) for one, other in zip(*batch.columns)]
-        yield pa.record_batch(dict(zip(("node", "root", "links"), np.concatenate(found, axis=1))))
+        yield pa.concat_batches([_verify_tile(verify, blocks.values) for blocks in batch[0]])
 
 
-def _verify_tile(verify: Verifier, members: pa.StructArray, others: pa.StructArray | None) -> np.ndarray:
-    left = slice(0, len(members))
-    tile, right = (members, left) if others is None else (pa.concat_arrays([members, others]), slice(left.stop, None))
-    nodes, copies = tile.field("node").to_numpy(), tile.field("copies").to_numpy()
-    linked = verify(tile.field("content"), left, right)
-    if others is None:
+def _verify_tile(verify: Verifier, blocks: pa.ListArray) -> pa.RecordBatch:
+    tile = blocks.flatten()
+    left, right = slice(0, len(blocks[0])), slice(-len(blocks[-1]), None)
+    nodes, copies = tile.field("node"), tile.field("copies").to_numpy()
+    linked = verify(tile.field("content"), left, right) if len(tile) > 1 else np.zeros((1, 1), bool)
+    if len(blocks) == 1:
         linked = np.triu(linked, 1)
     links = np.zeros(len(tile), np.int64)
     links[left] += linked @ copies[right]
     links[right] += copies[left] @ linked
 
     # Every node takes the lowest root among its neighbours, and then that root's own, until none changes.
-    roots, before = np.arange(len(tile), dtype=np.int32), None
+    ascending = pc.sort_indices(nodes, [("id", "ascending"), ("digest", "ascending")]).to_numpy()
+    roots, before = np.argsort(ascending).astype(np.int32), None
     while links.any() and not np.array_equal(roots, before):
         before = roots.copy()
         roots[left] = np.minimum(roots[left], np.where(linked, roots[right], len(tile)).min(axis=1))
         roots[right] = np.minimum(roots[right], np.where(linked, roots[left, None], len(tile)).min(axis=0))
-        roots = roots[roots]
-    return np.stack([nodes, nodes[roots], links])[:, links > 0]
-
-
-def _classes(nodes: DataFrame, found: DataFrame) -> DataFrame:
-    """``digest, n_links, leader`` for the nodes that have a link or a copy."""
-    components = connected_components(found.selectExpr("node AS source", "root AS target")).drop("size")
-    linked = components.join(found.groupBy("node").agg(F.expr("sum(links) AS links")), "node")
-    members = materialize_as_table(
-        nodes.join(linked, "node", "left")
-        .selectExpr("id", "digest", "coalesce(component, node) AS component", "copies - 1 + nvl(links, 0) AS n_links")
-        .where("n_links > 0")
-    )
-    leaders = members.groupBy("component").agg(F.expr("min(struct(id, digest)) AS leader"))
-    return lookup(members, leaders, ["component"]).select("digest", "n_links", "leader")
+        roots = roots[ascending[roots]]
+    return pa.record_batch({"node": nodes, "root": nodes.take(ascending[roots]), "links": links}).filter(links > 0)
+
+
+def _classes(found: DataFrame) -> DataFrame:
+    """``node, n_links, leader``. Most classes lie in one tile; only the roots of the others need connecting."""
+    summaries = ["sum(links) AS n_links", "min(root) AS root", "array_distinct(collect_list(root)) AS roots"]
+    nodes = materialize_as_table(found.groupBy("node").agg(*map(F.expr, summaries)))
+    components = connected_components(nodes.selectExpr("root AS source", "explode(roots) AS target"))
+    merged = materialize_as_table(components.selectExpr("node AS root", "component"))
+    return lookup(nodes, merged, ["root"], "left").selectExpr("node", "n_links", "coalesce(component, root) AS leader")
