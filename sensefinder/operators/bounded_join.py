@@ -86,8 +86,8 @@ def best_foreign_candidates(postings: DataFrame, origin: str) -> DataFrame:
     floors, placed, margin = concurrently(
         postings.sparkSession, find_floors, lambda: _with_layout(postings), lambda: _sure_margin(postings)
     )
-    # What is left of one origin spans two levels at most, so three levels hold two origins.
-    offered = _top_levels(_unbeaten(placed, [*_SHAPE, origin], 1, margin), _SHAPE, 2, 3, margin)
+    # What is left of one origin fills two levels at most, so three levels hold two origins.
+    offered = _top_levels(_top_levels(placed, [*_SHAPE, origin], 1, 1, margin), _SHAPE, 2, 3, margin)
     meetings = _meetings(_as_queries(placed.join(floors, "entry_id")), offered, f"q.{origin} <> e.{origin}")
     return _scored_pairs(meetings, _as_queries(postings), postings)
 
@@ -147,9 +147,10 @@ def _unbeaten(postings: DataFrame, group: Sequence[str], depth: int, margin: flo
     the rounding of scores, and then the id decides.
     """
     heavier = Window.partitionBy(*group).orderBy(F.desc("weight")).rowsBetween(Window.unboundedPreceding, 0)
-    leaders = _top_levels(postings, group, depth, depth, margin)
+    leaders = _top_levels(postings.where(f"df > {depth}"), group, depth, depth, margin)
     cut = leaders.withColumn("cut", F.nth_value("weight", depth).over(heavier))
-    return cut.where(f"cut IS NULL OR weight >= cut - {margin}D").drop("cut")
+    unbeaten = cut.where(f"cut IS NULL OR weight >= cut - {margin}D").drop("cut")
+    return unbeaten.unionByName(postings.where(f"df <= {depth}"))
 
 
 def _top_levels(postings: DataFrame, group: Sequence[str], copies: int, levels: int, margin: float) -> DataFrame:
