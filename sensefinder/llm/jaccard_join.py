@@ -86,7 +86,7 @@ def drop_near_duplicates(
     kept = _classes(documents, n, threshold, recall, max_hashes).where("kept").select("id", "digest")
     rows = documents.select(F.col("doc_id").alias("id"), _digest(), F.struct("*").alias("row"))
     copy = F.row_number().over(Window.partitionBy("id", "digest").orderBy("id"))
-    firsts = rows.join(kept.hint("shuffle_hash"), ["id", "digest"]).withColumn("copy", copy).where("copy = 1")
+    firsts = rows.withColumn("copy", copy).where("copy = 1").join(kept.hint("shuffle_hash"), ["id", "digest"])
     return firsts.select("row.*").union(documents.where("doc_id IS NULL"))
 
 

@@ -10,8 +10,8 @@ Suffixes that begin alike are neighbours in a suffix array. It is built by bucke
 3. The other runs are sent with their bytes to the shard of their bucket, where :func:`sort_suffixes`
    refines them, and neighbours are compared byte by byte.
 
-Hot buckets are thinned out before each shuffle: copies of a whole text are sorted once, and a run that
-recurs within a slice of the input is sent on once. A bucket that is still crowded is split by all
+Hot buckets are thinned out before each shuffle: copies of a whole text are sorted once, and a task sends
+on one of its runs in a bucket, not all. A bucket that is still crowded is split by all
 ``length`` bytes of its suffixes.
 """
 
@@ -55,6 +55,9 @@ _RUNS_PER_SHARD = 2**18
 _RUNS_PER_STEP = 2**17
 _BYTES_PER_SORT = 2**18
 
+# How many of its commonest buckets, or strings, a task carries from one slice to the next.
+_CARRIED = 2**14
+
 # A q-gram's rank is the high half of its hash, with its place in a piece of text as the low half.
 _PLACE_BITS = 16
 _LONGEST = 2**10
@@ -173,26 +176,43 @@ def _find_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> _Runs:
     return _Runs(np.repeat(np.arange(len(bounds) - 1), np.diff(np.searchsorted(starts, bounds))), starts, *others)
 
 
+def _heaviest(weights: np.ndarray) -> np.ndarray:
+    """The places of the greatest weights above 1, as many as a task carries."""
+    repeated = np.flatnonzero(weights > 1)
+    return repeated[np.argsort(-weights[repeated])[:_CARRIED]]
+
+
 def _deal_runs(length: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A block of runs for each slice and shard.
 
-    Of a slice's runs in one bucket, the first goes to the bucket's shard with the weight of them all.
-    The others are known to be unfinished. They weigh 0 and go wherever their document's id leads.
+    Of the runs in one bucket, one stands for all and has their weight. The heaviest such runs are carried
+    on to the next slice, so a hot bucket gets one from each task.
     """
+    carried = np.empty((4, 0), np.int64)
     for batch in sliced(batches, _SLICE_BYTES, _SLICE_ROWS):
         data, bounds = flat_bytes(batch["text"])
         found = _find_runs(data, bounds, length)
-        ids, by_bucket = batch["doc_id"].to_numpy()[found.rows], np.argsort(found.buckets)
-        firsts, sizes = runs(found.buckets[by_bucket])
-        weights = np.zeros(len(ids), np.int32)
-        weights[by_bucket[firsts]] = sizes
-        targets = np.where(weights > 0, found.buckets, scramble(ids.view(np.uint64)).view(np.int64)) % shards
-        order = np.sort(targets << 32 | np.arange(len(ids))) & (2**32 - 1)
-        firsts, sizes = runs(targets[order])
-        anchors = (found.anchors - bounds[found.rows]).astype(np.int32)
-        columns = {"bucket": found.buckets, "doc_id": ids, "anchor": anchors, "weight": weights}
-        blocks = {name: lists(values[order], sizes) for name, values in columns.items()}
-        yield pa.record_batch({"shard": targets[order[firsts]], **blocks})
+        ids, anchors = batch["doc_id"].to_numpy()[found.rows], found.anchors - bounds[found.rows]
+        columns = np.concatenate([carried, [found.buckets, ids, anchors, np.ones_like(ids)]], axis=1)
+        by_bucket, weights = np.argsort(columns[0]), columns[3]
+        firsts, _ = runs(columns[0, by_bucket])
+        totals = np.add.reduceat(weights[by_bucket], firsts)
+        weights[:] = 0
+        weights[by_bucket[firsts]] = totals
+        heaviest = _heaviest(weights)
+        carried = columns[:, heaviest]
+        yield _blocks(shards, *np.delete(columns, heaviest, axis=1))
+    yield _blocks(shards, *carried)
+
+
+def _blocks(shards: int, buckets: np.ndarray, ids: np.ndarray, anchors: np.ndarray, weights: np.ndarray):
+    """Runs by shard. One that weighs 0 is known to be unfinished, and goes wherever its document's id leads."""
+    targets = np.where(weights > 0, buckets, scramble(ids.view(np.uint64)).view(np.int64)) % shards
+    order = np.sort(targets << 32 | np.arange(len(ids))) & (2**32 - 1)
+    firsts, sizes = runs(targets[order])
+    columns = {"bucket": buckets, "doc_id": ids, "anchor": anchors.astype(np.int32), "weight": weights.astype(np.int32)}
+    blocks = {name: lists(values[order], sizes) for name, values in columns.items()}
+    return pa.record_batch({"shard": targets[order[firsts]], **blocks})
 
 
 def _open_runs(crowded_above: int, shard: pa.Table) -> pa.Table:
@@ -211,8 +231,10 @@ def _open_runs(crowded_above: int, shard: pa.Table) -> pa.Table:
 def _cut_segments(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The unfinished runs as segments, the bytes that their suffixes begin with.
 
-    Each suffix of a crowded bucket is a segment of its own, without a bucket.
+    Each suffix of a crowded bucket is a segment of its own, without a bucket. The commonest segments are
+    carried from step to step with their earliest id, so that a task sends a hot one only a few times.
     """
+    carried, carried_ids = pa.array([], pa.binary()), np.empty(0, np.int64)
     for batch in sliced(batches, _SLICE_BYTES, _SLICE_ROWS):
         data, bounds = flat_bytes(batch["text"])
         found, listed = _find_runs(data, bounds, length), batch["anchors"]
@@ -230,29 +252,36 @@ def _cut_segments(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             split = found.take(chosen)._replace(starts=ranges(found.starts[step], pieces[step]))
             sizes = np.where(crowded[chosen], 1, split.suffixes) + length - 1
             segments = byte_strings(windows[split.starts][np.arange(2 * length) < sizes[:, None]], bounds_of(sizes))
-            yield from _send_once(batch, bounds, split, crowded[chosen], segments)
+            ids = np.append(batch["doc_id"].to_numpy()[split.rows], carried_ids)
+            distinct, codes, earliest = _distinct(pa.concat_arrays([segments, carried]), ids)
+            commonest = _heaviest(np.bincount(codes))
+            carried, carried_ids = distinct.take(commonest), earliest[commonest]
+            codes = np.where(ids > earliest[codes], -1, codes)[: len(segments)]
+            yield from _send_once(batch, bounds, split, crowded[chosen], segments, codes)
 
 
 def _send_once(
-    batch: pa.RecordBatch, bounds: np.ndarray, found: _Runs, crowded: np.ndarray, segments: pa.Array
+    batch: pa.RecordBatch, bounds: np.ndarray, found: _Runs, crowded: np.ndarray, segments: pa.Array, codes: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """Each distinct segment with all its places in its earliest document, and the other places without bytes."""
-    ids, sizes = batch["doc_id"].to_numpy()[found.rows], pc.binary_length(segments).to_numpy()
-    _, codes, earliest = _distinct(segments, ids)
+    """Each distinct segment with all its places in its earliest document, and the other places without bytes.
+
+    Equal segments have equal ``codes``, and one that an earlier document is known to have has -1.
+    """
+    sizes = pc.binary_length(segments).to_numpy()
     places = (found.starts - bounds[found.rows]).astype(np.int32)
 
     def rows_of(chosen: np.ndarray, bucket: pa.Array, starts: pa.Array, size: np.ndarray, data: pa.Array):
         owners = {name: batch[name].take(found.rows[chosen]) for name in ("doc_id", "variant")}
         return pa.record_batch({"bucket": bucket, **owners, "starts": starts, "size": size, "bytes": data})
 
-    sent = np.flatnonzero(ids == earliest[codes])
+    sent = np.flatnonzero(codes >= 0)
     sent = sent[np.argsort(codes[sent], kind="stable")]
     firsts, counts = runs(codes[sent], found.rows[sent])
     heads = sent[firsts]
     buckets = pa.array(found.buckets[heads], mask=crowded[heads])
     yield rows_of(heads, buckets, lists(places[sent], counts), sizes[heads], segments.take(heads))
 
-    later = np.flatnonzero(ids > earliest[codes])
+    later = np.flatnonzero(codes < 0)
     starts, ends = places[later], places[later] + sizes[later]
     firsts, counts = runs(found.rows[later], np.cumsum(starts > np.roll(ends, 1)))
     no_bucket, no_bytes = (pa.nulls(len(firsts), kind) for kind in (pa.int64(), pa.binary()))

@@ -5,6 +5,7 @@ import random
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -78,6 +79,18 @@ def test_split_buckets_and_many_shards_change_nothing(spark, configure, monkeypa
     assert outcome(cut) == brute_force(awkward_rows(), length)
 
 
+def test_a_task_sends_a_hot_bucket_one_run_and_its_bytes_once(monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "_SLICE_ROWS", 10)
+    text = prose(random.Random(2), 20).encode()[:50]
+    task = pa.RecordBatch.from_pylist(
+        [{"doc_id": key, "variant": 0, "text": text, "anchors": [*range(50)], "crowded": [0]} for key in range(1000)]
+    )
+    blocks = pa.Table.from_batches(suffix_dedup._deal_runs(50, 7, [task]))
+    assert [weight for block in blocks["weight"].to_pylist() for weight in block if weight] == [1000]
+    segments = pa.Table.from_batches(suffix_dedup._cut_segments(50, [task]))
+    assert len(segments) == 1000 and segments["bytes"].drop_null().to_pylist() == [text]
+
+
 def test_a_character_that_is_cut_through_leaves_valid_text(spark):
     shared = "s" * 49
     rows = documents(spark, [(1, f"{shared}é"), (2, f"<{shared}ü>")])
