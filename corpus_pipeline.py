@@ -66,12 +66,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder and read back."""
+    """Apply all stages to ``documents``.
+
+    Each result is written to the shared folder and read back. Only the last one outlasts the run.
+    """
+    *earlier, last = (stage for _, stage in STAGES)
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        with phases(spark) as keep:
-            docs = keep(stage(spark, docs, sf_dir))
-    return docs
+    with phases(spark) as keep_result:
+        for stage in earlier:
+            with phases(spark) as keep:
+                docs = keep(stage(spark, docs, sf_dir))
+        return keep_result(last(spark, docs, sf_dir))
 
 
 def main() -> None:
