@@ -4,8 +4,8 @@ One page can mislead: its comments may be longer than its article. The pages of
 so they correct each other:
 
 1. Each page is parsed once into blocks of text and scored containers (:mod:`sensefinder.llm.html_layout`).
-2. Each page votes for the generalised tag-and-class path of its best container. A path wins if most of the
-   host's pages that have it vote for it, so a host can have a winner for each of its templates.
+2. Each page votes for the tag-and-class path of its best container, generalised in several ways. A path
+   wins if most of the host's pages that have it vote for it, so each template of a host can have a winner.
 3. Every page is extracted again from its container on the best winning path.
 
 The same tally finds the *template* inside articles: elements whose text stays the same while the article
@@ -30,7 +30,7 @@ from sensefinder.sources.workspace import materialize_as_table
 
 _LAYOUT_SCHEMA = (
     "page_id bigint, url string, blocks array<struct<text: string, fence: int, slot: string, slot_depth: int>>,"
-    " containers array<struct<path: string, score: double, fenced: boolean,"
+    " containers array<struct<paths: array<string>, score: double, fenced: boolean,"
     " depth: int, first: int, stop: int, title: int>>"
 )
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
@@ -44,11 +44,11 @@ _LEAST_FENCED_SUPPORT = 0.4
 _ARTICLES_PER_TEMPLATE_TEXT = 3
 
 # A page votes for its best container. It is extracted from a winner, if possible one that has text of its own.
-_VOTES = "coalesce(try_element_at(votes, box.path), 0)"
+_VOTES = "sort_array(transform(box.paths, path -> coalesce(try_element_at(votes, path), 0)), false)"
 _BEST = "array_max(transform(containers, box -> struct(box.score, -box.first, box))).box"
 _CHOSEN = f"""array_max(transform(
-    filter(containers, box -> {_VOTES} > 0 OR box.score > 0 AND NOT box.fenced),
-    box -> struct({_VOTES} * sign(box.score), {_VOTES}, box.score, -box.first, box))).box"""
+    filter(containers, box -> {_VOTES}[0] > 0 OR box.score > 0 AND NOT box.fenced),
+    box -> struct({_VOTES}[0] * sign(box.score), {_VOTES}, box.score, -box.first, box))).box"""
 _IN_ARTICLE = """number = chosen.title OR number >= chosen.first AND number < chosen.stop
     AND block.fence <= chosen.depth
     AND NOT (block.slot_depth > chosen.depth AND coalesce(array_contains(template, block.slot), false))"""
@@ -66,7 +66,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     ruled = lookup(layouts, materialize_as_table(host_rules(layouts)), ["host"], "left")
     chosen = ruled.withColumn("chosen", F.expr(_CHOSEN))
     text = F.expr(f"array_join(filter(blocks, (block, number) -> {_IN_ARTICLE}).text, '\\n') AS text")
-    extracted = chosen.select("page_id", "url", text, "chosen.path")
+    extracted = chosen.select("page_id", "url", text, F.expr("chosen.paths[0] AS path"))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "path")
 
 
@@ -88,15 +88,16 @@ def page_layouts(pages: DataFrame) -> DataFrame:
 def host_rules(layouts: DataFrame) -> DataFrame:
     """``host, votes, template``: a host's winning paths with their votes, and the paths of its template."""
     voters = layouts.where("host IS NOT NULL AND array_max(containers.score) > 0").withColumn("best", F.expr(_BEST))
-    ballots = voters.selectExpr("host", "best", "explode(array_distinct(containers.path)) AS path")
+    ballots = voters.selectExpr("host", "best", "explode(array_distinct(flatten(containers.paths))) AS path")
     tally = materialize_as_table(
         ballots.groupBy("host", "path").agg(
-            F.expr("count_if(path = best.path) AS pages"),
+            F.expr("count_if(array_contains(best.paths, path)) AS pages"),
             F.expr("count(*) AS seen"),
-            F.expr("every(path <> best.path OR best.fenced) AS fenced"),
+            F.expr("count_if(path = best.paths[0]) AS voters"),
+            F.expr("every(best.fenced OR NOT array_contains(best.paths, path)) AS fenced"),
         )
     )
-    sizes = tally.groupBy("host").agg(F.expr("sum(pages) AS voters"))
+    sizes = tally.groupBy("host").agg(F.expr("sum(voters) AS voters"))
     winners = tally.where("2 * pages > seen").selectExpr("host", "path", "pages", "fenced", "true AS wins")
     proposed = lookup(winners.unionByName(_template_paths(voters), allowMissingColumns=True), sizes, ["host"])
     rules = proposed.where(f"pages >= voters * IF(fenced, {_LEAST_FENCED_SUPPORT}, {_LEAST_SUPPORT})")

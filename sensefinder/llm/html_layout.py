@@ -32,11 +32,12 @@ _FURNITURE_WORDS = set(
 )
 _LAYOUT_WORDS = ("category", "has", "no", "tag", "with", "without")
 
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]*[a-z]|[A-Z]+(?![a-z])")
+_PART_OF_ARTICLE = re.compile("article|entry|post|story", re.IGNORECASE)
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+|\d{3,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# A path names the last few containers above a place, which makes it indifferent to outer wrappers.
+# A path names the last few elements above a place, which makes it indifferent to outer wrappers.
 _PATH_STEPS = 4
 
 # The most blocks that may lie between a page's title and the container that it belongs to.
@@ -53,12 +54,13 @@ _TITLED, _DECLARED_MAIN, _IN_FURNITURE = 3.0, 3.0, 0.02
 class _Element:
     """An element and what it inherits. ``fence`` is the depth of the innermost furniture around it, or 0.
 
-    Its ``box`` is the nearest element, itself included, that is a container or has a class.
+    A step of its ``path`` is a tag and its classes. Its ``box`` is the nearest element, itself included,
+    that is a container or has a class.
     """
 
     tag: str
     depth: int = 0
-    path: tuple[str, ...] = ()
+    path: tuple[tuple[str, ...], ...] = ()
     container: _Element | None = None
     box: _Element | None = None
     article: _Element | None = None
@@ -79,7 +81,7 @@ class _Layout(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__()
-        body = _Element("body", path=("body",))
+        body = _Element("body", path=(("body",),))
         body.box = body
         self.stack, self.open_blocks, self.containers, self.open_tags = [body], [body], [body], Counter()
         self.blocks, self.titles, self.pending, self.pending_link_chars = [], [], [], 0
@@ -125,14 +127,15 @@ class _Layout(HTMLParser):
         if tag not in _BLOCKS:
             return _Element(tag, unseen=unseen or bool(marks))
 
-        depth, classes = around.depth + 1, sorted(set(_SERIAL_NUMBER.sub("#", attrs.get("class", "")).split()))
+        depth, classes = around.depth + 1, attrs.get("class", "").split() or attrs.get("id", "").split()
+        own_header = marks == {"header"} and (around.article or _PART_OF_ARTICLE.search(" ".join(classes)))
         element = _Element(
             tag,
             depth,
-            path=(*around.path, ".".join([tag, *classes]))[-_PATH_STEPS:],
+            path=(*around.path, (tag, *classes))[-_PATH_STEPS:],
             container=around if around.tag in _CONTAINERS else around.container,
             fence=depth if marks else around.fence,
-            heading_fence=depth if marks - {"header"} or marks and not around.article else around.heading_fence,
+            heading_fence=depth if marks and not own_header else around.heading_fence,
             unseen=unseen,
             named=bool(classes),
             first=len(self.blocks),
@@ -182,6 +185,12 @@ def _furniture_marks(attrs: dict[str, str]) -> set[str]:
     return marks & _FURNITURE_WORDS
 
 
+def _spellings(path: tuple[tuple[str, ...], ...]) -> list[str]:
+    """A path without serial numbers, with each step's first class only, and as it is. The vote shows which fits."""
+    exact = ">".join(map(".".join, path))
+    return [_SERIAL_NUMBER.sub("#", exact), ">".join(".".join(step[:2]) for step in path), exact]
+
+
 def _whole(part: _Element) -> _Element:
     """The container of the whole text to which a container's own paragraphs belong."""
     if part.article:
@@ -202,7 +211,7 @@ def page_layout(html: str) -> tuple[list[dict], list[dict]]:
 
     A block has its ``text`` and ``fence``, the depth of the innermost furniture or list of links around it.
     Its ``slot`` is the path of the element, at ``slot_depth``, that a site's template would have made for it.
-    A container has its ``path``, ``score`` and ``depth``, whether it is ``fenced`` in furniture, the range
+    A container has its ``paths``, ``score`` and ``depth``, whether it is ``fenced`` in furniture, the range
     ``first, stop`` of its blocks, and the number of its ``title`` block if that lies just before them.
     """
     page = _Layout()
@@ -224,7 +233,7 @@ def _describe_block(text: str, element: _Element) -> dict:
     return {
         "text": text,
         "fence": max(element.heading_fence if is_heading else element.fence, link_fence),
-        "slot": ">".join(box.path),
+        "slot": ">".join([*(step[0] for step in box.path[:-1]), ".".join(box.path[-1])]),
         "slot_depth": 0 if is_heading else box.depth,
     }
 
@@ -253,4 +262,4 @@ def _describe_container(container: _Element, prose: int, titles: list[int], bloc
     fenced = container.fence > 0 and not has_title
     score *= _IN_FURNITURE if fenced else 1
     place = {"depth": container.depth, "first": container.first, "stop": container.stop, "title": title}
-    return {"path": ">".join(container.path), "score": score, "fenced": fenced, **place}
+    return {"paths": _spellings(container.path), "score": score, "fenced": fenced, **place}

@@ -30,6 +30,14 @@ TEMPLATES = {
         "<div class='c6'><p>{comments}</p></div></div><div class='c7'>{aside}</div>"
     ),
     "misnamed": "<div class='post comments-open'><h1>{title}</h1>{first}{rest}</div><div class='re'>{comments}</div>",
+    "numbered": (
+        "<div class='k100'><div class='k482 topic{number}x'>{title}{first}{rest}</div>"
+        "<div class='k913'><p>{comments}</p></div><div class='k207'><p>{aside}</p></div></div>"
+    ),
+    "identified": (
+        "<div id='9ad3'><div class='post-header'><h1>{title}</h1>{aside}</div>{first}{rest}</div>"
+        "<div id='f07b'><p>{comments}</p></div>"
+    ),
     "table": (
         "<form><table><tr><td><ul>{links}</ul><td><h1>{title}</h1>{first}{rest}<td><p>{aside}"
         "<tr><td colspan=3>Imprint</table></form>"
