@@ -116,6 +116,7 @@ class PartitionedTable:
 
     Each version lists the folders that make up every part. A part that would exceed ``most_folders`` is
     rewritten as one, through ``condense``, so reading a part costs the same after any number of batches.
+    An older version may be expired only once the current one lists none of its folders.
     """
 
     spark: SparkSession
