@@ -6,7 +6,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 from itertools import takewhile
 
 # HTML elements by their part in a page.
@@ -32,6 +32,19 @@ _FURNITURE_WORDS = set(
 )
 _LAYOUT_WORDS = ("category", "has", "no", "tag", "with", "without")
 
+# A comment, a tag, or a declaration. Each may also end with the page, so no input makes the search back up.
+_MARKUP = re.compile(
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))"""
+    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)(?:>|\Z)"""
+    r"""|<[!?/][^>]*>?""",
+    re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")}
+
+# Eight digits are beyond Unicode already, and Python refuses to read a number of thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
+
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]*[a-z]|[A-Z]+(?![a-z])")
 _PART_OF_ARTICLE = re.compile("article|entry|post|story", re.IGNORECASE)
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+|\d{3,}")
@@ -76,24 +89,39 @@ class _Element:
     parts: Counter = field(default_factory=Counter)
 
 
-class _Layout(HTMLParser):
+class _Layout:
     """Collects blocks and containers in one pass, forgiving unclosed and stray tags as browsers do."""
 
     def __init__(self) -> None:
-        super().__init__()
         body = _Element("body", path=(("body",),))
         body.box = body
         self.stack, self.open_blocks, self.containers, self.open_tags = [body], [body], [body], Counter()
         self.blocks, self.titles, self.pending, self.pending_link_chars = [], [], [], 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def read(self, html: str) -> None:
+        """Take in a whole page."""
+        place = 0
+        while markup := _MARKUP.search(html, place):
+            self._add_text(html[place : markup.start()])
+            place, (closing, name, attributes) = markup.end(), markup.groups("")
+            tag = name.lower()
+            if tag and not closing:
+                self._start_tag(tag, attributes)
+            if closing or attributes.endswith("/") and tag in _UNSEEN:
+                self._end_tag(tag)
+            elif tag in _RAW_TEXT_ENDS:
+                place = _RAW_TEXT_ENDS[tag].search(html, place).start()
+        self._add_text(html[place:])
+        self._close_through(self.stack[0])
+
+    def _start_tag(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS or tag in ("br", "hr"):
             self._end_block()
         if tag in _VOID or tag in ("html", "head", "body"):
             return
         while tag in _BLOCKS and self.open_blocks[-1].tag in {"p", *_CLOSES.get(tag, ())}:
             self._close_through(self.open_blocks[-1])
-        element = self._open(tag, {name: value or "" for name, value in attrs})
+        element = self._open(tag, {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)})
         self.stack.append(element)
         self.open_tags[tag] += 1
         if tag in _BLOCKS:
@@ -101,7 +129,7 @@ class _Layout(HTMLParser):
         if tag in _CONTAINERS:
             self.containers.append(element)
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
         for element in reversed(self.stack if self.open_tags[tag] else []):
@@ -110,14 +138,10 @@ class _Layout(HTMLParser):
             if element.tag in _BLOCKS and tag not in _BLOCKS and tag not in _UNSEEN:
                 return None
 
-    def handle_data(self, data: str) -> None:
-        if not self.stack[-1].unseen:
-            self.pending.append(data)
-            self.pending_link_chars += len(data.strip()) if self.open_tags["a"] else 0
-
-    def close(self) -> None:
-        super().close()
-        self._close_through(self.stack[0])
+    def _add_text(self, escaped: str) -> None:
+        if escaped and not self.stack[-1].unseen:
+            self.pending.append(unescape(_DECIMAL_REFERENCE.sub(r"&#\1", escaped)))
+            self.pending_link_chars += len(self.pending[-1].strip()) if self.open_tags["a"] else 0
 
     def _open(self, tag: str, attrs: dict[str, str]) -> _Element:
         around, marks = self.open_blocks[-1], set()
@@ -145,10 +169,10 @@ class _Layout(HTMLParser):
         return element
 
     def _close_through(self, last: _Element) -> None:
-        if last.tag in _BLOCKS:
-            self._end_block()
         element = None
         while element is not last:
+            if self.stack[-1].tag in _BLOCKS:
+                self._end_block()
             element = self.stack.pop()
             self.open_tags[element.tag] -= 1
             if element.tag in _BLOCKS:
@@ -215,8 +239,7 @@ def page_layout(html: str) -> tuple[list[dict], list[dict]]:
     ``first, stop`` of its blocks, and the number of its ``title`` block if that lies just before them.
     """
     page = _Layout()
-    page.feed(html)
-    page.close()
+    page.read(html)
     blocks = [_describe_block(text, element) for text, element in page.blocks]
     prose = _prose_by_whole(page.containers)
 

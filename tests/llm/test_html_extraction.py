@@ -5,9 +5,12 @@ import random
 import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from sensefinder.llm import queries
 from sensefinder.llm.html_extraction import extract_main_text
+from sensefinder.llm.html_layout import page_layout
 from sensefinder.operators.distribution import BROADCAST_LIMIT_SETTING, SALT_SIZE_SETTING
 from tests.llm.samples import prose, with_clashing_columns
 
@@ -102,6 +105,8 @@ def test_each_kind_of_markup_has_its_stated_result(spark):
         "</div></b><article><p><i>open<p>tags</i> stay</article>after<p": "open\ntags stay",
         "<article><p>Long enough.<ul><li><a href=x>link</a><li>two</ul><p>x</article>": "Long enough.\nlink\ntwo\nx",
         "<pre>x = 1 <span class='comment'># one</span></pre>": "x = 1 # one",
+        "<![if x]><P TITLE='a>b'>1 < 2 &#00000000065;<button>never closed": "1 < 2 A",
+        "cut short" + "<a b='" * 50_000: "cut short",
         "<div>" * 3000 + "deep": "deep",
         "<p>line" * 30_000: "\n".join(["line"] * 30_000),
     }
@@ -109,6 +114,19 @@ def test_each_kind_of_markup_has_its_stated_result(spark):
     assert extracted(spark, rows) == sorted([*enumerate(cases.values()), *[(None, "twice")] * 2], key=repr)
 
 
+TAGS = "a article b body br div form h1 header li nav p pre script svg table td textarea title tr".split()
+SOUP = [form.format(tag) for tag in TAGS for form in ("<{}>", "</{}>", "<{}/>", "<{} class=ad>", "<{} id hidden")]
+SOUP += [*["some text "] * 30, "<!--", "-->", "<![x", "&#xD800;", "&#" + "9" * 5000]
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from(SOUP)))
+def test_any_tag_soup_has_a_layout(pieces):
+    blocks, containers = page_layout("".join(pieces))
+    assert all(block["text"].encode() for block in blocks)
+    assert all(0 <= container["first"] <= container["stop"] <= len(blocks) for container in containers)
+
+
 def test_no_pages_give_no_rows(spark):
     assert extracted(spark, []) == []
 
