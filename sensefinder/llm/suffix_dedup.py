@@ -146,6 +146,18 @@ class _Runs(NamedTuple):
         return _Runs(*(column[chosen] for column in self))
 
 
+def _slices(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple]:
+    """Slices with their bytes, their runs, and the place that each text's first byte has or would have in them.
+
+    A very long text comes in several overlapping pieces, so that its length does not set a task's memory.
+    """
+    for batch in sliced(batches, _SLICE_BYTES, _SLICE_ROWS):
+        data, bounds = flat_bytes(batch["text"])
+        for start in range(0, len(data), _SLICE_BYTES):
+            piece = data[start : start + _SLICE_BYTES + length - 1]
+            yield batch, piece, _find_runs(piece, bounds.clip(max=len(piece)), length), bounds[:-1] - start
+
+
 def _find_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> _Runs:
     """All suffixes that have ``length`` bytes within their document, as runs."""
     q = max(WORD_BYTES, length // 2 - 1)
@@ -189,10 +201,8 @@ def _deal_runs(length: int, shards: int, batches: Iterator[pa.RecordBatch]) -> I
     on to the next slice, so a hot bucket gets one from each task.
     """
     carried = np.empty((4, 0), np.int64)
-    for batch in sliced(batches, _SLICE_BYTES, _SLICE_ROWS):
-        data, bounds = flat_bytes(batch["text"])
-        found = _find_runs(data, bounds, length)
-        ids, anchors = batch["doc_id"].to_numpy()[found.rows], found.anchors - bounds[found.rows]
+    for batch, _, found, origins in _slices(batches, length):
+        ids, anchors = batch["doc_id"].to_numpy()[found.rows], found.anchors - origins[found.rows]
         columns = np.concatenate([carried, [found.buckets, ids, anchors, np.ones_like(ids)]], axis=1)
         by_bucket, weights = np.argsort(columns[0]), columns[3]
         firsts, _ = runs(columns[0, by_bucket])
@@ -235,12 +245,10 @@ def _cut_segments(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     carried from step to step with their earliest id, so that a task sends a hot one only a few times.
     """
     carried, carried_ids = pa.array([], pa.binary()), np.empty(0, np.int64)
-    for batch in sliced(batches, _SLICE_BYTES, _SLICE_ROWS):
-        data, bounds = flat_bytes(batch["text"])
-        found, listed = _find_runs(data, bounds, length), batch["anchors"]
-        wanted = np.repeat(bounds[:-1], listed.value_lengths()) + listed.flatten().to_numpy()
+    for batch, data, found, origins in _slices(batches, length):
+        wanted = np.repeat(origins, batch["anchors"].value_lengths()) + batch["anchors"].flatten().to_numpy()
         is_open = np.zeros(len(data), bool)
-        is_open[wanted[wanted < len(data)]] = True
+        is_open[wanted[(wanted >= 0) & (wanted < len(data))]] = True
         found = found.take(is_open[found.anchors])
 
         crowded = np.isin(found.buckets, batch["crowded"].flatten().unique().to_numpy())
@@ -257,18 +265,18 @@ def _cut_segments(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             commonest = _heaviest(np.bincount(codes))
             carried, carried_ids = distinct.take(commonest), earliest[commonest]
             codes = np.where(ids > earliest[codes], -1, codes)[: len(segments)]
-            yield from _send_once(batch, bounds, split, crowded[chosen], segments, codes)
+            yield from _send_once(batch, origins, split, crowded[chosen], segments, codes)
 
 
 def _send_once(
-    batch: pa.RecordBatch, bounds: np.ndarray, found: _Runs, crowded: np.ndarray, segments: pa.Array, codes: np.ndarray
+    batch: pa.RecordBatch, origins: np.ndarray, found: _Runs, crowded: np.ndarray, segments: pa.Array, codes: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """Each distinct segment with all its places in its earliest document, and the other places without bytes.
 
     Equal segments have equal ``codes``, and one that an earlier document is known to have has -1.
     """
     sizes = pc.binary_length(segments).to_numpy()
-    places = (found.starts - bounds[found.rows]).astype(np.int32)
+    places = (found.starts - origins[found.rows]).astype(np.int32)
 
     def rows_of(chosen: np.ndarray, bucket: pa.Array, starts: pa.Array, size: np.ndarray, data: pa.Array):
         owners = {name: batch[name].take(found.rows[chosen]) for name in ("doc_id", "variant")}
