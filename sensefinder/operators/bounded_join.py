@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensefinder.operators.distribution import broadcast_if_small, concurrently, lookup
@@ -172,7 +172,6 @@ def _with_tails(postings: DataFrame, key: str, lowest_floor: float = 0.0, tail_s
     """
     in_order = f"PARTITION BY {key} ORDER BY df DESC, feature ROWS BETWEEN"
     tail = f"OVER ({in_order} UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    near_tail = f"OVER ({in_order} {CARRIED_TAIL} PRECEDING AND 1 PRECEDING)"
     summed = postings.selectExpr(
         "* EXCEPT (tf)",
         f"int(count(*) {tail}) AS tail_size",
@@ -182,13 +181,18 @@ def _with_tails(postings: DataFrame, key: str, lowest_floor: float = 0.0, tail_s
         f"coalesce(bit_or(shiftleft(1L, hash(feature, 1))) {tail}, 0L) AS first_mask",
         f"coalesce(bit_or(shiftleft(1L, hash(feature, 2))) {tail}, 0L) AS second_mask",
         f"xxhash64(feature, tf, bit_xor(xxhash64(feature, tf)) {tail}) AS shape",
-        f"collect_list(feature) {near_tail} AS tail_features",
-        f"collect_list(weight) {near_tail} AS tail_weights",
     ).withColumn("reach", F.expr("least(sqrt(weight * weight + tail_length * tail_length), 1D)"))
     discounted = f"hypot(weight, {tail_share}D * tail_length)"
     hope = "reach" if tail_share == 1 else f"max({discounted}) OVER ({in_order} UNBOUNDED PRECEDING AND CURRENT ROW)"
-    carried = f"tail_size <= {CARRIED_TAIL} AND reach >= {lowest_floor}D"
-    tails = {name: F.expr(f"IF({carried}, {name}, NULL)") for name in ("tail_features", "tail_weights")}
+
+    def carried(item: str) -> Column:
+        """A vector's commonest items are gathered once, and every short tail is a prefix of them."""
+        commonest = f"collect_list(IF(tail_size < {CARRIED_TAIL}, {item}, NULL))"
+        gathered = f"{commonest} OVER ({in_order} UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+        useful = f"tail_size <= {CARRIED_TAIL} AND reach >= {lowest_floor}D"
+        return F.expr(f"IF({useful}, slice({gathered}, 1, tail_size), NULL)")
+
+    tails = {"tail_features": carried("feature"), "tail_weights": carried("weight")}
     return materialize_as_table(summed.withColumns(tails | {"hope": F.expr(hope)}))
 
 
