@@ -3,31 +3,38 @@
 from __future__ import annotations
 
 import json
+import string
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from sensefinder.llm.arrays import bounds_of, byte_strings, flat_bytes, lists
 
 # When the remembered words and ids exceed this size, the newer half is forgotten; common words come early.
 _MEMO_BYTES = 2**26
 
-_WORDS_PER_CALL = 2**9
+_WORDS_PER_CALL = 2**6
 
 # The lead bytes of those UTF-8 sequences, of two and of three bytes, among which all non-ASCII white space is.
 _TWO_BYTE_SPACE_LEAD = 0xC2
 _THREE_BYTE_SPACE_LEADS = (0xE1, 0xE2, 0xE3)
 
+_LETTERS_AND_DIGITS = (string.ascii_letters + string.digits).encode()
+_PUNCTUATION = (string.punctuation + "\n").encode()
+
 
 class BatchTokenizer:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    A plain byte-level BPE never merges across a space that follows a visible character. With such a
-    vocabulary, texts are cut there into words, and the library encodes each distinct word only once.
+    A plain byte-level BPE never merges a visible character with a space behind it, nor a letter or digit
+    with punctuation behind it. With such a vocabulary, texts are cut at those places into words, and the
+    library encodes each distinct word only once.
     """
 
     def __init__(self, definition: str) -> None:
@@ -48,6 +55,28 @@ class BatchTokenizer:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _token_sizes(self) -> np.ndarray:
+        """The bytes of text that each id stands for. The vocabulary spells a byte as one character."""
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        sizes |= {number: len(token) for number, token in self._added_tokens.items()}
+        return np.bincount(list(sizes), list(sizes.values())).astype(np.int32)
+
+    @cached_property
+    def _added_tokens(self) -> dict[int, bytes]:
+        return {number: token.content.encode() for number, token in self._tokenizer.get_added_tokens_decoder().items()}
+
+    @cached_property
+    def _parts(self) -> np.ndarray:
+        """For each pair of bytes, as a big-endian number, whether no token can hold both."""
+        parts = np.zeros((256, 256), bool)
+        parts[ord(" ") + 1 :, ord(" ")] = True
+        parts[np.ix_(list(_LETTERS_AND_DIGITS), list(_PUNCTUATION))] = True
+        for token in self._added_tokens.values():
+            for pair in pairwise(token):
+                parts[pair] = False
+        return parts.ravel()
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after the other, and how many each text has."""
         if not self.by_word:
@@ -55,7 +84,7 @@ class BatchTokenizer:
             ids = pa.array(encoded, self._ids.type)
             return ids.flatten().to_numpy(), ids.value_lengths().to_numpy().astype(np.int64)
         data, bounds = flat_bytes(texts)
-        edges = _word_edges(data, bounds)
+        edges = self._word_edges(data, bounds)
         words = byte_strings(data, edges).dictionary_encode()
         ids = self._ids_of(words.dictionary).take(words.indices)
         ids_before = bounds_of(ids.value_lengths().to_numpy())
@@ -69,28 +98,37 @@ class BatchTokenizer:
         places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        calls = (new[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL))
-        ids = pa.concat_arrays([self._ids, *map(self._encode_words, calls)])
+        ids = pa.concat_arrays([self._ids, self._encode_words(new)])
         self._words, self._ids = pa.concat_arrays([self._words, new]), ids
         return ids.take(places)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        spelled = words.cast(pa.string()).to_pylist()
-        encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-        return lists(np.array(encoding.ids, np.uint32), np.bincount(encoding.word_ids, minlength=len(words)))
+        """The library is much faster if it tracks no offsets, so the ids are shared out by their sizes."""
+        spelled, found = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist(), []
+        for start in range(0, len(spelled), _WORDS_PER_CALL):
+            some = [spelled[start : start + _WORDS_PER_CALL]]
+            found += self._tokenizer.encode_batch_fast(some, is_pretokenized=True, add_special_tokens=False)[0].ids
+        ids = np.array(found, np.uint32)
+        return lists(ids, np.diff(np.searchsorted(bounds_of(self._token_sizes[ids]), flat_bytes(words)[1])))
+
+    def _word_edges(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The bounds of the texts and of the words in them. There is none behind what could be white space."""
+        is_edge = np.zeros(len(data) + 4, bool)
+        is_edge[1 : len(data)] = self._parts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_edge[np.flatnonzero(data == _TWO_BYTE_SPACE_LEAD) + 2] = False
+        for lead in _THREE_BYTE_SPACE_LEADS:
+            is_edge[np.flatnonzero(data == lead) + 3] = False
+        is_edge[bounds] = True
+        return np.flatnonzero(is_edge)
 
 
 def _keeps_words_apart(settings: dict) -> bool:
-    splitter = settings.get("pre_tokenizer") or {}
-    plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-    spanning = any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in settings["added_tokens"])
-    return plain and not spanning and settings.get("normalizer") is None
-
-
-def _word_edges(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and every space that surely follows a character other than white space."""
-    spaces = np.flatnonzero(data[3:] == ord(" ")) + 3
-    doubtful = (data[spaces - 2] == _TWO_BYTE_SPACE_LEAD) | np.isin(data[spaces - 3], _THREE_BYTE_SPACE_LEADS)
-    is_edge = np.zeros(len(data) + 1, bool)
-    is_edge[spaces[(data[spaces - 1] > ord(" ")) & ~doubtful]] = is_edge[bounds] = True
-    return np.flatnonzero(is_edge)
+    """Whether a vocabulary is a plain byte-level BPE, whose tokens spell out every text exactly."""
+    splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
+    if splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True) or model.get("type") != "BPE":
+        return False
+    unknown_bytes = set(ByteLevel.alphabet()) - set(model["vocab"])
+    departures = [settings.get("normalizer"), splitter["add_prefix_space"], unknown_bytes]
+    departures += [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
+    departures += [token[name] for token in settings["added_tokens"] for name in ("lstrip", "rstrip", "single_word")]
+    return not any(departures)
