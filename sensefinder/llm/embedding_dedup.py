@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensefinder.llm.arrays import SLICE_ROWS, lists, scramble
-from sensefinder.llm.linking import SKETCH_SCHEMA, link_classes
+from sensefinder.llm.linking import CLIQUE_MARGIN, SKETCH_SCHEMA, link_classes
 from sensefinder.operators.distribution import spread
 
 # The 240 shortest vectors of E8, which lead from a lattice point to the cells that share a wall with its own.
@@ -109,7 +109,7 @@ def near_duplicate_vectors(
         "id", "digest", "xxhash64(content.label) AS scope", "IF(content.label IS NULL, NULL, content.vector) AS vector"
     )
     sketches = scoped.mapInArrow(partial(_sketch, threshold, hashing), SKETCH_SCHEMA)
-    classes = link_classes(items, sketches, partial(_close, threshold))
+    classes = link_classes(items, sketches, LabelledCosine(threshold))
     return classes.selectExpr("id AS vec_id", "n_links", "class_id AS component_id", "kept")
 
 
@@ -146,9 +146,28 @@ def _sketch(threshold: float, hashing: LatticeHashing, batches: Iterator[pa.Reco
         )
 
 
-def _close(threshold: float, contents: pa.StructArray, left: slice, right: slice) -> np.ndarray:
-    """Which pairs of two blocks have equal labels and lengths, and a cosine that reaches the threshold."""
-    rows, lengths = _matrix(contents.field("vector"))
-    labels, norms = contents.field("label").dictionary_encode().indices.to_numpy(), np.linalg.norm(rows, axis=1)
-    comparable = (labels[left, None] == labels[right]) & (lengths[left, None] == lengths[right])
-    return comparable & (rows[left] @ rows[right].T / np.outer(norms[left], norms[right]) >= threshold)
+@dataclass(frozen=True)
+class LabelledCosine:
+    """Links the ``label, vector`` structs with equal labels and lengths, and a cosine of ``threshold`` or more."""
+
+    threshold: float
+
+    def linked(self, contents: pa.StructArray, left: slice, right: slice) -> np.ndarray:
+        """Which pairs of two blocks are linked."""
+        rows, lengths = _matrix(contents.field("vector"))
+        labels, norms = contents.field("label").dictionary_encode().indices.to_numpy(), np.linalg.norm(rows, axis=1)
+        comparable = (labels[left, None] == labels[right]) & (lengths[left, None] == lengths[right])
+        return comparable & (rows[left] @ rows[right].T / np.outer(norms[left], norms[right]) >= self.threshold)
+
+    def centre(self, contents: pa.StructArray) -> tuple[str, np.ndarray]:
+        """The mean of the unit vectors, with the label and the length of the first."""
+        rows, lengths = _matrix(contents.field("vector"))
+        mean = (rows / np.linalg.norm(rows, axis=1, keepdims=True)).mean(axis=0)
+        return contents.field("label")[0].as_py(), mean[: lengths[0]]
+
+    def in_clique(self, contents: pa.StructArray, centre: tuple[str, np.ndarray]) -> np.ndarray:
+        """Which vectors have the centre's label and length, and lie within half the threshold's angle of it."""
+        (label, mean), (rows, lengths) = centre, _matrix(contents.field("vector"))
+        comparable = (contents.field("label").to_numpy(zero_copy_only=False) == label) & (lengths == len(mean))
+        least = (np.sqrt((1 + self.threshold) / 2) + CLIQUE_MARGIN) * np.linalg.norm(mean)
+        return comparable & (rows[:, : len(mean)] @ mean[: rows.shape[1]] > least * np.linalg.norm(rows, axis=1))

@@ -19,7 +19,7 @@ from xxhash import xxh3_64_intdigest
 
 from sensefinder.llm.arrays import MULTIPLIER, bounds_of, lists, ranges, runs, scramble, sliced
 from sensefinder.llm.frames import readable
-from sensefinder.llm.linking import SKETCH_SCHEMA, link_classes
+from sensefinder.llm.linking import CLIQUE_MARGIN, SKETCH_SCHEMA, link_classes
 from sensefinder.operators.distribution import spread
 
 # A block of documents is full at so many n-grams, or at so many documents.
@@ -100,7 +100,7 @@ def _classes(documents: DataFrame, n: int, threshold: float, recall: float, max_
     banding = Banding.for_recall(threshold, recall, max_hashes)
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), _digest(), readable().alias("text"))
     sketches = spread(texts, "id").mapInArrow(partial(_sketch, n, banding), SKETCH_SCHEMA)
-    return link_classes(texts.withColumnRenamed("text", "content"), sketches, partial(_similar, n, threshold))
+    return link_classes(texts.withColumnRenamed("text", "content"), sketches, NgramJaccard(n, threshold))
 
 
 def word_ngrams(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -133,20 +133,48 @@ def _sketch(n: int, banding: Banding, batches: Iterator[pa.RecordBatch]) -> Iter
         )
 
 
-def _similar(n: int, threshold: float, texts: pa.Array, left: slice, right: slice) -> np.ndarray:
-    """Which pairs of two blocks reach the threshold, from the product of their matrices of shared n-grams."""
-    ngrams, counts = word_ngrams(texts, n)
-    codes = np.unique(ngrams, return_inverse=True)[1]
-    cells = np.sort(codes * len(texts) + np.repeat(np.arange(len(texts)), counts))
-    codes, holders = np.divmod(cells[runs(cells)[0]], len(texts))
-    sizes = np.bincount(holders, minlength=len(texts))
-
-    # An n-gram that only one text has adds to its size but to no intersection.
-    firsts, holder_counts = runs(codes)
-    firsts, holder_counts = firsts[holder_counts > 1], holder_counts[holder_counts > 1]
-    common = np.zeros((len(sizes[left]), len(sizes[right])))
-    for columns in np.array_split(np.arange(len(firsts)), max(math.ceil(len(firsts) / _COLUMNS_PER_PRODUCT), 1)):
-        has, lengths = np.zeros((len(texts), len(columns)), np.float32), holder_counts[columns]
-        has[holders[ranges(firsts[columns], lengths)], np.repeat(np.arange(len(columns)), lengths)] = 1
-        common += has[left] @ has[right].T
-    return common / (sizes[left, None] + sizes[right] - common) >= threshold
+@dataclass(frozen=True)
+class NgramJaccard:
+    """Links the texts whose full sets of ``n`` consecutive words have a Jaccard similarity of ``threshold`` or more."""
+
+    n: int
+    threshold: float
+
+    def linked(self, texts: pa.Array, left: slice, right: slice) -> np.ndarray:
+        """Which pairs of two blocks reach the threshold, from the product of their matrices of shared n-grams."""
+        _, codes, holders = self._sets(texts)
+        sizes = np.bincount(holders, minlength=len(texts))
+
+        # An n-gram that only one text has adds to its size but to no intersection.
+        firsts, holder_counts = runs(codes)
+        firsts, holder_counts = firsts[holder_counts > 1], holder_counts[holder_counts > 1]
+        common = np.zeros((len(sizes[left]), len(sizes[right])))
+        for columns in np.array_split(np.arange(len(firsts)), max(math.ceil(len(firsts) / _COLUMNS_PER_PRODUCT), 1)):
+            has, lengths = np.zeros((len(texts), len(columns)), np.float32), holder_counts[columns]
+            has[holders[ranges(firsts[columns], lengths)], np.repeat(np.arange(len(columns)), lengths)] = 1
+            common += has[left] @ has[right].T
+        return common / (sizes[left, None] + sizes[right] - common) >= self.threshold
+
+    def centre(self, texts: pa.Array) -> np.ndarray:
+        """The n-grams that more than half of the texts have."""
+        ngrams, codes, _ = self._sets(texts)
+        return ngrams[2 * np.bincount(codes) > len(texts)]
+
+    def in_clique(self, texts: pa.Array, centre: np.ndarray) -> np.ndarray:
+        """Which texts use up no more than half of the difference that the threshold allows.
+
+        Two texts share at least the centre less what each is missing, and their union is at most the centre
+        plus what each has extra.
+        """
+        ngrams, codes, holders = self._sets(texts)
+        central = np.isin(ngrams, centre, assume_unique=True)[codes]
+        missing = len(centre) - np.bincount(holders[central], minlength=len(texts))
+        extra = np.bincount(holders[~central], minlength=len(texts))
+        return missing + self.threshold * extra <= ((1 - self.threshold) / 2 - CLIQUE_MARGIN) * len(centre)
+
+    def _sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct n-grams, and in ascending order each pair of a place among them and a text that has it."""
+        occurrences, counts = word_ngrams(texts, self.n)
+        ngrams, codes = np.unique(occurrences, return_inverse=True)
+        cells = np.sort(codes * len(texts) + np.repeat(np.arange(len(texts)), counts))
+        return ngrams, *np.divmod(cells[runs(cells)[0]], len(texts))

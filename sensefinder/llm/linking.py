@@ -3,22 +3,26 @@
 Pairs are never rows here, because one group of near copies may hold much of the data:
 
 1. Exact copies become one *node*, which counts for all of them.
-2. A node that shares a bucket moves to the largest such bucket, its *home*, so that a group of near copies
-   ends up in one home or a few. Homes are cut into *blocks* of bounded size.
-3. Two blocks that have nodes in a common bucket make a *tile*, as does a block with itself. A pair of nodes
-   lies in at most one tile, however many buckets it shares.
-4. A task verifies a tile with one matrix product. It hands on a row per linked node: the number of its
+2. A node that shares a bucket moves to the largest such bucket, its *home*, and the homes of a large group
+   of near copies are merged. Homes are cut into *blocks* of bounded size.
+3. In a home of several blocks, every node is compared with one centre. Those that lie so close to it that
+   any two must be linked form a *clique*, with blocks of its own. Its links are counted without comparing.
+4. Two blocks that have nodes in a common bucket make a *tile*, as does a block with itself, unless both are
+   of one clique. A pair of nodes lies in at most one tile, however many buckets it shares.
+5. A task verifies a tile with one matrix product. It hands on a row per linked node: the number of its
    links, and one node of its group in the tile.
-5. Connected components of those rows are the classes.
+6. Connected components of those rows and of the cliques are the classes.
 
-Counting every link of a group of n different near copies takes n squared comparisons. They are spread
-over tiles of equal size; memory per task does not grow with the group.
+A clique costs work in proportion to its size. Each looser member of its group is still compared with all
+the others, in tiles of equal size; memory per task does not grow with the group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import pickle
+from collections.abc import Iterator
 from functools import partial
+from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -36,11 +40,29 @@ SKETCH_SCHEMA = "id bigint, digest binary, load double, buckets array<bigint>, p
 # A node is named by the smallest id among its copies and by their digest, so the smallest node leads its class.
 _NODE_TYPE = "struct<id: bigint, digest: binary>"
 
-# Given the contents of a tile's nodes and the rows of its two blocks, tells which pairs are linked.
-Verifier = Callable[[pa.Array, slice, slice], np.ndarray]
+_MEMBERS = "collect_list(struct(struct(id, digest) AS node, copies, content)) AS members"
 
+# A large home takes over another if it holds this share of the nodes in the other's bucket.
+_TAKEOVER_SHARE = 0.25
 
-def link_classes(items: DataFrame, sketches: DataFrame, verify: Verifier) -> DataFrame:
+# A node must clear the bound of a clique by this much, so that no rounding error can make a link.
+CLIQUE_MARGIN = 1e-9
+
+
+class Similarity(Protocol):
+    """What links the contents of two nodes."""
+
+    def linked(self, contents: pa.Array, left: slice, right: slice) -> np.ndarray:
+        """Which pairs of the two blocks at these rows are linked."""
+
+    def centre(self, contents: pa.Array) -> Any:
+        """The middle of a block. A poor choice costs time, but no link."""
+
+    def in_clique(self, contents: pa.Array, centre: Any) -> np.ndarray:
+        """Which contents lie so close to the centre that any two such are linked."""
+
+
+def link_classes(items: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """``id, digest, class_id, n_links, kept`` for each distinct item.
 
     ``items`` are ``id, digest, content`` rows, where equal digests mean equal content. ``sketches`` has a row
@@ -58,10 +80,13 @@ def link_classes(items: DataFrame, sketches: DataFrame, verify: Verifier) -> Dat
             .groupBy("digest")
             .agg(F.expr("min(id) AS id"), F.expr("count(*) AS copies"), *sketch)
         )
-        placed = _place(nodes)
-        found = _verify_tiles(items, placed, _tiles(placed), verify)
+        homed = _merge_homes(_homes(nodes))
+        cliques = _cliques(items, homed, similarity)
+        marked = homed.join(broadcast_if_small(cliques.select("node.digest", "clique")), "digest", "left")
+        placed = _in_blocks(marked.withColumn("home", F.xxhash64("home", "clique")))
+        found = _verify_tiles(items, placed, _tiles(placed), similarity)
         copied = nodes.selectExpr("struct(id, digest) AS node", "node AS root", "copies - 1 AS links")
-        linked = found.unionByName(copied.where("links > 0"))
+        linked = found.unionByName(_clique_links(cliques)).unionByName(copied.where("links > 0"))
         classes = _classes(linked).selectExpr("node.digest AS linkable", "leader", "n_links")
 
         everyone = sketches.select("id", "digest", F.when(linkable, F.col("digest")).alias("linkable")).distinct()
@@ -76,54 +101,122 @@ def link_classes(items: DataFrame, sketches: DataFrame, verify: Verifier) -> Dat
         )
 
 
-def _place(nodes: DataFrame) -> DataFrame:
-    """``id, digest, copies, block, shared`` of the nodes that share buckets; ``shared`` lists those."""
+def _homes(nodes: DataFrame) -> DataFrame:
+    """``id, digest, copies, load, home, home_size, shared`` of the nodes that share buckets; ``shared`` lists those."""
     own = ["id", "digest", "copies", "load"]
     postings = nodes.selectExpr(*own, "buckets", "posexplode(concat(buckets, probes)) AS (place, bucket)")
     postings = postings.selectExpr(*own, "bucket", "place < size(buckets) AS resident")
     sizes = postings.groupBy("bucket").agg(F.expr("count(*) AS size"), F.expr("max(resident) AS inhabited"))
     shared_buckets = materialize_as_table(sizes.where("size > 1 AND inhabited").drop("inhabited"))
-    homed = materialize_as_table(
+    return materialize_as_table(
         lookup(postings, shared_buckets, ["bucket"])
         .groupBy(*own)
         .agg(
             F.expr("max(struct(size, bucket)).bucket AS home"),
-            F.expr("collect_list(struct(bucket, resident)) AS shared"),
+            F.expr("max(size) AS home_size"),
+            F.expr("collect_list(struct(bucket, size, resident)) AS shared"),
         )
     )
+
+
+def _merge_homes(homed: DataFrame) -> DataFrame:
+    """Bring the members that happen to miss a large group's largest bucket into its home too."""
+    visits = homed.where("home_size * load > 1").selectExpr("home", "home_size", "inline(shared)")
+    moves = (
+        visits.groupBy("bucket", "size", "home", "home_size")
+        .count()
+        .where(f"bucket <> home AND count >= {_TAKEOVER_SHARE} * size")
+        .groupBy("bucket")
+        .agg(F.expr("max(struct(home_size, home)).home"))
+    )
+    moved = lookup(homed, materialize_as_table(moves.toDF("home", "larger")), ["home"], "left")
+    return moved.withColumn("home", F.coalesce("larger", "home")).drop("larger", "home_size")
+
+
+def _in_blocks(homed: DataFrame) -> DataFrame:
+    """Add each node's ``part`` of its home and the ``block`` that this is. ``parts`` is null for a single one."""
     parts = materialize_as_table(homed.groupBy("home").agg(F.expr("ceil(sum(load)) AS parts")).where("parts > 1"))
-    block = F.expr("xxhash64(home, pmod(xxhash64(digest), coalesce(parts, 1))) AS block")
-    return lookup(homed, parts, ["home"], "left").select("id", "digest", "copies", block, "shared")
+    part = F.expr("pmod(xxhash64(digest), coalesce(parts, 1))")
+    return lookup(homed, parts, ["home"], "left").withColumns({"part": part, "block": F.xxhash64("home", part)})
+
+
+def _with_contents(nodes: DataFrame, items: DataFrame, *columns: str) -> DataFrame:
+    """``id, digest, copies, content`` and further columns of the nodes. Few nodes shuffle no other content."""
+    wanted = broadcast_if_small(nodes.select("id", "digest", "copies", *columns))
+    return items.join(wanted, ["id", "digest"]).dropDuplicates(["digest"])
+
+
+def _cliques(items: DataFrame, homed: DataFrame, similarity: Similarity) -> DataFrame:
+    """``node, copies, clique`` of the nodes close to the centre of their home, which its first block gives."""
+    crowded = _in_blocks(homed).where("parts > 1")
+    contents = materialize_as_table(_with_contents(crowded, items, "home", "parts", "part"))
+    blocks = contents.groupBy("home", "part").agg(F.expr("max(parts) AS parts"), F.expr(_MEMBERS))
+    centres = (
+        blocks.where("part = 0")
+        .mapInArrow(partial(_find_centres, similarity), "home bigint, parts bigint, centre binary")
+        .selectExpr("home", "explode(sequence(0, parts - 1)) AS part", "centre")
+    )
+    centred = blocks.join(centres.hint("merge"), ["home", "part"])
+    schema = f"node {_NODE_TYPE}, copies bigint, clique bigint"
+    return materialize_as_table(centred.mapInArrow(partial(_find_cliques, similarity), schema))
+
+
+def _find_centres(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        centres = [pickle.dumps(similarity.centre(block.values.field("content"))) for block in batch["members"]]
+        yield batch.select(["home", "parts"]).append_column("centre", pa.array(centres, pa.binary()))
+
+
+def _find_cliques(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for home, block, centre in zip(batch["home"], batch["members"], batch["centre"]):
+            nodes, copies, contents = block.values.flatten()
+            inside = similarity.in_clique(contents, pickle.loads(centre.as_py()))
+            columns = {"node": nodes, "copies": copies, "clique": pa.repeat(home, len(nodes))}
+            yield pa.record_batch(columns).filter(inside)
+
+
+def _clique_links(cliques: DataFrame) -> DataFrame:
+    """``node, root, links``: within a clique, a node is linked to every copy of every other."""
+    totals = cliques.groupBy("clique").agg(F.expr("min(node) AS root"), F.expr("sum(copies) AS total"))
+    sized = lookup(cliques, materialize_as_table(totals), ["clique"])
+    return sized.selectExpr("node", "root", "total - copies AS links")
 
 
 def _tiles(placed: DataFrame) -> DataFrame:
-    """``tile, block``: the one or two blocks of each tile."""
-    touched = placed.selectExpr("block", "inline(shared)").groupBy("bucket", "block").agg(F.max("resident"))
-    hosts, guests = touched.toDF("bucket", "block", "resident"), touched.toDF("bucket", "other", "other_resident")
-    meetings = hosts.join(guests, "bucket").where("block <= other AND (resident OR other_resident)")
-    tiles = meetings.select("block", "other").distinct()
-    return tiles.selectExpr("struct(block, other) AS tile", "explode(array_distinct(array(block, other))) AS block")
-
-
-def _verify_tiles(items: DataFrame, placed: DataFrame, tiles: DataFrame, verify: Verifier) -> DataFrame:
-    """``node, root, links`` for each tile in which a node has links. Only placed nodes' contents are gathered."""
-    contents = items.join(broadcast_if_small(placed.drop("shared")), ["id", "digest"]).dropDuplicates(["digest"])
-    members = F.expr("collect_list(struct(struct(id, digest) AS node, copies, content)) AS members")
-    filled = contents.groupBy("block").agg(members).join(tiles, "block").groupBy("tile").agg(F.collect_list("members"))
+    """``tile, block``: the one or two blocks of each tile.
+
+    The largest clique of a bucket is left out of one side of the join, so its pairs of blocks never arise.
+    """
+    postings = placed.selectExpr("block", "clique", "inline(shared)")
+    largest = postings.where("clique IS NOT NULL").groupBy("bucket").agg(F.mode("clique").alias("clique"))
+    hosts = postings.groupBy("bucket", "block", "clique").agg(F.expr("max(resident) AS resident"))
+    others = hosts.join(broadcast_if_small(materialize_as_table(largest)), ["bucket", "clique"], "left_anti")
+    guests = others.selectExpr("bucket", "block AS other", "clique AS other_clique", "resident AS other_resident")
+    unsettled = "(resident OR other_resident) AND (clique = other_clique) IS NOT TRUE"
+    meetings = hosts.join(guests, "bucket").where(unsettled)
+    tiles = meetings.selectExpr("least(block, other) AS low", "greatest(block, other) AS high").distinct()
+    return tiles.selectExpr("struct(low, high) AS tile", "explode(array_distinct(array(low, high))) AS block")
+
+
+def _verify_tiles(items: DataFrame, placed: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """``node, root, links`` for each tile in which a node has links."""
+    blocks = _with_contents(placed, items, "block").groupBy("block").agg(F.expr(_MEMBERS))
+    filled = blocks.join(tiles, "block").groupBy("tile").agg(F.collect_list("members"))
     schema = f"node {_NODE_TYPE}, root {_NODE_TYPE}, links bigint"
-    return filled.drop("tile").mapInArrow(partial(_verify_batches, verify), schema)
+    return filled.drop("tile").mapInArrow(partial(_verify_batches, similarity), schema)
 
 
-def _verify_batches(verify: Verifier, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _verify_batches(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.concat_batches([_verify_tile(verify, blocks.values) for blocks in batch[0]])
+        yield pa.concat_batches([_verify_tile(similarity, blocks.values) for blocks in batch[0]])
 
 
-def _verify_tile(verify: Verifier, blocks: pa.ListArray) -> pa.RecordBatch:
+def _verify_tile(similarity: Similarity, blocks: pa.ListArray) -> pa.RecordBatch:
     tile = blocks.flatten()
     left, right = slice(0, len(blocks[0])), slice(-len(blocks[-1]), None)
     nodes, copies = tile.field("node"), tile.field("copies").to_numpy()
-    linked = verify(tile.field("content"), left, right) if len(tile) > 1 else np.zeros((1, 1), bool)
+    linked = similarity.linked(tile.field("content"), left, right) if len(tile) > 1 else np.zeros((1, 1), bool)
     if len(blocks) == 1:
         linked = np.triu(linked, 1)
     links = np.zeros(len(tile), np.int64)

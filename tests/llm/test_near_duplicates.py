@@ -4,11 +4,12 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sensefinder.llm import embedding_dedup, jaccard_join, queries
-from sensefinder.llm.embedding_dedup import E8_ROOTS, LatticeHashing, near_duplicate_vectors, nearest_e8
-from sensefinder.llm.jaccard_join import Banding
+from sensefinder.llm.embedding_dedup import E8_ROOTS, LabelledCosine, LatticeHashing, near_duplicate_vectors, nearest_e8
+from sensefinder.llm.jaccard_join import Banding, NgramJaccard
 from sensefinder.operators.distribution import BROADCAST_LIMIT_SETTING, SALT_SIZE_SETTING
 from tests.llm.samples import classes_of, documents, prose, with_clashing_columns
 
@@ -30,6 +31,15 @@ def turned(rng: np.random.Generator, units: np.ndarray, cosine: float) -> np.nda
     return cosine * units + math.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside, axis=-1, keepdims=True)
 
 
+def edited(rng: random.Random, words: list[str], edits: int) -> str:
+    """A near copy in which so many words are replaced, added or left out."""
+    words = list(words)
+    for _ in range(edits):
+        at, (removed, added) = rng.randrange(len(words)), rng.choice([(1, 1), (0, 1), (1, 0)])
+        words[at : at + removed] = prose(rng, added).split()
+    return " ".join(words)
+
+
 def test_bands_are_the_longest_that_reach_the_recall():
     banding = Banding.for_recall(0.8, 0.9999, 300)
     assert banding == Banding(bands=40, rows=7) and Banding(300 // 8, 8).recall(0.8) < 0.9999
@@ -57,6 +67,33 @@ def test_chains_and_crowds_of_texts_equal_brute_force_in_small_blocks(spark, con
     assert {row.doc_id: row[1:] for row in joined.collect()} == text_classes(keyed)
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.95])
+def test_any_two_texts_of_a_clique_are_linked(threshold):
+    rng, similarity = random.Random(3), NgramJaccard(5, threshold)
+    base = prose(rng, 400).split()
+    texts = pa.array([edited(rng, base, rng.randint(1, 30)) for _ in range(300)])
+    clique = texts.filter(similarity.in_clique(texts, similarity.centre(texts)))
+    assert 1 < len(clique) < len(texts) and similarity.linked(clique, slice(None), slice(None)).all()
+
+
+def test_cliques_with_looser_members_and_copies_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_BLOCK_DOCUMENTS", 16)
+    rng = random.Random(4)
+    stream = prose(rng, 220).split()
+    texts = [edited(rng, base, rng.randint(1, 5)) for base in (stream[:200], stream[14:214]) for _ in range(150)]
+    keyed = dict(enumerate(texts + rng.choices(texts, k=50)))
+    joined = jaccard_join.jaccard_join(documents(spark, keyed.items()))
+    assert {row.doc_id: row[1:] for row in joined.collect()} == text_classes(keyed)
+
+
+def test_a_crowd_of_close_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(NgramJaccard, "linked", None)
+    base = prose(random.Random(5), 300)
+    crowd = spark.range(3000).selectExpr("id AS doc_id", f"concat('{base} ', id) AS text")
+    summary = jaccard_join.jaccard_join(crowd).groupBy("class_id", "n_links", "kept").count()
+    assert sorted(map(tuple, summary.collect())) == [(0, 2999, False, 2999), (0, 2999, True, 1)]
+
+
 def test_each_kind_of_text_has_its_stated_result(spark):
     long = prose(random.Random(2), 150_000)
     cases = [
@@ -97,6 +134,18 @@ def test_pairs_at_the_threshold_nearly_always_meet(dimensions):
     assert ((one == other[:, :, :1]) | (other == one[:, :, :1])).any(axis=(1, 2)).mean() > 0.995
 
 
+def test_a_clique_of_vectors_ends_at_half_the_angle_and_at_other_labels_and_lengths():
+    similarity, half = LabelledCosine(0.93), math.acos(0.93) / 2
+    vectors = [[math.cos(share * half), math.sin(share * half)] for share in (0.999, -0.999, 1.001, -1.001)]
+    rows = [*(("a", vector) for vector in vectors), ("b", [1.0, 0.0]), ("a", [1.0, 0.0, 0.0]), ("a", [1.0])]
+    contents = pa.array({"label": label, "vector": vector} for label, vector in rows)
+    centre = similarity.centre(contents)
+    assert similarity.in_clique(contents, centre).tolist() == [True] * 2 + [False] * 5
+    assert not similarity.in_clique(contents[-1:], centre).any()
+    linked = similarity.linked(contents, slice(None), slice(None))
+    assert linked[0, 1] and not linked[2, 3]
+
+
 def test_chains_and_crowds_of_vectors_equal_brute_force_in_small_blocks(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "_BLOCK_VECTORS", 20)
     rng = np.random.default_rng(1)
@@ -104,6 +153,7 @@ def test_chains_and_crowds_of_vectors_equal_brute_force_in_small_blocks(spark, m
     for cosine in [0.95] * 20 + [0.929] + [0.931] * 5:
         units.append(turned(rng, units[-1], cosine))
     units += [turned(rng, units[0], 0.98) for _ in range(100)] + [units[1]] * 50
+    units += [turned(rng, units[2], cosine) for cosine in rng.uniform(0.95, 1, 150)]
     labels = [int(key > 200 and key % 5 == 0) for key in range(len(units))]
     rows = [(key, (unit * (key + 1)).tolist(), labels[key]) for key, unit in enumerate(units)]
     found = near_duplicate_vectors(embeddings(spark, rows)).collect()
