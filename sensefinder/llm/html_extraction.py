@@ -7,20 +7,23 @@ so they correct each other:
 2. Each page votes for the tag-and-class path of its best container, generalised in several ways. A path
    wins if most of the host's pages that have it vote for it, so each template of a host can have a winner.
 3. Every page is extracted again from its container on the best winning path.
+4. The *template* inside articles is left out: texts that stay the same in their slot while the main prose changes.
 
-The same tally finds the *template* inside articles: elements whose text stays the same while the article
-changes. Votes are plain counts, which tasks sum before the shuffle, so a host may have any number of pages.
+Votes are plain counts, which tasks sum before the shuffle, so a host may have any number of pages.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from heapq import nsmallest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
+from xxhash import xxh3_128_digest, xxh32_intdigest
 
 from sensefinder.llm.arrays import sliced
 from sensefinder.llm.frames import readable
@@ -33,6 +36,7 @@ _LAYOUT_SCHEMA = (
     " containers array<struct<paths: array<string>, score: double, fenced: boolean,"
     " depth: int, first: int, stop: int, title: int>>"
 )
+_FILLING_SCHEMA = "article binary, host string, slot string, content binary, sketch array<bigint>"
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
 
 # A path needs this share of its host's pages to become a rule, which also bounds the rules of a host.
@@ -40,15 +44,25 @@ _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
 _LEAST_SUPPORT = 0.02
 _LEAST_FENCED_SUPPORT = 0.4
 
-# An element is part of the template if it has at most one text for so many different articles.
+# A text is template if so many unrelated articles have it, in a slot that has at most one text for so many articles.
 _ARTICLES_PER_TEMPLATE_TEXT = 3
 
+# Prose is sketched by the smallest hashes of its word triples. Near copies share half of a sketch or more.
+_SKETCH_SIZE = 32
+_UNRELATED = "2 * size(array_intersect(sketch, taken)) < least(size(sketch), size(taken))"
+
 # A page votes for its best container. It is extracted from a winner, if possible one that has text of its own.
 _VOTES = "sort_array(transform(box.paths, path -> coalesce(try_element_at(votes, path), 0)), false)"
 _BEST = "array_max(transform(containers, box -> struct(box.score, -box.first, box))).box"
 _CHOSEN = f"""array_max(transform(
     filter(containers, box -> {_VOTES}[0] > 0 OR box.score > 0 AND NOT box.fenced),
     box -> struct({_VOTES}[0] * sign(box.score), {_VOTES}, box.score, -box.first, box))).box"""
+_PROSE = """filter(slice(blocks, chosen.first + 1, chosen.stop - chosen.first),
+    block -> block.fence <= chosen.depth AND block.slot_depth >= 0)"""
+
+# Equal articles of a host share a key. One whose prose lies in a single slot has no template and needs none.
+_ARTICLE_KEY = """IF(host IS NOT NULL AND array_min(prose.slot) <> array_max(prose.slot),
+    unhex(sha2(to_json(struct(host, chosen.depth, prose)), 256)), NULL)"""
 _IN_ARTICLE = """number = chosen.title OR number >= chosen.first AND number < chosen.stop
     AND block.fence <= chosen.depth
     AND NOT (block.slot_depth > chosen.depth AND coalesce(array_contains(template, block.slot), false))"""
@@ -61,12 +75,15 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     white space collapsed; ``path`` tells where it was found. A page with no winning path, or no host, is
     extracted from its own best container outside the furniture, the first among equals. A page that is null
     or has no such text gives the empty text. Every row comes back, even if it is repeated or has no id.
+    The slot with most of an article's prose is never taken for template, however many pages repeat it.
     """
     layouts = materialize_as_table(page_layouts(pages))
     ruled = lookup(layouts, materialize_as_table(host_rules(layouts)), ["host"], "left")
-    chosen = ruled.withColumn("chosen", F.expr(_CHOSEN))
+    chosen = ruled.withColumn("chosen", F.expr(_CHOSEN)).withColumn("prose", F.expr(_PROSE))
+    articles = chosen.withColumn("article", F.expr(_ARTICLE_KEY))
+    marked = lookup(articles.drop("prose"), materialize_as_table(_template_slots(articles)), ["article"], "left")
     text = F.expr(f"array_join(filter(blocks, (block, number) -> {_IN_ARTICLE}).text, '\\n') AS text")
-    extracted = chosen.select("page_id", "url", text, F.expr("chosen.paths[0] AS path"))
+    extracted = marked.select("page_id", "url", text, F.expr("chosen.paths[0] AS path"))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "path")
 
 
@@ -86,7 +103,7 @@ def page_layouts(pages: DataFrame) -> DataFrame:
 
 
 def host_rules(layouts: DataFrame) -> DataFrame:
-    """``host, votes, template``: a host's winning paths with their votes, and the paths of its template."""
+    """``host, votes``: a host's winning paths with their votes."""
     voters = layouts.where("host IS NOT NULL AND array_max(containers.score) > 0").withColumn("best", F.expr(_BEST))
     ballots = voters.selectExpr("host", "best", "explode(array_distinct(flatten(containers.paths))) AS path")
     tally = materialize_as_table(
@@ -98,25 +115,51 @@ def host_rules(layouts: DataFrame) -> DataFrame:
         )
     )
     sizes = tally.groupBy("host").agg(F.expr("sum(voters) AS voters"))
-    winners = tally.where("2 * pages > seen").selectExpr("host", "path", "pages", "fenced", "true AS wins")
-    proposed = lookup(winners.unionByName(_template_paths(voters), allowMissingColumns=True), sizes, ["host"])
+    proposed = lookup(tally.where("2 * pages > seen").select("host", "path", "pages", "fenced"), sizes, ["host"])
     rules = proposed.where(f"pages >= voters * IF(fenced, {_LEAST_FENCED_SUPPORT}, {_LEAST_SUPPORT})")
-    return rules.groupBy("host").agg(
-        F.expr("map_from_entries(collect_list(IF(wins, struct(path, pages), NULL))) AS votes"),
-        F.expr("collect_list(IF(wins, NULL, path)) AS template"),
-    )
+    return rules.groupBy("host").agg(F.expr("map_from_entries(collect_list(struct(path, pages))) AS votes"))
 
 
-def _template_paths(voters: DataFrame) -> DataFrame:
-    """The elements inside articles that have far fewer texts than there are different articles around them."""
-    articles = voters.selectExpr("host", "best.depth", "slice(blocks, best.first + 1, best.stop - best.first) AS own")
-    inner = articles.selectExpr("host", "depth", "xxhash64(own.text) AS article", "inline_outer(own)")
-    filled = (
-        inner.where("slot_depth > depth")
-        .groupBy("host", F.col("slot").alias("path"), "article")
-        .agg(F.expr("xxhash64(min(xxhash64(text)), max(xxhash64(text))) AS content"))
+def _template_slots(articles: DataFrame) -> DataFrame:
+    """``article, template``: the slots in which an article has a text of its host's template."""
+    fillings = materialize_as_table(_side_fillings(articles).distinct())
+    variety = fillings.groupBy("host", "slot").agg(
+        F.expr("count(*) AS articles"), F.expr("count(DISTINCT content) AS texts")
     )
-    by_content = filled.groupBy("host", "path", "content").count()
-    variety = by_content.groupBy("host", "path").agg(F.expr("sum(count) AS pages"), F.expr("count(*) AS texts"))
-    fixed = variety.where(f"texts * {_ARTICLES_PER_TEMPLATE_TEXT} <= pages")
-    return fixed.selectExpr("host", "path", "pages", "false AS wins")
+    fixed = variety.where(f"texts * {_ARTICLES_PER_TEMPLATE_TEXT} <= articles").select("host", "slot")
+    unrelated = lookup(fillings, materialize_as_table(fixed), ["host", "slot"])
+
+    # Each pass sets aside one of the articles around a text, with all its near copies.
+    for _ in range(_ARTICLES_PER_TEMPLATE_TEXT - 1):
+        taken = materialize_as_table(unrelated.groupBy("content").agg(F.min("sketch").alias("taken")))
+        unrelated = lookup(unrelated, taken, ["content"]).where(_UNRELATED).drop("taken")
+    repeated = lookup(fillings, materialize_as_table(unrelated.select("content").distinct()), ["content"])
+    return repeated.groupBy("article").agg(F.collect_list("slot").alias("template"))
+
+
+def _side_fillings(articles: DataFrame) -> DataFrame:
+    """A row for each slot beside an article's main prose: a hash of all its blocks, and the sketch of that prose."""
+    schema = StructType.fromDDL(_FILLING_SCHEMA)
+    arrow_schema = to_arrow_schema(schema)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [filling for row in batch.to_struct_array() for filling in _fillings(**row.as_py())]
+            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+
+    # A plain filter on the key would be pushed down, and choose the container anew for each mention of it.
+    own = F.array(F.struct("article", "host", "chosen.depth", "prose"))
+    return articles.select(F.inline(F.filter(own, lambda row: row["article"].isNotNull()))).mapInArrow(describe, schema)
+
+
+def _fillings(article: bytes, host: str, depth: int, prose: list[dict]) -> Iterator[dict]:
+    texts = defaultdict(list)
+    for block in prose:
+        texts[block["slot"]].append(block["text"])
+    main = max(texts, key=lambda slot: sum(map(len, texts[slot])))
+    words = " ".join(texts[main]).encode().split()
+    triples = (b" ".join(words[first : first + 3]) for first in range(max(len(words) - 2, 1)))
+    sketch = nsmallest(_SKETCH_SIZE, set(map(xxh32_intdigest, triples)))
+    for slot in sorted({block["slot"] for block in prose if block["slot_depth"] > depth} - {main}):
+        content = xxh3_128_digest("\n".join([host, slot, *texts[slot]]).encode())
+        yield {"article": article, "host": host, "slot": slot, "content": content, "sketch": sketch}

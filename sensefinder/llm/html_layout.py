@@ -235,6 +235,7 @@ def page_layout(html: str) -> tuple[list[dict], list[dict]]:
 
     A block has its ``text`` and ``fence``, the depth of the innermost furniture or list of links around it.
     Its ``slot`` is the path of the element, at ``slot_depth``, that a site's template would have made for it.
+    A heading fills no slot, and has a ``slot_depth`` of -1.
     A container has its ``paths``, ``score`` and ``depth``, whether it is ``fenced`` in furniture, the range
     ``first, stop`` of its blocks, and the number of its ``title`` block if that lies just before them.
     """
@@ -257,7 +258,7 @@ def _describe_block(text: str, element: _Element) -> dict:
         "text": text,
         "fence": max(element.heading_fence if is_heading else element.fence, link_fence),
         "slot": ">".join([*(step[0] for step in box.path[:-1]), ".".join(box.path[-1])]),
-        "slot_depth": 0 if is_heading else box.depth,
+        "slot_depth": -1 if is_heading else box.depth,
     }
 
 

@@ -88,6 +88,32 @@ def test_the_consensus_holds_for_tiny_empty_and_missing_articles(spark):
     assert extracted(spark, [(key, "//example.org", page) for key, page in enumerate(pages)]) == [*enumerate(expected)]
 
 
+def slotted(title: str, **slots: list[str]) -> str:
+    boxes = (f"<div class='{name}'><p>{'<p>'.join(texts)}</div>" for name, texts in slots.items())
+    return f"<article><h1>{title}</h1>{''.join(boxes)}</article>"
+
+
+def test_a_host_of_near_copies_keeps_every_body(spark):
+    rng = random.Random(4)
+    shared = [prose(rng, 30) for _ in range(20)]
+    hosts = {"same": [shared] * 5 + [[prose(rng, 60)]], "edited": [[*shared, prose(rng, 30)] for _ in range(9)]}
+    pages = [(host, prose(rng, 4), body) for host, bodies in hosts.items() for body in bodies]
+    rows = [(key, f"//{host}.example.org", slotted(title, body=body)) for key, (host, title, body) in enumerate(pages)]
+    expected = {key: "\n".join([title, *body]) for key, (_, title, body) in enumerate(pages)}
+    assert dict(extracted(spark, rows)) == expected
+
+
+def test_only_a_text_that_unrelated_articles_repeat_is_template(spark):
+    rng, rows, expected = random.Random(5), [], {}
+    lead, story, offer = prose(rng, 15), prose(rng, 80).split(), "Our weekly letter is free."
+    pages = [(lead, " ".join([*story[:place], "edited", *story[place + 1 :]]), offer) for place in range(40)]
+    pages += [(prose(rng, 15), prose(rng, 80), note) for note in (offer, offer, "A note on this story alone.")]
+    for key, (lead, body, note) in enumerate(pages):
+        rows.append((key, "//example.org", slotted(f"Title {key}", lead=[lead], body=[body], note=[note])))
+        expected[key] = "\n".join(text for text in (f"Title {key}", lead, body, note) if text != offer)
+    assert dict(extracted(spark, rows)) == expected
+
+
 def test_a_page_without_fellows_trusts_its_own_scores(spark):
     markup, article = page(random.Random(2), TEMPLATES["opaque"], 0, comment_words=2000)
     ((_, text),) = extracted(spark, [(1, "https://example.org/", markup)])
