@@ -3,6 +3,10 @@
 A *span* is a run of consecutive sentences, and one starts at every sentence. Spans meet by their 128-bit
 hash. Each slice of the input settles its own repeats first and sends on one place per span, so a passage
 that most documents have does not gather in one task.
+
+A passage that starts and ends inside sentences may hold no whole span, so a window of words starts at every word
+too. Windows meet as whole segments (:mod:`sensefinder.llm.word_windows`), and one by one only where different
+segments share an anchor. That finds every repeated window without shuffling a hash for each word.
 """
 
 from __future__ import annotations
@@ -21,6 +25,9 @@ from xxhash import xxh3_128_digest
 from sensefinder.llm.arrays import bounds_of, runs, sliced
 from sensefinder.llm.frames import phases
 from sensefinder.llm.spans import RANGE_SCHEMA, cut_spans, identified_bytes, merge_ranges
+from sensefinder.llm.word_windows import WordWindows
+from sensefinder.operators.distribution import broadcast_if_few, broadcast_if_small
+from sensefinder.sources.workspace import materialize_as_table
 
 # A sentence ends at a line break, at a full-width stop, or at a stop (with closing marks) before white space.
 _SENTENCE_END = re.compile(r"""(?:[.!?]["')\]]*\s|\n|。|！|？)\s*""".encode())
@@ -28,6 +35,11 @@ _SENTENCE_END = re.compile(r"""(?:[.!?]["')\]]*\s|\n|。|！|？)\s*""".encode()
 _SLICE_BYTES = 2**23
 _SLICE_ROWS = 2**14
 
+# Hashing every window takes about this many times the memory of hashing segments.
+_WINDOWS_PER_SEGMENT = 8
+
+_HASHED_SCHEMA = f"{RANGE_SCHEMA}, high bigint, low bigint, settled boolean, anchor bigint"
+
 
 @dataclass(frozen=True)
 class SpanRule:
@@ -35,15 +47,17 @@ class SpanRule:
 
     It grows until it has ``least_bytes``, because a few very short sentences recur by chance. It may
     stop early at ``enough_bytes``, so that a passage of one or two long sentences is found as well.
+    A run of so many ``words`` is a span too, wherever in its sentences it starts and ends.
     """
 
     sentences: int = 3
     least_bytes: int = 50
     enough_bytes: int = 160
+    words: int = 50
 
     def __post_init__(self) -> None:
-        if min(self.sentences, self.least_bytes, self.enough_bytes) < 1:
-            raise ValueError("a span needs at least one sentence and one byte")
+        if min(self.sentences, self.least_bytes, self.enough_bytes, self.words) < 1:
+            raise ValueError("a span needs at least one sentence, one word and one byte")
 
     def spans(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The shortest spans that start, and that end, at each of sentences of these sizes, as ``[first, stop)``."""
@@ -57,21 +71,21 @@ class SpanRule:
 
 
 def remove_repeated_sentences(documents: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """Remove each sentence covered by a span that occurs earlier, under a smaller ``doc_id`` or in the same text.
+    """Remove all that is covered by a span that occurs earlier, under a smaller ``doc_id`` or in the same text.
 
-    Spans are judged on the input and compared exactly but for ASCII white space. A sentence goes with the
+    Spans are judged on the input and compared exactly but for ASCII white space. A span goes with the
     white space behind it. Every row comes back, with the columns that :func:`~sensefinder.llm.spans.cut_spans`
     describes, which replace any of those names. A null text counts as empty. Repeated rows are one document
     and get the same result, different texts under one id are ordered by their hash, and a row without an id
     neither loses sentences nor takes any.
     """
-    hashed = identified_bytes(documents).mapInArrow(
-        partial(_hash_spans, rule), f"{RANGE_SCHEMA}, high bigint, low bigint, settled boolean"
-    )
-    places = Window.partitionBy("settled", "high", "low").orderBy("doc_id", "variant", "start")
-    repeats = hashed.withColumn("rank", F.rank().over(places)).where("settled OR rank > 1")
+    texts = identified_bytes(documents)
     with phases(documents.sparkSession) as keep:
-        return cut_spans(documents, keep(merge_ranges(repeats)))
+        spans = materialize_as_table(_judged(texts.mapInArrow(partial(_hash_spans, rule), _HASHED_SCHEMA)))
+        doubtful = materialize_as_table(merge_ranges(_sharing_an_anchor(spans.where("NOT repeated"))))
+        reread = texts.join(broadcast_if_small(doubtful), ["doc_id", "variant"])
+        windows = _judged(reread.mapInArrow(partial(_hash_windows, rule), _HASHED_SCHEMA))
+        return cut_spans(documents, keep(merge_ranges(spans.union(windows).where("repeated"))))
 
 
 def sentence_edges(text: bytes) -> list[int]:
@@ -81,8 +95,21 @@ def sentence_edges(text: bytes) -> list[int]:
     return edges if edges[-1] == len(text) else [*edges, len(text)]
 
 
+def _judged(hashed: DataFrame) -> DataFrame:
+    """The ranges that are ``repeated``, and the first place of each segment with its ``anchor``."""
+    places = Window.partitionBy("high", "low", "settled").orderBy("doc_id", "variant", "start")
+    judged = hashed.withColumn("repeated", F.col("settled") | (F.rank().over(places) > 1))
+    return judged.where("repeated OR anchor IS NOT NULL").drop("high", "low", "settled")
+
+
+def _sharing_an_anchor(segments: DataFrame) -> DataFrame:
+    """Of segments that all differ, those that may have a window in common with another."""
+    shared = materialize_as_table(segments.groupBy("anchor").count().where("count > 1").select("anchor"))
+    return segments.join(broadcast_if_few(shared, shared.count()), "anchor")
+
+
 def _hash_spans(rule: SpanRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every span with its hash. One that the slice has earlier is ``settled``, and keyed by its place instead."""
+    """Every span of sentences and every segment of words, with its hash."""
     for batch in sliced(batches, _SLICE_BYTES, _SLICE_ROWS):
         sentences, starts, ends, counts = [], [], [], []
         for text in batch["text"].to_pylist():
@@ -96,14 +123,41 @@ def _hash_spans(rule: SpanRule, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         inside = holders[firsts] == holders[stops - 1]
         firsts, stops = firsts[inside], stops[inside]
         spans = (b"\n".join(sentences[first:stop]) for first, stop in zip(firsts.tolist(), stops.tolist()))
-        high, low = np.frombuffer(b"".join(map(xxh3_128_digest, spans)), np.int64).reshape(-1, 2).T
-
-        ids, variants = (batch[name].to_numpy()[holders[firsts]] for name in ("doc_id", "variant"))
         start, end = np.array(starts, np.int32)[firsts], np.array(ends, np.int32)[stops - 1]
-        order = np.lexsort((start, variants, ids, low, high))
-        span_firsts, _ = runs(high[order], low[order])
-        place_firsts, copies = runs(high[order], low[order], ids[order], variants[order], start[order])
-        settled = np.empty(len(order), bool)
-        settled[order] = np.repeat(~np.isin(place_firsts, span_firsts), copies)
-        keys = {"high": np.where(settled, ids, high), "low": np.where(settled, start, low), "settled": settled}
-        yield pa.record_batch({"doc_id": ids, "variant": variants, "start": start, "end": end, **keys})
+        yield _settle(batch, holders[firsts], start, end, b"".join(map(xxh3_128_digest, spans)))
+
+        windows = WordWindows(batch["text"], rule.words)
+        firsts, stops, anchors = windows.segments()
+        yield _settle(batch, *windows.describe(firsts, stops), anchors)
+
+
+def _hash_windows(rule: SpanRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every window of words within the ``spans`` of its text, with its hash."""
+    for batch in sliced(batches, _SLICE_BYTES // _WINDOWS_PER_SEGMENT, _SLICE_ROWS):
+        windows, spans = WordWindows(batch["text"], rule.words), batch["spans"]
+        holders = np.repeat(np.arange(len(batch)), spans.value_lengths().to_numpy())
+        starts, ends = (edges.to_numpy() for edges in spans.flatten().flatten())
+        yield _settle(batch, *windows.describe(*windows.within(holders, starts, ends)))
+
+
+def _settle(
+    batch: pa.RecordBatch,
+    holders: np.ndarray,
+    start: np.ndarray,
+    end: np.ndarray,
+    digests: bytes,
+    anchors: np.ndarray | None = None,
+) -> pa.RecordBatch:
+    """A row per hashed range. One that the slice has earlier is ``settled``, and keyed by its place instead."""
+    high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+    ids, variants = (batch[name].to_numpy()[holders] for name in ("doc_id", "variant"))
+    _, kinds, sizes = np.unique(high, return_inverse=True, return_counts=True)
+    shared = np.flatnonzero(sizes[kinds] > 1)
+    order = shared[np.lexsort([column[shared] for column in (start, variants, ids, low, high)])]
+    span_firsts, _ = runs(high[order], low[order])
+    place_firsts, copies = runs(high[order], low[order], ids[order], variants[order], start[order])
+    settled = np.zeros(len(high), bool)
+    settled[order] = np.repeat(~np.isin(place_firsts, span_firsts), copies)
+    place = {"doc_id": ids, "variant": variants, "start": start.astype(np.int32), "end": end.astype(np.int32)}
+    keys = {"high": np.where(settled, ids, high), "low": np.where(settled, start, low), "settled": settled}
+    return pa.record_batch({**place, **keys, "anchor": pa.nulls(len(ids), pa.int64()) if anchors is None else anchors})

@@ -69,6 +69,38 @@ def test_spans_of_three_equal_brute_force(spark, monkeypatch, slice_bytes):
     assert remaining(spark, rows, SpanRule(3, 1, 10**6)) == sorted(expected, key=repr)
 
 
+def test_passages_that_start_and_end_inside_sentences_go_whole(spark):
+    rng, rows, expected = random.Random(3), [], {}
+    for length in range(49, 81):
+        source = " ".join(f"{prose(rng, rng.randint(15, 45))}." for _ in range(8))
+        first = rng.randint(1, 14)
+        passage = " ".join(source.split()[first : first + length])
+        if length < 50:
+            source, passage = source.replace(".", ""), passage.replace(".", "")
+        rows += [(length, source), (100 + length, f"Before {passage} after.")]
+        expected |= {length: source, 100 + length: "Before after." if length >= 50 else rows[-1][1]}
+    assert dict(remaining(spark, rows)) == expected
+
+
+@pytest.mark.parametrize(("slice_bytes", "size"), [(300, 7), (2**20, 50)])
+def test_windows_of_words_equal_brute_force(spark, monkeypatch, slice_bytes, size):
+    monkeypatch.setattr(sentence_dedup, "_SLICE_BYTES", slice_bytes)
+    rng, seen, rows, expected = random.Random(4), set(), [], {}
+    stock = [*prose(rng, 100 * size).split(), *["la"] * 3 * size, *rng.choices(["a", "b"], k=20 * size)]
+    for key in range(100):
+        firsts = rng.choices(range(len(stock)), k=rng.randint(0, 4))
+        words = [word for first in firsts for word in stock[first : first + rng.randint(1, 3 * size)]]
+        spaced, removed = [word + rng.choice([" ", "  ", "\t"]) for word in words], set()
+        for first in range(len(words) - size + 1):
+            window = tuple(words[first : first + size])
+            removed.update(range(first, first + size) if window in seen else ())
+            seen.add(window)
+        rows.append((key, "".join(spaced)))
+        expected[key] = "".join(word for place, word in enumerate(spaced) if place not in removed)
+    rng.shuffle(rows)
+    assert dict(remaining(spark, rows, SpanRule(3, 1, 10**6, size))) == expected
+
+
 @pytest.mark.parametrize("rows", [[], [(1, " ")]])
 def test_tables_without_any_sentence(spark, rows):
     assert remaining(spark, rows) == rows
