@@ -55,8 +55,7 @@ class CharNgrams:
 
     def count(self, texts: pa.Array) -> SparseCounts:
         """How often each feature occurs in each text of a slice."""
-        padded = [" " + text.lower() for text in texts.to_pylist()]
-        bounds, flat = np.cumsum([0, *map(len, padded)]), "".join(padded)
+        flat, bounds = _end_to_end(texts)
         keys, counts = self._count_step(flat, bounds, 0)
         for start in range(_STEP, len(flat), _STEP):
             more_keys, more_counts = self._count_step(flat, bounds, start)
@@ -65,24 +64,47 @@ class CharNgrams:
         keys = keys.astype(np.int64)
         return SparseCounts(keys >> self.bits, keys & (self.size - 1), counts)
 
+    def find(self, texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The row, the place in its text and the feature of every occurrence of these features in a slice."""
+        flat, bounds = _end_to_end(texts)
+        wanted, found = np.zeros(self.size, bool), []
+        wanted[features] = True
+        for start in range(0, len(flat), _STEP):
+            for hashed, in_word in self._hash_step(flat, start):
+                hits = np.flatnonzero(wanted.take(hashed * in_word) & in_word)
+                found.append([start + hits, hashed[hits]])
+        places, met = np.concatenate(found, axis=1)
+        rows = np.searchsorted(bounds, places, "right") - 1
+        return rows, places - bounds[rows], met
+
     def _count_step(self, flat: str, bounds: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:
+        row_keys = np.arange(len(bounds) - 1, dtype=np.uint32) << self.bits
+        rows = np.repeat(row_keys, np.diff(bounds.clip(start, start + _STEP)))
+        found = [(rows | hashed).compress(in_word) for hashed, in_word in self._hash_step(flat, start)]
+        keys = np.sort(np.concatenate(found))
+        firsts, counts = runs(keys)
+        return keys[firsts], counts
+
+    def _hash_step(self, flat: str, start: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each order, the feature that starts at each character of a step, and whether it lies in a word."""
         size, longest = min(_STEP, len(flat) - start), max(self.orders)
         letters = _letters(flat[start : start + size + longest].ljust(size + longest))
         is_letter = letters != 0
-        row_keys = np.arange(len(bounds) - 1, dtype=np.uint32) << self.bits
-        rows = np.repeat(row_keys, np.diff(bounds.clip(start, start + size)))
-        hashes, in_word, found = np.ones(size, np.uint32), is_letter[:size], []
+        hashes, in_word = np.ones(size, np.uint32), is_letter[:size]
         for order in range(1, longest + 1):
             hashes = (hashes + letters[order - 1 :][:size]) * _MULTIPLIER
             if order == 2:
                 in_word = in_word | is_letter[1:][:size]
             elif order > 2:
-                in_word &= is_letter[order - 2 :][:size]
+                in_word = in_word & is_letter[order - 2 :][:size]
             if order in self.orders:
-                found.append((rows | (hashes >> (32 - self.bits))).compress(in_word))
-        keys = np.sort(np.concatenate(found))
-        firsts, counts = runs(keys)
-        return keys[firsts], counts
+                yield hashes >> (32 - self.bits), in_word
+
+
+def _end_to_end(texts: pa.Array) -> tuple[str, np.ndarray]:
+    """The lower-cased texts, each behind a blank, and the offsets that bound them."""
+    padded = [" " + text.lower() for text in texts.to_pylist()]
+    return "".join(padded), np.cumsum([0, *map(len, padded)])
 
 
 def _letters(text: str) -> np.ndarray:

@@ -2,7 +2,10 @@
 
 The scaling follows Wang and Manning (2012). The ratios come from all labelled rows, and the regression is
 fitted on all of them by Spark's own distributed solver. Only n-grams that are significantly commoner in
-toxic texts are features, so that no amount of harmless text around an insult can outweigh it.
+toxic texts are features.
+
+The values of a long text are shrunk, which alone would let harmless text dilute an insult. So a text gets the
+highest score among its whole and the overlapping windows that cover it, whose values are not shrunk.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from sensefinder.llm.arrays import cuts, lists, sliced
+from sensefinder.llm.arrays import cuts, lists, runs, sliced
 from sensefinder.llm.char_ngrams import CharNgrams, class_totals
 from sensefinder.llm.frames import labelled_texts, phases, readable
 from sensefinder.sources.workspace import materialize_as_table
@@ -35,6 +38,9 @@ _PRIOR_TEXTS = 2
 # Long texts meet features by chance, so values shrink with the fourth root of a size beyond this many n-grams.
 _TYPICAL_NGRAMS = 2000
 
+# A window of this many characters has about that many n-grams. Each overlaps the next by half.
+_WINDOW = 600
+
 
 @dataclass(frozen=True)
 class ScaledNgrams:
@@ -62,11 +68,25 @@ class ToxicityModel:
     intercept: float
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """The probability of label 1 for each text of a slice."""
+        """The probability of label 1 for each text of a slice: that of the whole or of its most toxic window."""
         rows, columns, values = self.scaled(texts)
-        margins = self.intercept + np.bincount(rows, values * self.weights[columns], len(texts))
+        whole = np.bincount(rows, values * self.weights[columns], len(texts))
+        margins = self.intercept + np.maximum(whole, self._strongest_windows(texts))
         return (1 + np.tanh(margins / 2)) / 2
 
+    def _strongest_windows(self, texts: pa.Array) -> np.ndarray:
+        """For each text, the highest weighted sum of a window that has features, or else minus infinity."""
+        features, strongest = self.scaled.features, np.full(len(texts), -np.inf)
+        rows, places, met = self.scaled.ngrams.find(texts, features)
+        columns, per_text = np.searchsorted(features, met), places.max(initial=0) // _WINDOW + 2
+        for shift in (0, _WINDOW // 2):
+            cells = np.sort((rows * per_text + (places + shift) // _WINDOW) * len(features) + columns)
+            windows, own = np.divmod(cells[runs(cells)[0]], len(features))
+            firsts, _ = runs(windows)
+            sums = np.add.reduceat(self.scaled.ratios[own] * self.weights[own], firsts)
+            np.maximum.at(strongest, windows[firsts] // per_text, sums)
+        return strongest
+
 
 def fit_toxicity(
     documents: DataFrame,
@@ -95,7 +115,7 @@ def fit_toxicity(
 
 
 def toxicity_score(model: ToxicityModel, text: Column | str = "text") -> Column:
-    """The probability that a whole text is toxic. A null text scores as the empty one does."""
+    """The probability that a text is toxic, as a whole or in any part. A null text scores as the empty one does."""
 
     @F.arrow_udf("double")
     def probability(texts: pa.Array) -> pa.Array:

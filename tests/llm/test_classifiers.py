@@ -86,6 +86,19 @@ def test_a_toxic_word_counts_at_the_very_end_of_a_text(spark):
     assert scores[0] == scores[1] and [score >= 0.3 for score in scores] == [False, False, False, True, True]
 
 
+def test_harmless_text_does_not_dilute_an_insult(spark):
+    # "fwyzzq" is an insult made up for this test.
+    rng = random.Random(3)
+    rows = documents(spark, [(key, f"{prose(rng, 20)} {'fwyzzq' * (key % 3 == 0)}") for key in range(90)])
+    model = fit_toxicity(rows, labels(spark, [(key, int(key % 3 == 0)) for key in range(90)]))
+    harmless = " ".join("".join(rng.choices("abcdeghiklmnoprstu", k=7)) for _ in range(70_000))
+    places = [0, 296, 596, char_ngrams._STEP - 4, len(harmless)]
+    texts = [harmless, "fwyzzq", *(f"{harmless[:place]} fwyzzq {harmless[place:]}" for place in places)]
+    scored = documents(spark, enumerate(texts)).select(toxicity_score(model))
+    clean, alone, *surrounded = (row[0] for row in scored.collect())
+    assert clean < 0.3 < alone and min(surrounded) >= alone - 1e-9
+
+
 def test_quality_weights_solve_the_normal_equations_of_all_rows(spark):
     # The shouting and stuttering texts are junk made up for this test.
     rng = random.Random(2)
