@@ -114,8 +114,8 @@ def fit_quality(
     """Learn from every ``doc_id, text`` row that has a ``doc_id, label`` row; label 1 is good text.
 
     ``size`` is the number of Fourier features, and ``bandwidth`` the kernel's width in standard deviations.
-    Null ids and labels teach nothing, and labels that disagree count by majority. A model without any
-    label scores every text 0.5.
+    Null ids and labels teach nothing, labels that disagree count by majority, and a repeated document counts
+    each time. Further columns are ignored. A model without any label, as from empty tables, scores every text 0.5.
     """
     with phases(documents.sparkSession):
         examples = materialize_as_table(
@@ -123,7 +123,7 @@ def fit_quality(
         )
         features = FourierFeatures.draw(*_moments(examples), size, bandwidth, seed)
         gram, target = _normal_equations(examples, features)
-        inverse = np.linalg.inv(gram + ridge * np.eye(len(gram)))
+        inverse = _ridge_inverse(gram, ridge)
         weights = inverse @ target
         return QualityModel(features, weights, *isotonic_curve(_left_out_bins(examples, features, weights, inverse)))
 
@@ -178,6 +178,16 @@ def _normal_equations(examples: DataFrame, features: FourierFeatures) -> tuple[n
     return (upper + np.triu(upper, 1).T)[:-1, :-1], upper[:-1, -1]
 
 
+def _ridge_inverse(gram: np.ndarray, ridge: float) -> np.ndarray:
+    """The inverse of ``gram`` with ``ridge`` added to its diagonal.
+
+    It is taken from the eigenvectors, because the threaded LU factorisation of OpenBLAS can block for ever
+    in a process that has forked, as every one that starts Spark has.
+    """
+    values, vectors = np.linalg.eigh(gram)
+    return (vectors / (values.clip(0) + ridge)) @ vectors.T
+
+
 def _left_out_bins(
     examples: DataFrame, features: FourierFeatures, weights: np.ndarray, inverse: np.ndarray
 ) -> list[tuple[float, int, int]]:
