@@ -4,12 +4,15 @@
 ``html_extraction``  the article of a web page, by the paths that its host agrees on
 ``language``         the language of a text
 ``quality``          how likely a text is worth training on
+``quality_rules``    texts whose statistics are outliers among their peers
+``filter_audit``     how filters overlap, in every order of applying them
 ``toxicity``         how likely a text is toxic
 ``jaccard_join``     classes of near-duplicate texts
 ``embedding_dedup``  classes of near-duplicate vectors
 ``suffix_dedup``     removal of byte strings that an earlier document has
 ``sentence_dedup``   removal of runs of sentences that came before
 ``decontamination``  overlaps with benchmark items, even with words replaced
+``collocations``     the phrases whose words hold together best
 ``packing``          sequences of token ids in which neighbours are alike
 ==================== ===============================================================
 

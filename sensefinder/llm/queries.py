@@ -1,6 +1,6 @@
 """Each operator applied to a whole table. A job takes a session and a folder of ``<table>.parquet``.
 
-The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic), ``benchmark``
+The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic), ``benchmark``
 (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding, label).
 """
 
@@ -12,18 +12,22 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensefinder.llm.collocations import mine_collocations
 from sensefinder.llm.decontamination import mark_contamination
 from sensefinder.llm.embedding_dedup import near_duplicate_vectors
+from sensefinder.llm.filter_audit import audit_filters, text_faults
 from sensefinder.llm.html_extraction import extract_main_text
 from sensefinder.llm.jaccard_join import jaccard_join
 from sensefinder.llm.language import fit_languages, identify_languages
 from sensefinder.llm.packing import pack_documents
 from sensefinder.llm.quality import fit_quality, quality_score
+from sensefinder.llm.quality_rules import apply_quality_rules
 from sensefinder.llm.sentence_dedup import remove_repeated_sentences
 from sensefinder.llm.suffix_dedup import remove_repeated_strings
 from sensefinder.llm.tokenization import BatchTokenizer
 from sensefinder.llm.toxicity import fit_toxicity, toxicity_score
-from sensefinder.operators.distribution import spread
+from sensefinder.operators.distribution import lookup, spread
+from sensefinder.sources.workspace import materialize_as_table
 
 # A classifier predicts label 1 from this score on.
 DECISION_THRESHOLD = 0.3
@@ -31,6 +35,9 @@ DECISION_THRESHOLD = 0.3
 VOCABULARY_FILE = "byte_bpe_50k.json"
 SEPARATOR_ID = 1
 
+# The letter by which an order of filters names each fault of a text.
+AUDITED_FAULTS = {"A": "short", "B": "repetitive", "C": "shouting", "D": "symbols", "E": "copy"}
+
 
 @dataclass(frozen=True)
 class Holdout:
@@ -143,3 +150,27 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's component and number of links, at a cosine of 0.93 within its label."""
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what each of five filters removes in each of their 120 orders, good and toxic texts apart.
+
+    A document with several rows of labels is good, or toxic, if any of them says so.
+    """
+    verdicts = [F.expr("any(quality = 1) AS good"), F.expr("any(toxic = 1) AS toxic")]
+    labels = materialize_as_table(read_table(spark, data_dir, "labels").groupBy("doc_id").agg(*verdicts))
+    judged = lookup(text_faults(read_table(spark, data_dir, "documents"), "lang"), labels, ["doc_id"], "left")
+    filters = {letter: F.col("faults")[fault] for letter, fault in AUDITED_FAULTS.items()}
+    return audit_filters(judged, filters, F.col("lang"), {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's statistics, and whether it passes the base rules and is no outlier among its peers."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    verdicts = apply_quality_rules(read_table(spark, data_dir, "documents"))
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))

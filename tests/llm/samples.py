@@ -3,7 +3,10 @@
 import random
 from collections.abc import Callable
 from itertools import combinations, product
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +32,22 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.select("*", *(F.lit("extra").alias(name) for name in CLASHING if name not in rows.columns))
 
 
+def write_awkward_corpus(folder: Path) -> str:
+    """Tables ``documents`` and ``labels`` with nulls, odd spacing, repeated rows and a crowd of copies."""
+    rng = random.Random(7)
+    pieces = [*WORDS[:6], "Bal", "BAL", "É", "é", "a#b", "<p>", "\U0001f33f", "\u00a0", "\x1c", "\x00"]
+    gaps = [*" " * 20, "  ", "\t", "\n", "\n", "\r\n", "\x0b", "\x0c", ". ", ",", "!?", "\n \n"]
+    texts = ["".join(rng.choice(pieces) + rng.choice(gaps) for _ in range(rng.randint(1, 150))) for _ in range(100)]
+    texts += [None, "", " \n\n", "one", "a b\na b\n a b\na b\r\n", "x x x x", *[prose(rng, 120)] * 50]
+    rows = [(key, text, rng.choice(["en", "en", "", "und", None]), rng.choice("ab")) for key, text in enumerate(texts)]
+    rows += [*rows[:3], (None, texts[0], "en", None), (None, prose(rng, 60), "rare", None)]
+    labels = [(rng.choice([None, *range(150)]), *rng.choices([0, 1, None], k=2)) for _ in range(150)]
+    tables = {"documents": (rows, "doc_id text lang source"), "labels": (labels, "doc_id quality toxic")}
+    for name, (content, columns) in tables.items():
+        pq.write_table(pa.table(list(map(list, zip(*content))), columns.split()), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def classes_of(keys, linked: Callable[[int, int], bool]) -> dict[int, tuple[int, int, bool]]:
     """Each key's class, number of links and whether it is kept, from trying every pair."""
     groups, links = {key: {key} for key in keys}, dict.fromkeys(keys, 0)
