@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from sensefinder.sources import files
+from sensefinder.sources.csv_splits import split_records
 from sensefinder.sources.store import VersionedFolder
 
 DIALECT = {"header": True, "escape": '"'}
@@ -33,7 +34,12 @@ TEXT_COLUMNS = ("word", "definition")
 
 # Headings of the result columns in an export.
 RESULT_HEADINGS = {"rank": "Rank", "word": "Word", "similarity": "Similarity", "definition": "Definition"}
-RESULT_SCHEMA = "query_id bigint, rank int, word string, similarity double, definition string"
+HIT_SCHEMA = "rank int, word string, similarity double, definition string"
+RESULT_SCHEMA = f"query_id bigint, {HIT_SCHEMA}"
+_KEEP_TEXT = {"emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+# A file of up to so many bytes is parsed by one task sooner than many tasks can agree on where its records begin.
+_QUICK_FILE = 16 * 2**20
 
 _QUOTED_FIELD = '(?<![^,])(?:"[^"]*+"?)++'
 
@@ -69,12 +75,44 @@ def parse_records(
 
     Quoted fields may hold line breaks, lines may end in LF or CRLF, and empty lines are skipped.
     The count of an overlong record says only that it has too many fields. Each file is parsed as a
-    stream by one task, because a quoted line break hides where records start.
+    stream by one task, which also suits a stream of files; :func:`scan_records` splits the large ones.
     """
+    return _counted_fields(_parse_files(reader, path, columns, path_column), columns, null_markers)
+
+
+def scan_records(
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str],
+    null_markers: Sequence[str] = NULL_MARKERS,
+    path_column: str | None = None,
+) -> DataFrame:
+    """The rows of :func:`parse_records`, but a file that is larger than one task's share is read by many tasks."""
+    parsed = _parse_files(spark.read, path, columns, path_column)
+    total = files.scanned_bytes(parsed)
+    share = min(files.partition_bytes(spark), max(total // spark.sparkContext.defaultParallelism, _QUICK_FILE))
+    is_large = F.col("_metadata.file_size") > share
+    if total > share and not parsed.where(is_large).isEmpty():
+        records = split_records(spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(is_large))
+        schema = StructType([StructField(name, StringType()) for name in [*columns, "_spare"]])
+        fields = F.from_csv("record", schema.toDDL(), {"escape": '"'})
+        paths = [F.col("path").alias(path_column)] if path_column else []
+        # Generating the fields keeps later filters from parsing each record again.
+        split = records.select(F.inline(F.array(fields)), _without_return("record").alias("_raw"), *paths)
+        parsed = parsed.where(~is_large).union(split)
+    return _counted_fields(parsed, columns, null_markers)
+
+
+def _parse_files(
+    reader: DataFrameReader | DataStreamReader, path: str, columns: Sequence[str], path_column: str | None
+) -> DataFrame:
     # Spark hands over a record's raw text only if its width differs from the schema's. A spare
     # column makes that true of all records that are not exactly one field too long.
     reader = reader.options(**MULTILINE_DIALECT, columnNameOfCorruptRecord="_raw")
-    parsed = _scan(reader, path, dict.fromkeys([*columns, "_spare", "_raw"], StringType()), path_column)
+    return _scan(reader, path, dict.fromkeys([*columns, "_spare", "_raw"], StringType()), path_column)
+
+
+def _counted_fields(parsed: DataFrame, columns: Sequence[str], null_markers: Sequence[str]) -> DataFrame:
     commas = F.regexp_count(F.regexp_replace("_raw", _QUOTED_FIELD, ""), F.lit(","))
     counted = parsed.where(F.col("_raw").isNull() | ~F.col("_raw").isin("", "\r")).withColumns(
         {
@@ -90,10 +128,14 @@ def _quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def _without_return(text: Column | str) -> Column:
+    return F.regexp_replace(text, r"\r\z", "")
+
+
 def _field_value(name: str, place: int, null_markers: Sequence[str]) -> Column:
     """A field without the CR that a CRLF leaves on an unquoted last field, and null if marked so."""
     ends_line = (F.col("field_count") == place) & ~F.col("record").endswith('\r"')
-    value = F.when(ends_line, F.regexp_replace(_quoted(name), r"\r\z", "")).otherwise(_quoted(name))
+    value = F.when(ends_line, _without_return(_quoted(name))).otherwise(_quoted(name))
     return F.when(~value.isin(*null_markers), value)
 
 
@@ -107,7 +149,7 @@ def read_lenient(
 ) -> DataFrame:
     """Read text columns, honouring quoted line breaks, skipping overlong records and padding short ones."""
     columns = header_of(spark, path)
-    return well_formed(parse_records(spark.read, path, columns, null_markers, path_column), columns)
+    return well_formed(scan_records(spark, path, columns, null_markers, path_column), columns)
 
 
 def read_by_line(spark: SparkSession, path: str, infer_types: bool = True, path_column: str | None = None) -> DataFrame:
@@ -130,9 +172,8 @@ def export_results(results: DataFrame, location: str) -> str:
     """
     ordered = results.repartition("query_id").sortWithinPartitions("query_id", "rank")
     headed = ordered.select("query_id", *RESULT_HEADINGS).withColumnsRenamed(RESULT_HEADINGS)
-    keep_text = {"emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     with VersionedFolder(results.sparkSession, location).publish() as folder:
-        headed.write.options(**MULTILINE_DIALECT, **keep_text).csv(folder)
+        headed.write.options(**MULTILINE_DIALECT, **_KEEP_TEXT).csv(folder)
     return folder
 
 
@@ -140,3 +181,16 @@ def read_results(spark: SparkSession, location: str) -> DataFrame:
     """The current export at ``location``; empty fields come back as null."""
     folder = VersionedFolder(spark, location).require()
     return spark.read.schema(RESULT_SCHEMA).options(**MULTILINE_DIALECT).csv(folder)
+
+
+def export_hits(hits: DataFrame, location: str) -> str:
+    """Publish the hits of one search as a single CSV file, best first, and return its path."""
+    headed = hits.coalesce(1).sortWithinPartitions("rank").select(*RESULT_HEADINGS).withColumnsRenamed(RESULT_HEADINGS)
+    with VersionedFolder(hits.sparkSession, location).publish() as folder:
+        headed.write.options(**MULTILINE_DIALECT, **_KEEP_TEXT, maxRecordsPerFile=0).csv(folder)
+    return files.any_data_file(hits.sparkSession, folder)
+
+
+def read_hits(spark: SparkSession, file: str) -> DataFrame:
+    """The hits in a file of :func:`export_hits`; empty fields come back as null."""
+    return spark.read.schema(HIT_SCHEMA).options(**MULTILINE_DIALECT).csv(file)

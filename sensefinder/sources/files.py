@@ -65,6 +65,32 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def scanned_bytes(scan: DataFrame) -> int:
+    """The size of all files under a frame that reads a single source."""
+    return int(scan._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes())
+
+
+def partition_bytes(spark: SparkSession) -> int:
+    """The session's ``spark.sql.files.maxPartitionBytes`` as a number."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
+def with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """The same rows, with the files cut into the same byte ranges and tasks however often they are read.
+
+    Spark otherwise cuts them anew for each plan, by the number of cores that the cluster has at that moment.
+    """
+    spark, planned = scan.sparkSession, scan._jdf
+    rows = spark._jsparkSession.internalCreateDataFrame(planned.queryExecution().toRdd(), planned.schema(), False)
+    return DataFrame(rows, spark)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of ``path``, with its file system's scheme."""
+    system, target = _resolve(spark, path)
+    return system.makeQualified(target).toString()
+
+
 def mounted_path(spark: SparkSession, path: str) -> str | None:
     """The operating system's name for ``path`` if it lies on a mounted file system, not in a remote store."""
     system, target = _resolve(spark, path)

@@ -67,7 +67,9 @@ def test_a_header_without_definition_is_refused(spark, tmp_path, read):
         read(spark, str(tmp_path))
 
 
-def test_lenient_reader_reads_back_what_another_program_wrote(spark, tmp_path):
+@pytest.mark.parametrize("split_bytes", ["128m", "500"])
+def test_lenient_reader_reads_back_what_another_program_wrote(spark, configure, tmp_path, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     rng, expected = random.Random(1), Counter()
     for number in range(6):
         content = io.StringIO()
@@ -83,6 +85,24 @@ def test_lenient_reader_reads_back_what_another_program_wrote(spark, tmp_path):
     assert rows_of(read_lenient(spark, str(tmp_path))) == expected
 
 
+@pytest.mark.parametrize("split_bytes", [9, 40, 150])
+def test_one_large_file_gives_the_same_rows_from_many_tasks(spark, configure, tmp_path, split_bytes):
+    looks_like_records = 'inner,n,"x\n' + "a,b,c\n" * 15 + '\n""q"",""\n"\r\n'
+    stray_quotes = 'nail,n,5" long\n \n\n"\n",n,"a"b\ncrlf,n,plain\r\n\u00e9"\n#hash,n,back\\\n'
+    (tmp_path / "large.csv").write_bytes(f'{MALFORMED}{looks_like_records}{stray_quotes}last,n,"x\ny"'.encode())
+    (tmp_path / "small.csv").write_text('word,pos,definition\nsmall,n,"a\nb"\n')
+    whole = rows_of(read_lenient(spark, str(tmp_path), path_column="path"))
+    assert len(whole) == 15
+
+    configure({"spark.sql.files.maxPartitionBytes": str(split_bytes)})
+    split = read_lenient(spark, str(tmp_path), path_column="path")
+    # The cluster may look different by the time that the rows are read.
+    configure({"spark.sql.files.maxPartitionBytes": "77"})
+    rows = split.selectExpr("*", "spark_partition_id()").collect()
+    assert Counter(row[:-1] for row in rows) == whole
+    assert len({row[-1] for row in rows if row.path.endswith("large.csv")}) > 1
+
+
 def test_export_is_read_back_unchanged_by_spark_and_by_another_program(spark, tmp_path):
     rng = random.Random(2)
     rows = [(n, 1, rng.choice([None, random_field(rng)]), rng.random() ** 9, random_field(rng)) for n in range(1000)]
