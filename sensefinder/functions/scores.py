@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 STEPS_PER_UNIT = 10**9
 
+# A floor that is lowered by this much keeps every score that equals it at nine decimals.
+TOLERANCE = 2e-9
+
 
 def score_steps(score: str) -> Column:
     """A non-negative score as a whole number of billionths, which is cheaper than ``round``."""

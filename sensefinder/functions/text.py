@@ -86,8 +86,12 @@ def remove_stop_words(tokens: str, stop_words: Iterable[str]) -> Column:
     return F.expr(f"filter(`{tokens}`, token -> token NOT IN ({listed}))") if listed else F.col(tokens)
 
 
-def with_pairs(tokens: str) -> Column:
-    """The tokens followed by each pair of neighbours, joined by a space."""
+def neighbour_pairs(tokens: str) -> Column:
+    """Each pair of neighbouring tokens, joined by a space."""
     following = F.slice(tokens, 2, F.array_size(tokens))
-    pairs = F.transform(following, lambda token, place: F.concat(F.get(tokens, place), F.lit(" "), token))
-    return F.concat(tokens, pairs)
+    return F.transform(following, lambda token, place: F.concat(F.get(tokens, place), F.lit(" "), token))
+
+
+def with_pairs(tokens: str) -> Column:
+    """The tokens followed by their :func:`neighbour_pairs`."""
+    return F.concat(tokens, neighbour_pairs(tokens))

@@ -1,7 +1,7 @@
-"""A similarity join of queries with entries that is keyed by feature and skips hopeless pairs.
+"""A similarity join of the entries with each other that is keyed by feature and skips hopeless pairs.
 
-Joining all postings of a common word with all queries that have it is quadratic. This join, whose
-queries may be the entries themselves, skips the pairs that provably cannot be wanted:
+Joining all postings of a common word with each other is quadratic. This join, in which every entry is
+also a query and the features may be countless, skips the pairs that provably cannot be wanted:
 
 * Every query has a *floor*, a score below which no result of its list can lie.
 * Features are ordered from rare to common. A pair is found at its rarest shared feature, so only
@@ -25,27 +25,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensefinder.operators.distribution import broadcast_if_small, concurrently, lookup
+from sensefinder.functions.scores import TOLERANCE
+from sensefinder.operators.distribution import broadcast_if_small, concurrently, lookup, probably_among, spread
 from sensefinder.operators.ranking import first_rows
 from sensefinder.sources.workspace import materialize, materialize_as_table
 
-# A tail of up to this many features travels with its posting.
-CARRIED_TAIL = 48
-
-# Two carried tails are multiplied out on the spot if the shorter has at most this many features;
-# other pairs are looked up. The product is unrolled, and much more would be too long for the JIT.
-UNROLLED_TAIL = 10
-
-# Keeps every score that equals the floor at nine decimals.
-TOLERANCE = 2e-9
-
 # A feature gets a second band at so many shapes, and a further salt per so many postings of a shape.
 SHAPES_PER_BAND = 32
 COPIES_PER_SALT = 2000
 
+_SIDES = ("query", "entry")
 _PAIR = ["query_id", "entry_id"]
 _SHAPE = ["shape", "feature"]
 
@@ -61,11 +53,11 @@ def threshold_candidates(postings: DataFrame, threshold: float, depth: int, tail
     after them and may be scored too low.
     """
     floor = threshold - TOLERANCE
-    postings = _with_tails(postings, "entry_id", floor, tail_share)
+    postings = _with_tails(postings, tail_share)
     in_reach = _with_layout(postings.where(F.col("reach") >= floor))
     queries = _as_queries(in_reach).withColumn("floor", F.lit(floor))
     offered = _unbeaten(in_reach, _SHAPE, depth, TOLERANCE / floor if floor > 0 else _sure_margin(postings))
-    return _scored_pairs(_meetings(queries, offered, "query_id <> entry_id"), _as_queries(postings), postings)
+    return _scored_pairs(_meetings(queries, offered, "query_id <> entry_id"), postings)
 
 
 def best_foreign_candidates(postings: DataFrame, origin: str) -> DataFrame:
@@ -74,7 +66,7 @@ def best_foreign_candidates(postings: DataFrame, origin: str) -> DataFrame:
     Of the best postings of two origins at least one is foreign to any entry. That gives each entry its
     floor, and says which postings of a shape can matter.
     """
-    postings = _with_tails(postings, "entry_id")
+    postings = _with_tails(postings)
     per_origin = postings.groupBy("feature", origin).agg(F.expr("max(weight) AS rival"))
     runners_up = first_rows(per_origin, ["feature"], [F.desc("rival")], 2).where("rank = 2").select("feature", "rival")
 
@@ -89,46 +81,7 @@ def best_foreign_candidates(postings: DataFrame, origin: str) -> DataFrame:
     # What is left of one origin fills two levels at most, so three levels hold two origins.
     offered = _top_levels(_top_levels(placed, [*_SHAPE, origin], 1, 1, margin), _SHAPE, 2, 3, margin)
     meetings = _meetings(_as_queries(placed.join(floors, "entry_id")), offered, f"q.{origin} <> e.{origin}")
-    return _scored_pairs(meetings, _as_queries(postings), postings)
-
-
-def search_candidates(
-    vectors: DataFrame, limits: DataFrame, postings: DataFrame, depth: int, tail_share: float = 1.0
-) -> DataFrame:
-    """Rows as of :func:`threshold_candidates` that hold the best entries for each of the query ``vectors``.
-
-    ``limits`` has each ``query_id`` to answer and its ``top_n``, which is at most ``depth``. The ``top_n``
-    heaviest postings of any one feature, in the whole index, already make that many hits and so give the
-    query its floor.
-
-    Two optional columns raise the floor. A query wants no hit that scores below its ``least`` or its
-    ``sought``, and none at all if ``top_n`` entries surely score more than it has ``sought``.
-    """
-    postings, vectors = concurrently(
-        postings.sparkSession,
-        lambda: _with_tails(postings.where("weight > 0"), "entry_id"),
-        lambda: _with_tails(vectors.join(limits, "query_id"), "query_id", tail_share=tail_share),
-    )
-
-    def find_floors() -> DataFrame:
-        heaviest = first_rows(postings.select("feature", "weight"), ["feature"], [F.desc("weight")], depth, "top_n")
-        rivals = materialize(heaviest.withColumnRenamed("weight", "rival"))
-        given = [name if name in limits.columns else f"double(NULL) AS {name}" for name in ("least", "sought")]
-        asked = vectors.selectExpr("query_id", "feature", "top_n", "weight", *given)
-        return materialize_as_table(
-            lookup(asked, rivals, ["feature", "top_n"], "left")
-            .groupBy("query_id", "least", "sought")
-            .agg(F.expr("coalesce(max(weight * rival), 0D) AS assured"))
-            .where(f"sought IS NULL OR sought >= assured - {TOLERANCE}")
-            .selectExpr("query_id", f"greatest(assured, least, sought) - {TOLERANCE} AS floor")
-        )
-
-    floors, layout, margin = concurrently(
-        postings.sparkSession, find_floors, lambda: _layout(postings, vectors), lambda: _sure_margin(vectors)
-    )
-    queries = _with_layout(vectors.join(broadcast_if_small(floors), "query_id").where("hope >= floor"), layout)
-    offered = _unbeaten(_with_layout(postings, layout), _SHAPE, depth, margin)
-    return _scored_pairs(_meetings(queries, offered), vectors, postings)
+    return _scored_pairs(meetings, postings)
 
 
 def _as_queries(postings: DataFrame) -> DataFrame:
@@ -163,18 +116,16 @@ def _top_levels(postings: DataFrame, group: Sequence[str], copies: int, levels:
     return firsts.withColumn("rank", level).where(f"rank <= {levels + 1}").drop("rank")
 
 
-def _with_tails(postings: DataFrame, key: str, lowest_floor: float = 0.0, tail_share: float = 1.0) -> DataFrame:
-    """Store the postings of the vectors named by ``key`` with what the bounds need to know about their tails.
+def _with_tails(postings: DataFrame, tail_share: float = 1.0) -> DataFrame:
+    """Store the postings with the few numbers that the bounds need to know about their tails.
 
-    A posting whose reach is below ``lowest_floor`` will meet nothing, and is stored without its tail. Its
-    ``hope`` is the reach that it counts on as a query. Hope never grows towards the common end, so a pair
-    that meets at all also meets at its rarest shared feature, where it gets its whole score.
+    A posting's ``hope`` is the reach that it counts on as a query. Hope never grows towards the common end, so a
+    pair that meets at all also meets at its rarest shared feature, where it gets its whole score.
     """
-    in_order = f"PARTITION BY {key} ORDER BY df DESC, feature ROWS BETWEEN"
+    in_order = "PARTITION BY entry_id ORDER BY df DESC, feature ROWS BETWEEN"
     tail = f"OVER ({in_order} UNBOUNDED PRECEDING AND 1 PRECEDING)"
     summed = postings.selectExpr(
         "* EXCEPT (tf)",
-        f"int(count(*) {tail}) AS tail_size",
         f"sqrt(coalesce(sum(weight * weight) {tail}, 0D)) AS tail_length",
         f"coalesce(sum(weight) {tail}, 0D) AS tail_sum",
         f"coalesce(max(weight) {tail}, 0D) AS tail_max",
@@ -184,68 +135,37 @@ def _with_tails(postings: DataFrame, key: str, lowest_floor: float = 0.0, tail_s
     ).withColumn("reach", F.expr("least(sqrt(weight * weight + tail_length * tail_length), 1D)"))
     discounted = f"hypot(weight, {tail_share}D * tail_length)"
     hope = "reach" if tail_share == 1 else f"max({discounted}) OVER ({in_order} UNBOUNDED PRECEDING AND CURRENT ROW)"
+    return materialize_as_table(summed.withColumn("hope", F.expr(hope)))
 
-    def carried(item: str) -> Column:
-        """A vector's commonest items are gathered once, and every short tail is a prefix of them."""
-        commonest = f"collect_list(IF(tail_size < {CARRIED_TAIL}, {item}, NULL))"
-        gathered = f"{commonest} OVER ({in_order} UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-        useful = f"tail_size <= {CARRIED_TAIL} AND reach >= {lowest_floor}D"
-        return F.expr(f"IF({useful}, slice({gathered}, 1, tail_size), NULL)")
-
-    tails = {"tail_features": carried("feature"), "tail_weights": carried("weight")}
-    return materialize_as_table(summed.withColumns(tails | {"hope": F.expr(hope)}))
 
+def _scored_pairs(meetings: DataFrame, postings: DataFrame) -> DataFrame:
+    """One row per pair that met. A pair also meets at commoner features, with a part of its score.
 
-def _scored_pairs(meetings: DataFrame, vectors: DataFrame, postings: DataFrame) -> DataFrame:
-    """One row per pair that met. A pair also meets at commoner features, with a part of its score."""
+    Only the pairs that no meeting could score are given their two whole vectors.
+    """
     score = F.expr("IF(count(similarity) = count(*), max(similarity), NULL) AS similarity")
     met = materialize_as_table(meetings.groupBy(*_PAIR).agg(score))
     unscored = met.where("similarity IS NULL").drop("similarity")
-    queries, entries = concurrently(
-        met.sparkSession,
-        lambda: _whole_vectors(vectors, "query_id", unscored).toDF("query_id", "query_features", "query_weights"),
-        lambda: _whole_vectors(postings, "entry_id", unscored).toDF("entry_id", "entry_features", "entry_weights"),
-    )
-    product = " * ".join(_weight_of("shared", side) for side in ("query", "entry"))
-    looked_up = (
-        lookup(lookup(unscored, queries, ["query_id"]), entries, ["entry_id"])
-        .selectExpr("*", "explode(array_intersect(query_features, entry_features)) AS shared")
-        .groupBy(*_PAIR)
-        .agg(F.expr(f"sum({product}) AS similarity"))
-    )
+    involved = unscored.selectExpr("explode(array(query_id, entry_id)) AS entry_id")
+    named = probably_among(postings, "entry_id", involved, 2 * unscored.count()).groupBy("entry_id")
+    items = named.agg(F.expr("collect_list(struct(feature, weight)) AS items"))
+    vectors = materialize(items.select("entry_id", "items.feature", "items.weight"))
+    unscored = spread(unscored, "query_id")
+    for side in _SIDES:
+        unscored = lookup(unscored, vectors.toDF(f"{side}_id", f"{side}_features", f"{side}_weights"), [f"{side}_id"])
+    product = " * ".join(f"{side}_weights[int(array_position({side}_features, shared)) - 1]" for side in _SIDES)
+    shared = unscored.selectExpr("*", "explode(array_intersect(query_features, entry_features)) AS shared")
+    looked_up = shared.groupBy(*_PAIR).agg(F.expr(f"sum({product}) AS similarity"))
     return met.where("similarity IS NOT NULL").unionByName(looked_up)
 
 
-def _weight_of(feature: str, side: str) -> str:
-    """A feature's weight in the lists ``<side>_features`` and ``<side>_weights``; null if it is absent."""
-    return f"get({side}_weights, int(array_position({side}_features, {feature})) - 1)"
-
-
-def _whole_vectors(postings: DataFrame, key: str, pairs: DataFrame) -> DataFrame:
-    """The key, features and weights of the vectors that the pairs name."""
-    involved = materialize(pairs.select(key).distinct())
-    return materialize(
-        postings.join(broadcast_if_small(involved), key, "left_semi")
-        .groupBy(key)
-        .agg(F.expr("collect_list(struct(feature, weight)) AS items"))
-        .select(key, "items.feature", "items.weight")
-    )
-
-
-def _layout(postings: DataFrame, queries: DataFrame | None = None) -> DataFrame:
-    """How features are split: many shapes call for fine bands, many queries for each shape for salts."""
-    rows = postings.where(f"df >= {SHAPES_PER_BAND}").select("feature", "shape")
-    if queries is not None:
-        rows = rows.unionByName(queries.select("feature"), allowMissingColumns=True)
-    split = rows.groupBy("feature").agg(
+def _with_layout(postings: DataFrame) -> DataFrame:
+    """Add how each feature is split: many shapes call for fine bands, many postings of each shape for salts."""
+    split = postings.where(f"df >= {SHAPES_PER_BAND}").groupBy("feature").agg(
         F.expr(f"int(sqrt(count(DISTINCT shape) / {SHAPES_PER_BAND})) AS top_band"),
-        F.expr(f"count(*) DIV (greatest(count(DISTINCT shape), 1) * {COPIES_PER_SALT}) AS last_salt"),
+        F.expr(f"count(*) DIV (count(DISTINCT shape) * {COPIES_PER_SALT}) AS last_salt"),
     )
-    return materialize(split.where("top_band + last_salt > 0"))
-
-
-def _with_layout(postings: DataFrame, layout: DataFrame | None = None) -> DataFrame:
-    layout = _layout(postings) if layout is None else layout
+    layout = materialize(split.where("top_band + last_salt > 0"))
     return lookup(postings, layout, ["feature"], "left").fillna(0, ["top_band", "last_salt"])
 
 
@@ -254,7 +174,10 @@ def _band(reach: str) -> str:
 
 
 def _meetings(queries: DataFrame, offered: DataFrame, condition: str = "true") -> DataFrame:
-    """Join query postings ``q`` with the entry postings ``e`` that the bounds leave, and score them."""
+    """Join query postings ``q`` with the entry postings ``e`` that the bounds leave.
+
+    The ``similarity`` is null unless the tails have nothing or everything in common.
+    """
     asked = (
         queries.withColumn("needed_reach", F.expr("floor / hope"))
         .where("needed_reach <= 1")
@@ -267,26 +190,5 @@ def _meetings(queries: DataFrame, offered: DataFrame, condition: str = "true") -
         AND q.weight * e.weight + IF({_DISJOINT_TAILS}, 0D, {_TAIL_BOUND}) >= floor"""
     # A sort-merge join spills where a hash join would need a feature's postings in memory.
     met = asked.alias("q").join(offered.alias("e").hint("merge"), F.expr(promising))
-    return _with_similarity(met).where("similarity IS NULL OR similarity >= floor")
-
-
-def _with_similarity(met: DataFrame) -> DataFrame:
-    """Add the ``similarity`` from the tails, which is null if it needs a lookup."""
-    is_shorter = "q.tail_size <= e.tail_size"
-    tails = [
-        f"IF({is_shorter}, {first}.tail_{part}, {second}.tail_{part}) AS {side}_{part}"
-        for side, first, second in [("short", "q", "e"), ("long", "e", "q")]
-        for part in ("features", "weights")
-    ]
-    tail_product = " + ".join(
-        f"coalesce(get(short_weights, {place}) * {_weight_of(f'get(short_features, {place})', 'long')}, 0D)"
-        for place in range(UNROLLED_TAIL)
-    )
-    score = f"""CASE
-        WHEN {_DISJOINT_TAILS} THEN q.weight * e.weight
-        WHEN q.shape = e.shape THEN q.reach * e.reach
-        WHEN least(q.tail_size, e.tail_size) <= {UNROLLED_TAIL} AND long_features IS NOT NULL
-            THEN q.weight * e.weight + {tail_product} END"""
-    sided = met.selectExpr("*", *tails)
-    # Generating the score keeps a later filter from computing it again inside the join.
-    return sided.selectExpr("*", f"stack(1, {score}) AS similarity")
+    score = f"CASE WHEN {_DISJOINT_TAILS} THEN q.weight * e.weight WHEN q.shape = e.shape THEN q.reach * e.reach END"
+    return met.selectExpr(*_PAIR, f"{score} AS similarity")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import cache
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
@@ -29,14 +30,22 @@ _SPLIT_BYTES = 128 * 2**20
 # The most values that are turned into a literal filter.
 FILTER_VALUES = 200
 
+# A word of a Bloom filter takes so many keys, which set so many bits each. One other key in 200 then passes.
+_KEYS_PER_WORD = 4
+_BITS_PER_KEY = 4
+
 SALT_SIZE_SETTING = "spark.sensefinder.rowsPerSalt"
 DEFAULT_SALT_SIZE = 200_000
 
 
+@cache
+def _default_broadcast_limit(context: SparkContext) -> int:
+    return min(DEFAULT_BROADCAST_LIMIT, context._jvm.Runtime.getRuntime().maxMemory() // _HEAP_PARTS)
+
+
 def _broadcast_limit(frame: DataFrame) -> int:
     spark = frame.sparkSession
-    default = min(DEFAULT_BROADCAST_LIMIT, spark._jvm.Runtime.getRuntime().maxMemory() // _HEAP_PARTS)
-    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(default)))
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_default_broadcast_limit(spark.sparkContext))))
 
 
 def fits_broadcast(frame: DataFrame, rows: int) -> bool:
@@ -79,6 +88,28 @@ def narrowed(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     return rows.where(F.col(column).isin([row[0] for row in wanted.select(column).collect()]))
 
 
+def probably_among(rows: DataFrame, key: str, wanted: DataFrame, count: int) -> DataFrame:
+    """The rows whose ``key`` is in one of at most ``count`` ``wanted`` rows, and a few more. None is shuffled.
+
+    The wanted keys are broadcast as a Bloom filter that keeps all bits of a key in one word (Putze, Sanders and
+    Singler, 2007). It never outgrows the default broadcast limit; beyond that it lets more other rows pass.
+    """
+    room = _default_broadcast_limit(rows.sparkSession.sparkContext) // (2 * _BYTES_PER_FIELD)
+    typed = f"CAST(`{key}` AS {rows.schema[key].dataType.simpleString()})"
+    word = f"pmod(xxhash64({typed}, 'word'), {min(count // _KEYS_PER_WORD + 1, room)})"
+    bits = " | ".join(f"shiftleft(1L, hash({typed}, {seed}))" for seed in range(_BITS_PER_KEY))
+    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
+
+
+def fetch(rows: DataFrame, count: int, table: DataFrame, key: str) -> DataFrame:
+    """Join at most ``count`` narrow rows with a much larger ``table``, whose other rows stay where they are."""
+    if fits_broadcast(rows, count):
+        return table.join(F.broadcast(rows), key)
+    rows = materialize(rows)
+    return salted_join(rows, probably_among(table, key, rows, count), [key])
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner", table_rows: int | None = None
 ) -> DataFrame:
@@ -90,6 +121,13 @@ def lookup(
     return rows.join(F.broadcast(table), keys, how) if small else salted_join(rows, table, keys, how)
 
 
+def lookup_among_many(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """An inner :func:`lookup` that few of the rows survive. The others are not shuffled, however large the table."""
+    if _is_small(table):
+        return rows.join(F.broadcast(table), key)
+    return salted_join(probably_among(rows, key, table, table.count()), table, [key])
+
+
 def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """A shuffle join that counts the hot keys of ``rows``, salts them, and repeats the table's per salt."""
     per_salt = int(rows.sparkSession.conf.get(SALT_SIZE_SETTING, str(DEFAULT_SALT_SIZE)))

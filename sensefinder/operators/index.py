@@ -9,13 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensefinder.operators.distribution import concurrently, partition_by
+from sensefinder.operators.distribution import concurrently
 from sensefinder.operators.model import Model
+from sensefinder.operators.posting_lists import PostingLists
 from sensefinder.operators.profiles import Profile, make_profile
 from sensefinder.operators.ranking import MAP_SIDE_LIMIT, numbered_head, with_ordered_ids
-from sensefinder.sources import files
+from sensefinder.sources.shelves import ShelvedEntries
 from sensefinder.sources.store import VersionedFolder
-from sensefinder.sources.workspace import materialize_as_table
+from sensefinder.sources.workspace import materialize_as_table, work_folder
 
 
 def require_columns(frame: DataFrame, *columns: str) -> None:
@@ -41,12 +42,15 @@ def with_entry_ids(records: DataFrame) -> DataFrame:
 class Index:
     """``entries`` are the indexed rows, with all their columns; ``postings`` are their vectors.
 
-    A saved index also has its ``first_ids``, which complete short result lists without a scan of the entries.
+    A saved index lets a search read little of it. Its postings are inverted ``lists``, its entries are
+    ``shelved`` by id, and its ``first_ids`` complete short result lists without a scan of the entries.
     """
 
     model: Model
     entries: DataFrame
     postings: DataFrame
+    lists: PostingLists | None = None
+    shelved: ShelvedEntries | None = None
     first_ids: DataFrame | None = None
 
     @classmethod
@@ -59,12 +63,23 @@ class Index:
         require_columns(entries, "entry_id", "definition")
         model = Model.fit(entries, profile)
         accepted = entries.where(profile.accepts("definition"))
-        return cls(model, accepted, model.vectors(partition_by(accepted, "entry_id"), "entry_id", "definition"))
+        return cls(model, accepted, model.vectors(accepted, "entry_id", "definition", by_key=True))
 
     def materialized(self) -> Index:
         """The same index with its postings computed once, for the life of the application."""
         return replace(self, postings=materialize_as_table(self.postings))
 
+    def inverted(self) -> Index:
+        """The same index with its postings stored as inverted lists, for the life of the application."""
+        if self.lists:
+            return self
+        lists = PostingLists.write(self.postings, self.model, work_folder(self.entries.sparkSession))
+        return replace(self, postings=lists.postings(), lists=lists)
+
+    def postings_for(self, vectors: DataFrame) -> DataFrame:
+        """Postings that include all those of the features of some stored ``vectors``."""
+        return self.lists.postings(vectors) if self.lists else self.postings
+
     def lowest_ids(self, count: int) -> DataFrame:
         """``slot, entry_id``: the ``count`` lowest ids, numbered from 1."""
         if self.first_ids is not None and count <= MAP_SIDE_LIMIT:
@@ -81,25 +96,26 @@ class Index:
         )
 
     def save(self, location: str, **further_tables: DataFrame) -> Index:
-        """Replace the index kept at ``location`` in one step, and return it as read back.
-
-        Each file of postings is sorted by feature, so a short query reads only the pages that it needs.
-        """
-        spark = self.entries.sparkSession
-        tables = {"entries": self.entries, "postings": self.postings.sortWithinPartitions("feature"), **further_tables}
-        tables["first_ids"] = self.lowest_ids(MAP_SIDE_LIMIT)
+        """Replace the index kept at ``location`` in one step, and return it as read back."""
+        spark, tables = self.entries.sparkSession, {"first_ids": self.lowest_ids(MAP_SIDE_LIMIT), **further_tables}
         with VersionedFolder(spark, location).publish() as folder:
-            writes = [partial(table.write.parquet, f"{folder}/{name}") for name, table in tables.items()]
-            concurrently(spark, partial(self.model.save, folder), *writes)
+            concurrently(
+                spark,
+                partial(PostingLists.write, self.postings, self.model, folder),
+                partial(ShelvedEntries.store, self.entries, self.model.size, f"{folder}/entries"),
+                partial(self.model.save, folder),
+                *(partial(table.write.parquet, f"{folder}/{name}") for name, table in tables.items()),
+            )
         return Index.open(spark, location)
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> Index:
-        """The newest completely saved index at ``location``. Nothing else is read."""
+        """The newest completely saved index at ``location``. Only its settings are read as yet."""
         folder = VersionedFolder(spark, location).require()
-        names = ["entries", "postings", *["first_ids"] * files.exists(spark, f"{folder}/first_ids")]
-        reads = [partial(spark.read.parquet, f"{folder}/{name}") for name in names]
-        return cls(*concurrently(spark, partial(Model.load, spark, folder), *reads))
+        model, shelved = Model.load(spark, folder), ShelvedEntries.open(spark, f"{folder}/entries")
+        lists, entries = PostingLists.open(spark, model, folder), shelved.read()
+        slots = spark.read.schema(entries.selectExpr("0 AS slot", "entry_id").schema)
+        return cls(model, entries, lists.postings(), lists, shelved, slots.parquet(f"{folder}/first_ids"))
 
 
 def open_or_build(

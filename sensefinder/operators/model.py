@@ -7,6 +7,9 @@ A vector is a set of rows, one per feature, with these columns beside the text's
 ``df``       indexed texts that have the feature
 ``tfidf``    ``tf`` times the feature's IDF
 ``weight``   ``tfidf`` scaled so that the vector has length 1; 0 in a zero vector
+
+Each text is counted and measured within its own row, so making vectors takes no shuffle. Only a model with too
+many features to broadcast is joined to the texts' terms instead.
 """
 
 from __future__ import annotations
@@ -15,14 +18,22 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from sensefinder.operators.distribution import broadcast_if_few, concurrently, spread
+from sensefinder.operators.distribution import broadcast_if_few, concurrently, fits_broadcast, spread
 from sensefinder.operators.profiles import Profile, make_profile
 from sensefinder.sources import files
 from sensefinder.sources.workspace import materialize
 
+VECTOR_COLUMNS = ("feature", "tf", "df", "tfidf", "weight")
+
 
 def unit_length(vectors: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``weight``: column ``tfidf`` divided by the Euclidean length of its vector."""
@@ -58,19 +69,22 @@ class Model:
     def save(self, folder: str) -> None:
         """Write the features with their IDF, and the settings, stop words included, into a folder."""
         settings = {"name": self.profile.name, **asdict(self.profile)}
+        saved = {"profile": settings, "size": self.size, "schema": self.features.schema.jsonValue()}
         self.idf_table().write.parquet(f"{folder}/features")
-        files.write_json(self.features.sparkSession, f"{folder}/model.json", {"profile": settings, "size": self.size})
+        files.write_json(self.features.sparkSession, f"{folder}/model.json", saved)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Model:
         """The model that :meth:`save` wrote into a folder."""
         saved = files.read_json(spark, f"{folder}/model.json")
-        features = spark.read.parquet(f"{folder}/features").drop("idf")
-        return cls(make_profile(**saved["profile"]), saved["size"], features)
+        reader = spark.read.schema(StructType.fromJson(saved["schema"])) if "schema" in saved else spark.read
+        return cls(make_profile(**saved["profile"]), saved["size"], reader.parquet(f"{folder}/features").drop("idf"))
 
     @cached_property
     def postings(self) -> int:
         """The number of rows in the vectors of the indexed texts."""
+        if self._fits_in_tasks():
+            return int(self._feature_table["df"].to_numpy().sum())
         return self.features.selectExpr("coalesce(sum(df), 0)").first()[0]
 
     def idf_table(self) -> DataFrame:
@@ -82,14 +96,50 @@ class Model:
         lookup = broadcast_if_few(self.features.select("feature", *columns), self.profile.max_features)
         return rows.join(lookup, "feature")
 
-    def vectors(self, texts: DataFrame, key: str, column: str) -> DataFrame:
-        """The vector of each text, leaving the model as it is.
+    def vectors(self, texts: DataFrame, key: str, column: str, by_key: bool = False) -> DataFrame:
+        """The vector of each text with a unique ``key``, leaving the model as it is.
 
-        If the texts are partitioned by their unique ``key``, then counting, scaling and scoring against
-        broadcast queries all run without a further shuffle.
+        With ``by_key`` the vectors are partitioned by their key, which lets scores against broadcast queries be
+        summed without a further shuffle. They travel as packed counts, unless the input is so small that its
+        texts must be dealt out to keep all cores busy.
         """
-        return self.weigh(self.profile.count_features(texts.select(key, column), key, column, self.features), key)
+        texts = texts.select(key, column)
+        if not self._fits_in_tasks():
+            return self.weigh(self.profile.count_features(texts, key, column, self.features), key)
+        dealt = spread(texts, key) if by_key else texts
+        packed = self.packed_vectors(dealt, key, column)
+        if by_key and dealt is texts:
+            packed = packed.repartition(key)
+        counts = packed.selectExpr(key, "norm", "inline(arrays_zip(features, counts)) AS (feature, tf)")
+        tfidf = self.profile.idf(self.size) * F.col("tf")
+        weight = F.coalesce(F.try_divide(tfidf, "norm"), F.lit(0.0))
+        values = {"tf": F.expr("bigint(tf)"), "tfidf": tfidf, "weight": weight}
+        return self.describe(counts, "df").withColumns(values).select(key, *VECTOR_COLUMNS)
+
+    def packed_vectors(self, texts: DataFrame, key: str, column: str) -> DataFrame:
+        """One row per non-null text: its ``key``, its ``features``, their ``counts`` and its vector's ``norm``."""
+        vectors = self._vectorizer.transform(self.profile.tokenize(texts.where(F.isnotnull(column)), column))
+        sparse = vectors.select(key, *(F.unwrap_udt(name).alias(name) for name in ("_counts", "_tfidf")))
+        norm = "sqrt(aggregate(_tfidf.values, 0D, (sum, value) -> sum + value * value)) AS norm"
+        counts = "CAST(_counts.values AS array<int>) AS counts"
+        return sparse.selectExpr(key, "_counts.indices AS features", counts, norm)
 
     def weigh(self, counts: DataFrame, key: str) -> DataFrame:
         """Vectors from rows with ``key, feature, tf, df``."""
         return weigh_counts(counts.select(key, "feature", "tf", "df"), [key], self.profile.idf(self.size))
+
+    def _fits_in_tasks(self) -> bool:
+        return fits_broadcast(self.features, self.profile.max_features)
+
+    @cached_property
+    def _feature_table(self) -> pa.Table:
+        return self.idf_table().toArrow().sort_by("feature")
+
+    @cached_property
+    def _vectorizer(self) -> PipelineModel:
+        """Turns ``tokens`` into the sparse vectors ``_counts`` and ``_tfidf``."""
+        numbers = self._feature_table["feature"].to_numpy()
+        idf = np.zeros(numbers.max(initial=0) + 1)
+        idf[numbers] = self._feature_table["idf"].to_numpy()
+        weighing = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="_counts", outputCol="_tfidf")
+        return PipelineModel([*self.profile.counting_stages(self._feature_table), weighing])

@@ -7,16 +7,27 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.ml.feature import HashingTF, StopWordsRemover
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.ml import Transformer
+from pyspark.ml.feature import CountVectorizerModel, HashingTF, StopWordsRemover
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensefinder.functions import text
 from sensefinder.operators.distribution import broadcast_if_few
 from sensefinder.operators.ranking import numbered_head
+from sensefinder.sources import files
+from sensefinder.sources.workspace import materialize_as_table
 
 DEFAULT_FEATURES = 10_000
 
+# From so many bytes of text on, reading it twice costs less than shuffling all its word pairs.
+TWO_PASSES_ABOVE_SETTING = "spark.sensefinder.twoPassVocabularyAboveBytes"
+DEFAULT_TWO_PASSES_ABOVE = 256 * 2**20
+
+# Word pairs are first counted in this many hash buckets for each place in the vocabulary.
+_BUCKETS_PER_FEATURE = 32
+
 
 def each_item(rows: DataFrame, keep: Sequence[str], items: Column | str, name: str) -> DataFrame:
     """One row per non-null array item, with the ``keep`` columns.
@@ -26,6 +37,10 @@ def each_item(rows: DataFrame, keep: Sequence[str], items: Column | str, name: s
     return rows.select(*keep, F.explode_outer(items).alias(name)).where(f"`{name}` IS NOT NULL")
 
 
+def _count_terms(occurrences: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    return occurrences.groupBy(*keys).agg(F.expr("count(*) AS total_count"), F.expr("count_if(first) AS df"))
+
+
 @dataclass(frozen=True)
 class Profile(ABC):
     """A way to score texts, with its stop list and its number of features."""
@@ -58,6 +73,10 @@ class Profile(ABC):
     def count_features(self, texts: DataFrame, key: str, column: str, features: DataFrame) -> DataFrame:
         """``key, feature, df, tf`` for each text and fitted feature in it."""
 
+    @abstractmethod
+    def counting_stages(self, features: pa.Table) -> list[Transformer]:
+        """The stages that turn a row's ``tokens`` into ``_counts``, a sparse vector over the sorted features."""
+
     def tokenize(self, texts: DataFrame, column: str) -> DataFrame:
         """Add ``tokens``, without stop words."""
         return self.split(texts, column).withColumn("tokens", text.remove_stop_words("tokens", self.stop_words))
@@ -94,12 +113,33 @@ class VocabProfile(Profile):
 
     def term_statistics(self, texts: DataFrame, column: str, per: Sequence[str] = ()) -> DataFrame:
         """``per, term, total_count, df`` for every term, in one pass and one shuffle."""
-        # In a text's sorted terms, an occurrence is the first if it differs from the one before.
-        ordered = self.tokenize(texts, column).select(*per, F.sort_array(text.with_pairs("tokens")).alias("terms"))
+        return _count_terms(self._sorted_terms(texts, column, text.with_pairs("tokens"), per), [*per, "term"])
+
+    def leading_statistics(self, texts: DataFrame, column: str) -> DataFrame:
+        """``term, total_count, df``, exactly, for every term that could be in the vocabulary, in two passes.
+
+        The first counts the words, but the pairs only per hash bucket, so a task sends a bounded number of rows for
+        them (Park, Chen and Yu, 1995). The words alone fill the vocabulary down to some count, which is thus a lower
+        bound for its last place. A pair is no commoner than its bucket, so the second pass counts only the pairs
+        whose bucket reaches that bound.
+        """
+        buckets = _BUCKETS_PER_FEATURE * self.max_features
+        bucket, is_pair = F.pmod(F.hash("term"), F.lit(buckets)), F.col("term").contains(" ")
+        keys = [F.when(~is_pair, F.col("term")).alias("word"), F.when(is_pair, bucket).alias("bucket")]
+        counts = materialize_as_table(_count_terms(self._sorted_terms(texts, column, text.with_pairs("tokens")), keys))
+        words = counts.where("bucket IS NULL").selectExpr("word AS term", "total_count", "df")
+        last_place = self.commonest(words).where(f"feature = {self.max_features}").first()
+        reaches = F.col("total_count") >= (last_place.total_count if last_place else 1)
+
+        heavy = broadcast_if_few(counts.where(reaches & F.isnotnull("bucket")).select("bucket"), buckets)
+        pairs = self._sorted_terms(texts, column, text.neighbour_pairs("tokens")).withColumn("bucket", bucket)
+        return words.union(_count_terms(pairs.join(heavy, "bucket", "left_semi"), ["term"])).where(reaches)
+
+    def _sorted_terms(self, texts: DataFrame, column: str, terms: Column, keep: Sequence[str] = ()) -> DataFrame:
+        """One row per occurrence of a ``term``. It is the ``first`` in its text if it differs from the one before."""
+        ordered = self.tokenize(texts, column).select(*keep, F.sort_array(terms).alias("terms"))
         placed = ordered.select("*", F.posexplode_outer("terms").alias("_at", "term")).where("term IS NOT NULL")
-        return placed.groupBy(*per, "term").agg(
-            F.expr("count(*) AS total_count"), F.expr("count_if(NOT term <=> get(terms, _at - 1)) AS df")
-        )
+        return placed.selectExpr(*keep, "term", "NOT term <=> get(terms, _at - 1) AS first")
 
     def commonest(self, statistics: DataFrame) -> DataFrame:
         """The vocabulary: the most frequent terms, ties in byte order, with their rank as ``feature``."""
@@ -107,13 +147,30 @@ class VocabProfile(Profile):
         return numbered_head(ordered, self.max_features, "feature").drop("rarity")
 
     def fit_features(self, texts: DataFrame, column: str) -> DataFrame:
-        return self.commonest(self.term_statistics(texts, column))
+        threshold = int(texts.sparkSession.conf.get(TWO_PASSES_ABOVE_SETTING, str(DEFAULT_TWO_PASSES_ABOVE)))
+        count = self.leading_statistics if files.estimated_bytes(texts) > threshold else self.term_statistics
+        return self.commonest(count(texts, column))
 
     def count_features(self, texts: DataFrame, key: str, column: str, features: DataFrame) -> DataFrame:
         vocabulary = broadcast_if_few(features.select("term", "feature", "df"), self.max_features)
         known = self.occurrences(texts, column, [key]).join(vocabulary, "term")
         return known.groupBy(key, "feature", "df").agg(F.expr("count(*) AS tf"))
 
+    def counting_stages(self, features: pa.Table) -> list[Transformer]:
+        # Ranks start at 1, so place 0 gets a term that never occurs. One string crosses to the JVM in a single
+        # call, where ``from_vocabulary`` makes one for each term.
+        jvm, terms = SparkSession.active()._jvm, ",".join(["0", *features["term"].to_pylist()])
+        vocabulary = jvm.java.util.regex.Pattern.compile(",").split(terms)
+        counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(vocabulary))
+        return [_WithPairs(), counter.setInputCol("tokens").setOutputCol("_counts")]
+
+
+class _WithPairs(Transformer):
+    """Adds each pair of neighbours to ``tokens``."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn("tokens", text.with_pairs("tokens"))
+
 
 class HashedProfile(Profile):
     """Features are hash buckets of single words, so unknown and colliding words keep a weight."""
@@ -130,10 +187,15 @@ class HashedProfile(Profile):
     def idf(self, size: Column | int) -> Column:
         return F.log((size + 1) / F.expr("df + 1"))
 
-    def _hash(self, tokenized: DataFrame) -> DataFrame:
+    def counting_stages(self, features: pa.Table) -> list[Transformer]:
+        return [self._hashing()]
+
+    def _hashing(self) -> HashingTF:
         # Spark SQL's hash() treats a string's last bytes in its own way; HashingTF is plain MurmurHash3.
-        hashing = HashingTF(numFeatures=self.max_features, inputCol="tokens", outputCol="_counts")
-        return hashing.transform(tokenized).withColumn("_counts", F.unwrap_udt("_counts"))
+        return HashingTF(numFeatures=self.max_features, inputCol="tokens", outputCol="_counts")
+
+    def _hash(self, tokenized: DataFrame) -> DataFrame:
+        return self._hashing().transform(tokenized).withColumn("_counts", F.unwrap_udt("_counts"))
 
     def with_buckets(self, tokenized: DataFrame) -> DataFrame:
         """Add ``buckets``, the different buckets of each row's ``tokens``."""

@@ -18,31 +18,31 @@ from pyspark.sql import functions as F
 
 from sensefinder.functions.scores import best_first
 from sensefinder.functions.text import is_blank
-from sensefinder.operators.bounded_join import search_candidates
+from sensefinder.operators.block_join import best_candidates
 from sensefinder.operators.distribution import (
     FILTER_VALUES,
     broadcast_if_few,
     broadcast_if_small,
     concurrently,
-    fits_broadcast,
+    fetch,
     narrowed,
-    salted_join,
 )
 from sensefinder.operators.index import Index, require_columns
 from sensefinder.operators.model import Model
 from sensefinder.operators.ranking import MAP_SIDE_LIMIT, first_rows
 from sensefinder.operators.similarity import QueryVectors, cosine_scores, pair_scores
+from sensefinder.sources.shelves import ShelvedEntries
 from sensefinder.sources.workspace import materialize
 
 DEFAULT_TOP_N = 15
 HIT_COLUMNS = ("query_id", "rank", "entry_id", "similarity")
 RESULT_COLUMNS = ("rank", "word", "similarity", "definition")
 
-# Pruning costs a few more shuffles of the index. It pays once the plain join would produce more rows
-# than this per posting; a small index is charged as if it had the minimum number.
+# Pruning needs inverted lists. It pays once the plain join would produce more rows than this for each posting
+# that is yet to be inverted; its further steps are charged as so many more postings.
 PRUNE_ABOVE_SETTING = "spark.sensefinder.pruneAboveMatchesPerPosting"
-DEFAULT_PRUNE_ABOVE = 32
-_MINIMUM_POSTINGS = 1_000_000
+DEFAULT_PRUNE_ABOVE = 10
+_FIXED_POSTINGS = 500_000
 
 
 def with_default_top_n(queries: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def answerable(queries: DataFrame) -> DataFrame:
 
 def query_vectors(model: Model, queries: DataFrame) -> QueryVectors:
     """The vectors of the non-blank queries."""
-    return QueryVectors.measure(model.vectors(non_blank(queries).repartition("query_id"), "query_id", "query"))
+    return QueryVectors.measure(model.vectors(non_blank(queries), "query_id", "query"))
 
 
 @dataclass(frozen=True)
@@ -88,6 +88,11 @@ class Quota:
         sizes = limits.selectExpr("count(*)", "coalesce(max(top_n), 1)", usual, "coalesce(sum(top_n), 0)")
         return cls(limits, *sizes.first())
 
+    def deepened(self, more: int) -> Quota:
+        """The quota with so many ``more`` hits for every query."""
+        limits = self.limits.withColumn("top_n", F.col("top_n") + more)
+        return Quota(limits, self.queries, self.depth + more, self.usual_depth + more, self.total + more * self.queries)
+
     def tiers(self) -> list[Quota]:
         """The usual queries apart from the very deep ones, whose plan they should not have to share."""
         if self.depth == self.usual_depth:
@@ -123,17 +128,18 @@ class Quota:
         slots = self.limits.selectExpr("query_id", "explode(sequence(1, top_n)) AS slot")
         return slots.join(broadcast_if_few(lowest, self.depth), "slot").drop("slot")
 
-    def attach(self, hits: DataFrame, entries: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Add columns of their entries to hits. Only the ranked hits are looked up."""
+    def attach(self, hits: DataFrame, entries: DataFrame | ShelvedEntries, columns: Sequence[str]) -> DataFrame:
+        """Add columns of their entries to hits. Other entries are not shuffled, and shelves without a hit not read."""
         if not columns:
             return hits
-        entries = entries.select("entry_id", *columns)
-        if self.total <= FILTER_VALUES:
+        shelved, few = isinstance(entries, ShelvedEntries), self.total <= FILTER_VALUES
+        if shelved or few:
             hits = materialize(hits)
+        if shelved:
+            entries = entries.around(hits)
+        if few:
             entries = narrowed(entries, "entry_id", hits)
-        few = fits_broadcast(hits, self.total)
-        attached = entries.join(F.broadcast(hits), "entry_id") if few else salted_join(hits, entries, ["entry_id"])
-        return attached.select(*hits.columns, *columns)
+        return fetch(hits, self.total, entries.select("entry_id", *columns), "entry_id").select(*hits.columns, *columns)
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -152,7 +158,8 @@ def prepare(index: Index, queries: DataFrame) -> tuple[QueryVectors, Quota]:
 
 def all_scores(index: Index, queries: DataFrame) -> DataFrame:
     """``query_id, entry_id, similarity`` for every non-blank query and entry that score above 0."""
-    return cosine_scores(query_vectors(index.model, queries), index.postings)
+    vectors = query_vectors(index.model, queries)
+    return cosine_scores(vectors, index.postings_for(vectors.rows))
 
 
 def score_pairs(index: Index, queries: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -170,12 +177,13 @@ def score_pairs(index: Index, queries: DataFrame, pairs: DataFrame) -> DataFrame
 def best_hits(index: Index, vectors: QueryVectors, quota: Quota, tail_share: float = 1.0) -> DataFrame:
     """The ranked hits above 0."""
     per_posting = float(vectors.rows.sparkSession.conf.get(PRUNE_ABOVE_SETTING, str(DEFAULT_PRUNE_ABOVE)))
-    small = vectors.matches <= per_posting * _MINIMUM_POSTINGS or vectors.matches <= per_posting * index.model.postings
-    if small and tail_share == 1:
-        return quota.rank(cosine_scores(vectors, index.postings))
+    to_invert = 0 if index.lists else index.model.postings
+    if tail_share == 1 and vectors.matches <= per_posting * (_FIXED_POSTINGS + to_invert):
+        return quota.rank(cosine_scores(vectors, index.postings_for(vectors.rows)))
+    lists = index.inverted().lists
 
     def pruned(tier: Quota) -> DataFrame:
-        return tier.rank(search_candidates(vectors.rows, tier.limits, index.postings, tier.depth, tail_share))
+        return tier.rank(best_candidates(lists, vectors, tier.limits, tier.depth, tier.total, tail_share))
 
     return _union([pruned(tier) for tier in quota.tiers()])
 
@@ -187,7 +195,7 @@ def search(
 
     Blank queries and those with ``top_n`` below 1 get no rows. Entries that score 0 complete short
     lists unless ``fill`` is off. A ``tail_share`` below 1 gives up a few hits for speed, as
-    :mod:`~sensefinder.operators.bounded_join` describes. Such lists are never filled, since an entry that
+    :mod:`~sensefinder.operators.block_join` describes. Such lists are never filled, since an entry that
     was not found may still score above 0.
     """
     if not 0 <= tail_share <= 1:
@@ -203,7 +211,7 @@ def search_texts(
     hits = best_hits(index, vectors, quota, tail_share)
     if fill and tail_share == 1:
         hits = quota.fill(hits, quota.fillers(index.lowest_ids(quota.depth)))
-    return quota.attach(hits.select(*HIT_COLUMNS), index.entries, columns)
+    return quota.attach(hits.select(*HIT_COLUMNS), index.shelved or index.entries, columns)
 
 
 def check_request(description: str, top_n: int) -> None:

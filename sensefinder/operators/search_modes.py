@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from dataclasses import replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensefinder.functions.patterns import contains_pattern
@@ -16,6 +16,7 @@ from sensefinder.operators.distribution import (
     broadcast_if_few,
     broadcast_if_small,
     concurrently,
+    fetch,
     lookup,
     partition_by,
     spread,
@@ -29,21 +30,45 @@ from sensefinder.operators.similarity import QueryVectors, cosine_scores, pair_s
 from sensefinder.operators.word_patterns import match_patterns
 from sensefinder.sources.workspace import materialize, materialize_as_table
 
+# A list is first drawn up this much longer than it is wanted, to see which entries tie for its last place.
+TIE_ROOM = 200
+
 
 def search_in_dictionary_order(index: Index, queries: DataFrame) -> DataFrame:
     """Like :func:`search` with ``word, definition``, but these two break ties, nulls last, instead of the id.
 
     Ids can then be arbitrary, so records without a key need not be sorted for a single batch of searches.
+    Scores are ranked without any text, which is fetched only for the entries that reach a list's lowest score.
     """
     vectors, quota = prepare(index, answerable(queries))
     entries = index.entries.selectExpr("word IS NULL AS nameless", "word", "definition", "entry_id")
     order = [score_steps("similarity").desc(), *map(F.col, entries.columns)]
-    hits = quota.rank(cosine_scores(vectors, index.postings).join(entries.hint("shuffle_hash"), "entry_id"), order)
+    hits = quota.rank(fetch(*_contenders(index, vectors, quota), entries, "entry_id"), order)
     zeros = quota.fillers(numbered_head(entries, quota.depth, "slot")).withColumn("similarity", F.lit(0.0))
     both = hits.drop("rank").unionByName(zeros).repartition("query_id")
     return quota.rank(both.groupBy("query_id", *entries.columns).agg(F.expr("max(similarity) AS similarity")), order)
 
 
+def _contenders(index: Index, vectors: QueryVectors, quota: Quota) -> tuple[DataFrame, int]:
+    """The scored pairs that reach the lowest score of their query's list, and their number.
+
+    A query with more ties than there was room for is scored once more, now that this score is known.
+    """
+    scored, steps = ["query_id", "entry_id", "similarity"], score_steps("similarity")
+    cut_off = F.min(F.when(F.expr("rank <= top_n"), steps)).over(Window.partitionBy("query_id"))
+    roomy = quota.with_limits(best_hits(index, vectors, quota.deepened(TIE_ROOM))).withColumn("cut_off", cut_off)
+    leaders = materialize(roomy.where(steps >= F.col("cut_off")))
+    count, crowded = leaders.selectExpr("count(*)", f"count_if(rank = top_n + {TIE_ROOM})").first()
+    if not crowded:
+        return leaders.select(*scored), count
+    cut_offs = broadcast_if_few(leaders.where(f"rank = top_n + {TIE_ROOM}").select("query_id", "cut_off"), crowded)
+    again = replace(vectors, rows=vectors.rows.join(cut_offs, "query_id"))
+    tied = cosine_scores(again, index.postings_for(again.rows)).where(steps >= F.col("cut_off"))
+    complete = leaders.join(cut_offs, "query_id", "left_anti")
+    contenders = materialize(complete.select(*scored).union(tied.select(*scored)))
+    return contenders, contenders.count()
+
+
 def search_headwords(index: Index, queries: DataFrame) -> DataFrame:
     """The best different headwords per query, each with its best entry and its ``matching_senses``.
 

@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensefinder.operators.distribution import FILTER_VALUES, fits_broadcast, lookup, narrowed
+from sensefinder.operators.distribution import fits_broadcast, lookup
+from sensefinder.operators.model import VECTOR_COLUMNS
 from sensefinder.sources.workspace import materialize
 
-VECTOR_COLUMNS = ("feature", "tf", "df", "tfidf", "weight")
 POSTINGS_PER_SALT = 50_000
 
 
@@ -25,7 +25,7 @@ class QueryVectors:
     @classmethod
     def measure(cls, vectors: DataFrame) -> QueryVectors:
         """Store and measure the non-zero weights of ``vectors``."""
-        rows = materialize(vectors.where("weight > 0").drop("tfidf"))
+        rows = materialize(vectors.where("weight > 0"))
         return cls(rows, *rows.selectExpr("count(*)", "coalesce(sum(df), 0)").first())
 
 
@@ -41,8 +41,6 @@ def cosine_scores(queries: QueryVectors, postings: DataFrame, eligible: Column |
     A pair that is not ``eligible``, by a condition on the key columns, is dropped before any sum.
     """
     asked = queries.rows.select(*_keys(queries.rows), "feature", "df", F.expr("weight AS query_weight"))
-    if queries.count <= FILTER_VALUES:
-        postings = narrowed(postings, "feature", asked)
     if fits_broadcast(asked, queries.count):
         met = postings.join(F.broadcast(asked.drop("df")), "feature")
     else:

@@ -37,8 +37,11 @@ def vocabulary_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The commonest words and word pairs, ranked by their number of occurrences."""
-    return vocabulary_idf(spark, data_dir).select("term", "rank", "total_count")
+    """The commonest words and word pairs, ranked by their number of occurrences. Rare pairs are never shuffled."""
+    tables = Tables(spark, data_dir)
+    profile = load_profile(tables, "vocab")
+    leading = profile.leading_statistics(tables.entries, "definition")
+    return profile.commonest(leading).selectExpr("term", "feature AS rank", "total_count")
 
 
 def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,14 +61,16 @@ def bucket_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every entry's unit vector over the vocabulary."""
-    index = build_index(Tables(spark, data_dir), "vocab")
-    return _by_term(index.model, index.postings, "entry_id")
+    """Every entry's unit vector over the vocabulary, made where the entry is read."""
+    tables = Tables(spark, data_dir)
+    model = fit_model(tables, "vocab")
+    return _by_term(model, model.vectors(tables.entries, "entry_id", "definition"), "entry_id")
 
 
 def bucket_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every entry's unscaled vector over the hash buckets."""
-    return _by_bucket(build_index(Tables(spark, data_dir), "hashed").postings, "entry_id")
+    """Every entry's unscaled vector over the hash buckets, made where the entry is read."""
+    tables = Tables(spark, data_dir)
+    return _by_bucket(fit_model(tables, "hashed").vectors(tables.entries, "entry_id", "definition"), "entry_id")
 
 
 def vector_norms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,9 +57,18 @@ def materialize_as_table(frame: DataFrame) -> DataFrame:
     return _write_table(_WORK_AREA.get(), frame)
 
 
+def work_folder(spark: SparkSession) -> str:
+    """An unused path in the shared folder, which lasts as long as a table of :func:`materialize_as_table`."""
+    return _unused_path(_WORK_AREA.get(), spark)
+
+
+def _unused_path(area: str | None, spark: SparkSession) -> str:
+    return f"{area or files.make_temporary_folder(spark, shared_folder(spark))}/table-{uuid.uuid4().hex}"
+
+
 def _write_table(area: str | None, frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
-    path = f"{area or files.make_temporary_folder(spark, shared_folder(spark))}/table-{uuid.uuid4().hex}"
+    path = _unused_path(area, spark)
     frame.write.parquet(path, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
 
