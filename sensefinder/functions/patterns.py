@@ -14,10 +14,12 @@ from sensefinder.functions.text import fold_ascii
 def contains_pattern(word: Column | str, pattern: Column | str) -> Column:
     """True if the pattern matches anywhere in the word; null if either is null."""
     plain_backslashes = F.replace(fold_ascii(pattern), F.lit("\\"), F.lit("\\\\"))
-    return F.like(fold_ascii(word), F.concat(F.lit("%"), plain_backslashes, F.lit("%")))
+    with_wildcards = F.like(fold_ascii(word), F.concat(F.lit("%"), plain_backslashes, F.lit("%")))
+    # LIKE compiles a pattern that is no constant anew for each row.
+    is_literal = ~(F.contains(pattern, F.lit("%")) | F.contains(pattern, F.lit("_")))
+    return F.when(is_literal, F.contains(fold_ascii(word), fold_ascii(pattern))).otherwise(with_wildcards)
 
 
-def longest_literal(pattern: Column | str) -> Column:
-    """The longest run without wildcards, which every matching word must contain. It may be empty."""
-    runs = F.split(fold_ascii(pattern), "[%_]")
-    return F.array_max(F.transform(runs, lambda run: F.struct(F.length(run), run.alias("text"))))["text"]
+def literal_runs(pattern: Column | str) -> Column:
+    """The folded runs between the wildcards, each of which every matching word must contain."""
+    return F.regexp_extract_all(fold_ascii(pattern), F.lit("[^%_]+"), 0)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensefinder.functions.text import clean_strict, has_letters, headword
+from sensefinder.sources.catalog import CatalogTable
 from sensefinder.sources.store import StoredTable
 
 # Columns of a dictionary table into which nothing has been loaded yet.
@@ -26,9 +27,12 @@ def with_headwords(entries: DataFrame) -> DataFrame:
     return entries.where("trim(word) <> ''").withColumn("headword", headword("word"))
 
 
-def store_dictionary(rows: DataFrame, location: str) -> DataFrame:
-    """Replace the dictionary table, created if absent, by the cleaned rows; return it as read back."""
-    table = StoredTable(rows.sparkSession, location)
+def store_dictionary(rows: DataFrame, location: str, name: str | None = None) -> DataFrame:
+    """Replace the dictionary table, created if absent, by the cleaned rows; return it as read back.
+
+    With a ``name`` it is also a table of the session's catalog.
+    """
+    table = CatalogTable(rows.sparkSession, location, name) if name else StoredTable(rows.sparkSession, location)
     table.create(EMPTY_DICTIONARY)
     return table.replace(with_clean_definitions(rows))
 

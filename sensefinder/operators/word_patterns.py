@@ -1,15 +1,27 @@
-"""Finding words by a piece of their spelling."""
+"""Finding words by a piece of their spelling.
+
+A table of patterns is answered from a trigram index of the distinct words. Every match of a pattern holds each
+*piece* of it, three neighbouring characters without a wildcard, so the pattern is tried only on the words that
+have its rarest piece. A word with thousands of senses is tried once.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensefinder.functions.patterns import contains_pattern, longest_literal
+from sensefinder.functions.patterns import contains_pattern, literal_runs
 from sensefinder.functions.text import fold_ascii
-from sensefinder.operators.distribution import lookup
+from sensefinder.operators.distribution import lookup, lookup_among_many, spread
+from sensefinder.sources.workspace import materialize
+
+GRAM_LENGTH = 3
 
-ANCHOR_LENGTH = 3
+# Folded spellings have no capitals, so these can mark a word's ends. Every shorter piece of a word then begins
+# one of its trigrams, and the opening mark is a piece of any pattern, even one of nothing but wildcards.
+_OPENING, _CLOSING = "A", "Z" * (GRAM_LENGTH - 1)
 
 
 def search_words(entries: DataFrame, pattern: str) -> DataFrame:
@@ -17,38 +29,62 @@ def search_words(entries: DataFrame, pattern: str) -> DataFrame:
     return entries.where(contains_pattern("word", F.lit(pattern)))
 
 
+@dataclass(frozen=True)
+class WordIndex:
+    """The distinct ``words`` of some entries, each with its folded and ``_marked`` spelling."""
+
+    words: DataFrame
+
+    @classmethod
+    def build(cls, entries: DataFrame) -> WordIndex:
+        """Index the non-null values of ``word``."""
+        words = spread(entries.select("word").where("word IS NOT NULL"), "word").distinct()
+        marked = F.concat(F.lit(_OPENING), fold_ascii("word"), F.lit(_CLOSING))
+        return cls(materialize(words.withColumn("_marked", marked)))
+
+    def trigrams(self) -> DataFrame:
+        """Each word once for every ``_gram`` in it, with the ``_place`` where that begins."""
+        placed = self.words.selectExpr("*", f"explode(sequence(1, length(_marked) - {len(_CLOSING)})) AS _place")
+        return placed.selectExpr("*", f"substring(_marked, _place, {GRAM_LENGTH}) AS _gram")
+
+    def probes(self, patterns: DataFrame) -> DataFrame:
+        """Each row of ``patterns`` with its rarest ``_piece``, once for every ``_gram`` that begins with that.
+
+        A pattern with a piece that no word has gets no probe.
+        """
+        beginnings = ", ".join(f"left(_gram, {length})" for length in range(1, GRAM_LENGTH + 1))
+        counts = self.trigrams().groupBy("_gram").agg(F.expr("count(*) AS _count"))
+        grams = counts.selectExpr("*", f"explode(array({beginnings})) AS _piece")
+        offered = _pieces(patterns.select("pattern").distinct()).join(grams, "_piece", "left").repartition("pattern")
+        summed = offered.selectExpr("*", "coalesce(sum(_count) OVER (PARTITION BY pattern, _piece), 0) AS total")
+        ranked = summed.selectExpr("*", "rank() OVER (PARTITION BY pattern ORDER BY total, _piece) AS rank")
+        return patterns.join(ranked.where("rank = 1 AND total > 0").select("pattern", "_piece", "_gram"), "pattern")
+
+    def candidates(self, patterns: DataFrame) -> DataFrame:
+        """Each row of ``patterns`` with every ``word`` that has its rarest piece, counted where that first stands."""
+        met = lookup(self.trigrams(), materialize(self.probes(patterns)), ["_gram"])
+        return met.where("instr(_marked, _piece) = _place").select(*patterns.columns, "word")
+
+    def matches(self, patterns: DataFrame) -> DataFrame:
+        """Each row of ``patterns`` with every distinct ``word`` in which its ``pattern`` matches, stored."""
+        long_enough = F.expr("length(word) >= length(replace(pattern, '%'))")
+        return materialize(self.candidates(patterns).where(long_enough & contains_pattern("word", "pattern")))
+
+
+def _pieces(patterns: DataFrame) -> DataFrame:
+    def pieces_of(run: Column) -> Column:
+        places = F.sequence(F.lit(1), F.greatest(F.length(run) - GRAM_LENGTH + 1, F.lit(1)))
+        return F.transform(places, lambda place: F.substr(run, place, F.lit(GRAM_LENGTH)))
+
+    pieces = F.array_union(F.flatten(F.transform(literal_runs("pattern"), pieces_of)), F.array(F.lit(_OPENING)))
+    return patterns.where("pattern IS NOT NULL").withColumn("_piece", F.explode(pieces))
+
+
+def matched_entries(entries: DataFrame, matches: DataFrame) -> DataFrame:
+    """The rows of :meth:`WordIndex.matches` with every entry of their word. No other entry is shuffled."""
+    return lookup_among_many(entries, matches, "word").select(*matches.drop("word").columns, *entries.columns)
+
+
 def match_patterns(entries: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Each entry joined with every row of ``patterns`` whose ``pattern`` matches in its ``word``.
-
-    Words are not tried against all patterns. A pattern is keyed by an anchor, a few letters that any
-    match must hold, and meets only the words that have that substring. A pattern of nothing but wildcards
-    asks for a least length, and is keyed by that. Keys that many words share are salted.
-    """
-    described = patterns.where("pattern IS NOT NULL").withColumns(
-        {"_literal": longest_literal("pattern"), "_least": F.expr("length(replace(pattern, '%'))")}
-    )
-    words, columns = entries.where("word IS NOT NULL"), [*patterns.columns, *entries.columns]
-    matches = _match_anchors(words, described.where("_literal <> ''")).select(*columns)
-    wild = described.where("_literal = ''")
-    longest = wild.agg(F.max("_least")).first()[0]
-    if longest is None:
-        return matches
-    lengths = wild.selectExpr("*", f"explode(sequence(_least, {longest})) AS _length")
-    by_length = lookup(words.selectExpr("*", f"least(length(word), {longest}) AS _length"), lengths, ["_length"])
-    return matches.unionByName(by_length.select(*columns))
-
-
-def _match_anchors(words: DataFrame, patterns: DataFrame) -> DataFrame:
-    pieces = (
-        words.where("word <> ''")
-        .withColumn("_folded", fold_ascii("word"))
-        .selectExpr("*", "explode(sequence(1, length(_folded))) AS _start")
-        .selectExpr("*", f"explode(sequence(1, least({ANCHOR_LENGTH}, length(_folded) - _start + 1))) AS _length")
-        .selectExpr("*", "substring(_folded, _start, _length) AS _anchor")
-    )
-    return (
-        lookup(pieces, patterns.withColumn("_anchor", F.left("_literal", F.lit(ANCHOR_LENGTH))), ["_anchor"])
-        # An anchor may recur in a word. The pair counts where the anchor's literal first stands.
-        .where("instr(_folded, _literal) = _start AND length(word) >= _least")
-        .where(F.expr("length(pattern) = length(_literal)") | contains_pattern("word", "pattern"))
-    )
+    """Each entry joined with every row of ``patterns`` whose ``pattern`` matches in its ``word``."""
+    return matched_entries(entries, WordIndex.build(entries).matches(patterns))

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensefinder.functions.text import has_letters
 from sensefinder.operators import dictionary
-from sensefinder.operators.distribution import spread
+from sensefinder.operators.distribution import concurrently, spread
 from sensefinder.operators.index import require_columns
 from sensefinder.operators.ranking import with_consecutive_ids
-from sensefinder.operators.word_patterns import match_patterns
+from sensefinder.operators.word_patterns import WordIndex, match_patterns, matched_entries
 from sensefinder.sources import csv
+from sensefinder.sources.catalog import CatalogTable
 from sensefinder.sources.delivery import file_id_of, unpack
 from sensefinder.sources.store import StoredTable, VersionedFolder
 from sensefinder.sources.tables import Tables
 from sensefinder.sources.workspace import materialize, output_folder
 
+_MATCH_COLUMNS = ("entry_id", "word", "pos", "definition")
+
 
 def deliver_files(tables: Tables, folder: str) -> str:
     """Lay out ``dictionary_files`` as CSV files in a new folder under ``folder``, and return it."""
@@ -50,7 +55,7 @@ def csv_load_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
     delivery = deliver_files(tables, folder)
     columns = csv.header_of(spark, delivery)
-    parsed = csv.parse_records(spark.read, delivery, columns, path_column="path")
+    parsed = csv.scan_records(spark, delivery, columns, path_column="path")
     lost_text = F.expr("IF(outcome = 'kept', NULL, record) AS record")
     judged = dictionary.with_load_outcome(parsed, columns)
     records = materialize(judged.select(file_id_of("path"), "outcome", "too_short", lost_text))
@@ -68,9 +73,17 @@ def ingest_dictionary(spark: SparkSession, data_dir: str, output_dir: str | None
     return dictionary.store_dictionary(csv_scan_lenient(spark, data_dir, folder), f"{folder}/dictionary")
 
 
-def create_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dictionary_table(spark: SparkSession, output_dir: str | None = None, name: str | None = None) -> CatalogTable:
+    """The dictionary table of an output folder. Its name in the catalog is by default made from the folder's."""
+    location = f"{output_folder(spark, output_dir)}/dictionary"
+    return CatalogTable(spark, location, name or f"dictionary_{sha256(location.encode()).hexdigest()[:12]}")
+
+
+def create_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, name: str | None = None
+) -> DataFrame:
     """The dictionary table with its declared columns, created and filled only if it does not exist."""
-    table = StoredTable(spark, f"{output_folder(spark, output_dir)}/dictionary")
+    table = dictionary_table(spark, output_dir, name)
     if table.current() is None:
         cleaned = dictionary.with_clean_definitions(
             Tables(spark, data_dir).entries.select("entry_id", "word", "definition")
@@ -81,18 +94,20 @@ def create_table(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return table.read()
 
 
-def overwrite_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def overwrite_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, name: str | None = None
+) -> DataFrame:
     """Replace the dictionary table's rows and columns by the cleaned entries, and read it back."""
-    entries = spread(Tables(spark, data_dir).entries, "entry_id")
-    return dictionary.store_dictionary(entries, f"{output_folder(spark, output_dir)}/dictionary")
+    table = dictionary_table(spark, output_dir, name)
+    return dictionary.store_dictionary(spread(Tables(spark, data_dir).entries, "entry_id"), table.location, table.name)
 
 
-def scan_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scan_table(spark: SparkSession, data_dir: str, output_dir: str | None = None, name: str | None = None) -> DataFrame:
     """The stored dictionary table, which is loaded from the entries first if there is none."""
     folder = output_folder(spark, output_dir)
-    table = StoredTable(spark, f"{folder}/dictionary")
+    table = dictionary_table(spark, folder, name)
     if table.current() is None:
-        overwrite_table(spark, data_dir, folder)
+        overwrite_table(spark, data_dir, folder, name)
     return table.read()
 
 
@@ -134,14 +149,20 @@ def search_stored_words(table: StoredTable, patterns: DataFrame) -> DataFrame:
 
     Raises ``ValueError`` if the table was stored without one of the columns of the result.
     """
-    rows, columns = table.read(), ["entry_id", "word", "pos", "definition"]
-    require_columns(rows, *columns)
-    return match_patterns(rows.select(*columns), patterns).select("pattern_id", *columns)
+    rows = table.read()
+    require_columns(rows, *_MATCH_COLUMNS)
+    return match_patterns(rows.select(*_MATCH_COLUMNS), patterns).select("pattern_id", *_MATCH_COLUMNS)
 
 
 def word_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the dictionary anew, and find the stored rows whose word matches each pattern of ``word_patterns``."""
-    folder = output_folder(spark, output_dir)
-    overwrite_table(spark, data_dir, folder)
-    patterns = Tables(spark, data_dir).read("word_patterns")
-    return search_stored_words(StoredTable(spark, f"{folder}/dictionary"), patterns)
+    """Store the dictionary anew, and find the stored rows whose word matches each pattern of ``word_patterns``.
+
+    The words are indexed and matched while their rows are being stored.
+    """
+    tables, location = Tables(spark, data_dir), f"{output_folder(spark, output_dir)}/dictionary"
+    stored, matches = concurrently(
+        spark,
+        lambda: dictionary.store_dictionary(spread(tables.entries, "entry_id"), location),
+        lambda: WordIndex.build(tables.entries).matches(tables.read("word_patterns")),
+    )
+    return matched_entries(stored, matches).select("pattern_id", *_MATCH_COLUMNS)

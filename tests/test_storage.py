@@ -8,6 +8,7 @@ import pytest
 
 from sensefinder import Index, find_similar, make_profile, open_or_build
 from sensefinder.plans.searching import find_similar_vocab
+from sensefinder.sources.catalog import CatalogTable
 from sensefinder.sources.store import BatchTable, StoredTable, VersionedFolder
 from sensefinder.sources.workspace import output_folder, shared_folder
 from tests import sample_tables
@@ -44,6 +45,30 @@ def test_a_table_can_be_replaced_from_itself_and_survives_a_failed_replacement(s
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_sql_reads_a_catalog_table_after_a_create_and_after_each_replace(spark, entries, tmp_path):
+    table = CatalogTable(spark, f"{tmp_path}/a table's folder", "pets")
+    table.create("id bigint, word string")
+    assert (spark.table("pets").columns, spark.table("pets").count()) == (["id", "word"], 0)
+    table.replace(entries)
+    table.create("id bigint, word string")
+    assert sorted(spark.table("pets").collect()) == entries.collect()
+    table.replace(spark.sql("SELECT * FROM pets WHERE entry_id = 2"))
+    assert spark.sql("SELECT word FROM pets").collect() == [("kitten",)]
+
+    StoredTable(spark, table.location).replace(entries.select("word"))
+    assert table.read().count() == spark.table("pets").count() == 3
+    assert len(list(tmp_path.glob("*/version-*/_PUBLISHED"))) == 4
+
+
+def test_a_name_that_belongs_to_another_table_is_refused(spark, entries, tmp_path):
+    CatalogTable(spark, f"{tmp_path}/first", "taken").replace(entries)
+    entries.createOrReplaceTempView("viewed")
+    for name in ("taken", "viewed"):
+        with pytest.raises(ValueError, match="belongs to a table"):
+            CatalogTable(spark, f"{tmp_path}/second", name).replace(entries.limit(1))
+        assert spark.table(name).count() == 3
+
+
 def test_a_batch_written_twice_counts_once(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "id bigint")
     assert table.read().isEmpty()

@@ -1,10 +1,12 @@
 """The stored dictionary table, and finding words by patterns and misspellings."""
 
 import random
+import re
 
 import pytest
 
 from sensefinder.operators import spelling
+from sensefinder.operators.word_patterns import WordIndex
 from sensefinder.plans import loading
 from sensefinder.sources.store import StoredTable
 from sensefinder.sources.tables import Tables
@@ -47,6 +49,26 @@ def test_searching_a_table_without_ids_names_what_it_lacks(spark, tmp_path):
         loading.search_stored_words(StoredTable(spark, f"{tmp_path}/dictionary"), patterns)
 
 
+def test_the_trigram_index_equals_trying_every_pattern_on_every_word(spark):
+    rng = random.Random(2)
+    words = {"".join(rng.choices("aAzZéÉ\\%\n\U0001f33f", k=rng.randint(0, 9))) for _ in range(600)}
+    patterns = {"".join(rng.choices("aAzZé\\%_\U0001f33f", k=rng.randint(0, 6))) for _ in range(300)}
+
+    def matches(pattern: str, word: str) -> bool:
+        expression = "".join({"%": ".*", "_": "."}.get(mark, re.escape(mark)) for mark in pattern)
+        return bool(re.search(expression, word, re.ASCII | re.IGNORECASE | re.DOTALL))
+
+    index = WordIndex.build(spark.createDataFrame(zip([*words, *words, None]), "word string"))
+    found = index.matches(spark.createDataFrame(zip([*patterns, None]), "pattern string"))
+    assert sorted(found.collect()) == sorted((one, word) for one in patterns for word in words if matches(one, word))
+
+
+def test_a_pattern_is_tried_only_on_the_words_with_its_rarest_piece(spark):
+    words = spark.range(30_000).selectExpr("concat('under', id % 10000, 'ing') AS word")
+    patterns = spark.createDataFrame(zip(["under%987_ing", "under%qqq"]), "pattern string")
+    assert WordIndex.build(words).candidates(patterns).count() == sum("987" in str(key) for key in range(10_000))
+
+
 def test_spellings_of_every_length_equal_comparing_all_pairs(spark, tmp_path):
     rng = random.Random(1)
     words = {"".join(rng.choices("abcd", k=length)) for length in [*range(1, 22), 400] for _ in range(6)}
