@@ -55,7 +55,7 @@ def test_latent_search_equals_a_dense_product(spark, small_dir):
         unit(side.to_numpy() @ space.axes.T[side.columns.map(features)]) for side in (entries, queries)
     )
     best = dict(zip(queries.index, -np.sort(-directions @ points.T)))
-    hits = space.search(tables.queries, breadth=cells.MAX_CELLS).collect()
+    hits = space.search(tables.queries).collect()
     assert len(hits) > 10 * len(queries)
     assert [hit.similarity for hit in hits] == pytest.approx(
         [best[hit.query_id][hit.rank - 1] for hit in hits], abs=1e-6
@@ -86,10 +86,23 @@ def test_cells_find_nine_in_ten_of_the_nearest_entries(spark, medium_dir, monkey
     directions = unit(queries.to_numpy() @ space.axes.T[queries.columns.map(features)])
     points = unit(np.stack(space.coordinates(space.rows).toPandas().coordinates))
     fifteenth = dict(zip(queries.index, np.sort(directions @ points.T)[:, -15]))
-    hits = space.search(tables.queries.drop("top_n")).collect()
+    hits = space.search(tables.queries.drop("top_n"), cells.USUAL_BREADTH).collect()
     assert sum(hit.similarity >= fifteenth[hit.query_id] - 1e-9 for hit in hits) >= 0.9 * 15 * len(queries)
 
 
+def test_word_vectors_are_searched_exactly_or_with_nine_in_ten_by_cells(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr(cells, "ROWS_PER_PART", 150)
+    tables = Tables(spark, medium_dir)
+    vectors = spaces.learn_word_vectors(tables.entries, load_profile(tables, "vocab"), models.DIMENSIONS)
+    asked = vectors.coordinates(tables.queries, "query_id", "query").toPandas()
+    points = vectors.coordinates(tables.entries, "entry_id", "definition").toPandas()
+    cosines = unit(np.stack(asked.coordinates)) @ unit(np.stack(points.coordinates)).T
+    fifteenth = dict(zip(asked.query_id, np.sort(cosines)[:, -15]))
+    for breadth, share in [(None, 1), (cells.USUAL_BREADTH, 0.9)]:
+        hits = vectors.search(tables.queries.drop("top_n"), breadth).collect()
+        assert sum(hit.similarity >= fifteenth[hit.query_id] - 1e-9 for hit in hits) >= share * 15 * len(asked)
+
+
 def test_word_vectors_answer_every_known_word_and_find_the_judged_subject(spark, medium_dir):
     hits = models.embedding_search(spark, medium_dir).toArrow()
     words = [
