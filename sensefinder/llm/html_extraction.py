@@ -7,7 +7,10 @@ so they correct each other:
 2. Each page votes for the tag-and-class path of its best container, generalised in several ways. A path
    wins if most of the host's pages that have it vote for it, so each template of a host can have a winner.
 3. Every page is extracted again from its container on the best winning path.
-4. The *template* inside articles is left out: texts that stay the same in their slot while the main prose changes.
+4. The pages vote again, on the boxes inside their articles whose names suggest furniture. A name never decides:
+   a page counts such a box as furniture only if it has prose elsewhere and the box is short, bare, full of links
+   or trails the prose. Where most of a host's pages agree on a path, all of them follow.
+5. The *template* inside articles is left out: texts that stay the same in their slot while the main prose changes.
 
 Votes are plain counts, which tasks sum before the shuffle, so a host may have any number of pages.
 """
@@ -27,14 +30,17 @@ from xxhash import xxh3_128_digest, xxh32_intdigest
 
 from sensefinder.llm.arrays import sliced
 from sensefinder.llm.frames import readable
-from sensefinder.llm.html_layout import page_layout
+from sensefinder.llm.html_layout import SOME_PROSE, page_layout
 from sensefinder.operators.distribution import lookup, spread
 from sensefinder.sources.workspace import materialize_as_table
 
 _LAYOUT_SCHEMA = (
-    "page_id bigint, url string, blocks array<struct<text: string, fence: int, slot: string, slot_depth: int>>,"
+    "page_id bigint, url string, blocks array<struct<"
+    " text: string, fence: int, doubt: int, slot: string, slot_depth: int>>,"
     " containers array<struct<paths: array<string>, score: double, fenced: boolean,"
-    " depth: int, first: int, stop: int, title: int>>"
+    " depth: int, first: int, stop: int, title: int>>,"
+    " suspects array<struct<path: string, depth: int, first: int, stop: int, suspicion: int, own_header: boolean,"
+    " chars: int, link_chars: int, paragraph_chars: int>>"
 )
 _FILLING_SCHEMA = "article binary, host string, slot string, content binary, sketch array<bigint>"
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
@@ -44,6 +50,9 @@ _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
 _LEAST_SUPPORT = 0.02
 _LEAST_FENCED_SUPPORT = 0.4
 
+# A host has at most so many verdicts on suspect paths. On its rarer paths, each page follows its own.
+_MOST_VERDICTS = 1000
+
 # A text is template if so many unrelated articles have it, in a slot that has at most one text for so many articles.
 _ARTICLES_PER_TEMPLATE_TEXT = 3
 
@@ -57,15 +66,40 @@ _BEST = "array_max(transform(containers, box -> struct(box.score, -box.first, bo
 _CHOSEN = f"""array_max(transform(
     filter(containers, box -> {_VOTES}[0] > 0 OR box.score > 0 AND NOT box.fenced),
     box -> struct({_VOTES}[0] * sign(box.score), {_VOTES}, box.score, -box.first, box))).box"""
-_PROSE = """filter(slice(blocks, chosen.first + 1, chosen.stop - chosen.first),
-    block -> block.fence <= chosen.depth AND block.slot_depth >= 0)"""
+
+# The numbers of the chosen container's blocks outside its furniture, and the extent of those that are surely prose.
+_INSIDE = "filter(sequence(chosen.first, chosen.stop), at -> at < chosen.stop AND blocks[at].fence <= chosen.depth)"
+_SURE = """aggregate(filter(inside, at -> blocks[at].slot_depth >= 0 AND blocks[at].doubt <= chosen.depth),
+    struct(int(NULL) AS first, int(NULL) AS last, 0 AS chars),
+    (sure, at) -> struct(coalesce(sure.first, at), at, sure.chars + length(blocks[at].text)))"""
+
+# A suspect's name counts 1 or 2, and each other sign 1. A box with all of the article's prose is never on trial.
+_SHORT_BOX = 400
+_SIGNS_OF_FURNITURE = 3
+_ON_TRIAL = f"""transform(
+    filter(suspects, box -> box.depth > chosen.depth AND box.first >= chosen.first AND box.stop <= chosen.stop
+        AND (sure.first < box.first OR sure.last >= box.stop)),
+    box -> struct(box.path, box.first, box.stop, box.own_header, box.suspicion
+        + int(3 * box.link_chars > box.chars)
+        + IF(box.chars < least({_SHORT_BOX}, sure.chars), 1 + int(box.paragraph_chars = 0), 0)
+        + int(sure.chars >= {SOME_PROSE} AND (box.first > sure.last OR box.stop <= sure.first))
+        >= {_SIGNS_OF_FURNITURE} AS furniture))"""
+_WITHOUT_FURNITURE = """array_except(inside, flatten(transform(
+    filter(on_trial, box -> coalesce(try_element_at(verdicts, box.path), box.furniture)),
+    box -> filter(sequence(box.first, box.stop - 1), at -> NOT (box.own_header AND blocks[at].slot_depth < 0)))))"""
+_PROSE = "filter(transform(numbers, at -> blocks[at]), block -> block.slot_depth >= 0)"
 
 # Equal articles of a host share a key. One whose prose lies in a single slot has no template and needs none.
 _ARTICLE_KEY = """IF(host IS NOT NULL AND array_min(prose.slot) <> array_max(prose.slot),
     unhex(sha2(to_json(struct(host, chosen.depth, prose)), 256)), NULL)"""
-_IN_ARTICLE = """number = chosen.title OR number >= chosen.first AND number < chosen.stop
-    AND block.fence <= chosen.depth
-    AND NOT (block.slot_depth > chosen.depth AND coalesce(array_contains(template, block.slot), false))"""
+_WITHOUT_TEMPLATE = """filter(numbers,
+    at -> NOT (blocks[at].slot_depth > chosen.depth AND coalesce(array_contains(template, blocks[at].slot), false)))"""
+
+# A last heading goes with what it introduces, such as the comments, if all of that was left out.
+_LAST = "try_element_at(kept, -1)"
+_ORPHANED = f"size(kept) > 1 AND blocks[{_LAST}].slot_depth < 0 AND {_LAST} + 1 < chosen.stop"
+_SHOWN = f"concat(array(chosen.title), slice(kept, 1, size(kept) - IF({_ORPHANED}, 1, 0)))"
+_TEXT = rf"coalesce(array_join(transform({_SHOWN}, at -> blocks[at].text), '\n'), '')"
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -76,26 +110,38 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     extracted from its own best container outside the furniture, the first among equals. A page that is null
     or has no such text gives the empty text. Every row comes back, even if it is repeated or has no id.
     The slot with most of an article's prose is never taken for template, however many pages repeat it.
+
+    A page is parsed whole, and must fit in a task's memory several times over. Further columns are ignored,
+    and an empty table gives no rows.
     """
     layouts = materialize_as_table(page_layouts(pages))
     ruled = lookup(layouts, materialize_as_table(host_rules(layouts)), ["host"], "left")
-    chosen = ruled.withColumn("chosen", F.expr(_CHOSEN)).withColumn("prose", F.expr(_PROSE))
-    articles = chosen.withColumn("article", F.expr(_ARTICLE_KEY))
-    marked = lookup(articles.drop("prose"), materialize_as_table(_template_slots(articles)), ["article"], "left")
-    text = F.expr(f"array_join(filter(blocks, (block, number) -> {_IN_ARTICLE}).text, '\\n') AS text")
-    extracted = marked.select("page_id", "url", text, F.expr("chosen.paths[0] AS path"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "path")
+    tried = _with_steps(ruled, chosen=_CHOSEN, inside=_INSIDE, sure=_SURE, on_trial=_ON_TRIAL)
+    verdicts = materialize_as_table(_host_verdicts(tried))
+    judged = lookup(tried.drop("containers", "suspects", "votes"), verdicts, ["host"], "left")
+    articles = _with_steps(judged, numbers=_WITHOUT_FURNITURE, prose=_PROSE, article=_ARTICLE_KEY)
+    slim = articles.select("page_id", "url", "blocks", "chosen", "numbers", "article")
+    marked = lookup(slim, materialize_as_table(_template_slots(articles)), ["article"], "left")
+    extracted = _with_steps(marked, kept=_WITHOUT_TEMPLATE, text=_TEXT)
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "chosen.paths[0] AS path")
+
+
+def _with_steps(rows: DataFrame, **steps: str) -> DataFrame:
+    """Add columns one after the other, so that each can use those before it."""
+    for name, expression in steps.items():
+        rows = rows.withColumn(name, F.expr(expression))
+    return rows
 
 
 def page_layouts(pages: DataFrame) -> DataFrame:
-    """``page_id, url, blocks, containers, host``: every page as ``page_layout`` describes it."""
+    """``page_id, url, blocks, containers, suspects, host``: every page as ``page_layout`` describes it."""
     schema = StructType.fromDDL(_LAYOUT_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            blocks, containers = zip(*map(page_layout, batch["text"].to_pylist()))
-            yield pa.record_batch([batch["page_id"], batch["url"], blocks, containers], schema=arrow_schema)
+            parts = zip(*map(page_layout, batch["text"].to_pylist()))
+            yield pa.record_batch([batch["page_id"], batch["url"], *parts], schema=arrow_schema)
 
     markup = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), readable("html").alias("text"))
     host = F.nullif(F.regexp_extract(F.lower(F.trim("url")), _HOST, 1), F.lit(""))
@@ -120,6 +166,20 @@ def host_rules(layouts: DataFrame) -> DataFrame:
     return rules.groupBy("host").agg(F.expr("map_from_entries(collect_list(struct(path, pages))) AS votes"))
 
 
+def _host_verdicts(tried: DataFrame) -> DataFrame:
+    """``host, verdicts``: for the suspect paths on which most of a host's pages agree, whether they are furniture."""
+    ballots = tried.where("host IS NOT NULL AND size(suspects) > 0").selectExpr("host", "inline_outer(on_trial)")
+    tally = materialize_as_table(
+        ballots.where("path IS NOT NULL")
+        .groupBy("host", "path")
+        .agg(F.expr("count_if(furniture) AS ayes"), F.expr("count(*) AS seen"))
+    )
+    sized = lookup(tally, tally.groupBy("host").agg(F.expr("sum(seen) AS ballots")), ["host"])
+    agreed = sized.where(f"2 * ayes <> seen AND seen * {_MOST_VERDICTS} >= ballots")
+    verdicts = F.expr("map_from_entries(collect_list(struct(path, 2 * ayes > seen))) AS verdicts")
+    return agreed.groupBy("host").agg(verdicts)
+
+
 def _template_slots(articles: DataFrame) -> DataFrame:
     """``article, template``: the slots in which an article has a text of its host's template."""
     fillings = materialize_as_table(_side_fillings(articles).distinct())

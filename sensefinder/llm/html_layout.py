@@ -1,7 +1,12 @@
-"""One web page as blocks of text and scored containers, the input of the vote in ``html_extraction``."""
+"""One web page as blocks of text, scored containers and suspect boxes: the input of ``html_extraction``.
+
+Only structure makes something furniture for certain: its tag, its role, a list of links, or an article that follows
+another's prose inside it. The words in a class or an id are no more than a suspicion, which lowers scores.
+"""
 
 from __future__ import annotations
 
+import operator
 import re
 from bisect import bisect_left
 from collections import Counter
@@ -23,14 +28,25 @@ _FURNITURE = set("aside dialog footer form header menu nav".split())
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _CLOSES["tr"] = {"td", "th", "tr"}
 
-# Words in a class, id or role that mark the furniture of a site, and words before them that only describe a layout.
+_FURNITURE_ROLES = set("alert alertdialog banner complementary contentinfo dialog menu navigation toolbar".split())
+
+# Words in a class or id that suggest the furniture of a site, words after them that only say "box", and words
+# before them that only describe a layout.
 _FURNITURE_WORDS = set(
     "ad ads adsense advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies dialog disqus footer gdpr header masthead menu modal nav"
-    " navbar navigation newsletter notice pagination popup promo related replies share sharing sidebar signup"
-    " social sponsor sponsored subscribe toolbar widget".split()
+    " consent cookie cookies dialog disqus footer gdpr header masthead menu modal nav navbar navigation newsletter"
+    " notice pagination popup promo related replies share sharing sidebar signup social sponsor sponsored subscribe"
+    " toolbar widget".split()
 )
+_BOX_WORDS = (
+    "area bar block body box button container content item link list panel post section slot thread unit wrap wrapper"
+).split()
 _LAYOUT_WORDS = ("category", "has", "no", "tag", "with", "without")
+_BOX_ENDING = re.compile(f"(?: ?(?:{'|'.join(_BOX_WORDS)})s?)$")
+_HEADING_OF_COMMENTS = re.compile(r"[\d\W]*(?:readers?\W+|user\W+)?(?:comments?|replies)[\d\W]*", re.IGNORECASE)
+
+# How suspect a name is: "related-work" only mentions furniture, while "related-posts" or "top-ad" is called so.
+_MENTIONED, _CALLED = 1, 2
 
 # A comment, a tag, or a declaration. Each may also end with the page, so no input makes the search back up.
 _MARKUP = re.compile(
@@ -60,15 +76,18 @@ _TITLE_REACH = 2
 _LIST_OF_LINKS = 0.7
 
 # Factors on a container's score.
-_TITLED, _DECLARED_MAIN, _IN_FURNITURE = 3.0, 3.0, 0.02
+_TITLED, _DECLARED_MAIN, _SUSPECT, _IN_FURNITURE = 3.0, 3.0, 0.5, 0.02
+
+# So many characters are more than a byline, and more than the label of an advert or a button.
+SOME_PROSE = 100
 
 
 @dataclass(eq=False)
 class _Element:
     """An element and what it inherits. ``fence`` is the depth of the innermost furniture around it, or 0.
 
-    A step of its ``path`` is a tag and its classes. Its ``box`` is the nearest element, itself included,
-    that is a container or has a class.
+    ``doubt`` is the same for what is only called furniture. A step of its ``path`` is a tag and its classes.
+    Its ``box`` is the nearest element, itself included, that is a container or has a class.
     """
 
     tag: str
@@ -79,11 +98,16 @@ class _Element:
     article: _Element | None = None
     fence: int = 0
     heading_fence: int = 0
+    suspicion: int = 0
+    doubt: int = 0
+    heading_doubt: int = 0
+    own_header: bool = False
     unseen: bool = False
     named: bool = False
     first: int = 0
     stop: int = 0
-    prose: int = 0
+    prose: float = 0
+    article_prose: int = 0
     chars: int = 0
     link_chars: int = 0
     parts: Counter = field(default_factory=Counter)
@@ -96,7 +120,8 @@ class _Layout:
         body = _Element("body", path=(("body",),))
         body.box = body
         self.stack, self.open_blocks, self.containers, self.open_tags = [body], [body], [body], Counter()
-        self.blocks, self.titles, self.pending, self.pending_link_chars = [], [], [], 0
+        self.blocks, self.titles, self.suspects, self.totals = [], [], [], [(0, 0, 0)]
+        self.pending, self.pending_link_chars, self.only_labels = [], 0, True
 
     def read(self, html: str) -> None:
         """Take in a whole page."""
@@ -128,6 +153,8 @@ class _Layout:
             self.open_blocks.append(element)
         if tag in _CONTAINERS:
             self.containers.append(element)
+        if tag in _BLOCKS and element.suspicion:
+            self.suspects.append(element)
 
     def _end_tag(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -142,30 +169,42 @@ class _Layout:
         if escaped and not self.stack[-1].unseen:
             self.pending.append(unescape(_DECIMAL_REFERENCE.sub(r"&#\1", escaped)))
             self.pending_link_chars += len(self.pending[-1].strip()) if self.open_tags["a"] else 0
+            is_label = self.stack[-1].tag not in _BLOCKS and self.stack[-1].suspicion == _CALLED
+            self.only_labels &= is_label or self.pending[-1].isspace()
 
     def _open(self, tag: str, attrs: dict[str, str]) -> _Element:
-        around, marks = self.open_blocks[-1], set()
-        unseen = self.stack[-1].unseen or tag in _UNSEEN or _is_hidden(attrs)
+        around, parent, suspicion, marks = self.open_blocks[-1], self.stack[-1], 0, set()
+        unseen = parent.unseen or tag in _UNSEEN or _is_hidden(attrs)
+        roles = _FURNITURE_ROLES.intersection(attrs.get("role", "").lower().split())
         if tag not in _HEADINGS and not (self.open_tags["pre"] or self.open_tags["code"]):
-            marks = ({tag} & _FURNITURE) | _furniture_marks(attrs)
+            suspicion, marks = _suspicion(attrs)
         if tag not in _BLOCKS:
-            return _Element(tag, unseen=unseen or bool(marks))
+            inherited = 0 if parent is around else parent.suspicion
+            return _Element(tag, unseen=unseen or bool(roles), suspicion=max(suspicion, inherited))
 
         depth, classes = around.depth + 1, attrs.get("class", "").split() or attrs.get("id", "").split()
-        own_header = marks == {"header"} and (around.article or _PART_OF_ARTICLE.search(" ".join(classes)))
+        is_comment = tag == "article" and around.article and around.article.article_prose >= SOME_PROSE
+        fenced, called = tag in _FURNITURE or roles or is_comment, suspicion == _CALLED
+        is_header = marks | roles | ({tag} & _FURNITURE) == {"header"}
+        own_header = is_header and bool(around.article or _PART_OF_ARTICLE.search(" ".join(classes)))
         element = _Element(
             tag,
             depth,
             path=(*around.path, (tag, *classes))[-_PATH_STEPS:],
             container=around if around.tag in _CONTAINERS else around.container,
-            fence=depth if marks else around.fence,
-            heading_fence=depth if marks and not own_header else around.heading_fence,
+            fence=depth if fenced else around.fence,
+            heading_fence=depth if fenced and not own_header else around.heading_fence,
+            suspicion=suspicion,
+            doubt=depth if called else around.doubt,
+            heading_doubt=depth if called and not own_header else around.heading_doubt,
+            own_header=own_header,
             unseen=unseen,
             named=bool(classes),
             first=len(self.blocks),
         )
         element.box = element if classes or tag in _CONTAINERS else around.box
-        element.article = element if tag == "article" else None if marks - {"header"} else around.article
+        apart = (fenced or called) and not is_header
+        element.article = element if tag == "article" else None if apart else around.article
         return element
 
     def _close_through(self, last: _Element) -> None:
@@ -182,31 +221,47 @@ class _Layout:
         if not self.pending or self.stack[-1].unseen:
             return
         text, link_chars = " ".join("".join(self.pending).split()), self.pending_link_chars
-        self.pending, self.pending_link_chars = [], 0
-        if not text:
-            return
+        is_label = self.only_labels and len(text) < SOME_PROSE
+        self.pending, self.pending_link_chars, self.only_labels = [], 0, True
         element = self.open_blocks[-1]
+        if not text or is_label and element.tag in _CONTAINERS:
+            return
         container = element if element.tag in _CONTAINERS else element.container
         if element.tag != "h1" and element.box.tag not in ("p", *_HEADINGS):
             element.box.chars += len(text)
             element.box.link_chars += link_chars
         if element.fence <= container.depth:
-            container.prose += max(len(text) - 2 * link_chars, 0)
+            prose = max(len(text) - 2 * link_chars, 0)
+            container.prose += prose if element.doubt <= container.depth else prose * _IN_FURNITURE
+        if element.article and element.tag not in _HEADINGS and element.fence <= element.article.depth:
+            element.article.article_prose += len(text)
         if element.tag == "h1":
             self.titles.append(len(self.blocks))
+        elif element.tag in _HEADINGS and container.first == len(self.blocks) and _HEADING_OF_COMMENTS.fullmatch(text):
+            self._call_furniture(container)
         self.blocks.append((text, element))
+        sizes = len(text), link_chars, len(text) * (element.tag not in _CONTAINERS)
+        self.totals.append(tuple(map(operator.add, self.totals[-1], sizes)))
+
+    def _call_furniture(self, container: _Element) -> None:
+        if not container.suspicion:
+            self.suspects.append(container)
+        container.suspicion, container.doubt = _CALLED, container.depth
 
 
 def _is_hidden(attrs: dict[str, str]) -> bool:
     return "hidden" in attrs or attrs.get("aria-hidden") == "true" or bool(_HIDING_STYLE.search(attrs.get("style", "")))
 
 
-def _furniture_marks(attrs: dict[str, str]) -> set[str]:
-    marks = set()
-    for attribute in attrs.keys() & {"class", "id", "role"}:
-        for name in attrs[attribute].split():
-            marks.update(takewhile(lambda word: word not in _LAYOUT_WORDS, map(str.lower, _NAME_WORD.findall(name))))
-    return marks & _FURNITURE_WORDS
+def _suspicion(attrs: dict[str, str]) -> tuple[int, set[str]]:
+    """How suspect an element's names are, and the words that make them so. A name's last word says what it is."""
+    suspicion, marks = 0, set()
+    for name in f"{attrs.get('class', '')} {attrs.get('id', '')}".split():
+        spelled = " ".join(takewhile(lambda word: word not in _LAYOUT_WORDS, map(str.lower, _NAME_WORD.findall(name))))
+        words = _BOX_ENDING.sub("", spelled).split()
+        if mentioned := _FURNITURE_WORDS.intersection(words):
+            suspicion, marks = max(suspicion, _CALLED if words[-1] in mentioned else _MENTIONED), marks | mentioned
+    return suspicion, marks
 
 
 def _spellings(path: tuple[tuple[str, ...], ...]) -> list[str]:
@@ -221,7 +276,7 @@ def _whole(part: _Element) -> _Element:
         return part.article
     for _ in range(_PATH_STEPS):
         around = part.container
-        if around is None or around.container is None or part.fence == part.depth:
+        if around is None or around.container is None or part.depth in (part.fence, part.doubt):
             break
         one_of_several = around.parts[part.path] > 1 and (part.named or part.tag == "section")
         if not one_of_several and 4 * around.prose <= part.prose:
@@ -230,14 +285,18 @@ def _whole(part: _Element) -> _Element:
     return part
 
 
-def page_layout(html: str) -> tuple[list[dict], list[dict]]:
-    """A page's blocks, in order, and the containers that could hold its article.
+def page_layout(html: str) -> tuple[list[dict], list[dict], list[dict]]:
+    """A page's blocks, in order, the containers that could hold its article, and the boxes with suspect names.
+
+    A block has its ``text``, its ``fence``, the depth of the innermost furniture or list of links around it, and its
+    ``doubt``, that of the innermost box called furniture. Its ``slot`` is the path of the container, at
+    ``slot_depth``, that a site's template would have made for it. A heading fills no slot, and has the depth -1.
 
-    A block has its ``text`` and ``fence``, the depth of the innermost furniture or list of links around it.
-    Its ``slot`` is the path of the element, at ``slot_depth``, that a site's template would have made for it.
-    A heading fills no slot, and has a ``slot_depth`` of -1.
     A container has its ``paths``, ``score`` and ``depth``, whether it is ``fenced`` in furniture, the range
     ``first, stop`` of its blocks, and the number of its ``title`` block if that lies just before them.
+
+    A suspect has its ``path``, ``depth``, range and ``suspicion``, whether it is the article's ``own_header``, and
+    its ``chars``: all, those in links, and those in paragraphs and the like.
     """
     page = _Layout()
     page.read(html)
@@ -248,21 +307,34 @@ def page_layout(html: str) -> tuple[list[dict], list[dict]]:
     by_size = sorted(page.containers, key=lambda container: container.stop - container.first)
     unscored = {container.path: container for container in by_size if container not in prose and not container.fence}
     offered = (_describe_container(one, prose.get(one, 0), page.titles, blocks) for one in [*prose, *unscored.values()])
-    return blocks, [container for container in offered if container]
+    suspects = [_describe_suspect(box, page.totals) for box in page.suspects if box.first < box.stop]
+    return blocks, [container for container in offered if container], suspects
 
 
 def _describe_block(text: str, element: _Element) -> dict:
     box, is_heading = element.box, element.tag in _HEADINGS
     link_fence = box.depth if box.link_chars > _LIST_OF_LINKS * box.chars and element.tag != "h1" else 0
+    slot = element if element.tag in _CONTAINERS else element.container
     return {
         "text": text,
         "fence": max(element.heading_fence if is_heading else element.fence, link_fence),
-        "slot": ">".join([*(step[0] for step in box.path[:-1]), ".".join(box.path[-1])]),
-        "slot_depth": -1 if is_heading else box.depth,
+        "doubt": element.heading_doubt if is_heading else element.doubt,
+        "slot": _inner_path(slot),
+        "slot_depth": -1 if is_heading else slot.depth,
     }
 
 
-def _prose_by_whole(containers: list[_Element]) -> dict[_Element, int]:
+def _describe_suspect(box: _Element, totals: list[tuple[int, int, int]]) -> dict:
+    sizes = zip(("chars", "link_chars", "paragraph_chars"), map(operator.sub, totals[box.stop], totals[box.first]))
+    own = {name: getattr(box, name) for name in ("depth", "first", "stop", "suspicion", "own_header")}
+    return {"path": _SERIAL_NUMBER.sub("#", _inner_path(box)), **own, **dict(sizes)}
+
+
+def _inner_path(box: _Element) -> str:
+    return ">".join([*(step[0] for step in box.path[:-1]), ".".join(box.path[-1])])
+
+
+def _prose_by_whole(containers: list[_Element]) -> dict[_Element, float]:
     """A whole is as good as its best part, so that many short comments do not add up to an article."""
     written = sorted((container for container in containers if container.prose), key=lambda container: container.prose)
     for container in written:
@@ -271,19 +343,22 @@ def _prose_by_whole(containers: list[_Element]) -> dict[_Element, int]:
     return {_whole(container): container.prose for container in written}
 
 
-def _describe_container(container: _Element, prose: int, titles: list[int], blocks: list[dict]) -> dict | None:
-    """Nothing for furniture, unless it is a form, or has a title and paragraphs and so belies its name."""
+def _describe_container(container: _Element, prose: float, titles: list[int], blocks: list[dict]) -> dict | None:
+    """Nothing for furniture, unless it is a form, which may wrap a whole page."""
+    if 0 < container.fence == container.depth and container.tag != "form":
+        return None
     before, through = bisect_left(titles, container.first), bisect_left(titles, container.stop)
     has_title = before < through
-    belies = has_title and container.stop - container.first > 1 and container.tag not in _FURNITURE
-    if 0 < container.fence == container.depth and container.tag != "form" and not belies:
-        return None
     title = titles[before - 1] if before and container.first < container.stop and not has_title else None
-    if title is not None and (container.first - title > _TITLE_REACH + 1 or blocks[title]["fence"] > container.fence):
-        title = None
+    if title is not None:
+        elsewhere = blocks[title]["fence"] > container.fence or blocks[title]["doubt"] > container.doubt
+        title = None if elsewhere or container.first - title > _TITLE_REACH + 1 else title
     score = prose * (_TITLED if has_title or title is not None else 1.0)
     score *= _DECLARED_MAIN if container.tag in ("article", "main") else 1
     fenced = container.fence > 0 and not has_title
-    score *= _IN_FURNITURE if fenced else 1
+    if fenced or container.doubt and not (has_title and container.stop - container.first > 1):
+        score *= _IN_FURNITURE
+    elif container.suspicion:
+        score *= _SUSPECT
     place = {"depth": container.depth, "first": container.first, "stop": container.stop, "title": title}
     return {"paths": _spellings(container.path), "score": score, "fenced": fenced, **place}

@@ -50,6 +50,17 @@ TEMPLATES = {
         "<div class='part'>{rest}</div></div><div class='talk'><div class='said'><p>{comments}</p></div></div></div>"
     ),
     "titled": "<div class='top'><h1>{title}</h1></div><div class='copy'>{first}{rest}</div><div><p>{comments}</div>",
+    "advert free": "<article><h1>{title}</h1><div class='article-body ad-free'>{first}{rest}</div></article>",
+    "open": "<div class='post comments-open'><h2>{title}</h2>{first}{rest}</div>",
+    "widget": "<nav>{links}</nav><div class='widget'><h2>{title}</h2>{first}{rest}</div>",
+    "scholarly": (
+        "<article><h1>{title}</h1><section id='social-impact'>{first}</section>"
+        "<section id='related-work'>{rest}</section></article>"
+    ),
+    "listed": "<article><h1>{title}</h1>{first}{rest}<ol class='commentlist'><li><p>So. {comments}</ol></article>",
+    "nested": "<article><h1>{title}</h1>{first}{rest}<h2>Comments</h2><article><p>So. {comments}</article></article>",
+    "headed": "<article><h1>{title}</h1>{first}{rest}<section><h3>2 comments</h3><p>{comments}</section></article>",
+    "wrapped": "<article class='page'><article class='inner'><h1>{title}</h1>{first}{rest}</article></article>",
 }
 
 
@@ -114,6 +125,27 @@ def test_only_a_text_that_unrelated_articles_repeat_is_template(spark):
     assert dict(extracted(spark, rows)) == expected
 
 
+def test_no_class_takes_words_out_of_the_flow_of_an_article(spark):
+    rng, step = random.Random(6), "Heat the oven to 200 degrees."
+    frame = (
+        "<article><h1>Title</h1><p>{0} <a class='glossary-popup'>a term</a> {1}</p><span class='ad'>Advert</span>"
+        f"<p class='step'>{step}</p><p>{{2}}</p></article>"
+    )
+    parts = [[prose(rng, 30) for _ in range(3)] for _ in range(4)]
+    expected = [(key, f"Title\n{one} a term {two}\n{step}\n{three}") for key, (one, two, three) in enumerate(parts)]
+    assert extracted(spark, [(key, "//example.org", frame.format(*own)) for key, own in enumerate(parts)]) == expected
+
+
+def test_a_host_settles_the_suspect_boxes_on_which_a_page_would_err(spark):
+    rng, rows, expected = random.Random(7), [], {}
+    frame = "<article><p>{}</p><div class='promo'><p>{}</div><div class='alert'><p>{}</div><p>{}</p></article>"
+    for key, (advert_words, warning_words) in enumerate([(8, 150), (12, 120), (10, 200), (150, 8)]):
+        opening, advert, warning, ending = (prose(rng, words) for words in (250, advert_words, warning_words, 50))
+        rows.append((key, "//example.org", frame.format(opening, advert, warning, ending)))
+        expected[key] = "\n".join([opening, warning, ending])
+    assert dict(extracted(spark, rows)) == expected
+
+
 def test_a_page_without_fellows_trusts_its_own_scores(spark):
     markup, article = page(random.Random(2), TEMPLATES["opaque"], 0, comment_words=2000)
     ((_, text),) = extracted(spark, [(1, "https://example.org/", markup)])
@@ -148,9 +180,9 @@ SOUP += [*["some text "] * 30, "<!--", "-->", "<![x", "&#xD800;", "&#" + "9" * 5
 @settings(deadline=None, max_examples=500)
 @given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_has_a_layout(pieces):
-    blocks, containers = page_layout("".join(pieces))
+    blocks, containers, suspects = page_layout("".join(pieces))
     assert all(block["text"].encode() for block in blocks)
-    assert all(0 <= container["first"] <= container["stop"] <= len(blocks) for container in containers)
+    assert all(0 <= box["first"] <= box["stop"] <= len(blocks) for box in containers + suspects)
 
 
 def test_no_pages_give_no_rows(spark):
