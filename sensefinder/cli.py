@@ -7,25 +7,22 @@ import importlib
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from functools import reduce
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sensefinder.functions.scores import format_score
-from sensefinder.operators.index import Index, open_or_build, with_entry_ids
+from sensefinder.operators.index import Index
 from sensefinder.operators.profiles import DEFAULT_FEATURES, DEFAULT_PROFILE, PROFILES, Profile, make_profile
-from sensefinder.operators.reports import summarize, with_report_text
-from sensefinder.operators.search import DEFAULT_TOP_N, find_similar
+from sensefinder.operators.releases import Releases
+from sensefinder.operators.search import DEFAULT_TOP_N
 from sensefinder.operators.word_patterns import search_words
-from sensefinder.plans.end_to_end import csv_to_results, read_records, take_in
+from sensefinder.plans.end_to_end import csv_to_results
 from sensefinder.plans.searching import PRESET_DESCRIPTIONS
+from sensefinder.plans.single_search import answer_description, index_dictionary
 from sensefinder.session import build_session
-from sensefinder.sources.csv import export_results
 from sensefinder.sources.store import StoredTable
 from sensefinder.sources.tables import Tables
-from sensefinder.sources.workspace import materialize
 
 
 def _profile(spark: SparkSession, options: argparse.Namespace) -> Profile:
@@ -43,28 +40,38 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _index(spark: SparkSession, options: argparse.Namespace) -> None:
     profile = _profile(spark, options)
-
-    def load() -> DataFrame:
-        return take_in(with_entry_ids(read_records(spark, options.input, profile)), profile, options.location)[0]
-
-    index, built = open_or_build(spark, options.location, load, profile, options.reinitialize)
-    print(f"{'built' if built else 'kept'} a {index.model.profile.name} index of {index.model.size} entries")
+    indexing = index_dictionary(spark, options.input, options.location, profile, options.reinitialize, options.table)
+    model = indexing.index.model
+    print(f"{'kept' if indexing.loaded is None else 'built'} a {model.profile.name} index of {model.size} entries")
 
 
 def _search(spark: SparkSession, options: argparse.Namespace) -> None:
-    index, answers = Index.open(spark, options.location), []
+    releases = Releases(spark, options.location)
+    index = releases.served() if releases.exist() else Index.open(spark, options.location)
     for number, description in enumerate(options.descriptions, 1):
-        results = materialize(find_similar(index, PRESET_DESCRIPTIONS.get(description, description), options.top_n))
-        answers.append(results.withColumn("query_id", F.lit(number)))
+        export_dir = options.export and f"{options.export}/{number}"
+        answer = answer_description(index, PRESET_DESCRIPTIONS.get(description, description), options.top_n, export_dir)
         print(description)
-        results.orderBy("rank").withColumn("similarity", format_score("similarity")).show(options.top_n, truncate=False)
-        summary = with_report_text(summarize(results)).first()
+        shown = answer.hits.orderBy("rank").withColumn("similarity", format_score("similarity"))
+        shown.show(options.top_n, truncate=False)
         print(
-            f"{summary.results} results, led by {summary.top_word};"
-            f" similarity at most {summary.max_text}, on average {summary.avg_text}, at least {summary.min_text}"
+            f"{answer.results} results, led by {answer.top_word};"
+            f" similarity at most {answer.max_text}, on average {answer.avg_text}, at least {answer.min_text}"
         )
-    if options.export:
-        print(export_results(reduce(DataFrame.unionByName, answers), options.export))
+        if answer.file:
+            print(answer.file)
+
+
+def _release(spark: SparkSession, options: argparse.Namespace) -> None:
+    releases = Releases(spark, options.location)
+    releases.refresh(*map(spark.read.parquet, [options.edits, options.queries, options.verdicts]))
+    releases.report().show(truncate=False)
+
+
+def _description(text: str) -> str:
+    if not text.strip():
+        raise argparse.ArgumentTypeError("a description must not be blank")
+    return text
 
 
 def _words(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -90,7 +97,7 @@ def _find_job(name: str) -> Callable[..., DataFrame]:
 
 def _parser() -> argparse.ArgumentParser:
     building = argparse.ArgumentParser(add_help=False)
-    building.add_argument("input", help="a CSV file, or a folder of them, with columns word and definition")
+    building.add_argument("input", help="CSV files with columns word and definition; index also takes a .parquet table")
     building.add_argument("--profile", choices=sorted(PROFILES), default=DEFAULT_PROFILE)
     stopping = building.add_mutually_exclusive_group()
     stopping.add_argument("--stop-tables", help="a folder whose table stop_words has a list for each profile")
@@ -108,15 +115,23 @@ def _parser() -> argparse.ArgumentParser:
     index = commands.add_parser("index", parents=[building], help="build an index unless one is kept")
     index.add_argument("location", help="where the index is kept")
     index.add_argument("--reinitialize", action="store_true", help="replace a kept index")
+    index.add_argument("--table", help="a name in Spark's catalog for the cleaned dictionary that vocab stores")
     index.set_defaults(command=_index)
 
     search = commands.add_parser("search", help="show the words closest to each description")
-    search.add_argument("location", help="where the index is kept")
-    search.add_argument("descriptions", nargs="+", help=f"free text, or one of: {', '.join(PRESET_DESCRIPTIONS)}")
+    search.add_argument("location", help="where the index or its releases are kept")
+    presets = ", ".join(PRESET_DESCRIPTIONS)
+    search.add_argument("descriptions", nargs="+", type=_description, help=f"free text, or one of: {presets}")
     search.add_argument("--top-n", type=int, default=DEFAULT_TOP_N)
-    search.add_argument("--export", help="a folder for the results as CSV, with the descriptions numbered from 1")
+    search.add_argument("--export", help="a folder for one CSV file per description, in subfolders numbered from 1")
     search.set_defaults(command=_search)
 
+    release = commands.add_parser("release", help="rebuild a served index after edits, and serve it if it is no worse")
+    release.add_argument("location", help="where the releases are kept")
+    for table in ("edits", "queries", "verdicts"):
+        release.add_argument(table, help=f"a Parquet table of {table}")
+    release.set_defaults(command=_release)
+
     words = commands.add_parser("words", help="show the words that contain a spelling pattern")
     words.add_argument("location", help="where the index is kept")
     words.add_argument("pattern", help="%% stands for any run of characters and _ for one")

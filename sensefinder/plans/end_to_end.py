@@ -32,16 +32,19 @@ def read_records(spark: SparkSession, input_dir: str, profile: Profile) -> DataF
     return csv.read_by_line(spark, input_dir, infer_types=False)
 
 
-def take_in(entries: DataFrame, profile: Profile, output_dir: str) -> tuple[DataFrame, int]:
+def take_in(
+    entries: DataFrame, profile: Profile, output_dir: str, table_name: str | None = None
+) -> tuple[DataFrame, int]:
     """The entries to index and the number loaded, which is logged.
 
-    The vocabulary profile also stores its cleaned entries as the table ``dictionary``.
+    The vocabulary profile also stores its cleaned entries as the table ``dictionary``, and enters that in the
+    session's catalog if it has a ``table_name``.
     """
     require_columns(entries, "word", "definition")
     loaded = entries.count()
     log.info("loaded %d rows", loaded)
     if isinstance(profile, VocabProfile):
-        entries = store_dictionary(entries, f"{output_dir}/dictionary")
+        entries = store_dictionary(entries, f"{output_dir}/dictionary", table_name)
     return entries, loaded
 
 

@@ -1,6 +1,7 @@
 """The results of the jobs that apply edits, stated in DuckDB SQL."""
 
 from sensefinder.plans.common_sql import EDITED_ENTRIES, index, search, statement
+from sensefinder.plans.quality_sql import relevance_of
 
 MERGED_DICTIONARY = statement(EDITED_ENTRIES, "SELECT * FROM edited")
 
@@ -30,3 +31,38 @@ RESULT_CHANGES = statement(
        FROM (FROM stale_hits WHERE similarity > 0) b
        FULL JOIN (FROM fresh_hits WHERE similarity > 0) a USING (query_id, entry_id)""",
 )
+
+ENTRY_VERSIONS = """
+WITH events AS (
+    SELECT *, true AS present, NULL AS valid_from, NULL AS edit_id FROM dictionary_entries
+    UNION ALL
+    (SELECT entry_id, word, pos, definition, subject, source, action = 'upsert', edited_at, edit_id
+     FROM dictionary_edits WHERE action IN ('upsert', 'delete')
+     QUALIFY row_number() OVER (PARTITION BY entry_id, edited_at ORDER BY edit_id DESC) = 1)),
+changes AS (
+    SELECT *, CASE WHEN present THEN [word, pos, definition, subject, source] END AS state FROM events
+    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY entry_id ORDER BY valid_from NULLS FIRST))
+SELECT entry_id, (count(state) OVER in_time)::INT AS version, word, pos, definition, subject, source,
+       valid_from, lead(valid_from) OVER in_time AS valid_to, edit_id
+FROM changes WINDOW in_time AS (PARTITION BY entry_id ORDER BY valid_from NULLS FIRST) QUALIFY present"""
+
+
+def _release(profile: str, release: int, entries: str) -> str:
+    return statement(
+        index(profile, "released", entries),
+        f"""SELECT '{profile}' AS profile, {release} AS release, (SELECT count(*) FROM released_entries) AS entries,
+                   (SELECT count(*) FROM released_vectors) AS postings, count(*) AS queries, avg(ndcg) AS mean_ndcg
+            FROM ({relevance_of(profile, entries)})""",
+    )
+
+
+_RELEASES = " UNION ALL ".join(
+    f"({_release(profile, release, entries)})"
+    for profile in ("vocab", "hashed")
+    for release, entries in enumerate(["dictionary_entries", f"({MERGED_DICTIONARY})"], 1)
+)
+
+RELEASE_DECISIONS = f"""
+SELECT *, row_number() OVER (PARTITION BY profile ORDER BY release = 2 AND entries = 0,
+                             round(coalesce(mean_ndcg, 0), 9) DESC, release DESC) = 1 AS served
+FROM ({_RELEASES})"""

@@ -32,9 +32,10 @@ PROFILE_AGREEMENT = statement(
 )
 
 
-def _relevance(profile: str) -> str:
+def relevance_of(profile: str, entries: str = "dictionary_entries") -> str:
+    """The statement of one profile's scores against the verdicts, over a relation of entries."""
     return statement(
-        search(profile, "listed", saved_queries(15)),
+        search(profile, "listed", saved_queries(15), entries),
         """gains AS (
             SELECT query_id, entry_id, max(grade) AS gain,
                    row_number() OVER (PARTITION BY query_id ORDER BY max(grade) DESC) AS best
@@ -48,7 +49,7 @@ def _relevance(profile: str) -> str:
     )
 
 
-RELEVANCE_SCORES = f"SELECT * FROM ({_relevance('vocab')}) UNION ALL SELECT * FROM ({_relevance('hashed')})"
+RELEVANCE_SCORES = f"SELECT * FROM ({relevance_of('vocab')}) UNION ALL SELECT * FROM ({relevance_of('hashed')})"
 
 _REWRITES = f"""
 SELECT DISTINCT edit_id AS query_id, definition AS query, 15 AS top_n, entry_id AS sought FROM dictionary_edits

@@ -11,6 +11,7 @@ from sensefinder.functions.scores import reaches
 from sensefinder.operators import requests, search_modes
 from sensefinder.operators.distribution import concurrently
 from sensefinder.operators.index import Index, as_entries, open_or_build
+from sensefinder.operators.phrases import search_phrases
 from sensefinder.operators.search import (
     DEFAULT_TOP_N,
     RESULT_COLUMNS,
@@ -215,6 +216,12 @@ def search_with_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_modes.search_widened(build_index(tables, "vocab"), tables.queries)
 
 
+def find_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace remembered wording: the definitions that repeat the longest stretch of each saved query, and where."""
+    tables = Tables(spark, data_dir)
+    return search_phrases(tables.entries, tables.queries, load_profile(tables, "vocab"))
+
+
 def fuse_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One result list per saved query from the rankings of both profiles."""
     tables = Tables(spark, data_dir)

@@ -199,3 +199,22 @@ def _answers(profile: str) -> str:
 
 
 REQUEST_ANSWERS = f"SELECT * FROM ({_answers('vocab')}) UNION ALL SELECT * FROM ({_answers('hashed')})"
+
+SHARED_PHRASES = statement(
+    analysed("vocab", "defined", "SELECT entry_id, definition FROM dictionary_entries"),
+    f"asked AS ({SAVED_QUERIES})",
+    analysed("vocab", "described", "SELECT query_id, query FROM asked"),
+    """equal_tokens AS (
+        SELECT q.id AS query_id, e.id AS entry_id, token, e.place, e.place - q.place AS diagonal,
+               e.place - row_number() OVER (PARTITION BY q.id, e.id, diagonal ORDER BY e.place) AS run
+        FROM (SELECT id, unnest(kept) AS token, generate_subscripts(kept, 1) AS place FROM described) q
+        JOIN (SELECT id, unnest(kept) AS token, generate_subscripts(kept, 1) AS place FROM defined) e USING (token))""",
+    """longest AS (
+        SELECT * FROM (SELECT query_id, entry_id, count(*)::INT AS length, min(place)::INT AS position,
+                              string_agg(token, ' ' ORDER BY place) AS phrase
+                       FROM equal_tokens GROUP BY query_id, entry_id, diagonal, run HAVING length > 1)
+        QUALIFY row_number() OVER (PARTITION BY query_id, entry_id ORDER BY length DESC, position) = 1)""",
+    """SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY length DESC, entry_id)::INT AS rank,
+              entry_id, word, length, phrase, position
+       FROM longest JOIN asked USING (query_id) JOIN dictionary_entries USING (entry_id) QUALIFY rank <= top_n""",
+)

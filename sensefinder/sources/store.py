@@ -22,7 +22,8 @@ MARKER = "_PUBLISHED"
 _CONTENTS = "contents.json"
 
 
-def _numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+def folder_numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """The numbers of a folder's subfolders ``<prefix>-<number>``, in ascending order."""
     matches = (re.fullmatch(rf"{prefix}-(\d+)", name) for name in files.list_names(spark, folder))
     return sorted(int(match[1]) for match in matches if match)
 
@@ -43,7 +44,7 @@ class VersionedFolder:
 
     def current(self) -> str | None:
         """The folder of the newest complete version, if there is one."""
-        newest_first = map(self._version, reversed(_numbers(self.spark, self.location, "version")))
+        newest_first = map(self._version, reversed(folder_numbers(self.spark, self.location, "version")))
         return next((path for path in newest_first if files.exists(self.spark, f"{path}/{MARKER}")), None)
 
     def require(self) -> str:
@@ -56,7 +57,7 @@ class VersionedFolder:
     @contextmanager
     def publish(self) -> Iterator[str]:
         """Yield an unused folder to fill. It becomes current if the block ends without an error."""
-        path = self._version(max(_numbers(self.spark, self.location, "version"), default=0) + 1)
+        path = self._version(max(folder_numbers(self.spark, self.location, "version"), default=0) + 1)
         yield path
         files.write_json(self.spark, f"{path}/{MARKER}", {"application": self.spark.sparkContext.applicationId})
 
@@ -100,7 +101,7 @@ class BatchTable:
 
     def read(self, first_batch: int = 0, stop_batch: float = math.inf) -> DataFrame:
         """The rows of the complete batches from ``first_batch`` to before ``stop_batch``, with their ``batch_id``."""
-        numbers = [n for n in _numbers(self.spark, self.location, "batch") if first_batch <= n < stop_batch]
+        numbers = [n for n in folder_numbers(self.spark, self.location, "batch") if first_batch <= n < stop_batch]
         paths = [path for number in numbers if (path := self._batch(number).current())]
         if self.schema:
             schema = f"{self.schema}, batch_id bigint"

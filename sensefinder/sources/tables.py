@@ -45,16 +45,17 @@ class Tables:
     spark: SparkSession
     folder: str
 
-    def _path(self, name: str) -> str:
+    def path(self, name: str) -> str:
+        """Where a table lies."""
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
         """A table as a batch."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def read_undeclared(self, name: str) -> DataFrame:
         """A table with whatever columns its files have."""
-        return self.spark.read.parquet(self._path(name))
+        return self.spark.read.parquet(self.path(name))
 
     @property
     def entries(self) -> DataFrame:
@@ -78,7 +79,7 @@ class Tables:
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of its files."""
-        path = self._path(name)
+        path = self.path(name)
         if not files.is_folder(self.spark, path):
             # A stream's source must be a folder or a glob, so a lone file is named by a glob.
             path = f"{self.folder}/{{{name}.parquet}}"

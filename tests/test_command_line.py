@@ -1,5 +1,7 @@
 """The command line, from CSV files to printed and exported answers."""
 
+import csv
+
 import pytest
 
 from sensefinder.cli import main
@@ -41,9 +43,31 @@ def test_a_vocabulary_index_has_its_own_stop_list_table_summary_and_export(spark
     main(["search", location, "small dog", "--top-n", "2", "--export", export])
     summary = "2 results, led by puppy; similarity at most 1.0000, on average 0.5000, at least 0.0000"
     assert summary in capsys.readouterr().out
-    assert sorted(read_results(spark, export).select("query_id", "rank", "word").collect()) == [
-        (1, 1, "puppy"), (1, 2, "kitten")
-    ]
+    (file,) = tmp_path.glob("export/**/*.csv")
+    with file.open(encoding="utf-8", newline="") as lines:
+        assert list(csv.reader(lines)) == [
+            ["Rank", "Word", "Similarity", "Definition"],
+            ["1", "puppy", "1.0", "A small dog"],
+            ["2", "kitten", "0.0", "A small cat"],
+        ]
+
+
+def test_a_parquet_dictionary_is_indexed_named_and_exported_without_loss(spark, tmp_path, capsys):
+    definition = ' a "thin",\r\nblade \\ é '
+    rows = [(5, None, None, definition, None, None), (3, "blank", None, None, None, None)]
+    data_dir = sample_tables.write(tmp_path / "data", {"dictionary_entries": rows})
+    options = ["--profile", "vocab", "--table", "blades"]
+    main(["index", f"{data_dir}/dictionary_entries.parquet", f"{tmp_path}/index", *options])
+    assert spark.sql("SELECT entry_id, definition_clean FROM blades").collect() == [(5, "a thin blade")]
+
+    main(["search", f"{tmp_path}/index", "blade", "--export", f"{tmp_path}/export"])
+    (file,) = tmp_path.glob("export/**/*.csv")
+    assert capsys.readouterr().out.rstrip().endswith(str(file))
+    with file.open(encoding="utf-8", newline="") as lines:
+        _, (rank, word, similarity, exported) = csv.reader(lines)
+    assert (rank, word, float(similarity), exported) == ("1", "", pytest.approx(3**-0.5, abs=1e-15), definition)
+    with pytest.raises(SystemExit):
+        main(["search", f"{tmp_path}/index", " \t"])
 
 
 def test_whole_run_writes_results_summaries_and_rejections(spark, words_csv, tmp_path, caplog):
