@@ -8,6 +8,7 @@ that meet are verified by their cosine in double precision.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensefinder.llm.arrays import SLICE_ROWS, lists, scramble
+from sensefinder.llm.bucket_refinement import Signature
 from sensefinder.llm.linking import CLIQUE_MARGIN, SKETCH_SCHEMA, link_classes
 from sensefinder.operators.distribution import spread
 
@@ -32,6 +34,8 @@ E8_ROOTS = np.array(
 _BLOCK_COMPONENTS = 2**18
 _BLOCK_VECTORS = 2**10
 
+_HYPERPLANES = 768
+
 
 def nearest_e8(points: np.ndarray) -> np.ndarray:
     """The nearest lattice point to each row of eight, by the method of Conway and Sloane (1982)."""
@@ -87,6 +91,16 @@ class LatticeHashing:
         return keys
 
 
+def hyperplane_signature(threshold: float) -> Signature:
+    """A random hyperplane separates two vectors in proportion to their angle (Charikar, 2002)."""
+    return Signature(_HYPERPLANES, 1, math.acos(threshold) / math.pi)
+
+
+def hyperplane_sides(rows: np.ndarray) -> np.ndarray:
+    """The bits of :func:`hyperplane_signature` for vectors of one length."""
+    return rows @ np.random.default_rng(rows.shape[1]).normal(size=(rows.shape[1], _HYPERPLANES)) > 0
+
+
 def near_duplicate_vectors(
     embeddings: DataFrame, threshold: float = 0.93, hashing: LatticeHashing = LatticeHashing()
 ) -> DataFrame:
@@ -98,7 +112,7 @@ def near_duplicate_vectors(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. So does
     a row without an id, whose ``component_id`` is null. Repeated rows are one vector; different vectors
-    under one id have a row each.
+    under one id have a row each. Further columns are ignored, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be in (0, 1], not {threshold}")
@@ -109,7 +123,7 @@ def near_duplicate_vectors(
         "id", "digest", "xxhash64(content.label) AS scope", "IF(content.label IS NULL, NULL, content.vector) AS vector"
     )
     sketches = scoped.mapInArrow(partial(_sketch, threshold, hashing), SKETCH_SCHEMA)
-    classes = link_classes(items, sketches, LabelledCosine(threshold))
+    classes = link_classes(items, sketches, LabelledCosine(threshold), hyperplane_signature(threshold))
     return classes.selectExpr("id AS vec_id", "n_links", "class_id AS component_id", "kept")
 
 
@@ -126,14 +140,17 @@ def _matrix(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sketch(threshold: float, hashing: LatticeHashing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    signature = hyperplane_signature(threshold)
     for batch in (whole.slice(start, SLICE_ROWS) for whole in batches for start in range(0, len(whole), SLICE_ROWS)):
         rows, lengths = _matrix(batch["vector"])
         norms = np.linalg.norm(rows, axis=1)
         usable = norms > 0
         keys = np.zeros((len(batch), hashing.tables, 1 + hashing.probes), np.int64)
+        sides = np.zeros((len(batch), signature.hashes), bool)
         for length in np.unique(lengths[usable]).tolist():
             alike = usable & (lengths == length)
             keys[alike] = hashing.keys(rows[alike, :length] / norms[alike, None], threshold)
+            sides[alike] = hyperplane_sides(rows[alike, :length])
         keys = (scramble(keys.view(np.uint64)).view(np.int64) ^ batch["scope"].to_numpy()[:, None, None])[usable]
         yield pa.record_batch(
             {
@@ -142,6 +159,7 @@ def _sketch(threshold: float, hashing: LatticeHashing, batches: Iterator[pa.Reco
                 "load": np.maximum(lengths / _BLOCK_COMPONENTS, 1 / _BLOCK_VECTORS),
                 "buckets": lists(keys[:, :, 0].ravel(), usable * hashing.tables),
                 "probes": lists(keys[:, :, 1:].ravel(), usable * hashing.tables * hashing.probes),
+                "signature": lists(signature.pack(sides[usable]).ravel(), usable * signature.words),
             }
         )
 

@@ -2,6 +2,7 @@
 
 Documents that agree in all rows of a band meet, and are then compared on their full sets of n-grams. No
 link is therefore below the threshold, and a pair at the threshold is found with the probability ``recall``.
+That is a little less for a pair that meets only in crowded buckets, which are split first.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from sensefinder.llm.arrays import MULTIPLIER, bounds_of, lists, ranges, runs, scramble, sliced
+from sensefinder.llm.bucket_refinement import Signature
 from sensefinder.llm.frames import readable
 from sensefinder.llm.linking import CLIQUE_MARGIN, SKETCH_SCHEMA, link_classes
 from sensefinder.operators.distribution import spread
@@ -29,6 +31,8 @@ _BLOCK_DOCUMENTS = 2**9
 # The n-grams that two blocks share are multiplied so many at a time.
 _COLUMNS_PER_PRODUCT = 2**12
 
+_BITS_PER_HASH = 4
+
 
 @dataclass(frozen=True)
 class Banding:
@@ -52,15 +56,24 @@ class Banding:
         """The probability that two documents of this similarity agree in some band."""
         return 1 - (1 - similarity**self.rows) ** self.bands
 
-    def keys(self, ngrams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """A row of band hashes for each of consecutive documents with these positive counts of n-grams."""
+    def signature(self, threshold: float) -> Signature:
+        """A few bits of each minimum hash (Li and König, 2010), which may also agree by chance."""
+        return Signature(self.bands * self.rows, _BITS_PER_HASH, (1 - threshold) * (1 - 0.5**_BITS_PER_HASH))
+
+    def minima(self, ngrams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The minimum hashes, by band and row, of consecutive documents with these positive counts of n-grams."""
         salts = scramble(np.arange(1, self.bands * self.rows + 1, dtype=np.uint64)).reshape(self.bands, self.rows)
-        starts, keys = bounds_of(counts)[:-1], np.tile(salts[:, 0], (len(counts), 1))
+        starts, minima = bounds_of(counts)[:-1], np.empty((len(counts), self.bands, self.rows), np.uint64)
         for band, multipliers in enumerate((salts | np.uint64(1)).astype(np.uint32)):
             values = (((ngrams ^ salts[band, 0]) * MULTIPLIER) >> np.uint64(32)).astype(np.uint32)
-            for multiplier in multipliers:
-                keys[:, band] = keys[:, band] * MULTIPLIER + np.minimum.reduceat(values * multiplier, starts)
-        return scramble(keys).view(np.int64)
+            for row, multiplier in enumerate(multipliers):
+                minima[:, band, row] = np.minimum.reduceat(values * multiplier, starts)
+        return scramble(minima + salts)
+
+
+def band_keys(minima: np.ndarray) -> np.ndarray:
+    """A hash of each band of :meth:`Banding.minima`."""
+    return minima.sum(axis=2).view(np.int64)
 
 
 def jaccard_join(
@@ -74,7 +87,8 @@ def jaccard_join(
     that links lead to, and that document is ``kept``.
 
     A null or blank text links with nothing. So does a row without an id, whose ``class_id`` is null.
-    Repeated rows are one document; different texts under one id are documents of their own.
+    Repeated rows are one document; different texts under one id are documents of their own. Texts are compared
+    whole, so two must fit in a task's memory. Further columns are ignored, and an empty table gives no rows.
     """
     return _classes(documents, n, threshold, recall, max_hashes).drop("digest").withColumnRenamed("id", "doc_id")
 
@@ -98,9 +112,10 @@ def _classes(documents: DataFrame, n: int, threshold: float, recall: float, max_
     if n < 1:
         raise ValueError(f"n must be at least 1, not {n}")
     banding = Banding.for_recall(threshold, recall, max_hashes)
+    signature = banding.signature(threshold)
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), _digest(), readable().alias("text"))
-    sketches = spread(texts, "id").mapInArrow(partial(_sketch, n, banding), SKETCH_SCHEMA)
-    return link_classes(texts.withColumnRenamed("text", "content"), sketches, NgramJaccard(n, threshold))
+    sketches = spread(texts, "id").mapInArrow(partial(_sketch, n, banding, signature), SKETCH_SCHEMA)
+    return link_classes(texts.withColumnRenamed("text", "content"), sketches, NgramJaccard(n, threshold), signature)
 
 
 def word_ngrams(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -119,16 +134,21 @@ def word_ngrams(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     return scramble(hashes[ranges(bounds_of(lengths + n - 1)[:-1], counts)]), counts
 
 
-def _sketch(n: int, banding: Banding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch(
+    n: int, banding: Banding, signature: Signature, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, max_bytes=2**19):
         ngrams, counts = word_ngrams(batch["text"], n)
+        minima = banding.minima(ngrams, counts[counts > 0])
+        words = signature.pack(minima.reshape(len(minima), signature.hashes))
         yield pa.record_batch(
             {
                 "id": batch["id"],
                 "digest": batch["digest"],
                 "load": np.maximum(counts / _BLOCK_NGRAMS, 1 / _BLOCK_DOCUMENTS),
-                "buckets": lists(banding.keys(ngrams, counts[counts > 0]).ravel(), (counts > 0) * banding.bands),
+                "buckets": lists(band_keys(minima).ravel(), (counts > 0) * banding.bands),
                 "probes": lists(np.empty(0, np.int64), np.zeros_like(counts)),
+                "signature": lists(words.ravel(), (counts > 0) * signature.words),
             }
         )
 

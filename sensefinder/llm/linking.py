@@ -2,7 +2,8 @@
 
 Pairs are never rows here, because one group of near copies may hold much of the data:
 
-1. Exact copies become one *node*, which counts for all of them.
+1. Exact copies become one *node*, which counts for all of them. Their buckets are narrowed down to likely near
+   duplicates (:mod:`sensefinder.llm.bucket_refinement`).
 2. A node that shares a bucket moves to the largest such bucket, its *home*, and the homes of a large group
    of near copies are merged. Homes are cut into *blocks* of bounded size.
 3. In a home of several blocks, every node is compared with one centre. Those that lie so close to it that
@@ -30,12 +31,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensefinder.llm.bucket_refinement import Signature, refined_buckets
 from sensefinder.llm.frames import phases
 from sensefinder.operators.distribution import broadcast_if_small, lookup
 from sensefinder.operators.graphs import connected_components
 from sensefinder.sources.workspace import materialize_as_table
 
-SKETCH_SCHEMA = "id bigint, digest binary, load double, buckets array<bigint>, probes array<bigint>"
+SKETCH_SCHEMA = (
+    "id bigint, digest binary, load double, buckets array<bigint>, probes array<bigint>, signature array<bigint>"
+)
 
 # A node is named by the smallest id among its copies and by their digest, so the smallest node leads its class.
 _NODE_TYPE = "struct<id: bigint, digest: binary>"
@@ -62,25 +66,25 @@ class Similarity(Protocol):
         """Which contents lie so close to the centre that any two such are linked."""
 
 
-def link_classes(items: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+def link_classes(items: DataFrame, sketches: DataFrame, similarity: Similarity, signature: Signature) -> DataFrame:
     """``id, digest, class_id, n_links, kept`` for each distinct item.
 
     ``items`` are ``id, digest, content`` rows, where equal digests mean equal content. ``sketches`` has a row
-    of ``SKETCH_SCHEMA`` for each: the share of a block that the item fills, the buckets that it is in, and
-    further ones that it only looks into. An item without buckets links with nothing, not even its copies,
-    and neither does an item without an id, whose ``class_id`` is null. A class is named by its smallest id,
-    and the item with that id is kept; of several, the one with the smallest digest.
+    of ``SKETCH_SCHEMA`` for each: the share of a block that the item fills, the buckets that it is in, further
+    ones that it only looks into, and its ``signature``. An item without buckets links with nothing, not even its
+    copies, and neither does an item without an id, whose ``class_id`` is null. A class is named by its smallest
+    id, and the item with that id is kept; of several, the one with the smallest digest.
     """
     with phases(items.sparkSession) as keep:
         sketches, linkable = materialize_as_table(sketches), F.expr("id IS NOT NULL AND size(buckets) > 0")
-        sketch = [F.first(name).alias(name) for name in ("load", "buckets", "probes")]
+        sketch = [F.first(name).alias(name) for name in ("load", "buckets", "probes", "signature")]
         nodes = materialize_as_table(
             sketches.where(linkable)
             .dropDuplicates(["id", "digest"])
             .groupBy("digest")
             .agg(F.expr("min(id) AS id"), F.expr("count(*) AS copies"), *sketch)
         )
-        homed = _merge_homes(_homes(nodes))
+        homed = _merge_homes(_homes(nodes, signature))
         cliques = _cliques(items, homed, similarity)
         marked = homed.join(broadcast_if_small(cliques.select("node.digest", "clique")), "digest", "left")
         placed = _in_blocks(marked.withColumn("home", F.xxhash64("home", "clique")))
@@ -101,20 +105,18 @@ def link_classes(items: DataFrame, sketches: DataFrame, similarity: Similarity)
         )
 
 
-def _homes(nodes: DataFrame) -> DataFrame:
+def _homes(nodes: DataFrame, signature: Signature) -> DataFrame:
     """``id, digest, copies, load, home, home_size, shared`` of the nodes that share buckets; ``shared`` lists those."""
     own = ["id", "digest", "copies", "load"]
-    postings = nodes.selectExpr(*own, "buckets", "posexplode(concat(buckets, probes)) AS (place, bucket)")
-    postings = postings.selectExpr(*own, "bucket", "place < size(buckets) AS resident")
-    sizes = postings.groupBy("bucket").agg(F.expr("count(*) AS size"), F.expr("max(resident) AS inhabited"))
-    shared_buckets = materialize_as_table(sizes.where("size > 1 AND inhabited").drop("inhabited"))
+    postings = nodes.selectExpr("digest", "buckets", "posexplode(concat(buckets, probes)) AS (place, bucket)")
+    postings = postings.selectExpr("digest", "bucket", "place < size(buckets) AS resident")
     return materialize_as_table(
-        lookup(postings, shared_buckets, ["bucket"])
+        refined_buckets(postings, nodes.select(*own, "signature"), signature)
         .groupBy(*own)
         .agg(
             F.expr("max(struct(size, bucket)).bucket AS home"),
             F.expr("max(size) AS home_size"),
-            F.expr("collect_list(struct(bucket, size, resident)) AS shared"),
+            F.expr("collect_set(struct(bucket, size, resident)) AS shared"),
         )
     )
 

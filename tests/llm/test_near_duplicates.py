@@ -6,10 +6,11 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from sensefinder.llm import embedding_dedup, jaccard_join, queries
+from sensefinder.llm import bucket_refinement, embedding_dedup, jaccard_join, linking, queries
 from sensefinder.llm.embedding_dedup import E8_ROOTS, LabelledCosine, LatticeHashing, near_duplicate_vectors, nearest_e8
-from sensefinder.llm.jaccard_join import Banding, NgramJaccard
+from sensefinder.llm.jaccard_join import Banding, NgramJaccard, band_keys
 from sensefinder.operators.distribution import BROADCAST_LIMIT_SETTING, SALT_SIZE_SETTING
 from tests.llm.samples import classes_of, documents, prose, with_clashing_columns
 
@@ -40,6 +41,27 @@ def edited(rng: random.Random, words: list[str], edits: int) -> str:
     return " ".join(words)
 
 
+def assert_differ_as_stated(signature: bucket_refinement.Signature, one: np.ndarray, other: np.ndarray) -> None:
+    differing = signature.differing(signature.pack(one), signature.pack(other))
+    assert differing.mean() == pytest.approx(signature.hashes * signature.chance, rel=0.03)
+    assert differing.mean() + 4.5 * differing.std() <= signature.most_differing
+
+
+@pytest.fixture
+def verified(monkeypatch):
+    """After a join, the numbers of contents that were sent to tiles and of pairs that were compared there."""
+    verify_tiles, work = linking._verify_tiles, {}
+
+    def count_and_verify(items, placed, tiles, similarity):
+        sizes = tiles.join(placed.groupBy("block").count(), "block").groupBy("tile")
+        per_tile = sizes.agg(F.expr("sum(count) AS contents"), F.expr("min(count) * max(count) AS pairs"))
+        work.update(per_tile.selectExpr("sum(contents) AS contents", "sum(pairs) AS pairs").first().asDict())
+        return verify_tiles(items, placed, tiles, similarity)
+
+    monkeypatch.setattr(linking, "_verify_tiles", count_and_verify)
+    return work
+
+
 def test_bands_are_the_longest_that_reach_the_recall():
     banding = Banding.for_recall(0.8, 0.9999, 300)
     assert banding == Banding(bands=40, rows=7) and Banding(300 // 8, 8).recall(0.8) < 0.9999
@@ -49,8 +71,10 @@ def test_bands_are_the_longest_that_reach_the_recall():
 
 def test_bands_agree_as_often_as_the_similarity_predicts():
     ngrams, counts = np.random.default_rng(0).integers(0, 2**63, (500, 100), np.uint64), np.full(500, 90)
-    one, other = (Banding(40, 7).keys(part.ravel(), counts) for part in (ngrams[:, :90], ngrams[:, 10:]))
+    minima = [Banding(40, 7).minima(part.ravel(), counts) for part in (ngrams[:, :90], ngrams[:, 10:])]
+    one, other = map(band_keys, minima)
     assert (one == other).mean() == pytest.approx(0.8**7, abs=0.01) and (one == other).any(axis=1).all()
+    assert_differ_as_stated(Banding(40, 7).signature(0.8), *(side.reshape(500, -1) for side in minima))
 
 
 def test_chains_and_crowds_of_texts_equal_brute_force_in_small_blocks(spark, configure, monkeypatch):
@@ -94,6 +118,16 @@ def test_a_crowd_of_close_copies_is_linked_without_comparing_its_pairs(spark, mo
     assert sorted(map(tuple, summary.collect())) == [(0, 2999, False, 2999), (0, 2999, True, 1)]
 
 
+def test_texts_that_only_share_a_template_are_not_compared(spark, verified):
+    rng = random.Random(6)
+    template = prose(rng, 200)
+    texts = [f"{template} {prose(rng, 100)}" for _ in range(6000)]
+    texts += [f"{text} {prose(rng, 70)}" for text in texts[:100]]
+    joined = jaccard_join.jaccard_join(documents(spark, enumerate(texts))).where("NOT kept")
+    assert sorted(joined.collect()) == [(6000 + key, key, 1, False) for key in range(100)]
+    assert verified["contents"] < 300 and verified["pairs"] < 600
+
+
 def test_each_kind_of_text_has_its_stated_result(spark):
     long = prose(random.Random(2), 150_000)
     cases = [
@@ -130,7 +164,9 @@ def test_no_neighbouring_lattice_point_is_nearer_than_the_decoded_one():
 def test_pairs_at_the_threshold_nearly_always_meet(dimensions):
     rng = np.random.default_rng(0)
     units = turned(rng, np.zeros((3000, dimensions)), 0)
-    one, other = (LatticeHashing().keys(side, 0.93) for side in (units, turned(rng, units, 0.93)))
+    sides = units, turned(rng, units, 0.93)
+    assert_differ_as_stated(embedding_dedup.hyperplane_signature(0.93), *map(embedding_dedup.hyperplane_sides, sides))
+    one, other = (LatticeHashing().keys(side, 0.93) for side in sides)
     assert ((one == other[:, :, :1]) | (other == one[:, :, :1])).any(axis=(1, 2)).mean() > 0.995
 
 
@@ -162,6 +198,16 @@ def test_chains_and_crowds_of_vectors_equal_brute_force_in_small_blocks(spark, m
     )
 
 
+def test_vectors_that_only_share_a_direction_are_not_compared(spark, tmp_path, verified):
+    rng = np.random.default_rng(2)
+    units = turned(rng, np.tile(np.eye(64)[0], (10_000, 1)), math.sqrt(0.5))
+    rows = [(key, unit.tolist(), 1) for key, unit in enumerate([*units, *turned(rng, units[:100], 0.95)])]
+    embeddings(spark, rows).write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = queries.near_duplicate_embeddings(spark, str(tmp_path)).where("NOT kept")
+    assert sorted(found.collect()) == [(10_000 + key, 1, key, False) for key in range(100)]
+    assert verified["contents"] < 300 and verified["pairs"] < 600
+
+
 def test_each_kind_of_vector_has_its_stated_result(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     alone = [(10 + key, vector, 1) for key, vector in enumerate(unusable)]
