@@ -11,7 +11,8 @@ Beyond that size the seeds are joined by a shuffle, whose hot keys adaptive exec
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import logging
+from dataclasses import dataclass, replace
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,8 @@ from sensefinder.llm.frames import phases, readable, with_outputs
 from sensefinder.operators.distribution import broadcast_if_small, spread
 from sensefinder.sources.workspace import materialize_as_table
 
+log = logging.getLogger(__name__)
+
 # A word is a run of letters, marks and digits. Kana and Han characters, written without spaces, stand alone.
 _WORD = r"[\p{L}\p{M}\p{N}&&[^぀-鿿]]+|[぀-鿿]"
 
@@ -55,6 +58,10 @@ class SpacedSeeds:
         """The fewest words that are evidence of an overlap: the length of the mask without zeros."""
         return min(len(mask) for mask in self.masks if "0" not in mask)
 
+    def down_to(self, words: int) -> SpacedSeeds:
+        """The same seeds with a mask that also finds whole items of so few words, at the cost of more proposals."""
+        return replace(self, masks=(*self.masks, "1" * words)) if 0 < words < self.shortest_item else self
+
 
 def _ones(mask: str) -> list[int]:
     return [offset for offset, bit in enumerate(mask) if bit == "1"]
@@ -65,9 +72,11 @@ def mark_contamination(documents: DataFrame, benchmark: DataFrame, seeds: Spaced
 
     Adds, or replaces, ``contaminated``, the sorted ``item_ids``, and ``matched_words``, the most words that
     one alignment has in common with an item. Case and punctuation are ignored. An item too short for a
-    window must occur whole, and one below ``seeds.shortest_item`` words matches nothing. Items with equal
-    words are reported by their smallest id. Null texts are empty. Each row is judged by its own text, even
-    if its id is null or repeated.
+    window must occur whole. One below ``seeds.shortest_item`` words matches nothing; their number is logged,
+    and :func:`unchecked_items` lists them. Items with equal words are reported by their smallest id.
+
+    Null texts are empty, and a text of any length is read whole. Each row is judged by its own text, even if
+    its id is null or repeated. An empty benchmark marks nothing, and no documents give no rows.
     """
     with phases(documents.sparkSession) as keep:
         overlaps = keep(_find_overlaps(documents, benchmark, seeds))
@@ -87,6 +96,11 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, seeds: SpacedS
     return _join_documents(documents, overlaps, "left_anti")
 
 
+def unchecked_items(benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
+    """The rows of the benchmark that have too few words to be found. :meth:`SpacedSeeds.down_to` reaches more."""
+    return benchmark.where(F.size(_words()) < seeds.shortest_item)
+
+
 def _join_documents(documents: DataFrame, found: DataFrame, how: str) -> DataFrame:
     same = documents["doc_id"].eqNullSafe(found["doc_id"]) & (F.xxhash64(documents["text"]) == found["variant"])
     return documents.join(broadcast_if_small(found), same, how)
@@ -114,6 +128,8 @@ def _find_overlaps(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeed
     """``doc_id, variant, item_ids, matched_words`` of the contaminated documents; ``variant`` hashes the text."""
     distinct = benchmark.groupBy(_words().alias("words")).agg(F.min("item_id").alias("item_id"))
     items = materialize_as_table(distinct.withColumn("item", F.monotonically_increasing_id()))
+    if unchecked := unchecked_items(benchmark, seeds).count():
+        log.warning("%d benchmark items have under %d words and are not looked for", unchecked, seeds.shortest_item)
     item_seeds = materialize_as_table(_seed_hashes(items, ["item"], seeds.masks).toDF("item", "item_place", "seed"))
 
     texts = spread(documents.select("doc_id", "text"), "doc_id")

@@ -95,7 +95,8 @@ def pack_documents(
     bytes of ``ID_TYPE``; ``doc_tokens``; ``sequence_id``; its ``offset`` there; and ``curve_key``.
 
     A null text is empty and gives the separator alone. Every row is packed, even if it is repeated or has
-    no id. Documents with equal keys are ordered by id.
+    no id. Documents with equal keys are ordered by id, and a long one fills as many sequences as it needs.
+    Further columns are ignored, and an empty table gives no pieces.
     """
     if sequence_length < 1:
         raise ValueError(f"sequence_length must be at least 1, not {sequence_length}")

@@ -47,16 +47,16 @@ class SpanRule:
 
     It grows until it has ``least_bytes``, because a few very short sentences recur by chance. It may
     stop early at ``enough_bytes``, so that a passage of one or two long sentences is found as well.
-    A run of so many ``words`` is a span too, wherever in its sentences it starts and ends.
+    A run of so many ``words`` is a span too, wherever in its sentences it starts and ends, unless that is None.
     """
 
     sentences: int = 3
     least_bytes: int = 50
     enough_bytes: int = 160
-    words: int = 50
+    words: int | None = 50
 
     def __post_init__(self) -> None:
-        if min(self.sentences, self.least_bytes, self.enough_bytes, self.words) < 1:
+        if min(self.sentences, self.least_bytes, self.enough_bytes, 1 if self.words is None else self.words) < 1:
             raise ValueError("a span needs at least one sentence, one word and one byte")
 
     def spans(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -77,15 +77,16 @@ def remove_repeated_sentences(documents: DataFrame, rule: SpanRule = SpanRule())
     white space behind it. Every row comes back, with the columns that :func:`~sensefinder.llm.spans.cut_spans`
     describes, which replace any of those names. A null text counts as empty. Repeated rows are one document
     and get the same result, different texts under one id are ordered by their hash, and a row without an id
-    neither loses sentences nor takes any.
+    neither loses sentences nor takes any. A text of any length is read whole, and an empty table gives no rows.
     """
     texts = identified_bytes(documents)
     with phases(documents.sparkSession) as keep:
         spans = materialize_as_table(_judged(texts.mapInArrow(partial(_hash_spans, rule), _HASHED_SCHEMA)))
-        doubtful = materialize_as_table(merge_ranges(_sharing_an_anchor(spans.where("NOT repeated"))))
-        reread = texts.join(broadcast_if_small(doubtful), ["doc_id", "variant"])
-        windows = _judged(reread.mapInArrow(partial(_hash_windows, rule), _HASHED_SCHEMA))
-        return cut_spans(documents, keep(merge_ranges(spans.union(windows).where("repeated"))))
+        if rule.words is not None:
+            doubtful = materialize_as_table(merge_ranges(_sharing_an_anchor(spans.where("NOT repeated"))))
+            reread = texts.join(broadcast_if_small(doubtful), ["doc_id", "variant"])
+            spans = spans.union(_judged(reread.mapInArrow(partial(_hash_windows, rule), _HASHED_SCHEMA)))
+        return cut_spans(documents, keep(merge_ranges(spans.where("repeated"))))
 
 
 def sentence_edges(text: bytes) -> list[int]:
@@ -126,9 +127,10 @@ def _hash_spans(rule: SpanRule, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         start, end = np.array(starts, np.int32)[firsts], np.array(ends, np.int32)[stops - 1]
         yield _settle(batch, holders[firsts], start, end, b"".join(map(xxh3_128_digest, spans)))
 
-        windows = WordWindows(batch["text"], rule.words)
-        firsts, stops, anchors = windows.segments()
-        yield _settle(batch, *windows.describe(firsts, stops), anchors)
+        if rule.words is not None:
+            windows = WordWindows(batch["text"], rule.words)
+            firsts, stops, anchors = windows.segments()
+            yield _settle(batch, *windows.describe(firsts, stops), anchors)
 
 
 def _hash_windows(rule: SpanRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

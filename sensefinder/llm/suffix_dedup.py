@@ -74,7 +74,7 @@ def remove_repeated_strings(documents: DataFrame, length: int = DEFAULT_LENGTH)
     Strings are judged on the input and never cross documents. Every row comes back, with the columns that
     :func:`~sensefinder.llm.spans.cut_spans` describes, which replace any of those names. A null text
     counts as empty. Rows that share an id take nothing from each other, and a row without an id neither
-    loses bytes nor takes any.
+    loses bytes nor takes any. A text of any length is read whole, and an empty table gives no rows.
     """
     return cut_spans(documents, repeated_spans(documents, length))
 

@@ -89,23 +89,19 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    documents: DataFrame,
-    labels: DataFrame,
-    ngrams: CharNgrams = DEFAULT_NGRAMS,
-    max_features: int = 4096,
-    penalty: float = 3.0,
+    documents: DataFrame, labels: DataFrame, ngrams: CharNgrams = DEFAULT_NGRAMS, penalty: float = 3.0
 ) -> ToxicityModel:
     """Learn from every ``doc_id, text`` row that has a ``doc_id, label`` row; label 1 is toxic.
 
-    The model has the ``max_features`` most significant n-grams, and ``penalty`` weighs the squared norm of
-    their weights against the summed loss. Null ids and labels teach nothing, labels that disagree count by
-    majority, and copies of a text count once. A model without a significant n-gram gives every text the
-    share of toxic examples, or 0 if it had no example.
+    The model has every significant n-gram, at most as many as ``ngrams`` has hashes, and ``penalty`` weighs the
+    squared norm of their weights against the summed loss. Null ids and labels teach nothing, labels that disagree
+    count by majority, copies of a text count once, and further columns are ignored. A model without a significant
+    n-gram gives every text the share of toxic examples, or 0 if it had no example.
     """
     with phases(documents.sparkSession):
         examples = materialize_as_table(labelled_texts(documents, labels).distinct())
         size, toxic = examples.selectExpr("count(*)", "count_if(label = 1)").first()
-        scaled = _log_count_ratios(examples, ngrams, max_features)
+        scaled = _log_count_ratios(examples, ngrams)
         if not len(scaled.features):
             with np.errstate(divide="ignore"):
                 return ToxicityModel(scaled, np.empty(0), 2 * np.arctanh(2 * toxic / max(size, 1) - 1))
@@ -124,7 +120,7 @@ def toxicity_score(model: ToxicityModel, text: Column | str = "text") -> Column:
     return probability(readable(text))
 
 
-def _log_count_ratios(examples: DataFrame, ngrams: CharNgrams, max_features: int) -> ScaledNgrams:
+def _log_count_ratios(examples: DataFrame, ngrams: CharNgrams) -> ScaledNgrams:
     totals = class_totals(examples, ngrams, once_per_text=True)
     counts = materialize_as_table(
         totals.groupBy("feature").agg(F.expr("sum(total * label) AS toxic"), F.expr("sum(total) AS texts"))
@@ -139,7 +135,7 @@ def _log_count_ratios(examples: DataFrame, ngrams: CharNgrams, max_features: int
     evidence = 2 * sum(count * F.log(F.greatest(count, F.lit(1)) / (texts * part)) for count, part in classes)
     rated = counts.select("feature", F.log(toxic_rate / clean_rate).alias("ratio"), evidence.alias("evidence"))
     significant = rated.where(f"ratio > 0 AND evidence >= {_SIGNIFICANT}")
-    chosen = significant.orderBy(F.desc("evidence"), "feature").limit(max_features).toArrow().sort_by("feature")
+    chosen = significant.toArrow().sort_by("feature")
     return ScaledNgrams(ngrams, chosen["feature"].to_numpy(), chosen["ratio"].to_numpy())
 
 

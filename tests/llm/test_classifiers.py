@@ -20,6 +20,12 @@ def labels(spark, rows):
     return spark.createDataFrame(list(rows), "doc_id bigint, label int")
 
 
+def count_matrix(ngrams: CharNgrams, texts: list[str]) -> np.ndarray:
+    cells, matrix = ngrams.count(pa.array(texts)), np.zeros((len(texts), ngrams.size))
+    matrix[cells.rows, cells.features] = cells.counts
+    return matrix
+
+
 @pytest.mark.parametrize("step", [5, 1000])
 def test_ngram_counts_equal_counting_substrings(monkeypatch, step):
     monkeypatch.setattr(char_ngrams, "_STEP", step)
@@ -40,6 +46,22 @@ def test_languages_of_held_out_documents(spark, medium_dir):
     assert all(0 <= row.score <= 1 for row in rows)
 
 
+def test_language_scores_equal_dense_naive_bayes_with_repeated_rows(spark):
+    rng, ngrams = random.Random(4), CharNgrams((1, 2), bits=10)
+    taught = [(prose(rng, 3), rng.choice("abc")) for _ in range(30)]
+    taught += [taught[0]] * 5
+    asked = [prose(rng, 1) for _ in range(20)] * 2
+    model = fit_languages(spark.createDataFrame(taught, "text string, lang string"), ngrams, smoothing=0.5)
+    found = identify_languages(documents(spark, enumerate(asked)), model).collect()
+
+    membership = np.array([[lang == name for _, lang in taught] for name in "abc"])
+    counts = membership @ count_matrix(ngrams, [text for text, _ in taught]) + 0.5
+    likelihoods = np.exp(count_matrix(ngrams, asked) @ np.log(counts / counts.sum(axis=1, keepdims=True)).T)
+    odds = likelihoods * membership.mean(axis=1)
+    assert [row.lang_pred for row in found] == ["abc"[best] for best in odds.argmax(axis=1)]
+    assert [row.score for row in found] == pytest.approx(odds.max(axis=1) / odds.sum(axis=1), abs=1e-5)
+
+
 def test_each_kind_of_text_has_its_stated_language(spark, monkeypatch):
     taught = [("the house", "en"), ("the house", "uk"), ("это дом", "ru")]
     taught += [(None, "de"), ("42", "de"), ("la casa", None)]
@@ -86,6 +108,26 @@ def test_a_toxic_word_counts_at_the_very_end_of_a_text(spark):
     assert scores[0] == scores[1] and [score >= 0.3 for score in scores] == [False, False, False, True, True]
 
 
+def test_toxicity_scores_equal_a_dense_fit_on_scaled_ngrams(spark):
+    # "fwyzzq" and "jjov" are insults made up for this test.
+    rng, ngrams, verdicts = random.Random(5), CharNgrams((3, 4), bits=14), np.arange(120) % 3 == 0
+    texts = [f"{prose(rng, 12)} {rng.choice(['fwyzzq', 'jjov']) * bool(toxic)}" for toxic in verdicts]
+    rows = documents(spark, enumerate(texts))
+    model = fit_toxicity(rows, labels(spark, enumerate(map(int, verdicts))), ngrams, penalty=20)
+
+    present = count_matrix(ngrams, texts) > 0
+    toxic, clean = (present[side].sum(axis=0) for side in (verdicts, ~verdicts))
+    share = toxic.sum() / present.sum()
+    ratios = np.log((toxic / share + 2) / (clean / (1 - share) + 2))
+    values = np.column_stack([(present * ratios)[:, model.scaled.features], np.ones(len(texts))])
+    weights, penalties = np.zeros(values.shape[1]), np.diag([20] * len(model.weights) + [0])
+    for _ in range(30):
+        expected = 1 / (1 + np.exp(-values @ weights))
+        curvature = (values.T * expected * (1 - expected)) @ values + penalties
+        weights -= np.linalg.pinv(curvature, hermitian=True) @ (values.T @ (expected - verdicts) + penalties @ weights)
+    assert [row[0] for row in rows.select(toxicity_score(model)).collect()] == pytest.approx(expected, abs=5e-3)
+
+
 def test_harmless_text_does_not_dilute_an_insult(spark):
     # "fwyzzq" is an insult made up for this test.
     rng = random.Random(3)
@@ -109,13 +151,36 @@ def test_quality_weights_solve_the_normal_equations_of_all_rows(spark):
     model = fit_quality(rows, labels(spark, [*enumerate(verdicts), (0, 1), (1, None), (None, 0)]), size=128, ridge=0.5)
 
     mapped = model.features(np.array([document_statistics(text) for text in texts]))
-    expected = np.linalg.solve(mapped.T @ mapped + 0.5 * np.eye(129), mapped.T @ verdicts)
+    expected = np.linalg.pinv(mapped.T @ mapped + 0.5 * np.eye(129), hermitian=True) @ mapped.T @ verdicts
     np.testing.assert_allclose(model.weights, expected, atol=1e-8)
     unseen = documents(spark, enumerate([good[60], junk[59], junk[60], None, "", prose(rng, 200_000)]))
     scores = [row[0] for row in unseen.select(quality_score(model)).collect()]
     assert scores[0] > 0.9 and max(scores[1:3]) < 0.1 and scores[3] == scores[4] and 0 <= scores[5] <= 1
 
 
+def test_quality_scores_equal_refitting_without_each_row_and_calibrating(spark):
+    rng = random.Random(6)
+    texts = [" ".join(sentences(rng, 1 + key // 3)) for key in range(60)]
+    verdicts = np.array([int(rng.random() < key / 60) for key in range(60)])
+    rows = documents(spark, enumerate(texts))
+    model = fit_quality(rows, labels(spark, enumerate(verdicts.tolist())), size=16, ridge=0.5)
+    mapped = model.features(np.array([document_statistics(text) for text in texts]))
+
+    def ridge_scores(taken: np.ndarray) -> np.ndarray:
+        inverse = np.linalg.pinv(mapped[taken].T @ mapped[taken] + 0.5 * np.eye(17), hermitian=True)
+        return mapped @ inverse @ mapped[taken].T @ verdicts[taken]
+
+    left_out = np.round([ridge_scores(np.arange(60) != key)[key] * 512 for key in range(60)]) / 512
+    steps = np.unique(left_out)
+
+    def pooled(low: float, high: float) -> float:
+        return verdicts[(left_out >= low) & (left_out <= high)].mean()
+
+    curve = [max(min(pooled(low, high) for high in steps[steps >= at]) for low in steps[steps <= at]) for at in steps]
+    expected = np.interp(ridge_scores(np.arange(60)), steps, curve)
+    assert [row[0] for row in rows.select(quality_score(model)).collect()] == pytest.approx(expected)
+
+
 def test_isotonic_calibration_pools_the_bins_that_fall():
     scores, probabilities = isotonic_curve([(0.3, 2, 0), (0.1, 4, 0), (0.2, 2, 2), (0.4, 1, 1)])
     assert dict(zip(scores, probabilities)) == {0.1: 0, 0.2: 0.5, 0.3: 0.5, 0.4: 1}

@@ -1,8 +1,12 @@
 """The pipeline's stages, one after the other, on planted, awkward and empty documents."""
 
 import random
+import subprocess
+import sys
+from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -10,7 +14,7 @@ import corpus_pipeline
 from sensefinder.llm import queries
 from sensefinder.llm.packing import ID_TYPE
 from sensefinder.sources.workspace import materialize_as_table
-from tests.llm.samples import with_clashing_columns
+from tests.llm.samples import documents, sentences, with_clashing_columns
 
 JUNK, COPY, NEAR_COPY, QUOTING, LEAKING = range(10_001, 10_006)
 
@@ -69,6 +73,30 @@ def test_the_pieces_spell_out_what_the_other_stages_left(stages):
     assert {key: tokenizer.decode(own[:-1]) for key, own in ids.items()} == expected
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
+def test_each_stage_alone_gives_odd_rows_their_stated_fate(spark, small_dir, name, stage):
+    rng = random.Random(2)
+    short, long = " ".join(sentences(rng, 20)), " ".join(sentences(rng, 15_000))
+    blanks, repeated = [(1, None), (2, ""), (3, " \n")], [(4, short), (4, short), (None, short)]
+    rows = [*blanks, *repeated, (5, long)]
+    result = stage(spark, with_clashing_columns(documents(spark, rows)), small_dir).collect()
+    if name == "packing":
+        assert Counter(piece.doc_id for piece in result if piece.start == 0) == Counter(key for key, _ in rows)
+        assert [piece.length for piece in result if piece.doc_id in (1, 2)] == [1, 1]
+        return
+    left = Counter(row[:2] for row in result)
+    if name == "quality_classifier":
+        assert all(left & Counter(alike) in (Counter(), Counter(alike)) for alike in (blanks, repeated))
+    else:
+        assert left == Counter(set(rows) if name == "ngram_jaccard_join" else rows)
+
+
+def test_the_script_runs_to_its_end_in_a_process_of_its_own(small_dir, tmp_path):
+    command = [sys.executable, corpus_pipeline.__file__, small_dir, f"{tmp_path}/sequences"]
+    subprocess.run(command, cwd=tmp_path, check=True, capture_output=True, timeout=600)
+    assert pq.read_table(tmp_path / "sequences").num_rows > 10
+
+
 def test_empty_tables_give_no_pieces(spark, small_dir, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         queries.read_table(spark, small_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")

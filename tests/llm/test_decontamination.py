@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from sensefinder.llm import queries
-from sensefinder.llm.decontamination import SpacedSeeds, drop_contaminated, mark_contamination
+from sensefinder.llm.decontamination import SpacedSeeds, drop_contaminated, mark_contamination, unchecked_items
 from sensefinder.operators.distribution import BROADCAST_LIMIT_SETTING
 from tests.llm.samples import documents, prose, with_clashing_columns
 
@@ -94,3 +94,12 @@ def test_the_documents_that_quote_an_item_are_exactly_those_marked(spark, small_
     quoted = {key: [number for number, item in items.items() if item in text] for key, text in texts.items()}
     assert any(quoted.values())
     assert {row.doc_id: row.item_ids for row in queries.benchmark_overlaps(spark, small_dir).collect()} == quoted
+
+
+def test_items_too_short_to_look_for_are_reported_and_can_be_matched_whole(spark, caplog):
+    items = benchmark(spark, [(1, "Who wrote this?"), (2, "Yes"), (3, None), (4, "one two three four five six seven")])
+    rows = documents(spark, [(1, "So who wrote this, then? Yes."), (2, "Who wrote that?")])
+    assert drop_contaminated(rows, items).count() == 2 and "3 benchmark items have under 7 words" in caplog.text
+    seeds = SpacedSeeds().down_to(2)
+    assert sorted(row.item_id for row in unchecked_items(items, seeds).collect()) == [2, 3]
+    assert [row.doc_id for row in drop_contaminated(rows, items, seeds).collect()] == [2]

@@ -1,10 +1,12 @@
 """Removal of repeated runs of sentences, by hand and against a set of all spans seen so far."""
 
 import random
+import re
+from itertools import compress, islice
 
 import pytest
 
-from sensefinder.llm import sentence_dedup
+from sensefinder.llm import queries, sentence_dedup
 from sensefinder.llm.sentence_dedup import SpanRule, remove_repeated_sentences, sentence_edges
 from tests.llm.samples import documents, prose, sentences, with_clashing_columns
 
@@ -101,6 +103,44 @@ def test_windows_of_words_equal_brute_force(spark, monkeypatch, slice_bytes, siz
     assert dict(remaining(spark, rows, SpanRule(3, 1, 10**6, size))) == expected
 
 
+def without_repeats(texts: dict[int, str], words: int | None) -> dict[int, str]:
+    """The shipped rule, applied to one text after the other with a set of all spans seen so far."""
+
+    def is_span(parts: list[bytes]) -> bool:
+        size = sum(map(len, parts))
+        return size >= 160 or size >= 50 and len(parts) >= 3
+
+    seen, left = set(), {}
+    for key, text in sorted(texts.items()):
+        data = text.encode()
+        edges = sentence_edges(data)
+        parts = [b" ".join(data[start:end].split()) for start, end in zip(edges, edges[1:])]
+        ranges = set()
+        for edge in range(len(edges)):
+            onwards = ((edge, stop) for stop in range(edge, len(edges)))
+            for tried in (onwards, ((first, edge) for first in range(edge, -1, -1))):
+                ranges.update(islice((one for one in tried if is_span(parts[slice(*one)])), 1))
+        spans = [(b"\n".join(parts[first:stop]), edges[first], edges[stop]) for first, stop in sorted(ranges)]
+        found = list(re.finditer(rb"(\S+)\s*", data)) if words else []
+        spelled = [word[1] for word in found]
+        for first in range(len(found) - (words or 1) + 1):
+            spans.append((tuple(spelled[first : first + words]), found[first].start(), found[first + words - 1].end()))
+        kept = bytearray([1]) * len(data)
+        for span, start, end in spans:
+            if span in seen:
+                kept[start:end] = bytes(end - start)
+            seen.add(span)
+        left[key] = bytes(compress(data, kept)).decode()
+    return left
+
+
+def test_the_documents_table_equals_brute_force_with_and_without_windows_of_words(spark, small_dir):
+    texts = dict(queries.read_table(spark, small_dir, "documents").select("doc_id", "text").collect())
+    cut = queries.repeated_sentences(spark, small_dir).select("doc_id", "text")
+    assert dict(cut.collect()) == without_repeats(texts, 50) != texts
+    assert dict(remaining(spark, texts.items(), SpanRule(words=None))) == without_repeats(texts, None)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, " ")]])
 def test_tables_without_any_sentence(spark, rows):
     assert remaining(spark, rows) == rows
