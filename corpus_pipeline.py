@@ -3,7 +3,8 @@
     spark-submit corpus_pipeline.py <folder of tables> <output folder>
 
 The folder holds ``documents``, ``labels`` and ``benchmark``, as :mod:`sensefinder.llm.queries` describes them.
-A stage takes ``(spark, docs, sf_dir)``. All but the last return exactly the columns that they were given.
+A stage takes ``(spark, docs, sf_dir)``. All but the last return exactly the columns that they were given, whatever
+these are called. Every stage reads texts whole, however long, and gives no rows for an empty table.
 """
 
 from __future__ import annotations
@@ -25,20 +26,28 @@ from sensefinder.llm.suffix_dedup import repeated_spans
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects. Without labels it rejects none."""
+    """Drop the documents that the quality classifier rejects. Without labels it rejects none.
+
+    A row is judged by its text alone, so repeated rows, and rows without an id, share the fate of that text.
+    Null and blank texts all count as the empty one: the labels decide whether they all stay or all go.
+    """
     model = fit_quality(docs, queries.training_labels(spark, sf_dir, "quality", queries.QUALITY_HOLDOUT))
     return docs.where(quality_score(model) >= queries.DECISION_THRESHOLD)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each class of near duplicates, once. Blank texts and rows without an id stay."""
+    """Keep the smallest id of each class of near duplicates, once.
+
+    Null and blank texts are no duplicates of anything, and all rows without an id stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the 50-byte strings that an earlier document has, and bring ``n_chars`` up to date.
 
-    Every row stays, even if nothing is left of its text.
+    Every row stays, even if nothing is left of its text. A null text stays null, repeated rows are cut alike,
+    and a row without an id is left as it is.
     """
     cut = without_spans(docs, repeated_spans(docs))
     if "n_chars" not in docs.columns:
@@ -47,12 +56,18 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that overlap an item of the benchmark."""
+    """Drop the documents that overlap an item of the benchmark.
+
+    Each row is judged by its own text, even if it is repeated or has no id. Null and blank texts stay.
+    """
     return drop_contaminated(docs, queries.read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row into the pieces, with their ids, that fill sequences of 2,048 tokens."""
+    """Cut every row into the pieces, with their ids, that fill sequences of 2,048 tokens.
+
+    A null or empty text gives the separator alone. Rows that are repeated or have no id are packed like any other.
+    """
     return queries.piece_summaries(pack_documents(docs, queries.default_tokenizer(), queries.SEPARATOR_ID), "ids")
 
 
