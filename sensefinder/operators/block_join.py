@@ -4,7 +4,7 @@ An entry is *met* at the rarest feature that it shares with a query, so only tha
 its tail, add to the score. That bounds the score of a whole block by its stored maxima, and that of one posting by
 its scale and by which of the query's tail its mask may hold (see :mod:`sensefinder.operators.posting_lists`).
 
-1. The heads of a query's lists are met, and the entries with the highest bounds, its *seeds*, are scored exactly.
+1. The heads of a query's lists are met, and the most promising entries there, its *seeds*, are scored exactly.
    The ``top_n``-th of these scores is the query's *floor*: no hit can lie below it.
 2. Only the blocks whose bound reaches the floor are met. Common words have little tail, so most of their long
    lists drop out here.
@@ -12,17 +12,18 @@ its scale and by which of the query's tail its mask may hold (see :mod:`sensefin
    Meeting is a filter inside the join: nothing is grouped, sorted or shuffled for the postings that fail.
 4. The candidates are scored exactly, from the heads of the lists down to their least scale.
 
-The join is exact. With a ``tail_share`` below 1 it becomes approximate, by one rule at every size: a query counts
-on only that share of what its tail could add. The entries that are found still get their true scores.
+The join is exact. With a ``tail_share`` below 1 it becomes approximate, in the same way at every size. Few entries
+have a query's whole tail, so a block is met only if that share of the tail would lift it to the floor. And only the
+most promising candidates are scored. The entries that are found still get their true scores.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensefinder.functions.scores import TOLERANCE
-from sensefinder.operators.distribution import broadcast_if_few, fetch, fits_broadcast, lookup
+from sensefinder.operators.distribution import broadcast_if_few, concurrently, fetch, fits_broadcast, lookup
 from sensefinder.operators.posting_lists import (
     BLOCK_GROWTH,
     FEATURE_BITS,
@@ -61,8 +62,11 @@ def best_candidates(
     """
     optional = [name if name in limits.columns else f"double(NULL) AS {name}" for name in ("least", "sought")]
     limits = limits.selectExpr("query_id", "top_n", *optional)
-    probes = lists.with_blocks(_with_tails(vectors.rows.join(limits, "query_id")))
-    whole = lists.extract(lists.with_blocks(vectors.rows))
+    probes, whole = concurrently(
+        limits.sparkSession,
+        lambda: materialize(lists.with_blocks(_with_tails(vectors.rows.join(limits, "query_id")))),
+        lambda: lists.extract(lists.with_blocks(vectors.rows)),
+    )
 
     def narrowed(chosen: DataFrame) -> tuple[DataFrame, Extract]:
         if whole.size <= QUICK_SCAN and fits_broadcast(chosen, whole.requests):
@@ -72,12 +76,15 @@ def best_candidates(
 
     in_head = f"block = 0 OR {FIRST_BLOCK} * pow({BLOCK_GROWTH}, block - 1) < {_HEAD_PER_HIT}L * top_n"
     leading, heads = narrowed(probes.where(in_head))
-    seeds, of_seeds = _seeds(_meet(leading, heads, 1.0), depth), down_to(whole.postings, heads.least_scale)
+    seeds, of_seeds = _likeliest(_meet(leading, heads), depth), down_to(whole.postings, heads.least_scale)
     floors = _floors(_exact_scores(seeds, _SEEDS_PER_HIT * hits, of_seeds, vectors), limits, depth)
 
-    block_bound = f"least({_bound('top_weight', 'own_tail', 'top_scale * tail_pull', tail_share)}, own_reach)"
+    by_maxima = f"own_weight * top_weight + least(own_tail, {tail_share}D * top_scale * tail_pull)"
+    block_bound = f"least({by_maxima}, hypot(own_weight, own_tail))"
     promising = probes.join(broadcast_if_few(floors, hits), "query_id").where(f"{block_bound} >= floor")
-    passed = _meet(*narrowed(promising), tail_share).where("bound >= floor")
+    passed = _meet(*narrowed(promising)).where("bound >= floor")
+    if tail_share < 1:
+        return _exact_scores(_likeliest(passed, depth), _SEEDS_PER_HIT * hits, whole.postings, vectors)
     candidates = materialize(passed.select(*_PAIR, "scale").distinct())
     count, least_scale = candidates.selectExpr("count(*)", "coalesce(min(scale), 0)").first()
     return _exact_scores(candidates.drop("scale"), count, down_to(whole.postings, least_scale), vectors)
@@ -100,16 +107,13 @@ def _with_tails(vectors: DataFrame) -> DataFrame:
         f"{over_tail('sum(pull)', 'query_id')} AS tail_pull",
         f"{over_tail('sum(pull)', 'query_id', CHECKED_TAIL)} AS unchecked_pull",
         *checked,
-    ).withColumn("own_reach", F.hypot("own_weight", "own_tail"))
+    )
 
 
-def _bound(weight: str, by_length: str, by_pull: str, tail_share: float) -> str:
-    return f"own_weight * {weight} + {tail_share}D * least({by_length}, {by_pull})"
-
-
-def _meet(probes: DataFrame, extract: Extract, tail_share: float) -> DataFrame:
+def _meet(probes: DataFrame, extract: Extract) -> DataFrame:
     """Join probes with the postings of their blocks, and add the ``bound`` on each pair's score.
 
+    The ``estimate`` is that bound for an entry that has each feature of its tail once, as most do.
     Beyond a broadcast, only the wanted blocks are shuffled, and each is salted in proportion to its size.
     """
     if fits_broadcast(probes, extract.requests):
@@ -120,14 +124,18 @@ def _meet(probes: DataFrame, extract: Extract, tail_share: float) -> DataFrame:
         salted = wanted.withColumn("salt", F.pmod(F.xxhash64("entry_id"), last_salt + 1))
         met = salted.join(probes.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt))), [*_BLOCK, "salt"])
     pulls = (f"IF((mask & bits_{place}) = bits_{place}, pull_{place}, 0D)" for place in range(1, CHECKED_TAIL + 1))
-    bound = _bound("weight", "own_tail * tail_length", f"scale * (unchecked_pull + {' + '.join(pulls)})", tail_share)
-    return met.where("copy <= top_n").withColumn("bound", F.expr(bound))
+    pull = " + ".join(["unchecked_pull", *pulls])
+
+    def score(scale: str) -> Column:
+        return F.expr(f"own_weight * weight + least(own_tail * tail_length, {scale} * ({pull}))")
+
+    return met.where("copy <= top_n").withColumns({"bound": score("scale"), "estimate": score("weight / tfidf")})
 
 
-def _seeds(met: DataFrame, depth: int) -> DataFrame:
-    """The pairs with each query's highest bounds."""
-    bounds = met.groupBy(*_PAIR, "top_n").agg(F.expr("max(bound) AS bound"))
-    ranked = first_rows(bounds, ["query_id"], [F.desc("bound"), "entry_id"], _SEEDS_PER_HIT * depth)
+def _likeliest(met: DataFrame, depth: int) -> DataFrame:
+    """The pairs with each query's highest estimates."""
+    estimates = met.groupBy(*_PAIR, "top_n").agg(F.expr("max(estimate) AS estimate"))
+    ranked = first_rows(estimates, ["query_id"], [F.desc("estimate"), "entry_id"], _SEEDS_PER_HIT * depth)
     return ranked.where(f"rank <= {_SEEDS_PER_HIT}L * top_n").select(*_PAIR)
 
 

@@ -132,13 +132,11 @@ class Quota:
         """Add columns of their entries to hits. Other entries are not shuffled, and shelves without a hit not read."""
         if not columns:
             return hits
-        shelved, few = isinstance(entries, ShelvedEntries), self.total <= FILTER_VALUES
-        if shelved or few:
+        if isinstance(entries, ShelvedEntries):
             hits = materialize(hits)
-        if shelved:
             entries = entries.around(hits)
-        if few:
-            entries = narrowed(entries, "entry_id", hits)
+            if self.total <= FILTER_VALUES:
+                entries = narrowed(entries, "entry_id", hits)
         return fetch(hits, self.total, entries.select("entry_id", *columns), "entry_id").select(*hits.columns, *columns)
 
 

@@ -39,7 +39,7 @@ PRESET_DESCRIPTIONS = {
 }
 
 MATCH_THRESHOLD = 0.25
-APPROXIMATE_TAIL_SHARE = 0.6
+APPROXIMATE_TAIL_SHARE = 0.8
 
 
 def _find_similar(tables: Tables, profile: str, description: str, top_n: int, index_dir: str | None) -> DataFrame:

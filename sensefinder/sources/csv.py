@@ -77,7 +77,7 @@ def parse_records(
     The count of an overlong record says only that it has too many fields. Each file is parsed as a
     stream by one task, which also suits a stream of files; :func:`scan_records` splits the large ones.
     """
-    return _counted_fields(_parse_files(reader, path, columns, path_column), columns, null_markers)
+    return _with_values(_parse_files(reader, path, columns, path_column), columns, null_markers)
 
 
 def scan_records(
@@ -92,15 +92,11 @@ def scan_records(
     total = files.scanned_bytes(parsed)
     share = min(files.partition_bytes(spark), max(total // spark.sparkContext.defaultParallelism, _QUICK_FILE))
     is_large = F.col("_metadata.file_size") > share
-    if total > share and not parsed.where(is_large).isEmpty():
-        records = split_records(spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(is_large))
-        schema = StructType([StructField(name, StringType()) for name in [*columns, "_spare"]])
-        fields = F.from_csv("record", schema.toDDL(), {"escape": '"'})
-        paths = [F.col("path").alias(path_column)] if path_column else []
-        # Generating the fields keeps later filters from parsing each record again.
-        split = records.select(F.inline(F.array(fields)), _without_return("record").alias("_raw"), *paths)
-        parsed = parsed.where(~is_large).union(split)
-    return _counted_fields(parsed, columns, null_markers)
+    if total > share:
+        large = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(is_large)
+        if not large.isEmpty():
+            parsed = parsed.where(~is_large).unionByName(_parse_texts(split_records(large), columns, path_column))
+    return _with_values(parsed, columns, null_markers)
 
 
 def _parse_files(
@@ -109,27 +105,41 @@ def _parse_files(
     # Spark hands over a record's raw text only if its width differs from the schema's. A spare
     # column makes that true of all records that are not exactly one field too long.
     reader = reader.options(**MULTILINE_DIALECT, columnNameOfCorruptRecord="_raw")
-    return _scan(reader, path, dict.fromkeys([*columns, "_spare", "_raw"], StringType()), path_column)
+    parsed = _scan(reader, path, dict.fromkeys([*columns, "_spare", "_raw"], StringType()), path_column)
+    is_counted = F.expr("_spare IS NULL AND _raw IS NOT NULL")
+    described = {
+        "field_count": F.when(is_counted, _count_fields("_raw")).otherwise(len(columns) + 1),
+        "record": F.coalesce("_raw", F.to_csv(F.struct(*map(_quoted, columns), "_spare"), {"escape": '"'})),
+    }
+    written = parsed.where(F.col("_raw").isNull() | ~F.col("_raw").isin("", "\r"))
+    return written.withColumns(described).drop("_spare", "_raw")
 
 
-def _counted_fields(parsed: DataFrame, columns: Sequence[str], null_markers: Sequence[str]) -> DataFrame:
-    commas = F.regexp_count(F.regexp_replace("_raw", _QUOTED_FIELD, ""), F.lit(","))
-    counted = parsed.where(F.col("_raw").isNull() | ~F.col("_raw").isin("", "\r")).withColumns(
-        {
-            "field_count": F.when(F.expr("_spare IS NULL AND _raw IS NOT NULL"), commas).otherwise(len(columns)) + 1,
-            "record": F.coalesce("_raw", F.to_csv(F.struct(*map(_quoted, columns), "_spare"), {"escape": '"'})),
-        }
-    )
-    fields = {name: _field_value(name, place, null_markers) for place, name in enumerate(columns, 1)}
-    return counted.withColumns(fields).drop("_spare", "_raw")
+def _parse_texts(records: DataFrame, columns: Sequence[str], path_column: str | None) -> DataFrame:
+    schema = StructType([StructField(name, StringType()) for name in [*columns, "_raw"]])
+    fields = F.from_csv("record", schema.toDDL(), {"escape": '"', "columnNameOfCorruptRecord": "_raw"})
+    paths = [F.col("path").alias(path_column)] if path_column else []
+    # Generating the fields keeps later filters from parsing each record again.
+    parsed = records.where(F.col("record") != "\r").select(F.inline(F.array(fields)), *paths, "record")
+    field_count = F.when(F.isnull("_raw"), len(columns)).otherwise(_count_fields("_raw"))
+    return parsed.withColumns({"field_count": field_count, "record": _without_return(F.col("record"))}).drop("_raw")
+
+
+def _count_fields(record: str) -> Column:
+    bare = F.when(F.col(record).contains('"'), F.regexp_replace(record, _QUOTED_FIELD, "")).otherwise(F.col(record))
+    return F.regexp_count(bare, F.lit(",")) + 1
+
+
+def _with_values(parsed: DataFrame, columns: Sequence[str], null_markers: Sequence[str]) -> DataFrame:
+    return parsed.withColumns({name: _field_value(name, place, null_markers) for place, name in enumerate(columns, 1)})
 
 
 def _quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def _without_return(text: Column | str) -> Column:
-    return F.regexp_replace(text, r"\r\z", "")
+def _without_return(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
 def _field_value(name: str, place: int, null_markers: Sequence[str]) -> Column:
