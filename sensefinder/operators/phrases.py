@@ -11,6 +11,9 @@ Tasks make both cuts before any shuffle, and only for the pairs and triples that
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import product
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,7 +42,8 @@ def search_phrases(entries: DataFrame, queries: DataFrame, profile: VocabProfile
     offered = _pairs_in_context(spread(entries, "entry_id"), "entry_id", "definition", profile)
     offered = materialize_as_table(offered.join(broadcast_if_small(asked.select("pair")), "pair", "left_semi"))
 
-    runs = _long_runs(asked, offered, quota.depth).unionByName(_short_runs(asked, offered, quota.depth))
+    finders = product((_long_runs, _short_runs), quota.tiers())
+    runs = reduce(DataFrame.unionByName, (find(tier.with_limits(asked), offered, tier.depth) for find, tier in finders))
     longest = runs.groupBy(*_PAIR).agg(F.expr("min_by(struct(length, position), struct(-length, position)) AS run"))
     hits = quota.rank(longest.select(*_PAIR, "run.*"), [F.desc("length"), F.asc("entry_id")])
     phrase = "array_join(slice(tokens, position, length), ' ') AS phrase"

@@ -46,6 +46,8 @@ class Shelves:
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Shelves:
         """The table that :meth:`write` left in a folder. None of its shelves is opened yet."""
+        if not files.exists(spark, f"{folder}/{_LAYOUT}"):
+            raise FileNotFoundError(f"{folder} is not laid out on shelves; an older index must be reinitialized")
         layout = files.read_json(spark, f"{folder}/{_LAYOUT}")
         return cls(spark.read.schema(StructType.fromJson(layout["schema"])).parquet(folder), layout["count"])
 
