@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from sensefinder.functions.scores import TOLERANCE
 from sensefinder.operators.distribution import broadcast_if_few, concurrently, fetch, fits_broadcast, lookup
+from sensefinder.operators.model import Model
 from sensefinder.operators.posting_lists import (
     BLOCK_GROWTH,
     FEATURE_BITS,
@@ -64,7 +65,7 @@ def best_candidates(
     limits = limits.selectExpr("query_id", "top_n", *optional)
     probes, whole = concurrently(
         limits.sparkSession,
-        lambda: materialize(lists.with_blocks(_with_tails(vectors.rows.join(limits, "query_id")))),
+        lambda: materialize(lists.with_blocks(_with_tails(vectors.rows.join(limits, "query_id"), lists.model))),
         lambda: lists.extract(lists.with_blocks(vectors.rows)),
     )
 
@@ -90,9 +91,10 @@ def best_candidates(
     return _exact_scores(candidates.drop("scale"), count, down_to(whole.postings, least_scale), vectors)
 
 
-def _with_tails(vectors: DataFrame) -> DataFrame:
+def _with_tails(vectors: DataFrame, model: Model) -> DataFrame:
     """Describe the tail of each query's features. A feature adds at most its *pull* times an entry's scale."""
-    pulling = vectors.selectExpr("*", f"{FEATURE_BITS} AS bits", "weight * tfidf / tf AS pull")
+    pull = F.col("weight") * model.profile.idf(model.size)
+    pulling = vectors.withColumns({"bits": F.expr(FEATURE_BITS), "pull": pull})
     checked = [
         f"lag({name}, {place}, 0) OVER (PARTITION BY query_id ORDER BY df DESC, feature DESC) AS {name}_{place}"
         for place in range(1, CHECKED_TAIL + 1)

@@ -59,11 +59,11 @@ class Extract:
 
 @dataclass(frozen=True)
 class PostingLists:
-    """The ``shelves`` of postings and the ``blocks`` that describe them, for at most ``features`` features."""
+    """The ``shelves`` of a model's postings, and the ``blocks`` that describe them."""
 
+    model: Model
     shelves: Shelves
     blocks: DataFrame
-    features: int
 
     @classmethod
     def write(cls, postings: DataFrame, model: Model, folder: str) -> PostingLists:
@@ -79,11 +79,11 @@ class PostingLists:
     def open(cls, spark: SparkSession, model: Model, folder: str) -> PostingLists:
         """The lists that :meth:`write` left in a folder."""
         blocks = spark.read.schema(_BLOCK_SCHEMA).parquet(f"{folder}/blocks")
-        return cls(Shelves.open(spark, f"{folder}/postings"), blocks, model.profile.max_features)
+        return cls(model, Shelves.open(spark, f"{folder}/postings"), blocks)
 
     def with_blocks(self, rows: DataFrame) -> DataFrame:
         """Each row once for every block of its ``feature``, with that block's description."""
-        return rows.join(broadcast_if_few(self.blocks, self.features * _MOST_BLOCKS), "feature")
+        return rows.join(broadcast_if_few(self.blocks, self.model.profile.max_features * _MOST_BLOCKS), "feature")
 
     def extract(self, wanted: DataFrame) -> Extract:
         """The part of the lists that rows from :meth:`with_blocks` ask for. One row for each feature is collected.
