@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -33,6 +35,14 @@ def sliced(
     for batch in batches:
         for rows in cuts(batch["text"], max_bytes, max_rows):
             yield batch[rows]
+        release_freed_memory()
+
+
+def release_freed_memory() -> None:
+    """Hand freed pages back to the system. A worker serves many tasks, and would keep the peaks of all allocators."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
