@@ -9,10 +9,15 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 
 SLICE_BYTES = 2**18
 SLICE_ROWS = 2**10
 
+# Two options of the GNU C library's allocator, and the size from which it is to map a buffer on its own.
+_M_TRIM_THRESHOLD, _M_MMAP_THRESHOLD = -1, -3
+_LARGE_BUFFER = 2**22
+
 # The odd number nearest to 2^64 divided by the golden ratio.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -26,6 +31,7 @@ def cuts(texts: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = SLICE_RO
         stop = min(max(fitting, start + 1), start + max_rows)
         yield slice(start, stop)
         start = stop
+    release_freed_memory()
 
 
 def sliced(
@@ -35,14 +41,21 @@ def sliced(
     for batch in batches:
         for rows in cuts(batch["text"], max_bytes, max_rows):
             yield batch[rows]
-        release_freed_memory()
 
 
 def release_freed_memory() -> None:
-    """Hand freed pages back to the system. A worker serves many tasks, and would keep the peaks of all allocators."""
+    """In a task, hand freed pages back to the system, and have large buffers go back as soon as they are freed.
+
+    A worker serves many tasks and idles between them, and would otherwise keep the peaks of all its allocators.
+    """
+    if TaskContext.get() is None:
+        return
     pa.default_memory_pool().release_unused()
-    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
-        trim(0)
+    if sys.platform == "linux" and hasattr(allocator := ctypes.CDLL(None), "malloc_trim"):
+        pa.set_memory_pool(pa.system_memory_pool())
+        allocator.mallopt(_M_MMAP_THRESHOLD, _LARGE_BUFFER)
+        allocator.mallopt(_M_TRIM_THRESHOLD, 4 * _LARGE_BUFFER)
+        allocator.malloc_trim(0)
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
