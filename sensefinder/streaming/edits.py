@@ -9,34 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensefinder.functions.scores import reaches
-from sensefinder.operators.edits import (
-    UNKNOWN_ACTION,
-    Changes,
-    EditableDictionary,
-    last_edits,
-    newer_edits,
-    updated_model,
-)
+from sensefinder.operators.edits import UNKNOWN_ACTION, Changes, EditableDictionary, last_edits, newer_edits
 from sensefinder.operators.model import Model
-from sensefinder.operators.profiles import HashedProfile
-from sensefinder.operators.ranking import first_rows
 from sensefinder.operators.search import query_vectors
 from sensefinder.operators.similarity import cosine_scores
-from sensefinder.sources import files
-from sensefinder.sources.store import BatchTable, PartitionedTable, VersionedFolder
+from sensefinder.sources.store import BatchTable, VersionedFolder
 from sensefinder.sources.tables import SCHEMAS
 from sensefinder.sources.workspace import materialize
 from sensefinder.streaming import runner
 
-_PROGRESS_FILE = "next_batch.json"
-_PARTS_FILE = "parts.json"
-
-
-def _next_batch(folder: VersionedFolder) -> int:
-    """The first batch that the folder's current version does not reflect."""
-    current = folder.current()
-    return files.read_json(folder.spark, f"{current}/{_PROGRESS_FILE}") if current else 0
-
 
 @dataclass(frozen=True)
 class LiveDictionary:
@@ -63,10 +44,10 @@ class LiveDictionary:
         """Take in one batch of edits; taking it in again changes nothing."""
         self._journal.append(batch_id, last_edits(batch))
         self._rejected.append(batch_id, batch.where(UNKNOWN_ACTION))
-        if batch_id + 1 - _next_batch(self._merged) >= self.merge_every:
+        if batch_id + 1 - runner.next_batch(self._merged) >= self.merge_every:
             self._table.merge(self._unmerged())
             with self._merged.publish() as folder:
-                files.write_json(self.spark, f"{folder}/{_PROGRESS_FILE}", batch_id + 1)
+                runner.record_next_batch(self.spark, folder, batch_id + 1)
 
     def entries(self) -> DataFrame:
         """The current entries, with the ``last_edit_id`` that wrote each."""
@@ -81,7 +62,7 @@ class LiveDictionary:
         return self._rejected.read().drop("batch_id").distinct()
 
     def _unmerged(self) -> DataFrame:
-        return self._journal.read(first_batch=_next_batch(self._merged))
+        return self._journal.read(first_batch=runner.next_batch(self._merged))
 
     @property
     def _table(self) -> EditableDictionary:
@@ -100,77 +81,6 @@ class LiveDictionary:
         return BatchTable(self.spark, f"{self.location}/rejected", SCHEMAS["dictionary_edits"])
 
 
-def _current_versions(versions: DataFrame) -> DataFrame:
-    return first_rows(versions, ["entry_id"], [F.desc("batch_id")], 1).drop("rank")
-
-
-@dataclass(frozen=True)
-class LiveModel:
-    """A stored hashed model whose document frequencies follow the edits.
-
-    A batch subtracts the buckets of the definitions that it replaces and adds those of the new ones. The
-    definitions are stored in parts of about ``entries_per_part`` by the hash of their id, and a batch reads
-    only the parts of the entries that it edits.
-    """
-
-    spark: SparkSession
-    location: str
-    entries_per_part: int = 100_000
-
-    def initialize(self, entries: DataFrame, profile: HashedProfile) -> None:
-        """Fit and store the model to start from, unless one is kept here already."""
-        if self._models.current() is not None:
-            return
-        model = Model.fit(entries, profile)
-        if self._layout.current() is None:
-            with self._layout.publish() as folder:
-                files.write_json(self.spark, f"{folder}/{_PARTS_FILE}", model.size // self.entries_per_part + 1)
-        unedited = entries.selectExpr("entry_id", "definition", "NULL AS edited_at", "NULL AS edit_id")
-        self._definitions.append(-1, self._with_part(unedited))
-        self._publish(model, next_batch=0)
-
-    def start(self, edits: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow a stream of edits."""
-        return runner.start(runner.each_batch(edits, self.apply), self.location, every)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in one batch of edits; taking it in again changes nothing."""
-        arrived = Changes.of(self._with_part(last_edits(batch)))
-        stored = materialize(_current_versions(arrived.touched(self._definitions.read_touched(arrived.edits))))
-        changes = Changes.of(newer_edits(arrived.edits, stored.where("batch_id >= 0")))
-        # The model goes first, while the stored definitions are still those that it counted.
-        if batch_id >= _next_batch(self._models):
-            self._publish(updated_model(self.model(), changes.touched(stored), changes.upserts()), batch_id + 1)
-        written = changes.edits.withColumn("definition", F.expr("IF(action = 'upsert', definition, NULL)"))
-        self._definitions.append(batch_id, written)
-
-    def model(self) -> Model:
-        """The model as of the last batch."""
-        return Model.load(self.spark, self._models.require())
-
-    def _publish(self, model: Model, next_batch: int) -> None:
-        with self._models.publish() as folder:
-            model.save(folder)
-            files.write_json(self.spark, f"{folder}/{_PROGRESS_FILE}", next_batch)
-
-    def _with_part(self, rows: DataFrame) -> DataFrame:
-        parts = files.read_json(self.spark, f"{self._layout.require()}/{_PARTS_FILE}")
-        return rows.withColumn("part", F.pmod(F.xxhash64("entry_id"), F.lit(parts)))
-
-    @property
-    def _models(self) -> VersionedFolder:
-        return VersionedFolder(self.spark, f"{self.location}/model")
-
-    @property
-    def _layout(self) -> VersionedFolder:
-        return VersionedFolder(self.spark, f"{self.location}/layout")
-
-    @property
-    def _definitions(self) -> PartitionedTable:
-        schema = "entry_id bigint, definition string, edited_at timestamp, edit_id bigint"
-        return PartitionedTable(self.spark, f"{self.location}/definitions", schema, _current_versions)
-
-
 @dataclass(frozen=True)
 class StandingQueries:
     """Alerts for saved queries whenever an arriving definition is close enough to them."""

@@ -15,7 +15,8 @@ from sensefinder.sources.store import BatchTable, PartitionedTable
 from sensefinder.sources.tables import SCHEMAS, Tables
 from sensefinder.sources.workspace import shared_folder
 from sensefinder.streaming.bursts import BurstTracker
-from sensefinder.streaming.edits import LiveDictionary, LiveModel
+from sensefinder.streaming.edits import LiveDictionary
+from sensefinder.streaming.model import KEY_BITS, LiveModel
 from sensefinder.streaming.requests import RequestServer
 from tests import sample_tables
 from tests.comparison import assert_same_rows, run_sql
@@ -27,7 +28,7 @@ STREAMS = {
     streams.stream_unknown_terms: ("search_log", streams_sql.DAILY_UNKNOWN_TERMS, "counts"),
     streams.stream_search_bursts: ("search_log", streams_sql.SEARCH_BURSTS, "bursts"),
     streams.stream_merge_edits: ("dictionary_edits", maintenance_sql.MERGED_DICTIONARY, "rejected"),
-    streams.stream_bucket_idf: ("dictionary_edits", streams_sql.CURRENT_BUCKET_FREQUENCIES, "definitions"),
+    streams.stream_bucket_idf: ("dictionary_edits", streams_sql.CURRENT_BUCKET_FREQUENCIES, "model"),
     streams.stream_standing_queries: ("dictionary_edits", streams_sql.ALERTS, "alerts"),
 }
 
@@ -68,11 +69,18 @@ def resumed_runs(spark, tmp_path_factory):
             raise RuntimeError("stopped before the batch was committed")
         return stored
 
+    def apply_and_fail_once(live, changes, batch_id, apply=LiveModel.apply):
+        apply(live, changes, batch_id)
+        if batch_id == 1 and live.location not in failed:
+            failed.add(live.location)
+            raise RuntimeError("stopped before the batch was committed")
+
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "2")
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(STREAMS)) as pool:
         for kind in appends:
             patch.setattr(kind, "append", append_and_fail_once)
+        patch.setattr(LiveModel, "apply", apply_and_fail_once)
         return {job: pool.submit(run_with_a_failure, session, job, tmp_path_factory.mktemp("run")) for job in STREAMS}
 
 
@@ -132,16 +140,28 @@ def test_a_batch_of_requests_opens_only_its_days_and_releases_its_work_tables(sp
     assert set(Path(shared_folder(spark).removeprefix("file:")).glob("temporary-*")) == work_tables_before
 
 
-def test_a_batch_of_edits_opens_only_the_parts_of_its_entries(spark, tmp_path, files_opened):
-    profile, live = make_profile("hashed", [], 50), LiveModel(spark, str(tmp_path), entries_per_part=10)
-    live.initialize(spark.range(100).selectExpr("id AS entry_id", "'dog' AS definition"), profile)
-    for batch_id, definition in enumerate(["cat", "cow", "hen"]):
-        edit = (batch_id, 7, "upsert", None, None, definition, None, None, *[datetime(2025, 3, 1, tzinfo=UTC)] * 2)
-        live.apply(spark.createDataFrame([edit], SCHEMAS["dictionary_edits"]), batch_id)
-
-    assert files_opened == [1, 2, 3]
-    edited = spark.range(100).selectExpr("id AS entry_id", "IF(id = 7, 'hen', 'dog') AS definition")
-    assert sorted(live.model().features.collect()) == sorted(Model.fit(edited, profile).features.collect())
+@pytest.mark.parametrize("keys", [2, 40])
+def test_a_batch_of_edits_touches_only_the_state_of_its_entries(spark, configure, tmp_path, keys):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    profile, live = make_profile("hashed", [], 50), LiveModel(spark, f"{tmp_path}/output")
+    ids, noon = spark.range(keys << KEY_BITS), datetime(2025, 3, 1, 12, tzinfo=UTC)
+    live.initialize(ids.selectExpr("id AS entry_id", "'dog' AS definition"), profile)
+
+    def follow(*edits):
+        rows = [(*edit, None, None, definition, None, None, noon, noon) for *edit, definition in edits]
+        sample_tables.append(tmp_path, "dictionary_edits", rows)
+        query = live.start(Tables(spark, str(tmp_path)).stream("dictionary_edits"))
+        query.awaitTermination()
+        return query.lastProgress.numInputRows, query.lastProgress.stateOperators[0].numRowsUpdated
+
+    assert follow((5, 7, "upsert", "cat"), (6, 8, "delete", None)) == (ids.count() + 2, keys)
+    assert follow((5, 7, "upsert", "cat"), (1, 8, "upsert", "too late"), (7, 9, "upsert", None)) == (3, 1)
+    assert follow((5000, 7, "upsert", "hen"), *((10 + n, 7, "upsert", "cow") for n in range(999))) == (1000, 1)
+
+    edited = ids.where("id NOT IN (8, 9)").selectExpr("id AS entry_id", "IF(id = 7, 'hen', 'dog') AS definition")
+    expected, model = Model.fit(edited, profile), live.model()
+    assert model.size == expected.size
+    assert sorted(model.features.collect()) == sorted(expected.features.collect())
 
 
 def test_the_files_of_a_part_stay_few_over_many_batches(spark, tmp_path):
