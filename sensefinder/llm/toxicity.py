@@ -5,7 +5,8 @@ fitted on all of them by Spark's own distributed solver. Only n-grams that are s
 toxic texts are features.
 
 The values of a long text are shrunk, which alone would let harmless text dilute an insult. So a text gets the
-highest score among its whole and the overlapping windows that cover it, whose values are not shrunk.
+highest score among its whole and the overlapping windows that cover it, whose values are not shrunk. Every
+window of a clean text is clean, so the fit also learns from the one that looks most toxic to naive Bayes.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from sensefinder.llm.arrays import cuts, lists, runs, sliced
+from sensefinder.llm.arrays import cuts, lists, ranges, runs, sliced
 from sensefinder.llm.char_ngrams import CharNgrams, class_totals
 from sensefinder.llm.frames import labelled_texts, phases, readable
 from sensefinder.sources.workspace import materialize_as_table
@@ -58,6 +60,19 @@ class ScaledNgrams:
         rows, columns = cells.rows[chosen], np.searchsorted(self.features, cells.features[chosen])
         return rows, columns, self.ratios[columns] * shrinkage[rows]
 
+    def strongest_windows(self, texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """That matrix for one window of each text: of those that have features, the one with the highest margin."""
+        rows, places, met = self.ngrams.find(texts, self.features)
+        per_text, halves = places.max(initial=0) // (_WINDOW // 2) + 2, places // (_WINDOW // 2)
+        cells = (rows * per_text + halves) * len(self.features) + np.searchsorted(self.features, met)
+        cells = np.sort(np.append(cells, cells + len(self.features)))
+        windows, columns = np.divmod(cells[runs(cells)[0]], len(self.features))
+        firsts, lengths = runs(windows)
+        owners, margins = windows[firsts] // per_text, np.add.reduceat((self.ratios * weights)[columns], firsts)
+        best = np.lexsort((-margins, owners))[runs(owners)[0]]
+        chosen = columns[ranges(firsts[best], lengths[best])]
+        return np.repeat(owners[best], lengths[best]), chosen, self.ratios[chosen]
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -71,22 +86,10 @@ class ToxicityModel:
         """The probability of label 1 for each text of a slice: that of the whole or of its most toxic window."""
         rows, columns, values = self.scaled(texts)
         whole = np.bincount(rows, values * self.weights[columns], len(texts))
-        margins = self.intercept + np.maximum(whole, self._strongest_windows(texts))
+        rows, columns, values = self.scaled.strongest_windows(texts, self.weights)
+        margins = self.intercept + np.maximum(whole, np.bincount(rows, values * self.weights[columns], len(texts)))
         return (1 + np.tanh(margins / 2)) / 2
 
-    def _strongest_windows(self, texts: pa.Array) -> np.ndarray:
-        """For each text, the highest weighted sum of a window that has features, or else minus infinity."""
-        features, strongest = self.scaled.features, np.full(len(texts), -np.inf)
-        rows, places, met = self.scaled.ngrams.find(texts, features)
-        columns, per_text = np.searchsorted(features, met), places.max(initial=0) // _WINDOW + 2
-        for shift in (0, _WINDOW // 2):
-            cells = np.sort((rows * per_text + (places + shift) // _WINDOW) * len(features) + columns)
-            windows, own = np.divmod(cells[runs(cells)[0]], len(features))
-            firsts, _ = runs(windows)
-            sums = np.add.reduceat(self.scaled.ratios[own] * self.weights[own], firsts)
-            np.maximum.at(strongest, windows[firsts] // per_text, sums)
-        return strongest
-
 
 def fit_toxicity(
     documents: DataFrame, labels: DataFrame, ngrams: CharNgrams = DEFAULT_NGRAMS, penalty: float = 3.0
@@ -140,16 +143,22 @@ def _log_count_ratios(examples: DataFrame, ngrams: CharNgrams) -> ScaledNgrams:
 
 
 def _feature_vectors(examples: DataFrame, scaled: ScaledNgrams) -> DataFrame:
-    """``features, label`` with sparse vectors, which have type 0 in Spark's encoding."""
+    """``features, label`` of every text, and of the most suspect window of every clean text that is longer than one."""
     encoding = to_arrow_type(VectorUDT())
 
+    def encoded(labels: pa.Array, rows: np.ndarray, columns: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+        # Sparse vectors have type 0 in Spark's encoding.
+        lengths = np.bincount(rows, minlength=len(labels))
+        kinds, sizes = np.zeros(len(labels), np.int8), np.full(len(labels), len(scaled.features), np.int32)
+        parts = [kinds, sizes, lists(columns.astype(np.int32), lengths), lists(values, lengths)]
+        vectors = pa.StructArray.from_arrays(parts, [part.name for part in encoding]).cast(encoding)
+        return pa.record_batch({"features": vectors, "label": labels})
+
     def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            rows, columns, values = scaled(batch["text"])
-            lengths = np.bincount(rows, minlength=len(batch))
-            kinds, sizes = np.zeros(len(batch), np.int8), np.full(len(batch), len(scaled.features), np.int32)
-            parts = [kinds, sizes, lists(columns.astype(np.int32), lengths), lists(values, lengths)]
-            vectors = pa.StructArray.from_arrays(parts, [part.name for part in encoding]).cast(encoding)
-            yield pa.record_batch({"features": vectors, "label": batch["label"]})
+            yield encoded(batch["label"], *scaled(batch["text"]))
+            is_long = pc.greater(pc.utf8_length(batch["text"]), _WINDOW)
+            if len(clean := batch.filter(pc.and_(is_long, pc.equal(batch["label"], 0)))):
+                yield encoded(clean["label"], *scaled.strongest_windows(clean["text"], np.ones_like(scaled.ratios)))
 
     return examples.mapInArrow(vectorise, StructType().add("features", VectorUDT()).add("label", "integer"))

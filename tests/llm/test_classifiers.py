@@ -12,7 +12,7 @@ from sensefinder.llm import char_ngrams, language, queries
 from sensefinder.llm.char_ngrams import CharNgrams
 from sensefinder.llm.language import fit_languages, identify_languages
 from sensefinder.llm.quality import document_statistics, fit_quality, isotonic_curve, quality_score
-from sensefinder.llm.toxicity import fit_toxicity, toxicity_score
+from sensefinder.llm.toxicity import ScaledNgrams, fit_toxicity, toxicity_score
 from tests.llm.samples import documents, prose, sentences, with_clashing_columns
 
 
@@ -141,6 +141,22 @@ def test_harmless_text_does_not_dilute_an_insult(spark):
     assert clean < 0.3 < alone and min(surrounded) >= alone - 1e-9
 
 
+def test_the_strongest_window_equals_that_of_a_plain_scan():
+    rng, ngrams = random.Random(7), CharNgrams((3, 4), bits=10)
+    texts = ["", "?!", *(prose(rng, words) for words in (3, 120, 900)), ""]
+    features = np.arange(0, ngrams.size, 5)
+    ratios, weights = (np.array([rng.uniform(least, 2) for _ in features]) for least in (0.1, -2))
+    scaled = ScaledNgrams(ngrams, features, ratios)
+    rows, columns, values = scaled.strongest_windows(pa.array(texts), weights)
+    assert values.tolist() == ratios[columns].tolist()
+    for row, text in enumerate(texts):
+        _, places, met = ngrams.find(pa.array([text]), features)
+        inside = ((start <= places) & (places < start + 600) for start in range(-300, len(text) + 1, 300))
+        windows = [sorted(set(met[chosen] // 5)) for chosen in inside if chosen.any()]
+        expected = max(windows, key=lambda window: ratios[window] @ weights[window], default=[])
+        assert columns[rows == row].tolist() == expected
+
+
 def test_quality_weights_solve_the_normal_equations_of_all_rows(spark):
     # The shouting and stuttering texts are junk made up for this test.
     rng = random.Random(2)
