@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sensefinder.operators.distribution import concurrently
 from sensefinder.operators.model import Model
@@ -40,19 +41,37 @@ def with_entry_ids(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Index:
-    """``entries`` are the indexed rows, with all their columns; ``postings`` are their vectors.
+    """A ``model`` with the ``rows`` that it was fitted on and their ``vectors``.
 
-    A saved index lets a search read little of it. Its postings are inverted ``lists``, its entries are
-    ``shelved`` by id, and its ``first_ids`` complete short result lists without a scan of the entries.
+    A saved index lets a search read little of it. Its vectors are inverted lists, its rows are shelved by id,
+    and its ``first_ids`` complete short result lists without a scan of the entries.
     """
 
     model: Model
-    entries: DataFrame
-    postings: DataFrame
-    lists: PostingLists | None = None
-    shelved: ShelvedEntries | None = None
+    rows: DataFrame | ShelvedEntries
+    vectors: DataFrame | PostingLists
     first_ids: DataFrame | None = None
 
+    @property
+    def shelved(self) -> ShelvedEntries | None:
+        """The shelves of the entries, if the index is saved."""
+        return self.rows if isinstance(self.rows, ShelvedEntries) else None
+
+    @property
+    def lists(self) -> PostingLists | None:
+        """The inverted lists, if the index has any."""
+        return self.vectors if isinstance(self.vectors, PostingLists) else None
+
+    @cached_property
+    def entries(self) -> DataFrame:
+        """All indexed rows, with all their columns."""
+        return self.shelved.read() if self.shelved else self.rows
+
+    @cached_property
+    def postings(self) -> DataFrame:
+        """All vectors, as one row per entry and feature."""
+        return self.lists.postings() if self.lists else self.vectors
+
     @classmethod
     def build(cls, entries: DataFrame, profile: Profile) -> Index:
         """Fit the profile on rows with a unique ``entry_id`` and a ``definition``.
@@ -67,14 +86,14 @@ class Index:
 
     def materialized(self) -> Index:
         """The same index with its postings computed once, for the life of the application."""
-        return replace(self, postings=materialize_as_table(self.postings))
+        return self if self.lists else replace(self, vectors=materialize_as_table(self.postings))
 
     def inverted(self) -> Index:
         """The same index with its postings stored as inverted lists, for the life of the application."""
         if self.lists:
             return self
-        lists = PostingLists.write(self.postings, self.model, work_folder(self.entries.sparkSession))
-        return replace(self, postings=lists.postings(), lists=lists)
+        folder = work_folder(self.entries.sparkSession)
+        return replace(self, vectors=PostingLists.write(self.postings, self.model, folder))
 
     def postings_for(self, vectors: DataFrame) -> DataFrame:
         """Postings that include all those of the features of some stored ``vectors``."""
@@ -113,9 +132,8 @@ class Index:
         """The newest completely saved index at ``location``. Only its settings are read as yet."""
         folder = VersionedFolder(spark, location).require()
         model, shelved = Model.load(spark, folder), ShelvedEntries.open(spark, f"{folder}/entries")
-        lists, entries = PostingLists.open(spark, model, folder), shelved.read()
-        slots = spark.read.schema(entries.selectExpr("0 AS slot", "entry_id").schema)
-        return cls(model, entries, lists.postings(), lists, shelved, slots.parquet(f"{folder}/first_ids"))
+        slots = spark.read.schema(StructType().add("slot", "integer").add(shelved.schema["entry_id"]))
+        return cls(model, shelved, PostingLists.open(spark, model, folder), slots.parquet(f"{folder}/first_ids"))
 
 
 def open_or_build(

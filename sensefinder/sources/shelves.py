@@ -1,10 +1,14 @@
-"""Tables that are stored on numbered *shelves* of one file each, so that a reader opens only those that it needs."""
+"""Tables that are stored on numbered *shelves* of one file each.
+
+A reader lists and opens only the shelves that it needs, so planning a lookup costs the same however many there are.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,32 +35,49 @@ def rows_per_shelf(spark: SparkSession, rows: int) -> int:
 
 @dataclass(frozen=True)
 class Shelves:
-    """A Parquet table of ``count`` partitions, which column ``SHELF`` of ``stored`` numbers from 0."""
+    """A Parquet table of ``count`` partitions, numbered from 0 in column ``SHELF``. ``empty`` ones have no folder."""
 
-    stored: DataFrame
+    spark: SparkSession
+    folder: str
+    schema: StructType
     count: int
+    empty: frozenset[int]
 
     @classmethod
     def write(cls, rows: DataFrame, count: int, order: Sequence[Column | str], folder: str) -> Shelves:
         """Store rows that are already partitioned by their shelf, each shelf in this ``order``."""
+        spark = rows.sparkSession
         rows.sortWithinPartitions(SHELF, *order).write.partitionBy(SHELF).parquet(folder)
-        files.write_json(rows.sparkSession, f"{folder}/{_LAYOUT}", {"count": count, "schema": rows.schema.jsonValue()})
-        return cls.open(rows.sparkSession, folder)
+        layout = {"count": count, "schema": rows.schema.jsonValue(), "empty": _empty_shelves(spark, folder, count)}
+        files.write_json(spark, f"{folder}/{_LAYOUT}", layout)
+        return cls.open(spark, folder)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Shelves:
-        """The table that :meth:`write` left in a folder. None of its shelves is opened yet."""
+        """The table that :meth:`write` left in a folder. None of its shelves is listed yet."""
         if not files.exists(spark, f"{folder}/{_LAYOUT}"):
             raise FileNotFoundError(f"{folder} is not laid out on shelves; an older index must be reinitialized")
         layout = files.read_json(spark, f"{folder}/{_LAYOUT}")
-        return cls(spark.read.schema(StructType.fromJson(layout["schema"])).parquet(folder), layout["count"])
+        empty = layout["empty"] if "empty" in layout else _empty_shelves(spark, folder, layout["count"])
+        return cls(spark, folder, StructType.fromJson(layout["schema"]), layout["count"], frozenset(empty))
+
+    @cached_property
+    def stored(self) -> DataFrame:
+        """All rows with their shelf. This lists the whole table."""
+        return self.spark.read.schema(self.schema).parquet(self.folder)
 
     def read(self, wanted: Iterable[int] | None = None) -> DataFrame:
-        """The rows on these shelves, or on all."""
-        numbers = range(self.count) if wanted is None else sorted(set(wanted))
-        if len(numbers) == self.count:
+        """The rows on these shelves, or on all. A wanted shelf that has gone missing is an error."""
+        numbers = None if wanted is None else sorted(set(wanted) - self.empty)
+        if numbers is None or len(numbers) + len(self.empty) == self.count:
             return self.stored.drop(SHELF)
-        return self.stored.where(f"{SHELF} IN ({', '.join(map(str, numbers)) or 'NULL'})").drop(SHELF)
+        columns = StructType([field for field in self.schema if field.name != SHELF])
+        return self.spark.read.schema(columns).parquet(*(f"{self.folder}/{SHELF}={number}" for number in numbers))
+
+
+def _empty_shelves(spark: SparkSession, folder: str, count: int) -> list[int]:
+    written = set(files.list_names(spark, folder))
+    return [number for number in range(count) if f"{SHELF}={number}" not in written]
 
 
 class ShelvedEntries(Shelves):

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _nodes(plan) -> Iterator:
@@ -26,10 +26,11 @@ def _measured(frame: DataFrame, kind: str, metric: str, is_meant) -> list[int]:
 
 
 def files_read(frame: DataFrame, table: str) -> list[int]:
-    """The number of files that each scan of the folder called ``table`` opened."""
+    """The number of files that each scan of the folder called ``table``, or of its shelves, opened."""
 
     def is_meant(scan) -> bool:
-        return scan.relation().location().rootPaths().head().getName() == table
+        root = scan.relation().location().rootPaths().head()
+        return table in (root.getName(), root.getParent().getName())
 
     return _measured(frame, "Scan parquet", "numFiles", is_meant)
 
@@ -37,3 +38,8 @@ def files_read(frame: DataFrame, table: str) -> list[int]:
 def rows_shuffled(frame: DataFrame, column: str) -> list[int]:
     """The number of rows in each shuffle that carried this column."""
     return _measured(frame, "Exchange", "shuffleRecordsWritten", lambda shuffle: column in shuffle.schema().names())
+
+
+def files_listed(spark: SparkSession) -> int:
+    """The number of files that the session has found so far while it planned scans."""
+    return spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED().getCount()

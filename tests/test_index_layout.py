@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from sensefinder import Index, Model, make_profile, search
 from sensefinder.operators import block_join, search_modes
@@ -16,10 +17,10 @@ from sensefinder.operators.distribution import BROADCAST_LIMIT_SETTING
 from sensefinder.operators.search import PRUNE_ABOVE_SETTING, Quota, all_scores, prepare
 from sensefinder.plans import indexing
 from sensefinder.plans.common import build_index, load_profile
-from sensefinder.sources.shelves import ROWS_PER_SHELF_SETTING
+from sensefinder.sources.shelves import ROWS_PER_SHELF_SETTING, SHELF, Shelves
 from sensefinder.sources.tables import Tables
 from tests.brute_force import Corpus, skewed_texts
-from tests.metrics import files_read, rows_shuffled
+from tests.metrics import files_listed, files_read, rows_shuffled
 
 TEXTS = skewed_texts(seed=3, size=3000)
 ROWS_PER_SHELF = 500
@@ -81,6 +82,24 @@ def test_a_search_opens_only_the_files_of_its_features_and_hits(spark, configure
     assert sorted(search(Index.open(spark, str(copy)), queries, ["definition"]).collect()) == expected
 
 
+def test_opening_and_searching_lists_few_of_the_shelves(spark, location):
+    before = files_listed(spark)
+    queries = query_table(spark, ["tux"], lambda number: 2)
+    assert len(search(Index.open(spark, str(location)), queries, ["definition"]).collect()) == 2
+    assert 0 < files_listed(spark) - before < len(list(location.glob("*/*/*/*.parquet"))) / 4
+
+
+def test_an_empty_shelf_has_no_rows_but_a_lost_one_is_an_error(spark, tmp_path):
+    rows = spark.range(6).selectExpr("id", f"int(id % 2 * 2) AS {SHELF}").repartitionById(4, SHELF)
+    shelves = Shelves.write(rows, 4, ["id"], f"{tmp_path}/whole")
+    assert shelves.empty == {1, 3} and shelves.read([1]).collect() == shelves.read([]).collect() == []
+    assert shelves.read([1, 2, 2]).collect() == [(1,), (3,), (5,)] and shelves.read().count() == 6
+
+    shutil.copytree(tmp_path / "whole", tmp_path / "part", ignore=shutil.ignore_patterns(f"{SHELF}=2"))
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        Shelves.open(spark, f"{tmp_path}/part").read([0, 2])
+
+
 def test_a_batch_of_many_rare_features_skips_the_shelves_of_the_common_ones(spark, location):
     index = Index.open(spark, str(location))
     rare = index.model.features.where("feature > 500").select("feature")
