@@ -17,18 +17,19 @@ from sensefinder.llm.text_statistics import STATISTICS, text_statistics
 from sensefinder.operators.distribution import lookup, spread
 from sensefinder.sources.workspace import materialize_as_table
 
-_BASE_FAILED = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
+_TOO_SHORT = "n_words < 50"
+_BASE_FAILED = f"{_TOO_SHORT} OR 100 * n_repeat_words > 50 * n_words"
 
 # Each coordinate with its unit, a difference too small to tell good text from bad. No estimate is narrower than
 # one unit, so a statistic on which nearly all peers agree does not condemn the slightest departure.
 COORDINATES = {
-    "ln(n_words)": 0.5,
-    "ln(word_chars / n_words)": 0.05,
-    "asin(sqrt(n_symbols / word_chars))": 0.03,
-    "asin(sqrt(n_capitals / word_chars))": 0.03,
-    "asin(sqrt(n_marks / word_chars))": 0.03,
-    "asin(sqrt(n_dup_lines / n_lines))": 0.15,
-    "asin(sqrt(n_repeat_words / n_words))": 0.15,
+    "length": ("ln(n_words)", 0.5),
+    "word_length": ("ln(word_chars / n_words)", 0.05),
+    "symbols": ("asin(sqrt(n_symbols / word_chars))", 0.03),
+    "capitals": ("asin(sqrt(n_capitals / word_chars))", 0.03),
+    "punctuation": ("asin(sqrt(n_marks / word_chars))", 0.03),
+    "repeated_lines": ("asin(sqrt(n_dup_lines / n_lines))", 0.15),
+    "repeated_words": ("asin(sqrt(n_repeat_words / n_words))", 0.15),
 }
 
 # A document's circles of peers, from the closest to the widest.
@@ -46,6 +47,8 @@ def apply_quality_rules(
     ``kept``         not ``base_failed``, and no outlier
     ``distance``     the Mahalanobis distance from the peers; null if ``base_failed`` or without peers
     ``peers``        the language and source that they share, as a JSON array
+    ``cause``        null if kept, ``too_short`` or ``repetitive`` under the base rules, and otherwise the one of
+                     ``COORDINATES`` that adds most to the distance
 
     Normally distributed peers would be rejected at the ``false_alarm_rate``; real ones have heavier tails, hence
     the tiny default. The estimates withstand up to ``1 - support`` of junk. Only texts that pass the base rules are
@@ -64,19 +67,27 @@ def apply_quality_rules(
         measured = _with_points(materialize_as_table(_measure(documents)))
         peers = measured.where("NOT base_failed").selectExpr(f"explode({_CIRCLES}) AS group", "digest AS key", "point")
         estimates = _closest_estimates(measured, fit_groups(peers.distinct(), search, least_peers))
-        placed = lookup(measured, estimates, ["origin"], "left")
+        placed, outlying = lookup(measured, estimates, ["origin"], "left"), f"squared > {furthest}D"
         return keep(
             placed.withColumn("squared", F.expr(search.squared_distance())).selectExpr(
                 "doc_id",
                 *STATISTICS,
                 "base_failed",
-                f"NOT base_failed AND (squared > {furthest}D) IS NOT TRUE AS kept",
+                f"NOT base_failed AND ({outlying}) IS NOT TRUE AS kept",
                 "sqrt(squared) AS distance",
                 "group AS peers",
+                f"{_cause(outlying, search)} AS cause",
             )
         )
 
 
+def _cause(outlying: str, search: MinimumDeterminant) -> str:
+    names = f"array({', '.join(map(repr, COORDINATES))})"
+    leading = f"array_max(zip_with({search.contributions()}, {names}, (part, name) -> struct(part, name))).name"
+    base = f"WHEN {_TOO_SHORT} THEN 'too_short' WHEN base_failed THEN 'repetitive'"
+    return f"CASE {base} WHEN {outlying} THEN {leading} END"
+
+
 def _measure(documents: DataFrame) -> DataFrame:
     origin = F.expr("array(string(lang), string(source)) AS origin")
     texts = spread(documents.select("doc_id", origin, "text"), "doc_id")
@@ -85,7 +96,7 @@ def _measure(documents: DataFrame) -> DataFrame:
 
 
 def _with_points(measured: DataFrame) -> DataFrame:
-    point = ", ".join(f"{coordinate} / {unit}D" for coordinate, unit in COORDINATES.items())
+    point = ", ".join(f"{coordinate} / {unit}D" for coordinate, unit in COORDINATES.values())
     failed = measured.withColumn("base_failed", F.expr(_BASE_FAILED))
     return failed.withColumn("point", F.expr(f"IF(base_failed, NULL, array({point}))"))
 

@@ -165,10 +165,10 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's statistics, and whether it passes the base rules and is no outlier among its peers."""
+    """Every document's statistics, whether it passes the base rules and is no outlier among its peers, or why not."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     verdicts = apply_quality_rules(read_table(spark, data_dir, "documents"))
-    return verdicts.select("doc_id", *counts, "base_failed", "kept", "distance")
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "distance", "cause")
 
 
 def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,6 +118,21 @@ class MinimumDeterminant:
 
         return " + ".join(f"pow({whitened(axis)}, 2)" for axis in axes)
 
+    def contributions(self) -> str:
+        """SQL for the part of :meth:`squared_distance` that is due to each coordinate. The parts add up to it.
+
+        They are its Shapley values (Mayrhofer and Filzmoser, 2023): each offset times its entry in the product of
+        the inverse covariance with all offsets.
+        """
+        axes = f"sequence(0, {self.dimensions - 1})"
+
+        def total(variable: str, term: str) -> str:
+            return f"aggregate({axes}, 0D, (sum, {variable}) -> sum + {term})"
+
+        inverse = total("axis", " * ".join(f"whitening[{row} * {self.dimensions} + axis]" for row in ("own", "other")))
+        product = total("other", f"(point[other] - centre[other]) * {inverse}")
+        return f"transform({axes}, own -> (point[own] - centre[own]) * {product})"
+
     def concentrate(self, points: np.ndarray) -> np.ndarray:
         """The rows of one shard's best subset. All starts take two steps, and the best three go on to the end."""
         size, random = math.ceil(self.support * len(points)), np.random.default_rng(0)

@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, permutations
 
 import numpy as np
 import pytest
@@ -45,6 +45,22 @@ def test_a_shard_finds_the_best_of_all_subsets(seed):
     assert determinant(points[found], 0.01) == pytest.approx(best)
 
 
+def test_the_contributions_of_the_coordinates_are_the_shapley_values_of_the_distance(spark):
+    rng, search = np.random.default_rng(3), MinimumDeterminant(4)
+    point, centre, whitening = rng.normal(size=4), rng.normal(size=4), rng.normal(size=(4, 4))
+    row = {"point": point.tolist(), "centre": centre.tolist(), "whitening": whitening.ravel().tolist()}
+    parts, squared = spark.createDataFrame([row]).selectExpr(search.contributions(), search.squared_distance()).first()
+
+    def distance_by(moved: tuple[int, ...]) -> float:
+        return ((np.isin(range(4), moved) * (point - centre) @ whitening) ** 2).sum()
+
+    def gain(order: tuple[int, ...], axis: int) -> float:
+        return distance_by(order[: order.index(axis) + 1]) - distance_by(order[: order.index(axis)])
+
+    expected = [np.mean([gain(order, axis) for order in permutations(range(4))]) for axis in range(4)]
+    assert parts == pytest.approx(expected) and sum(parts) == pytest.approx(squared)
+
+
 def test_a_group_in_many_shards_gets_the_estimate_of_all_its_points(spark, monkeypatch):
     monkeypatch.setattr(robust_covariance, "POINTS_PER_SHARD", 100)
     rng, search = np.random.default_rng(1), MinimumDeterminant(3, ridge=1e-6)
@@ -74,7 +90,9 @@ def test_the_base_rules_equal_their_statement(spark, configure, medium_dir, tmp_
     configure({BROADCAST_LIMIT_SETTING: "-1", SALT_SIZE_SETTING: "20"} if awkward else {})
     data_dir = write_awkward_corpus(tmp_path) if awkward else medium_dir
     verdicts = queries.quality_verdicts(spark, data_dir).toArrow()
-    assert_same_rows(verdicts.drop_columns(["kept", "distance"]), run_sql(data_dir, queries_sql.BASE_QUALITY_RULES))
+    base = verdicts.drop_columns(["kept", "distance", "cause"])
+    assert_same_rows(base, run_sql(data_dir, queries_sql.BASE_QUALITY_RULES))
+    assert all(row["kept"] == (row["cause"] is None) for row in verdicts.to_pylist())
     assert not any(row["kept"] is None or row["kept"] and row["base_failed"] for row in verdicts.to_pylist())
     if not awkward:
         agreed = "SELECT kept = (quality = 1) FROM judged JOIN labels USING (doc_id) WHERE NOT base_failed"
@@ -109,6 +127,8 @@ def test_a_document_is_judged_by_its_closest_peers(spark):
     expected = [(key, *case[3:]) for key, case in [*enumerate(cases), (1, cases[1]), (None, cases[0])]]
     judged = [(row.doc_id, row.kept, row.peers) for row in verdicts if (row.doc_id or 0) < len(cases)]
     assert Counter(judged) == Counter(expected)
+    causes = {row.doc_id: row.cause for row in verdicts}
+    assert [causes[key] for key in (0, 1, 2, 7)] == [None, "symbols", "capitals", "too_short"]
     kept = {row.doc_id for row in verdicts if row.kept}
     assert [key in kept for key, *_ in rows[len(cases) :]] == [True] * 260 + [False] * 300
 
@@ -126,6 +146,7 @@ def test_without_peers_the_base_rules_decide_alone(spark):
     verdicts = sorted(apply_quality_rules(corpus(spark, [(*row, None, None) for row in enumerate(cases)])).collect())
     assert [(row.n_words, row.n_repeat_words, row.kept) for row in verdicts] == list(cases.values())
     assert {(row.distance, row.peers) for row in verdicts} == {(None, None)}
+    assert [row.cause for row in verdicts] == ["too_short", None, None, "repetitive", None, "too_short"]
 
 
 def test_no_documents_give_no_rows(spark):
