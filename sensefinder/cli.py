@@ -16,7 +16,6 @@ from sensefinder.operators.index import Index
 from sensefinder.operators.profiles import DEFAULT_FEATURES, DEFAULT_PROFILE, PROFILES, Profile, make_profile
 from sensefinder.operators.releases import Releases
 from sensefinder.operators.search import DEFAULT_TOP_N
-from sensefinder.operators.word_patterns import search_words
 from sensefinder.plans.end_to_end import csv_to_results
 from sensefinder.plans.searching import PRESET_DESCRIPTIONS
 from sensefinder.plans.single_search import answer_description, index_dictionary
@@ -40,7 +39,9 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _index(spark: SparkSession, options: argparse.Namespace) -> None:
     profile = _profile(spark, options)
-    indexing = index_dictionary(spark, options.input, options.location, profile, options.reinitialize, options.table)
+    indexing = index_dictionary(
+        spark, options.input, options.location, profile, options.reinitialize, options.table, options.spellings
+    )
     model = indexing.index.model
     print(f"{'kept' if indexing.loaded is None else 'built'} a {model.profile.name} index of {model.size} entries")
 
@@ -75,7 +76,7 @@ def _description(text: str) -> str:
 
 
 def _words(spark: SparkSession, options: argparse.Namespace) -> None:
-    matches = search_words(Index.open(spark, options.location).entries, options.pattern)
+    matches = Index.open(spark, options.location).words_like(options.pattern)
     matches.select("word", "definition").orderBy("word", "definition").show(options.show, truncate=False)
 
 
@@ -116,6 +117,7 @@ def _parser() -> argparse.ArgumentParser:
     index.add_argument("location", help="where the index is kept")
     index.add_argument("--reinitialize", action="store_true", help="replace a kept index")
     index.add_argument("--table", help="a name in Spark's catalog for the cleaned dictionary that vocab stores")
+    index.add_argument("--spellings", action="store_true", help="also save a trigram index for the words command")
     index.set_defaults(command=_index)
 
     search = commands.add_parser("search", help="show the words closest to each description")

@@ -15,6 +15,9 @@ from sensefinder.operators.model import Model
 from sensefinder.operators.posting_lists import PostingLists
 from sensefinder.operators.profiles import Profile, make_profile
 from sensefinder.operators.ranking import MAP_SIDE_LIMIT, numbered_head, with_ordered_ids
+from sensefinder.operators.saved_words import SavedWords
+from sensefinder.operators.word_patterns import search_words
+from sensefinder.sources import files
 from sensefinder.sources.shelves import ShelvedEntries
 from sensefinder.sources.store import VersionedFolder
 from sensefinder.sources.workspace import materialize_as_table, work_folder
@@ -44,13 +47,15 @@ class Index:
     """A ``model`` with the ``rows`` that it was fitted on and their ``vectors``.
 
     A saved index lets a search read little of it. Its vectors are inverted lists, its rows are shelved by id,
-    and its ``first_ids`` complete short result lists without a scan of the entries.
+    and its ``first_ids`` complete short result lists without a scan of the entries. It may also have its
+    ``spellings`` saved.
     """
 
     model: Model
     rows: DataFrame | ShelvedEntries
     vectors: DataFrame | PostingLists
     first_ids: DataFrame | None = None
+    spellings: SavedWords | None = None
 
     @property
     def shelved(self) -> ShelvedEntries | None:
@@ -105,6 +110,13 @@ class Index:
             return self.first_ids.where(f"slot <= {count}")
         return numbered_head(self.entries.select("entry_id"), count, "slot")
 
+    def words_like(self, pattern: str) -> DataFrame:
+        """The entries whose ``word`` contains a match of a pattern. Without saved spellings all are scanned."""
+        if self.spellings is None:
+            return search_words(self.entries, pattern)
+        asked = self.model.features.sparkSession.range(1, numPartitions=1).select(F.lit(pattern).alias("pattern"))
+        return self.spellings.search(asked).drop("pattern")
+
     def sizes(self) -> DataFrame:
         """One row: the ``profile`` and the numbers of ``entries``, used ``features`` and ``postings``."""
         return self.postings.select(
@@ -114,8 +126,13 @@ class Index:
             F.count("*").alias("postings"),
         )
 
-    def save(self, location: str, **further_tables: DataFrame) -> Index:
-        """Replace the index kept at ``location`` in one step, and return it as read back."""
+    def save(self, location: str, spellings: bool = False, **further_tables: DataFrame) -> Index:
+        """Replace the index kept at ``location`` in one step, and return it as read back.
+
+        With ``spellings`` the entries are stored a second time, laid out for :meth:`words_like`.
+        """
+        if spellings:
+            require_columns(self.entries, "word")
         spark, tables = self.entries.sparkSession, {"first_ids": self.lowest_ids(MAP_SIDE_LIMIT), **further_tables}
         with VersionedFolder(spark, location).publish() as folder:
             concurrently(
@@ -123,6 +140,7 @@ class Index:
                 partial(PostingLists.write, self.postings, self.model, folder),
                 partial(ShelvedEntries.store, self.entries, self.model.size, f"{folder}/entries"),
                 partial(self.model.save, folder),
+                *([partial(SavedWords.write, self.entries, f"{folder}/spellings")] if spellings else []),
                 *(partial(table.write.parquet, f"{folder}/{name}") for name, table in tables.items()),
             )
         return Index.open(spark, location)
@@ -133,7 +151,9 @@ class Index:
         folder = VersionedFolder(spark, location).require()
         model, shelved = Model.load(spark, folder), ShelvedEntries.open(spark, f"{folder}/entries")
         slots = spark.read.schema(StructType().add("slot", "integer").add(shelved.schema["entry_id"]))
-        return cls(model, shelved, PostingLists.open(spark, model, folder), slots.parquet(f"{folder}/first_ids"))
+        lists, words = PostingLists.open(spark, model, folder), f"{folder}/spellings"
+        spellings = SavedWords.open(spark, words) if files.exists(spark, words) else None
+        return cls(model, shelved, lists, slots.parquet(f"{folder}/first_ids"), spellings)
 
 
 def open_or_build(
@@ -142,12 +162,13 @@ def open_or_build(
     load_entries: Callable[[], DataFrame],
     profile: Profile | None = None,
     reinitialize: bool = False,
+    spellings: bool = False,
 ) -> tuple[Index, bool]:
     """The index at ``location``, and whether this call had to build it.
 
-    A kept index is served whatever its profile, without loading the entries, unless ``reinitialize``
-    is set. An interrupted build does not count as kept.
+    A kept index is served whatever its profile and ``spellings``, without loading the entries, unless
+    ``reinitialize`` is set. An interrupted build does not count as kept.
     """
     if not reinitialize and VersionedFolder(spark, location).current() is not None:
         return Index.open(spark, location), False
-    return Index.build(load_entries(), profile or make_profile()).save(location), True
+    return Index.build(load_entries(), profile or make_profile()).save(location, spellings), True

@@ -7,7 +7,9 @@ have its rarest piece. A word with thousands of senses is tried once.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,23 +31,23 @@ def search_words(entries: DataFrame, pattern: str) -> DataFrame:
     return entries.where(contains_pattern("word", F.lit(pattern)))
 
 
-@dataclass(frozen=True)
-class WordIndex:
-    """The distinct ``words`` of some entries, each with its folded and ``_marked`` spelling."""
+def with_marks(words: DataFrame) -> DataFrame:
+    """Add the folded and ``_marked`` spelling of each ``word``."""
+    return words.withColumn("_marked", F.concat(F.lit(_OPENING), fold_ascii("word"), F.lit(_CLOSING)))
 
-    words: DataFrame
 
-    @classmethod
-    def build(cls, entries: DataFrame) -> WordIndex:
-        """Index the non-null values of ``word``."""
-        words = spread(entries.select("word").where("word IS NOT NULL"), "word").distinct()
-        marked = F.concat(F.lit(_OPENING), fold_ascii("word"), F.lit(_CLOSING))
-        return cls(materialize(words.withColumn("_marked", marked)))
+class TrigramSearch(ABC):
+    """Matching patterns against the trigrams of words, wherever these are kept."""
 
-    def trigrams(self) -> DataFrame:
-        """Each word once for every ``_gram`` in it, with the ``_place`` where that begins."""
-        placed = self.words.selectExpr("*", f"explode(sequence(1, length(_marked) - {len(_CLOSING)})) AS _place")
-        return placed.selectExpr("*", f"substring(_marked, _place, {GRAM_LENGTH}) AS _gram")
+    word_columns: ClassVar[tuple[str, ...]] = ("word",)
+
+    @abstractmethod
+    def gram_counts(self) -> DataFrame:
+        """Each ``_gram`` with its ``_count``. Further columns are handed on to its probes."""
+
+    @abstractmethod
+    def meet(self, probes: DataFrame) -> DataFrame:
+        """Stored probes joined with every ``_place`` of a ``_marked`` word at which their ``_gram`` begins."""
 
     def probes(self, patterns: DataFrame) -> DataFrame:
         """Each row of ``patterns`` with its rarest ``_piece``, once for every ``_gram`` that begins with that.
@@ -53,17 +55,18 @@ class WordIndex:
         A pattern with a piece that no word has gets no probe.
         """
         beginnings = ", ".join(f"left(_gram, {length})" for length in range(1, GRAM_LENGTH + 1))
-        counts = self.trigrams().groupBy("_gram").agg(F.expr("count(*) AS _count"))
+        counts = self.gram_counts()
         grams = counts.selectExpr("*", f"explode(array({beginnings})) AS _piece")
         offered = _pieces(patterns.select("pattern").distinct()).join(grams, "_piece", "left").repartition("pattern")
         summed = offered.selectExpr("*", "coalesce(sum(_count) OVER (PARTITION BY pattern, _piece), 0) AS total")
         ranked = summed.selectExpr("*", "rank() OVER (PARTITION BY pattern ORDER BY total, _piece) AS rank")
-        return patterns.join(ranked.where("rank = 1 AND total > 0").select("pattern", "_piece", "_gram"), "pattern")
+        rarest = ranked.where("rank = 1 AND total > 0").select("pattern", "_piece", *counts.drop("_count").columns)
+        return patterns.join(rarest, "pattern")
 
     def candidates(self, patterns: DataFrame) -> DataFrame:
         """Each row of ``patterns`` with every ``word`` that has its rarest piece, counted where that first stands."""
-        met = lookup(self.trigrams(), materialize(self.probes(patterns)), ["_gram"])
-        return met.where("instr(_marked, _piece) = _place").select(*patterns.columns, "word")
+        met = self.meet(materialize(self.probes(patterns)))
+        return met.where("instr(_marked, _piece) = _place").select(*patterns.columns, *self.word_columns)
 
     def matches(self, patterns: DataFrame) -> DataFrame:
         """Each row of ``patterns`` with every distinct ``word`` in which its ``pattern`` matches, stored."""
@@ -71,6 +74,29 @@ class WordIndex:
         return materialize(self.candidates(patterns).where(long_enough & contains_pattern("word", "pattern")))
 
 
+@dataclass(frozen=True)
+class WordIndex(TrigramSearch):
+    """The distinct ``words`` of some entries, each with its folded and ``_marked`` spelling."""
+
+    words: DataFrame
+
+    @classmethod
+    def build(cls, entries: DataFrame) -> WordIndex:
+        """Index the non-null values of ``word``."""
+        return cls(materialize(with_marks(spread(entries.select("word").where("word IS NOT NULL"), "word").distinct())))
+
+    def trigrams(self) -> DataFrame:
+        """Each word once for every ``_gram`` in it, with the ``_place`` where that begins."""
+        placed = self.words.selectExpr("*", f"explode(sequence(1, length(_marked) - {len(_CLOSING)})) AS _place")
+        return placed.selectExpr("*", f"substring(_marked, _place, {GRAM_LENGTH}) AS _gram")
+
+    def gram_counts(self) -> DataFrame:
+        return self.trigrams().groupBy("_gram").agg(F.expr("count(*) AS _count"))
+
+    def meet(self, probes: DataFrame) -> DataFrame:
+        return lookup(self.trigrams(), probes, ["_gram"])
+
+
 def _pieces(patterns: DataFrame) -> DataFrame:
     def pieces_of(run: Column) -> Column:
         places = F.sequence(F.lit(1), F.greatest(F.length(run) - GRAM_LENGTH + 1, F.lit(1)))
@@ -81,7 +107,7 @@ def _pieces(patterns: DataFrame) -> DataFrame:
 
 
 def matched_entries(entries: DataFrame, matches: DataFrame) -> DataFrame:
-    """The rows of :meth:`WordIndex.matches` with every entry of their word. No other entry is shuffled."""
+    """The rows of :meth:`TrigramSearch.matches` with every entry of their word. No other entry is shuffled."""
     return lookup_among_many(entries, matches, "word").select(*matches.drop("word").columns, *entries.columns)
 
 

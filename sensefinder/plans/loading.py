@@ -12,6 +12,7 @@ from sensefinder.operators import dictionary
 from sensefinder.operators.distribution import concurrently, spread
 from sensefinder.operators.index import require_columns
 from sensefinder.operators.ranking import with_consecutive_ids
+from sensefinder.operators.saved_words import SavedWords
 from sensefinder.operators.word_patterns import WordIndex, match_patterns, matched_entries
 from sensefinder.sources import csv
 from sensefinder.sources.catalog import CatalogTable
@@ -166,3 +167,12 @@ def word_search(spark: SparkSession, data_dir: str, output_dir: str | None = Non
         lambda: WordIndex.build(tables.entries).matches(tables.read("word_patterns")),
     )
     return matched_entries(stored, matches).select("pattern_id", *_MATCH_COLUMNS)
+
+
+def search_saved_words(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save the dictionary with a trigram index of its words, then match each pattern from storage alone."""
+    tables, saved = Tables(spark, data_dir), VersionedFolder(spark, f"{output_folder(spark, output_dir)}/spellings")
+    with saved.publish() as folder:
+        SavedWords.write(tables.entries.where(has_letters("definition")).select(*_MATCH_COLUMNS), folder)
+    matches = SavedWords.open(spark, saved.require()).search(tables.read("word_patterns"))
+    return matches.select("pattern_id", *_MATCH_COLUMNS)

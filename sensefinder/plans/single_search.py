@@ -64,10 +64,12 @@ def index_dictionary(
     profile: Profile,
     reinitialize: bool = False,
     table_name: str | None = None,
+    spellings: bool = False,
 ) -> Indexing:
     """Index the dictionary at ``path`` into ``location``, unless an index is kept there and not to be reinitialised.
 
     The vocabulary profile also replaces the table ``dictionary`` there, which Spark SQL then knows as ``table_name``.
+    With ``spellings`` a new index can look up words by a pattern without scanning its entries.
     """
     counts = {}
 
@@ -77,7 +79,7 @@ def index_dictionary(
             counts["stored"] = entries.count()
         return entries
 
-    return Indexing(open_or_build(spark, location, load, profile, reinitialize)[0], **counts)
+    return Indexing(open_or_build(spark, location, load, profile, reinitialize, spellings)[0], **counts)
 
 
 def answer_description(
