@@ -68,11 +68,11 @@ class Shelves:
 
     def read(self, wanted: Iterable[int] | None = None) -> DataFrame:
         """The rows on these shelves, or on all. A wanted shelf that has gone missing is an error."""
-        numbers = None if wanted is None else sorted(set(wanted) - self.empty)
-        if numbers is None or len(numbers) + len(self.empty) == self.count:
+        if wanted is None:
             return self.stored.drop(SHELF)
+        paths = [f"{self.folder}/{SHELF}={number}" for number in sorted(set(wanted) - self.empty)]
         columns = StructType([field for field in self.schema if field.name != SHELF])
-        return self.spark.read.schema(columns).parquet(*(f"{self.folder}/{SHELF}={number}" for number in numbers))
+        return self.spark.read.schema(columns).parquet(*paths)
 
 
 def _empty_shelves(spark: SparkSession, folder: str, count: int) -> list[int]:
