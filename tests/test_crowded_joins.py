@@ -48,3 +48,9 @@ def test_only_the_best_pairs_leave_a_task(postings):
 
 def test_split_groups_and_wide_vectors_lose_no_neighbour(postings, small_cells):
     assert scores_by_rank(neighbours.related_entries(postings, 4, 0.2)) == best_neighbours(4, 0.2)
+
+
+def test_a_crowd_is_connected_by_one_link_per_entry(postings):
+    linked = {key for key, hits in NEIGHBOURS.items() if hits[0][1] >= 0.2}
+    links = bounded_join.connecting_links(postings, 0.2).collect()
+    assert sorted(links) == [(key, min(linked)) for key in sorted(linked)[1:]]
