@@ -54,3 +54,9 @@ def test_a_crowd_is_connected_by_one_link_per_entry(postings):
     linked = {key for key, hits in NEIGHBOURS.items() if hits[0][1] >= 0.2}
     links = bounded_join.connecting_links(postings, 0.2).collect()
     assert sorted(links) == [(key, min(linked)) for key in sorted(linked)[1:]]
+
+
+def test_a_discounted_join_hands_on_few_pairs_with_true_scores(postings):
+    pairs = bounded_join.threshold_candidates(postings, 0.2, depth=3, tail_share=0.75).collect()
+    assert 0 < len(pairs) <= 3 * len(TEXTS)
+    assert [row[2] for row in pairs] == pytest.approx([dict(NEIGHBOURS[key])[other] for key, other, _ in pairs])
