@@ -60,3 +60,10 @@ def test_a_discounted_join_hands_on_few_pairs_with_true_scores(postings):
     pairs = bounded_join.threshold_candidates(postings, 0.2, depth=3, tail_share=0.75).collect()
     assert 0 < len(pairs) <= 3 * len(TEXTS)
     assert [row[2] for row in pairs] == pytest.approx([dict(NEIGHBOURS[key])[other] for key, other, _ in pairs])
+
+
+def test_all_entries_are_looked_up_without_inverted_lists(entries, small_cells, monkeypatch):
+    monkeypatch.delattr(Index, "inverted")
+    probes = entries.selectExpr("entry_id", "0.45D AS sought")
+    nearest = neighbours.nearest_entries(Index.build(entries, PROFILE), probes, 4)
+    assert scores_by_rank(nearest) == best_neighbours(4, 0.45)
