@@ -6,6 +6,7 @@ import pytest
 
 from sensefinder import Index, make_profile, search
 from sensefinder.operators import bounded_join, evaluation, neighbours
+from sensefinder.operators.search import LARGE_BATCH_SETTING, PRUNE_ABOVE_SETTING
 from sensefinder.sources.workspace import materialize
 from tests.brute_force import Corpus
 
@@ -67,3 +68,15 @@ def test_all_entries_are_looked_up_without_inverted_lists(entries, small_cells,
     probes = entries.selectExpr("entry_id", "0.45D AS sought")
     nearest = neighbours.nearest_entries(Index.build(entries, PROFILE), probes, 4)
     assert scores_by_rank(nearest) == best_neighbours(4, 0.45)
+
+
+def test_many_known_items_are_ranked_without_inverted_lists(entries, configure, monkeypatch):
+    configure({LARGE_BATCH_SETTING: "0"})
+    monkeypatch.delattr(Index, "inverted")
+    probes = entries.selectExpr("-entry_id AS query_id", "concat(definition, ' bal') AS query", "entry_id")
+    expected = {}
+    for key, text in TEXTS.items():
+        leaders = [other for other, _ in CORPUS.ranking(CORPUS.vector(f"{text} bal"))[:3]]
+        expected[-key] = (leaders.index(key) + 1 if key in leaders else None, leaders[0])
+    ranks = evaluation.known_item_ranks(Index.build(entries, PROFILE), probes, 3).collect()
+    assert {row.query_id: (row.rank, row.top_entry_id) for row in ranks} == expected
