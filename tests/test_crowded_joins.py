@@ -80,3 +80,16 @@ def test_many_known_items_are_ranked_without_inverted_lists(entries, configure,
         expected[-key] = (leaders.index(key) + 1 if key in leaders else None, leaders[0])
     ranks = evaluation.known_item_ranks(Index.build(entries, PROFILE), probes, 3).collect()
     assert {row.query_id: (row.rank, row.top_entry_id) for row in ranks} == expected
+
+
+def test_a_large_batch_is_answered_without_inverted_lists(entries, small_cells, configure, monkeypatch):
+    configure({LARGE_BATCH_SETTING: "0", PRUNE_ABOVE_SETTING: "0"})
+    monkeypatch.delattr(Index, "inverted")
+    queries = entries.selectExpr("string(entry_id) AS query_id", "definition AS query", "1 + entry_id % 40 AS top_n")
+    expected = {
+        (str(key), rank, other): score
+        for key, vector in CORPUS.vectors.items()
+        for rank, (other, score) in enumerate(CORPUS.ranking(vector)[: 1 + key % 40], 1)
+    }
+    hits = search(Index.build(entries, PROFILE), queries).collect()
+    assert {hit[:3]: hit[3] for hit in hits} == pytest.approx(expected)
