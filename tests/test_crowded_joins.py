@@ -93,3 +93,13 @@ def test_a_large_batch_is_answered_without_inverted_lists(entries, small_cells,
     }
     hits = search(Index.build(entries, PROFILE), queries).collect()
     assert {hit[:3]: hit[3] for hit in hits} == pytest.approx(expected)
+
+
+def test_a_word_with_many_senses_hands_on_one_pair_for_each(entries, postings):
+    senses = entries.selectExpr("entry_id", "entry_id % 2 AS headword", "entry_id % 5 AS source")
+    expected = [
+        (key, next(other for other, _ in hits if other % 2 == key % 2 and other % 5 != key % 5))
+        for key, hits in NEIGHBOURS.items()
+    ]
+    pairs = bounded_join.best_foreign_candidates(postings, senses, "headword", "source")
+    assert sorted(row[:2] for row in pairs.collect()) == expected
