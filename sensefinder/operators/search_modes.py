@@ -145,7 +145,8 @@ def search_each_source(entries: DataFrame, profile: VocabProfile, queries: DataF
     to the vocabulary's size, so one source may be most of the dictionary.
     """
     texts = entries.where(profile.accepts("definition")).where("source IS NOT NULL")
-    statistics = profile.term_statistics(spread(texts, "entry_id"), "definition", per=["source"])
+    tasks = profile.term_tasks(texts, "definition")
+    statistics = profile.term_statistics(spread(texts, "entry_id"), "definition", ["source"], tasks)
     vocabularies = first_rows(statistics, ["source"], [F.desc("total_count"), "term"], profile.max_features)
     features = materialize_as_table(
         vocabularies.join(texts.groupBy("source").count(), "source").select(
@@ -159,8 +160,9 @@ def search_each_source(entries: DataFrame, profile: VocabProfile, queries: DataF
 
     asked = profile.term_counts(queries, "query", ["query_id"])
     vectors = weigh_counts(lookup(asked, features, ["term"]), ["query_id", "source"], F.col("idf"))
-    counts = profile.term_counts(partition_by(texts, "entry_id"), "definition", ["entry_id", "source"])
-    postings = weigh_counts(lookup(counts, features, ["source", "term"]), ["entry_id"], F.col("idf"))
+    dealt = texts.repartition(tasks, "entry_id") if tasks else partition_by(texts, "entry_id")
+    known = lookup(profile.term_counts(dealt, "definition", ["entry_id", "source"]), features, ["source", "term"])
+    postings = weigh_counts(known.repartition(tasks, "entry_id") if tasks else known, ["entry_id"], F.col("idf"))
     scored = cosine_scores(QueryVectors.measure(vectors.drop("source", "term", "idf")), postings.drop("term", "idf"))
     return first_rows(scored, ["query_id", "source"], best_first(), top_n)
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensefinder.operators.distribution import fits_broadcast, lookup
+from sensefinder.operators.distribution import fits_broadcast, lookup, tasks_for
 from sensefinder.operators.model import VECTOR_COLUMNS
 from sensefinder.sources.workspace import materialize
 
@@ -39,9 +39,14 @@ def cosine_scores(queries: QueryVectors, postings: DataFrame, eligible: Column |
     A small query side is broadcast and the postings stay where they are. Otherwise each feature's
     postings are salted in proportion to their number, so a common word does not land in one task.
     A pair that is not ``eligible``, by a condition on the key columns, is dropped before any sum.
+    A task holds a sum for each of its pairs, so many matches are dealt by entry over as many tasks as they need.
     """
     asked = queries.rows.select(*_keys(queries.rows), "feature", "df", F.expr("weight AS query_weight"))
-    if fits_broadcast(asked, queries.count):
+    tasks, small = tasks_for(postings, queries.matches), fits_broadcast(asked, queries.count)
+    if small:
+        if tasks:
+            matched = postings.join(F.broadcast(asked.select("feature")), "feature", "left_semi")
+            postings = matched.repartition(tasks, *_keys(postings))
         met = postings.join(F.broadcast(asked.drop("df")), "feature")
     else:
         last_salt = F.expr(f"df DIV {POSTINGS_PER_SALT}")
@@ -50,6 +55,8 @@ def cosine_scores(queries: QueryVectors, postings: DataFrame, eligible: Column |
         met = salted.join(copies, ["feature", "_salt"])
     if eligible is not None:
         met = met.where(eligible)
+    if tasks and not small:
+        met = met.repartition(tasks, *_keys(queries.rows), *_keys(postings))
     return met.groupBy(*_keys(queries.rows), *_keys(postings)).agg(F.expr("sum(weight * query_weight) AS similarity"))
 
 
