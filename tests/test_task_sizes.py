@@ -44,3 +44,13 @@ def test_each_sources_matches_are_summed_in_small_tasks(entries, queries, config
     monkeypatch.setattr(search_modes, "cosine_scores", lambda *sides: scored.append(score(*sides)) or scored[-1])
     assert rounded(search_modes.search_each_source(entries, PROFILE, queries, 3)) == expected
     assert most_in_a_task(scored[0]) <= 2 * ROWS_PER_TASK
+
+
+@pytest.mark.parametrize("settings", [{}, {distribution.BROADCAST_LIMIT_SETTING: "-1"}])
+def test_many_matches_are_summed_in_small_tasks(entries, queries, configure, settings):
+    index = Index.build(entries, make_profile("hashed", []))
+    expected = rounded(all_scores(index, queries))
+    configure({distribution.TASK_SIZE_SETTING: str(ROWS_PER_TASK), **settings})
+    scores = all_scores(index, queries)
+    assert len(expected) > 10 * ROWS_PER_TASK and rounded(scores) == expected
+    assert most_in_a_task(scores) <= 2 * ROWS_PER_TASK
