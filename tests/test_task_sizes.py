@@ -54,3 +54,11 @@ def test_many_matches_are_summed_in_small_tasks(entries, queries, configure, set
     scores = all_scores(index, queries)
     assert len(expected) > 10 * ROWS_PER_TASK and rounded(scores) == expected
     assert most_in_a_task(scores) <= 2 * ROWS_PER_TASK
+
+
+def test_a_pass_collects_one_total_however_many_tasks_it_has(spark, monkeypatch):
+    frame = spark.range(60, numPartitions=6).selectExpr("id", "array(int(id % 2)) AS features", "array(1D) AS weights")
+    collect, collected = type(frame).toArrow, []
+    monkeypatch.setattr(type(frame), "toArrow", lambda rows: collected.append(collect(rows)) or collected[-1])
+    total = SparseRows(frame, "id", 2).total(np.zeros(2), lambda batch, _: np.bincount(batch.features, None, 2), (2,))
+    assert total.tolist() == [30, 30] and [len(table) for table in collected] == [1]
