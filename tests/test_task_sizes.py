@@ -62,3 +62,15 @@ def test_a_pass_collects_one_total_however_many_tasks_it_has(spark, monkeypatch)
     monkeypatch.setattr(type(frame), "toArrow", lambda rows: collected.append(collect(rows)) or collected[-1])
     total = SparseRows(frame, "id", 2).total(np.zeros(2), lambda batch, _: np.bincount(batch.features, None, 2), (2,))
     assert total.tolist() == [30, 30] and [len(table) for table in collected] == [1]
+
+
+def test_only_rare_words_have_their_vectors_shuffled(entries, configure, monkeypatch):
+    lexicon = Lexicon.gather(entries, PROFILE, 10)
+    vectors = materialize(lexicon.words.selectExpr("term", "array(1D, double(ascii(term))) AS coordinates"))
+    configure({distribution.BROADCAST_LIMIT_SETTING: "4000"})
+    join, moved = distribution.salted_join, []
+    monkeypatch.setattr(distribution, "salted_join", lambda rows, *rest: moved.append(rows) or join(rows, *rest))
+    sums = WordVectors(lexicon, vectors, 2).coordinates(entries, "entry_id", "definition")
+    words = {key: text.split() for key, text in TEXTS.items() if text not in (None, "123", "x")}
+    assert dict(sums.collect()) == {key: [len(own), sum(ord(word[0]) for word in own)] for key, own in words.items()}
+    assert 0 < moved[0].count() < sum(map(len, words.values())) / 5
