@@ -40,6 +40,11 @@ def rows_shuffled(frame: DataFrame, column: str) -> list[int]:
     return _measured(frame, "Exchange", "shuffleRecordsWritten", lambda shuffle: column in shuffle.schema().names())
 
 
+def bytes_shuffled(frame: DataFrame) -> int:
+    """The number of bytes that all shuffles of the frame wrote."""
+    return sum(_measured(frame, "Exchange", "shuffleBytesWritten", lambda shuffle: True))
+
+
 def files_listed(spark: SparkSession) -> int:
     """The number of files that the session has found so far while it planned scans."""
     return spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED().getCount()
