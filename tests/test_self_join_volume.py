@@ -20,3 +20,41 @@ def test_a_vector_reaches_its_cells_in_few_bytes(spark):
     entries = spark.createDataFrame(skewed_texts(seed=9, size=6000).items(), "entry_id bigint, definition string")
     postings = materialize(neighbours.full_vocabulary_postings(entries, PROFILE))
     assert 0 < bytes_shuffled(bounded_join.connecting_links(postings, 0.6)) < 6 * postings.count()
+
+
+def crowded_cell(size: int) -> tuple[pa.Table, np.ndarray]:
+    """Vectors that all begin with one feature and seldom share another, and the scores of all their pairs."""
+    rng, rows, dense = random.Random(1), [], np.zeros((size, 400))
+    for key in range(size):
+        features = [0, *sorted(rng.sample(range(1, 400), 4 if key % 100 else 0))]
+        weights = [rng.uniform(1, 2) for _ in features]
+        norm = np.linalg.norm(weights)
+        dense[key, features] = np.array(weights) / norm
+        vector = {"features": features, "weights": weights, "norm": norm, "places": [0]}
+        rows.append({"query_id": key, "entry_id": key, "top_n": 5, "floor": 0.5, **vector})
+    return pa.Table.from_pylist(rows), dense @ dense.T
+
+
+def test_a_crowded_list_gives_the_best_pairs_without_meeting_most(monkeypatch):
+    rows, scores = crowded_cell(2000)
+    meet, met = list_scan._Cell.meet, []
+
+    def counted(cell, probes, scanned, width):
+        met.append(len(probes) * width)
+        return meet(cell, probes, scanned, width)
+
+    monkeypatch.setattr(list_scan._Cell, "meet", counted)
+    found = sorted(zip(*list_scan.best_pairs(rows, 16, 1.0).to_pydict().values()))
+    best = np.argsort(-scores.round(9), kind="stable")[:, :5]
+    expected = sorted((key, other) for key, own in enumerate(best) for other in own if scores[key, other] >= 0.5)
+    assert [pair[:2] for pair in found] == expected
+    assert [pair[2] for pair in found] == pytest.approx([scores[pair] for pair in expected])
+    assert sum(met) < scores.size / 10
+
+
+@pytest.mark.parametrize("tail_share", [0.1, 0.75])
+def test_splitting_a_list_leaves_the_discounted_pairs_as_they_are(monkeypatch, tail_share):
+    rows, _ = crowded_cell(1000)
+    split = list_scan.best_pairs(rows, 16, tail_share)
+    monkeypatch.setattr(list_scan, "PAIRS_PER_SPLIT_POSTING", 10**9)
+    assert len(split) and split == list_scan.best_pairs(rows, 16, tail_share)
