@@ -58,3 +58,22 @@ def test_splitting_a_list_leaves_the_discounted_pairs_as_they_are(monkeypatch, t
     split = list_scan.best_pairs(rows, 16, tail_share)
     monkeypatch.setattr(list_scan, "PAIRS_PER_SPLIT_POSTING", 10**9)
     assert len(split) and split == list_scan.best_pairs(rows, 16, tail_share)
+
+
+@pytest.mark.parametrize("common_terms", [1, 40, 200_000])
+def test_weights_are_exact_whichever_terms_count_as_common(spark, monkeypatch, common_terms):
+    monkeypatch.setattr(neighbours, "COMMON_TERMS", common_terms)
+    texts = skewed_texts(seed=9) | {10**6: "lone lone lone bal"}
+    entries = spark.createDataFrame(texts.items(), "entry_id bigint, definition string")
+    vectors = Corpus(texts).vectors
+    holders = Counter(term for vector in vectors.values() for term in vector)
+    items = ((key, holders[term], weight) for key, vector in vectors.items() for term, weight in vector.items())
+    found = neighbours.full_vocabulary_postings(entries, PROFILE).select("entry_id", "df", "weight").collect()
+    assert np.array(sorted(found)) == pytest.approx(np.array(sorted(item for item in items if item[1] > 1)))
+
+
+def test_a_vocabulary_beyond_a_broadcast_is_not_joined_to_all_terms(spark, configure, monkeypatch):
+    monkeypatch.setattr(neighbours, "COMMON_TERMS", 40, raising=False)
+    configure({distribution.BROADCAST_LIMIT_SETTING: "4000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    entries = spark.createDataFrame(skewed_texts(seed=9).items(), "entry_id bigint, definition string")
+    assert rows_shuffled(neighbours.full_vocabulary_postings(entries, PROFILE), "term") == []
